@@ -20,8 +20,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns, types and rows, in any row order. Only floating point values may differ, in the last digits."""
+def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Require the same columns, types and rows in any order, and count the rows. Floats may differ slightly."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     floats = [pa.types.is_floating(column.type) for column in actual.schema]
@@ -32,10 +32,13 @@ def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert not surplus and not lacking, f"{len(surplus)} like {surplus[:3]} for {len(lacking)} like {lacking[:3]}"
     for (exact, ours), (_, theirs) in zip(sorted(actual_rows), sorted(expected_rows)):
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(ours, theirs)), exact
+    return len(actual_rows)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def described(column_type: pa.DataType) -> str:
+        if pa.types.is_timestamp(column_type) and column_type.tz:
+            return "instant"
         return f"list of {column_type.value_type}" if pa.types.is_list(column_type) else str(column_type)
 
     return [(column.name, described(column.type)) for column in table.schema]

@@ -57,10 +57,11 @@ def idle_days(as_of: date) -> Column:
 
 def segment_moves(users: DataFrame, events: DataFrame, earlier: date, later: date) -> DataFrame:
     """How many users went from each segment to each other between two dates, and their spend by the later."""
-    usage = (
-        events.where(F.col("event_date") < later)
-        .groupBy("user_id")
-        .agg(idle_days(earlier).alias("idle_before"), idle_days(later).alias("idle_after"), F.sum("cost_usd").alias("cost"))
+    by_user = events.where(F.col("event_date") < later).groupBy("user_id")
+    usage = by_user.agg(
+        idle_days(earlier).alias("idle_before"),
+        idle_days(later).alias("idle_after"),
+        F.sum("cost_usd").alias("cost"),
     )
     everyone = users.select("user_id").dropna().distinct()
     return (

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelake.functions.dates import in_utc, utc_date
@@ -56,15 +54,14 @@ def staged(raw: DataFrame, with_payload: bool = False) -> DataFrame:
     return latest_deliveries(raw, with_payload).where(meets_all(VALIDITY_RULES))
 
 
-def staged_after(raw: DataFrame, mark: datetime) -> DataFrame:
-    """The staged events that happened after ``mark``, without staging the whole history.
+def staged_where(raw: DataFrame, wanted: Column) -> DataFrame:
+    """The staged events that meet a condition, without staging the whole history.
 
-    Only a delivery at least as recent can outrank one of them, so loads before the first that holds such an
-    event are left unread.
+    Filtering first would revive superseded deliveries. But a delivery can only be outranked by one at least as
+    recent, so all loads before the first that holds a wanted row can be left unread.
     """
-    is_after = F.col("event_timestamp") > mark
-    first_load = in_utc(raw.where(is_after).agg(F.min("_ingest_timestamp")).first()[0])
-    return staged(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load))).where(is_after)
+    first_load = in_utc(raw.where(wanted).agg(F.min("_ingest_timestamp")).first()[0])
+    return staged(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load))).where(wanted)
 
 
 def rejected(latest: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from usagelake.models.events import with_token_split
 from usagelake.operators.joins import skew_join
 from usagelake.operators.numbering import number_rows
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
-from usagelake.operators.surrogate_keys import with_keys
+from usagelake.operators.surrogate_keys import UNKNOWN_KEY, with_keys
 
 MEASURES = ("tokens_used", "cost_usd", "latency_ms")
 
@@ -37,16 +37,21 @@ def event_fact(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFr
 
 
 def daily_usage(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFrame:
-    """Usage per day, model, user and tenant. The split of tokens needs events with their payload."""
+    """Usage per day, model, user and tenant. The split of tokens needs events with their payload.
+
+    Distinct counts make an aggregation with percentiles several times dearer. Only unknown users share a
+    row, so only they are counted that way.
+    """
     dated = events.dropna(subset=["event_timestamp"])
     first_days = dated.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
     per_user = with_keys(first_days, {"user_key": user_lookup(users)})
-    keyed = with_keys(with_token_split(dated), {"model_key": model_lookup(models)})
-    is_new = F.col("event_date") == F.col("first_day")
-    return (
-        skew_join(keyed, per_user, ["user_id"])
-        .groupBy(date_key("event_date").alias("date_key"), "model_key", "user_key", "tenant_id")
-        .agg(
+    keyed = skew_join(with_keys(dated, {"model_key": model_lookup(models)}), per_user, ["user_id"], "inner")
+    is_new, is_known = F.col("event_date") == F.col("first_day"), F.col("user_key") != UNKNOWN_KEY
+
+    def aggregated(rows: DataFrame, unique_users: Column, new_users: Column) -> DataFrame:
+        grain = date_key("event_date").alias("date_key"), "model_key", "user_key", "tenant_id"
+        groups = with_token_split(rows).groupBy(*grain)
+        return groups.agg(
             count_of("request").alias("total_requests"),
             F.sum("input_tokens").alias("total_tokens_input"),
             F.sum("output_tokens").alias("total_tokens_output"),
@@ -55,11 +60,15 @@ def daily_usage(events: DataFrame, users: DataFrame, models: DataFrame) -> DataF
             _mean_latency(),
             *latency_percentiles("_latency_ms"),
             F.max("latency_ms").alias("max_latency_ms"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.count_distinct(F.when(is_new, F.col("user_id"))).alias("new_users"),
+            unique_users.alias("unique_users"),
+            new_users.alias("new_users"),
+            (unique_users - new_users).alias("returning_users"),
         )
-        .withColumn("returning_users", F.col("unique_users") - F.col("new_users"))
-    )
+
+    user = F.col("user_id")
+    known = aggregated(keyed.where(is_known), F.lit(1), F.max(is_new).cast("int"))
+    unknown = aggregated(keyed.where(~is_known), F.count_distinct(user), F.count_distinct(F.when(is_new, user)))
+    return known.union(unknown)
 
 
 def hourly_usage(events: DataFrame, models: DataFrame) -> DataFrame:

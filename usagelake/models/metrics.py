@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from usagelake.functions.dates import utc_hour
 from usagelake.functions.usage import count_of, latency_percentiles
+from usagelake.operators.joins import null_safe_join
 
 TENANT_DAY = ("event_date", "tenant_id", "model", "provider")
 
@@ -26,9 +27,13 @@ def daily_by_tenant(events: DataFrame) -> DataFrame:
 
 
 def daily_requests(events: DataFrame) -> DataFrame:
-    """Request events only. The two counts by type are constant here and kept for the reports that read them."""
-    requests = events.where(F.col("event_type") == "request")
-    return requests.groupBy(*TENANT_DAY).agg(
+    """Request events only. The two counts by type are constant here and kept for the reports that read them.
+
+    The distinct counts are aggregated apart. In one aggregation, Spark would keep a percentile summary for
+    every user and session of a group.
+    """
+    groups = events.where(F.col("event_type") == "request").groupBy(*TENANT_DAY)
+    measures = groups.agg(
         F.count("*").alias("total_requests"),
         F.count("*").alias("total_requests_count"),
         F.lit(0).cast("bigint").alias("total_responses_count"),
@@ -37,9 +42,12 @@ def daily_requests(events: DataFrame) -> DataFrame:
         *latency_percentiles("_latency_ms"),
         F.max("latency_ms").alias("max_latency_ms"),
         F.sum("cost_usd").alias("total_cost_usd"),
+    )
+    reach = groups.agg(
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),
     )
+    return null_safe_join(measures, reach, TENANT_DAY)
 
 
 def daily_by_model(events: DataFrame) -> DataFrame:

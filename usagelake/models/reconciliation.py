@@ -12,7 +12,7 @@ from usagelake.models.events import EVENT_VALUES
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The events that an incrementally loaded table lost, kept too long, doubled or left out of date."""
     values = F.struct(*EVENT_VALUES, "event_date")
-    ours = stored.groupBy(F.col("event_id").alias("stored_id")).agg(
+    ours = stored.groupBy("event_id").agg(
         F.count("*").alias("copies"),
         F.sum("cost_usd").alias("stored_cost"),
         F.max(values).alias("stored_values"),
@@ -24,14 +24,17 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(F.col("copies") > 1, "duplicated")
         .when(F.col("stored_values") != F.col("rebuilt_values"), "stale")
     )
-    compared = ours.join(theirs, F.col("stored_id").eqNullSafe(F.col("event_id")), "full").select(
-        F.coalesce("stored_id", "event_id").alias("event_id"),
+    # Both sides are already partitioned by id, which a null-safe join could not use. A plain one leaves the two
+    # halves of the null id unmatched, so they are put together among the few rows that look wrong.
+    suspects = ours.join(theirs, "event_id", "full").where(problem.isNotNull())
+    whole = suspects.groupBy("event_id").agg(*(F.max(name).alias(name) for name in suspects.columns[1:]))
+    return whole.where(problem.isNotNull()).select(
+        "event_id",
         problem.alias("problem"),
         F.zeroifnull("copies").alias("stored_rows"),
         F.zeroifnull("stored_cost").alias("stored_cost_usd"),
         F.zeroifnull("cost_usd").cast(MONEY_TOTAL).alias("rebuilt_cost_usd"),
     )
-    return compared.dropna(subset=["problem"])
 
 
 def stream_against_batch(streamed: DataFrame, staged: DataFrame) -> DataFrame:

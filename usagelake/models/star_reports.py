@@ -39,13 +39,14 @@ def price_variance(events: DataFrame, models: DataFrame) -> DataFrame:
     rows to join.
     """
     has_split = F.isnotnull("input_tokens") & F.isnotnull("output_tokens")
+    summed = ("cost_usd", "input_tokens", "output_tokens")
     monthly = (
         with_token_split(events.dropna(subset=["event_date"]))
         .groupBy(F.trunc("event_date", "month").alias("month_start"), "model", "provider")
         .agg(
             F.count("*").alias("total_events"),
             F.count_if(has_split).alias("split_events"),
-            *(F.sum(F.when(has_split, F.col(name))).alias(name) for name in ("cost_usd", "input_tokens", "output_tokens")),
+            *(F.sum(F.when(has_split, F.col(name))).alias(name) for name in summed),
         )
     )
     prices = model_lookup(models).members("input_cost_per_1k", "output_cost_per_1k")

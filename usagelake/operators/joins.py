@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelake.functions.quoting import quote_name
+
 
 def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which one key may hold a large share of ``rows``.
@@ -29,21 +31,23 @@ def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str =
     return joined.drop("_hash")
 
 
+def null_safe_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left equi-join in which null matches null. The key columns are those of ``rows``."""
+    theirs = {name: f"_other_{name}" for name in key}
+    matches = F.expr(" AND ".join(f"{quote_name(name)} <=> {quote_name(theirs[name])}" for name in key))
+    return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
 def with_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` has. Null matches null."""
-    return _filter_by_key(rows, other, key, "left_semi")
+    return null_safe_join(rows, other.select(*key), key, "left_semi")
 
 
 def without_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` lacks. Null matches null."""
-    return _filter_by_key(rows, other, key, "left_anti")
+    return null_safe_join(rows, other.select(*key), key, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _filter_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = other.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)

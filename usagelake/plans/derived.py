@@ -1,0 +1,34 @@
+"""Rows that several jobs start from, computed from the input tables without being stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from usagelake.concurrency import side_by_side
+from usagelake.models import dimensions, events, facts, users
+from usagelake.sources.inputs import read_input
+
+
+def staged_events(spark: SparkSession, data_dir: str, with_payload: bool = False) -> DataFrame:
+    return events.staged(read_input(spark, data_dir, "raw_events"), with_payload)
+
+
+def staged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.staged(read_input(spark, data_dir, "raw_users"))
+
+
+def keyed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and keys of the user dimension."""
+    return users.user_keys(read_input(spark, data_dir, "raw_users"))
+
+
+def keyed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.model_dimension(read_input(spark, data_dir, "model_catalog"))
+
+
+def users_and_models(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return side_by_side(spark, lambda: keyed_users(spark, data_dir), lambda: keyed_models(spark, data_dir))
+
+
+def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.event_fact(staged_events(spark, data_dir), *users_and_models(spark, data_dir))

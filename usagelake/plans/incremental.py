@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelake.defaults import LOAD_CUTOFFS
+from usagelake.functions.dates import DAY, midnight
 from usagelake.models import events, metrics, users
 from usagelake.operators.dedup import first_per_key
-from usagelake.operators.joins import with_key_in
+from usagelake.operators.joins import null_safe_join
 from usagelake.operators.row_rules import meets_all
 from usagelake.sources.deliveries import Run, runs
 from usagelake.sources.inputs import read_input
@@ -38,13 +39,13 @@ def append_newer_events(table: Table, raw: DataFrame, run: Run) -> int:
     mark = table.greatest("event_timestamp")
     if mark is None:
         return table.overwrite(run.mark(events.staged(raw)))
-    return table.append(run.mark(events.staged_after(raw, mark)))
+    return table.append(run.mark(events.staged_where(raw, F.col("event_timestamp") > mark)))
 
 
 def merge_recent_events(table: Table, raw: DataFrame, run: Run, lookback: timedelta = LOOKBACK) -> int:
     """Merge the staged events that happened less than ``lookback`` before the latest stored one, or later."""
     mark = table.greatest("event_timestamp")
-    selected = events.staged(raw) if mark is None else events.staged_after(raw, mark - lookback)
+    selected = events.staged_where(raw, F.col("event_timestamp") > mark - lookback) if mark else events.staged(raw)
     return merge(table, run.mark(selected), ["event_id"])
 
 
@@ -66,15 +67,13 @@ def merge_user_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
 
 
 def backfill_events(table: Table, raw: DataFrame, first_day: date, last_day: date) -> int:
-    """Stage the days from first to last again, and leave all other days untouched.
-
-    Only events with some delivery dated in the range are staged, but with all their deliveries, as a later one
-    may have moved them out of it.
-    """
-    in_range = events.with_event_date(raw).where(F.col("event_date").between(first_day, last_day))
-    candidates = with_key_in(raw, in_range, ["event_id"])
+    """Stage the days from first to last again, and leave all other days untouched."""
+    if last_day < first_day:
+        raise ValueError(f"The range from {first_day} to {last_day} has no days.")
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    return table.replace_partitions(events.staged(candidates), days)
+    time = F.col("event_timestamp")
+    in_range = (time >= midnight(first_day)) & (time < midnight(last_day + DAY))
+    return table.replace_partitions(events.staged_where(raw, in_range), days)
 
 
 def refresh_metrics(staged: Table, daily_metrics: Table, delivered: DataFrame) -> None:
@@ -185,11 +184,11 @@ def refresh_daily_metrics(
         staged.overwrite(events.staged(earlier.new(raw)))
         daily_metrics.overwrite(metrics.daily_by_tenant(staged.read()))
 
-    group = F.struct(*metrics.TENANT_DAY).alias("group")
-    before = materialize(daily_metrics.read().select(group, F.col("total_events").alias("previous_events")))
+    counts = daily_metrics.read().select(*metrics.TENANT_DAY, F.col("total_events").alias("previous_events"))
+    before = materialize(counts)
     refresh_metrics(staged, daily_metrics, later.new(raw))
     columns = metrics.daily_by_tenant(staged.read()).columns
-    compared = daily_metrics.read().select("*", group).join(before, "group", "left")
+    compared = null_safe_join(daily_metrics.read(), before, metrics.TENANT_DAY, "left")
     return compared.select(*columns, F.zeroifnull("previous_events").alias("previous_events"))
 
 

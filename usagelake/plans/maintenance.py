@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from usagelake.defaults import AS_OF, LOAD_CUTOFFS
 from usagelake.functions.dates import midnight
 from usagelake.models import metrics, users
-from usagelake.plans.staging import staged_events
-from usagelake.plans.star import keyed_events
+from usagelake.operators.joins import null_safe_join
+from usagelake.plans.derived import keyed_events, staged_events
 from usagelake.sources.deliveries import runs
 from usagelake.sources.inputs import read_input
 from usagelake.tables import bronze, gold, silver, statistics
@@ -68,7 +68,7 @@ def compact_audit_logs(
     if not table.exists():
         for run in runs(cutoffs):
             table.append(run.new(read_input(spark, data_dir, "raw_audit_logs")))
-    before = compact(table, target_file_bytes).selectExpr("log_date AS day", "int(files) AS files_before")
+    before = compact(table, target_file_bytes).selectExpr("log_date", "int(files) AS files_before")
     after = (
         table.read()
         .groupBy("log_date")
@@ -79,8 +79,7 @@ def compact_audit_logs(
             F.count_distinct("_metadata.file_path").cast("int").alias("files_after"),
         )
     )
-    compared = after.join(before, F.col("log_date").eqNullSafe(F.col("day")))
-    return compared.select("log_date", "row_count", "distinct_logs", "total_response_ms", "files_before", "files_after")
+    return null_safe_join(after, before, ["log_date"]).select(*after.columns[:-1], "files_before", "files_after")
 
 
 def expire_replaced_files(

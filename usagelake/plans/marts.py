@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from usagelake.defaults import AS_OF
 from usagelake.models import activity, churn, dimensions, metrics, sketches
 from usagelake.operators.reports import report_rows
-from usagelake.plans.staging import staged_events, staged_users
+from usagelake.plans.derived import staged_events, staged_users
 from usagelake.storage import materialize, unique_name
 from usagelake.tables import gold
 from usagelake.tables.lakehouse import Lakehouse

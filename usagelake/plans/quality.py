@@ -19,7 +19,7 @@ from usagelake.operators.expectations import Expectation, Findings, Policy, Qual
 from usagelake.operators.joins import union_all
 from usagelake.operators.row_rules import count_violations, meets_all
 from usagelake.plans import marts
-from usagelake.plans.staging import staged_events, staged_users
+from usagelake.plans.derived import staged_events, staged_users
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import silver

@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagelake.concurrency import side_by_side
 from usagelake.defaults import AS_OF
-from usagelake.models import activity, audit, billing, dimensions, facts, log_records, reconciliation, star_reports, users
+from usagelake.models import (
+    activity,
+    audit,
+    billing,
+    dimensions,
+    facts,
+    log_records,
+    reconciliation,
+    star_reports,
+    users,
+)
+from usagelake.plans.derived import keyed_models, staged_events, staged_users
 from usagelake.plans.incremental import stg_events_incremental
-from usagelake.plans.staging import staged_events, staged_users
-from usagelake.plans.star import keyed_models
 from usagelake.sources.inputs import read_input
 from usagelake.tables.lakehouse import Lakehouse
 

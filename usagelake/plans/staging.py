@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.models import events, rules, users
+from usagelake.models import rules, users
 from usagelake.models.dimensions import user_lookup
 from usagelake.operators.cleaning import CleaningRule, clean
 from usagelake.operators.expectations import Expectation, Findings, Policy, enforce
 from usagelake.operators.surrogate_keys import with_keys
+from usagelake.plans.derived import staged_events, staged_users
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import silver
@@ -103,13 +104,3 @@ def user_snapshot_history(spark: SparkSession, data_dir: str, lake: Lakehouse |
     """Store the versions of every profile with their validity periods, for reports as of any time."""
     lake = lake or Lakehouse.scratch(spark)
     return lake.publish(silver.USER_HISTORY, users.profile_history(read_input(spark, data_dir, "raw_users")))
-
-
-def staged_events(spark: SparkSession, data_dir: str, with_payload: bool = False) -> DataFrame:
-    """The rows of ``stg_events``, not stored."""
-    return events.staged(read_input(spark, data_dir, "raw_events"), with_payload)
-
-
-def staged_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``stg_users``, not stored."""
-    return users.staged(read_input(spark, data_dir, "raw_users"))

@@ -7,12 +7,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelake.concurrency import side_by_side
 from usagelake.defaults import AS_OF
-from usagelake.models import dimensions, facts, users
+from usagelake.models import dimensions, facts
 from usagelake.operators.sessions import SESSION_GAP
 from usagelake.operators.surrogate_keys import dimension
-from usagelake.plans.staging import staged_events, staged_users
+from usagelake.plans.derived import (
+    keyed_events,
+    keyed_models,
+    keyed_users,
+    staged_events,
+    staged_users,
+    users_and_models,
+)
 from usagelake.sources.inputs import read_input
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
@@ -62,7 +68,7 @@ def fact_daily_usage(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     """Store tokens, cost, latency percentiles and new and returning users per day, model, user and tenant."""
     lake = lake or Lakehouse.scratch(spark)
     staged = staged_events(spark, data_dir, with_payload=True)
-    return lake.publish(gold.FACT_DAILY_USAGE, facts.daily_usage(staged, *_users_and_models(spark, data_dir)))
+    return lake.publish(gold.FACT_DAILY_USAGE, facts.daily_usage(staged, *users_and_models(spark, data_dir)))
 
 
 def fact_sessions(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -82,22 +88,3 @@ def agg_hourly_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     lake = lake or Lakehouse.scratch(spark)
     rows = facts.hourly_usage(staged_events(spark, data_dir), keyed_models(spark, data_dir))
     return lake.publish(gold.HOURLY_METRICS, rows)
-
-
-def keyed_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and keys of ``dim_users``, not stored."""
-    return users.user_keys(read_input(spark, data_dir, "raw_users"))
-
-
-def keyed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``dim_models``, not stored."""
-    return dimensions.model_dimension(read_input(spark, data_dir, "model_catalog"))
-
-
-def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``build_fact``, not stored."""
-    return facts.event_fact(staged_events(spark, data_dir), *_users_and_models(spark, data_dir))
-
-
-def _users_and_models(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return side_by_side(spark, lambda: keyed_users(spark, data_dir), lambda: keyed_models(spark, data_dir))

@@ -30,6 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet files, from which the planner learns the rows' true size.
+
+    If they turn out small, a join broadcasts them without first shuffling its other side.
+    """
+    spark = rows.sparkSession
+    location = f"{shared_folder(spark)}/rows-{unique_name()}"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def unique_name() -> str:
     """A file name that no other run uses. Later names sort after earlier ones."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

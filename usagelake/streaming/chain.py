@@ -27,6 +27,7 @@ from usagelake.streaming.sinks import (
     append_stream,
     apply_batches,
     caught_up,
+    open_target,
 )
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.lakehouse import Lakehouse
@@ -90,7 +91,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
         outcomes.append(count_outcomes(days, WARN_RULES, ["scope"]).unionByName(dropped))
 
     values = raw.spark.readStream.table(raw.name)
-    clean.create(clean.with_generated(candidates(values)).schema)
+    open_target(clean, candidates(values), options)
     outcomes.create()
     return apply_batches(clean, values, apply, options)
 
@@ -142,7 +143,9 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     return lake.publish(gold.STREAM_DAILY_METRICS, metrics.daily_by_model(clean))
 
 
-def stream_user_360(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF) -> DataFrame:
+def stream_user_360(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Run the chain to gold, and store lifetime usage and recency per user."""
     lake = lake or Lakehouse.scratch(spark)
     clean = stream_clean_events(spark, data_dir, lake)

@@ -14,7 +14,7 @@ from usagelake.functions.usage import is_usage_event
 from usagelake.models import facts, metrics
 from usagelake.models.events import EVENT_VALUES
 from usagelake.models.log_records import EVENT_TOPICS, POSITION, RECORD_ORDER, parse_events
-from usagelake.plans import star
+from usagelake.plans.derived import keyed_models, keyed_users
 from usagelake.sources.message_log import ArchivedLog, MessageLog
 from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, append_stream, apply_batches, caught_up
 from usagelake.tables import gold, silver
@@ -28,16 +28,26 @@ def parsed_events(log: MessageLog) -> DataFrame:
 
 
 def start_distinct(
-    log: MessageLog, table: Table, memory: timedelta = timedelta(hours=24), options: StreamOptions = KEEP_RUNNING
+    log: MessageLog,
+    table: Table,
+    options: StreamOptions = KEEP_RUNNING,
+    memory: timedelta = timedelta(hours=24),
+    lanes: int = 64,
 ) -> StreamingQuery:
     """Append events, dropping a record whose id was seen less than ``memory`` before in record time.
 
     Older ids are forgotten, so the state stays bounded and a much later re-send is stored again. The log must be
     in order of record time to within ``memory``: Spark drops records that are later than that, and ``finish`` warns
     of them. ``start_latest`` has no such limit.
+
+    Copies are first thinned out within ``lanes``, so that a storm of retries of one id is shared by many tasks.
+    With a single lane that step, and half of the state, falls away.
     """
     identified = parsed_events(log).dropna(subset=["event_id"])
     remembered = identified.withWatermark("record_timestamp", f"{memory.total_seconds():.6f} seconds")
+    if lanes > 1:
+        in_lanes = remembered.withColumn("_lane", F.pmod(F.xxhash64(*POSITION), lanes))
+        remembered = in_lanes.dropDuplicatesWithinWatermark(["event_id", "_lane"]).drop("_lane")
     return append_stream(table, remembered.dropDuplicatesWithinWatermark(["event_id"]), options)
 
 
@@ -50,7 +60,6 @@ def start_latest(log: MessageLog, table: Table, options: StreamOptions = KEEP_RU
     """Merge every batch by event id, so that the table holds the latest record of each event."""
     key, latest_first = ["event_id"], [F.desc(name) for name in RECORD_ORDER]
     identified = parsed_events(log).dropna(subset=key)
-    table.create(table.with_generated(identified).schema)
 
     def apply(batch: DataFrame, _: int) -> None:
         merge(table, batch, key, resolve=first_in_order(key, latest_first))
@@ -66,7 +75,6 @@ def start_hourly(log: MessageLog, table: Table, options: StreamOptions = KEEP_RU
     """
     usage = parsed_events(log).where(is_usage_event()).dropna(subset=["event_timestamp"])
     totals = metrics.hourly_errors(usage).withColumn("month", F.trunc(utc_date("hour"), "month"))
-    table.create(table.with_generated(totals).schema)
 
     def apply(changed: DataFrame, _: int) -> None:
         merge(table, changed, ["hour", "model", "provider"], rows_move=False)
@@ -102,8 +110,8 @@ def stream_keyed_events(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     users, models = lake.table(silver.USER_POSITIONS), lake.table(silver.DIM_MODELS)
     side_by_side(
         spark,
-        lambda: users.overwrite(star.keyed_users(spark, data_dir)),
-        lambda: models.overwrite(star.keyed_models(spark, data_dir)),
+        lambda: users.overwrite(keyed_users(spark, data_dir)),
+        lambda: models.overwrite(keyed_models(spark, data_dir)),
     )
     table = lake.table(gold.STREAM_FACT_EVENTS)
     return caught_up(table, start_keyed(ArchivedLog.among_inputs(spark, data_dir), users, models, table, CATCH_UP))

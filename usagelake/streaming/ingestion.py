@@ -77,14 +77,16 @@ def offset_audit(stored: DataFrame) -> DataFrame:
     )
 
 
-def catch_up_and_audit(log: MessageLog, table: Table, progress_folder: str, earlier: DataFrame | None = None) -> DataFrame:
+def catch_up_and_audit(
+    log: MessageLog, table: Table, progress_folder: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """Resume the event stream until it has caught up, and audit the table.
 
     Given the audit of the run before, the result also counts what each run stored, in ``run1_records`` and so on.
     """
     query = start_events(log, table, StreamOptions(interval=None, progress_folder=progress_folder))
     audit = offset_audit(caught_up(table, query))
-    counted = [name for name in earlier.columns if name.endswith("_records")] if earlier else []
+    counted = [] if earlier is None else [name for name in earlier.columns if name.endswith("_records")]
     if counted:
         partition = ["topic", "record_partition"]
         audit = audit.join(earlier.select(*partition, *counted), partition, "left").fillna(0, counted)

@@ -32,7 +32,7 @@ _STATE = ("user_id", "session_start", "session_end", "records_in_session")
 
 
 def start_sessions(
-    log: MessageLog, table: Table, gap: timedelta = SESSION_GAP, options: StreamOptions = KEEP_RUNNING
+    log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
     """Keep one row per run of a user's records without a pause longer than ``gap``, in record time.
 
@@ -47,8 +47,8 @@ def start_sessions(
         merge(table, changes, _STATE, keep=F.col("change") > 0, rows_move=False)
 
     usage = parsed_events(log).where(is_usage_event()).dropna(subset=["user_id"])
-    table.create()
-    return apply_batches(table, usage.select("user_id", "record_timestamp", "event_type", "tokens_used"), apply, options)
+    records = usage.select("user_id", "record_timestamp", "event_type", "tokens_used")
+    return apply_batches(table, records, apply, options)
 
 
 def session_changes(stored: DataFrame, records: DataFrame, gap: timedelta) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Stream the log into each user's activity sessions, including those still open."""
     table = (lake or Lakehouse.scratch(spark)).table(gold.STREAM_SESSIONS)
-    query = start_sessions(ArchivedLog.among_inputs(spark, data_dir), table, gap, CATCH_UP)
+    query = start_sessions(ArchivedLog.among_inputs(spark, data_dir), table, CATCH_UP, gap)
     return caught_up(table, query).drop("end_date")
 
 

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from usagelake.tables.table import Table
+from usagelake import storage
+from usagelake.tables.table import STREAM_WRITER, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,18 @@ KEEP_RUNNING = StreamOptions()
 CATCH_UP = StreamOptions(interval=None)
 
 
+def open_target(table: Table, rows: DataFrame, options: StreamOptions) -> None:
+    """Create a stream's table for such rows, unless it exists."""
+    if table.exists():
+        return
+    if storage.exists(table.spark, options.checkpoint(table)):
+        raise RuntimeError(
+            f"The stream has progress in {options.checkpoint(table)}, but the catalog lacks {table.label}. "
+            "Resuming would skip the records already read. Restore the table or choose another progress folder."
+        )
+    table.create(table.with_generated(rows).schema)
+
+
 def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Append a stream to a table exactly once, adding any columns that the table lacks.
 
@@ -41,8 +54,9 @@ def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> Stre
     that is cut off and run again is therefore stored once.
     """
     rows = table.conform(rows)
-    table.create(rows.schema)
+    open_target(table, rows, options)
     table.add_columns(rows.schema)
+    table.set_tags(written_by=STREAM_WRITER)
     writer = _writer(table, rows, options)
     return writer.toTable(table.name, "parquet", "append", partitionBy=table.spec.partition_by)
 
@@ -55,6 +69,7 @@ def apply_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand every batch and its number to ``apply``, which must bear getting the same batch twice."""
+    open_target(table, rows, options)
     return _writer(table, rows, options).outputMode(mode).foreachBatch(apply).start()
 
 

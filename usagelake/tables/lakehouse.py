@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelake.functions.quoting import column_named, quote_name, quote_text
+from usagelake.functions.quoting import quote_name, quote_text
 from usagelake.storage import shared_folder
 from usagelake.tables.spec import TableSpec
 from usagelake.tables.table import Table
@@ -66,4 +66,4 @@ class Lakehouse:
         """Replace a table's contents with the rows, and return those columns as they are now stored."""
         table = self.table(spec)
         table.overwrite(rows)
-        return table.read().select(*map(column_named, rows.columns))
+        return table.read().selectExpr(*map(quote_name, rows.columns))

@@ -102,7 +102,7 @@ def prepare_merge(
     if column and not table.partition_names():
         stored = stored.limit(0)
     elif column:
-        changes = materialize(changes)
+        changes = materialize(resolve(stored.limit(0), changes) if resolve else changes)
         touched = changes.select(column)
         if rows_move:
             touched = with_key_in(stored, changes, key).select(column).union(changes.where(keep).select(column))

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelake.operators.joins import null_safe_join
 from usagelake.operators.layout import in_z_order
-from usagelake.storage import materialize
+from usagelake.storage import materialize_measured
 from usagelake.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -28,7 +29,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     Returns the ``file_summary`` from before, with the number of files ``needed``.
     """
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    summary = materialize(file_summary(table).withColumn("needed", needed))
+    summary = materialize_measured(file_summary(table).withColumn("needed", needed))
     scattered = summary.where("files > needed").collect()
     if not scattered:
         return summary
@@ -40,8 +41,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     partitions = [row[column] for row in scattered]
     stored = table.read().where(table.in_partitions(partitions))
     places = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    plan = summary.select(F.col(column).alias("_partition"), F.col("needed").alias("_needed"))
-    assigned = places.join(plan, F.col(column).eqNullSafe(F.col("_partition")))
+    assigned = null_safe_join(places, summary.select(column, F.col("needed").alias("_needed")), [column])
     # Small files share a task; there is no gain in a task for each.
     full_files = math.ceil(sum(row.bytes for row in scattered) / target_file_bytes)
     tasks = min(tasks, max(full_files, table.spark.sparkContext.defaultParallelism))

@@ -9,13 +9,15 @@ readers keep their files. Replaced files stay until ``retention`` deals with the
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
+from operator import methodcaller
 from typing import TYPE_CHECKING, Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,7 @@ from usagelake.concurrency import in_parallel
 from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.quoting import column_named, quote_name, quote_text
 from usagelake.operators.layout import in_ranges
+from usagelake.session import unless_set
 from usagelake.tables import constraints, statistics
 from usagelake.tables.spec import TableSpec
 
@@ -34,10 +37,14 @@ log = logging.getLogger(__name__)
 
 PartitionValue = date | int | str | None
 
+# The "written_by" tag of a table whose files a stream keeps its own list of. Nothing else may write to it.
+STREAM_WRITER = "stream"
+
 # How Spark spells a null in the name of a partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tags are table properties under this prefix, which keeps them clear of reserved names such as "owner".
 _TAG = "tag."
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Table:
@@ -133,12 +140,9 @@ class Table:
         self.create(rows.schema)
         stored = self.read()
         rows = _in_columns(rows, stored.schema)
-        constraints.require_unique(stored.unionByName(rows), self.spec.unique, self.label)
-        arranged, counter = self._sorted_and_counted(self._distributed(rows))
-        with constraints.reported():
-            arranged.write.insertInto(self.name)
+        written = self._write(rows, lambda writer: writer.insertInto(self.name), staying=stored)
         self.refresh()
-        return self._report("Appended", counter)
+        return written
 
     def overwrite(self, rows: DataFrame, *, distribute: bool = True) -> int:
         """Replace all rows. With ``distribute`` off, each task writes the rows that the caller gave it."""
@@ -162,11 +166,13 @@ class Table:
 
         A partition for which there are no rows ends up empty.
         """
-        rows = self.conform(self.with_generated(rows).where(self.in_partitions(partitions)))
+        replaced = self.in_partitions(partitions)
+        rows = self.conform(self.with_generated(rows).where(replaced))
         self.create(rows.schema)
         if not partitions:
             return 0
-        folder, written = self._write_folder(_in_columns(rows, self.read().schema), distribute)
+        staying = self.read().where(~replaced.eqNullSafe(True))
+        folder, written = self._write_folder(_in_columns(rows, staying.schema), distribute, staying)
         self._point_at(folder, {_NULL_PARTITION if value is None else str(value) for value in partitions})
         return written
 
@@ -178,32 +184,43 @@ class Table:
         """Bring the rows of a file together. Both ways split a partition that is too large for one task."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         if self.spec.cluster_by:
-            return in_ranges(rows, [*partition, *self.spec.cluster_by])
+            # Finding the ranges reads the rows once more, so they are not computed twice for it.
+            return in_ranges(storage.materialize(rows), [*partition, *self.spec.cluster_by])
         return rows.hint("rebalance", *partition) if partition else rows
 
-    def _sorted_and_counted(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        counter = Observation()
-        rows = rows.observe(counter, F.count("*").alias("rows"))
-        if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(*filter(None, [self.spec.partition_by, *self.spec.cluster_by]))
-        return rows, counter
-
-    def _report(self, verb: str, counter: Observation) -> int:
-        written = counter.get["rows"]
-        log.info("%s %d rows to %s", verb, written, self.label)
-        return written
+    def _write(
+        self,
+        rows: DataFrame,
+        save: Callable[[DataFrameWriter], None],
+        distribute: bool = True,
+        staying: DataFrame | None = None,
+    ) -> int:
+        """Arrange the rows in files, save them, and count them on the way. ``staying`` rows remain stored."""
+        if self.exists() and self.tags().get("written_by") == STREAM_WRITER:
+            raise RuntimeError(f"Only its stream may write to {self.label}.")
+        spec, counter = self.spec, Observation()
+        with constraints.reported():
+            constraints.require_unique(rows if staying is None else staying.union(rows), spec.unique, self.label)
+            rows = (self._distributed(rows) if distribute else rows).observe(counter, F.expr("count(*) AS n"))
+            if spec.cluster_by:
+                rows = rows.sortWithinPartitions(*filter(None, [spec.partition_by, *spec.cluster_by]))
+            # Spark would hand a small load to one task, which then opens the files of all partitions in turn.
+            spread = unless_set(rows.sparkSession, _LEAST_TASK_SIZE, "16k")
+            with spread if spec.partition_by else nullcontext():
+                save(rows.write)
+        log.info("Wrote %d rows to %s", counter.get["n"], self.label)
+        return counter.get["n"]
 
     def _new_folder(self) -> str:
         self.own_folders.append(storage.OwnPath(self.spark, self.folder))
         return self.own_folders[-1].location
 
-    def _write_folder(self, rows: DataFrame, distribute: bool) -> tuple[str, int]:
-        constraints.require_unique(rows, self.spec.unique, self.label)
-        arranged, counter = self._sorted_and_counted(self._distributed(rows) if distribute else rows)
+    def _write_folder(
+        self, rows: DataFrame, distribute: bool, staying: DataFrame | None = None
+    ) -> tuple[str, int]:
         folder = self._new_folder()
-        with constraints.reported():
-            arranged.write.parquet(folder, partitionBy=self.spec.partition_by)
-        return folder, self._report("Wrote", counter)
+        save = methodcaller("parquet", folder, partitionBy=self.spec.partition_by)
+        return folder, self._write(rows, save, distribute, staying)
 
     def _define(self, columns: StructType, folder: str) -> None:
         spec = self.spec
@@ -265,7 +282,13 @@ def _in_columns(rows: DataFrame, columns: StructType) -> DataFrame:
     """The rows in the order and types of the columns. A column too many or too few is an error."""
     if set(rows.columns) != set(columns.names):
         raise ValueError(f"Columns {sorted(set(rows.columns) ^ set(columns.names))} are on one side only.")
-    return rows.select(*(column_named(field.name).cast(field.dataType) for field in columns.toNullable()))
+    given = rows.schema.toNullable()
+    retyped = {
+        field.name: column_named(field.name).cast(field.dataType)
+        for field in columns.toNullable()
+        if field.dataType != given[field.name].dataType
+    }
+    return rows.withColumns(retyped).selectExpr(*map(quote_name, columns.names))
 
 
 def _literal(value: PartitionValue) -> str:
