@@ -13,8 +13,6 @@ from usagelake import plans, streaming
 
 Job = Callable[..., DataFrame]
 
-_HELPER_MODULES = {"derived"}
-
 
 def all_jobs() -> dict[str, Job]:
     """The public functions in ``plans`` and ``streaming`` that begin with ``spark`` and ``data_dir``."""
@@ -22,7 +20,6 @@ def all_jobs() -> dict[str, Job]:
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
-        if found.name not in _HELPER_MODULES
     )
     return {
         name: function

@@ -71,9 +71,12 @@ def rejected(latest: DataFrame) -> DataFrame:
 
 
 def with_token_split(events: DataFrame) -> DataFrame:
-    """Replace the payload by its whole numbers ``input_tokens`` and ``output_tokens``; null without them."""
-    if "payload" not in events.columns:
-        unknown = F.lit(None).cast("bigint")
-        return events.withColumns({"input_tokens": unknown, "output_tokens": unknown})
-    parsed = with_json(events, "payload", "payload", "input_tokens BIGINT, output_tokens BIGINT")
-    return parsed.select("*", "payload.*").drop("payload")
+    """Replace the payload by its whole numbers ``input_tokens`` and ``output_tokens``.
+
+    Events that have these columns already keep them, and events with neither them nor a payload get nulls.
+    """
+    if "payload" in events.columns:
+        parsed = with_json(events, "payload", "payload", "input_tokens BIGINT, output_tokens BIGINT")
+        return parsed.select("*", "payload.*").drop("payload")
+    lacking = (name for name in ("input_tokens", "output_tokens") if name not in events.columns)
+    return events.withColumns({name: F.lit(None).cast("bigint") for name in lacking})

@@ -17,7 +17,7 @@ from usagelake.models.events import with_token_split
 from usagelake.operators.joins import skew_join
 from usagelake.operators.numbering import number_rows
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
-from usagelake.operators.surrogate_keys import UNKNOWN_KEY, with_keys
+from usagelake.operators.surrogate_keys import UNKNOWN_KEY, fact, with_keys
 
 MEASURES = ("tokens_used", "cost_usd", "latency_ms")
 
@@ -25,9 +25,9 @@ _SESSION_USAGE = ("requests_in_session", "tokens_in_session", "cost_in_session_u
 
 
 def with_star_keys(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``date_key``, ``model_key`` and ``user_key`` to a batch or a stream of events."""
+    """Put keys in place of the date, model and user of a batch or a stream of events."""
     keys = {"date_key": date_key("event_date"), "model_key": model_lookup(models), "user_key": user_lookup(users)}
-    return with_keys(events, keys)
+    return fact(events, keys).drop("event_date")
 
 
 def event_fact(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from usagelake.operators.dedup import first_per_key, greatest_per_key
 from usagelake.operators.history import version_history
 from usagelake.operators.joins import skew_join
 from usagelake.operators.numbering import number_rows
-from usagelake.operators.surrogate_keys import dimension
 
 PROFILE = ("first_name", "last_name", "email", "phone", "age", "country")
 STAGED_COLUMNS = ("user_id", *PROFILE, "created_at", "updated_at", "_ingest_timestamp")
@@ -52,14 +51,9 @@ def staged(raw: DataFrame, with_rank: bool = False) -> DataFrame:
     return normalised(newest).select(*STAGED_COLUMNS, *(["_version"] if with_rank else []))
 
 
-def user_keys(users: DataFrame) -> DataFrame:
-    """Each distinct ``user_id`` and its position as ``user_key``. Raw and staged users give the same keys."""
-    return dimension(users, "user", ["user_id"])
-
-
-def with_user_key(staged_users: DataFrame) -> DataFrame:
-    """Staged users with the key that ``user_keys`` gives them."""
-    return number_rows(staged_users, ["user_id"], "user_key")
+def with_user_key(users: DataFrame) -> DataFrame:
+    """Number users, who have one row each, by their id as ``user_key``."""
+    return number_rows(users, ["user_id"], "user_key")
 
 
 def one_per_email(staged_users: DataFrame) -> DataFrame:

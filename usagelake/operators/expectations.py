@@ -154,7 +154,7 @@ def _condition(expectation: Expectation) -> Column:
         case {"pattern": pattern}:
             return value.rlike(pattern)
         case {"values": allowed}:
-            return value.isNull() | value.isin(list(allowed))
+            return value.isNull() | value.isin([member for member in allowed if member is not None])
         case _:
             return value.isNotNull()
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "doubtful"}
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str, shape: DataType | str) -> DataFrame:
@@ -19,7 +19,12 @@ def with_json(rows: DataFrame, name: str, text: Column | str, shape: DataType |
         shape = DataType.fromDDL(shape)
     # from_json stops after the first value and returns a struct of nulls for broken text. Reading the text
     # as the first of two array elements makes it go on to the end, and tells "broken" from "empty object".
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STANDARD_JSON)
+    wrapper = StructType().add("pair", ArrayType(shape)).add("doubtful", StringType())
+    wrapped = F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), wrapper, _OPTIONS)
     # Filters cannot move below a generator, so the text is parsed once however often the result is used.
-    parsed = rows.withColumn(name, F.explode(F.array(pair)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    parsed = rows.withColumn(name, F.explode(F.array(wrapped)))
+    # The parser forgives bad syntax inside a value just as it forgives a wrong type. Only the few texts in which it
+    # met either are checked a second time.
+    pair, doubtful = F.col(name)["pair"], F.col(name)["doubtful"]
+    well_formed = (F.size(pair) == 2) & (doubtful.isNull() | F.json_object_keys(doubtful).isNotNull())
+    return parsed.withColumn(name, F.when(well_formed, F.get(pair, 0)))

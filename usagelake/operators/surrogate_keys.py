@@ -47,6 +47,18 @@ def with_keys(source: DataFrame, keys: Mapping[str, Lookup | Column]) -> DataFra
     return source.fillna(UNKNOWN_KEY, subset=list(keys))
 
 
+def fact(source: DataFrame, keys: Mapping[str, Lookup | Column | str]) -> DataFrame:
+    """Put dimension keys in place of source columns.
+
+    Keys are found as in ``with_keys``, and the columns that they were looked up by are dropped. A plain name stands
+    for a source column that holds the key already and is only renamed.
+    """
+    renamed = {origin: name for name, origin in keys.items() if isinstance(origin, str)}
+    derived = {name: origin for name, origin in keys.items() if not isinstance(origin, str)}
+    replaced = (column for origin in derived.values() if isinstance(origin, Lookup) for column in origin.on)
+    return with_keys(source, derived).withColumnsRenamed(renamed).drop(*replaced)
+
+
 def missing_members(source: DataFrame, lookup: Lookup, *measures: Column) -> DataFrame:
     """One row of measures for every member that the source names and the dimension lacks."""
     named = source.groupBy(*lookup.on).agg(*measures)

@@ -17,14 +17,15 @@ from usagelake.defaults import LOAD_CUTOFFS
 from usagelake.functions.dates import DAY, midnight
 from usagelake.models import events, metrics, users
 from usagelake.operators.dedup import first_per_key
-from usagelake.operators.joins import null_safe_join
+from usagelake.operators.joins import null_safe_join, with_key_in
 from usagelake.operators.row_rules import meets_all
 from usagelake.sources.deliveries import Run, runs
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import Merge, extend_keys, merge, prepare_merge
+from usagelake.tables.loads import extend_keys
+from usagelake.tables.merging import Merge, merge, prepare_merge
 from usagelake.tables.table import Table
 
 LOOKBACK = timedelta(days=7)
@@ -49,21 +50,25 @@ def merge_recent_events(table: Table, raw: DataFrame, run: Run, lookback: timede
     return merge(table, run.mark(selected), ["event_id"])
 
 
+def prepare_event_merge(table: Table, latest: DataFrame) -> Merge:
+    """The merge of the latest deliveries of events: valid ones replace what is stored, invalid ones withdraw it."""
+    return prepare_merge(table, latest, ["event_id"], keep=meets_all(events.VALIDITY_RULES))
+
+
 def merge_event_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
     """Apply the deliveries made since the last run. The table stays equal to a full rebuild."""
-    return _event_merge(table, run.mark(events.latest_deliveries(delivered))).apply()
+    return prepare_event_merge(table, run.mark(events.latest_deliveries(delivered))).apply()
 
 
 def merge_user_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
     """Insert unseen users, and replace a stored one only with a version that outranks it."""
-
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        first_seen = F.min("inserted_run").over(Window.partitionBy("user_id"))
-        both = stored.unionByName(changes).withColumn("inserted_run", first_seen)
-        return first_per_key(both, ["user_id"], [F.desc("_version"), "updated_run"])
-
-    changes = run.mark(run.mark(users.staged(delivered, with_rank=True), "inserted_run"), "updated_run")
-    return merge(table, changes, ["user_id"], resolve=newest)
+    key = ["user_id"]
+    versions = run.mark(run.mark(users.staged(delivered, with_rank=True), "inserted_run"), "updated_run")
+    if table.exists():
+        rivals = with_key_in(table.read(), delivered, key).unionByName(table.with_generated(versions))
+        rivals = rivals.withColumn("inserted_run", F.min("inserted_run").over(Window.partitionBy(*key)))
+        versions = first_per_key(rivals, key, [F.desc("_version"), "updated_run"])
+    return merge(table, versions, key)
 
 
 def backfill_events(table: Table, raw: DataFrame, first_day: date, last_day: date) -> int:
@@ -82,8 +87,12 @@ def refresh_metrics(staged: Table, daily_metrics: Table, delivered: DataFrame) -
     Only the days that the deliveries or the rows they supersede fall on are rewritten. The metrics go first:
     while the superseded rows are still staged, a refresh that was stopped can find their days again.
     """
-    pending = _event_merge(staged, events.latest_deliveries(delivered))
-    replace(pending, table=daily_metrics, rows=metrics.daily_by_tenant(pending.rows)).apply()
+    pending = prepare_event_merge(staged, events.latest_deliveries(delivered))
+    refreshed = metrics.daily_by_tenant(pending.rows)
+    if pending.partitions is None:
+        daily_metrics.overwrite(refreshed)
+    else:
+        daily_metrics.replace_partitions(refreshed, pending.partitions)
     pending.apply()
 
 
@@ -192,10 +201,6 @@ def refresh_daily_metrics(
     return compared.select(*columns, F.zeroifnull("previous_events").alias("previous_events"))
 
 
-def _event_merge(table: Table, latest: DataFrame) -> Merge:
-    return prepare_merge(table, latest, ["event_id"], keep=meets_all(events.VALIDITY_RULES))
-
-
 def _events_table(lake: Lakehouse, strategy: str) -> Table:
     """Every strategy has a table of its own, since they give different rows."""
     return lake.table(replace(silver.STAGED_EVENTS, name=f"stg_events_{strategy}"))

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.defaults import AS_OF, LOAD_CUTOFFS
-from usagelake.functions.dates import midnight
+from usagelake.defaults import LOAD_CUTOFFS
 from usagelake.models import metrics, users
 from usagelake.operators.joins import null_safe_join
-from usagelake.plans.derived import keyed_events, staged_events
+from usagelake.plans.upstream import keyed_events, staged_events
 from usagelake.sources.deliveries import runs
 from usagelake.sources.inputs import read_input
 from usagelake.tables import bronze, gold, silver, statistics
@@ -32,7 +31,7 @@ def partition_pruned_read(
     """Usage per day and provider in a range of days, read from only those days of the staged events."""
     table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_EVENTS)
     if not table.exists():
-        table.overwrite(staged_events(spark, data_dir))
+        table.overwrite(staged_events(table.lake, data_dir))
     return metrics.daily_by_provider(table.read(), first_day, last_day)
 
 
@@ -45,7 +44,7 @@ def cluster_events(
     """Rewrite the event fact so that a filter on any of the columns skips most of its files."""
     table = _event_fact(lake or Lakehouse.scratch(spark), data_dir)
     cluster(table, columns)
-    return table.read().drop(table.spec.stamp)
+    return table.read_unstamped()
 
 
 def column_statistics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -82,29 +81,25 @@ def compact_audit_logs(
     return null_safe_join(after, before, ["log_date"]).select(*after.columns[:-1], "files_before", "files_after")
 
 
-def expire_replaced_files(
-    spark: SparkSession,
-    data_dir: str,
-    cutoffs: Sequence[date] = LOAD_CUTOFFS,
-    as_of: date = AS_OF,
-    retention: timedelta = RETENTION,
+def restage_users(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, retention: timedelta = RETENTION
 ) -> DataFrame:
-    """Restage and compact the users at each cutoff and the as-of date, expiring old files after each load.
+    """Stage the users again, compact their table, and list its files as in use, retained or expired."""
+    table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_USERS)
+    return rebuild_and_tidy(table, users.staged(read_input(spark, data_dir, "raw_users")), retention)
 
-    Returns the last inventory of the table's files. The loads are dated in the past, so this job always works in
-    a scratch lakehouse; on a table in use, call ``retention.expire_files`` after each write.
-    """
-    table = Lakehouse.scratch(spark).table(silver.STAGED_USERS)
-    raw = read_input(spark, data_dir, "raw_users")
-    for run in runs(cutoffs):
-        table.overwrite(users.staged(run.so_far(raw)))
-        compact(table)
-        inventory = expire_files(table, retention, now=midnight(run.end or as_of))
-    return inventory
+
+def rebuild_and_tidy(
+    table: Table, rows: DataFrame, retention: timedelta = RETENTION, now: datetime | None = None
+) -> DataFrame:
+    """Replace a table's rows, compact it and expire its old files. Returns the inventory of ``expire_files``."""
+    table.overwrite(rows)
+    compact(table)
+    return expire_files(table, retention, now)
 
 
 def _event_fact(lake: Lakehouse, data_dir: str) -> Table:
     table = lake.table(gold.FACT_EVENTS)
     if not table.exists():
-        table.overwrite(keyed_events(lake.spark, data_dir))
+        table.overwrite(keyed_events(lake, data_dir))
     return table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from usagelake.defaults import AS_OF
 from usagelake.models import activity, churn, dimensions, metrics, sketches
 from usagelake.operators.reports import report_rows
-from usagelake.plans.derived import staged_events, staged_users
+from usagelake.plans.upstream import staged_events, staged_users
 from usagelake.storage import materialize, unique_name
 from usagelake.tables import gold
 from usagelake.tables.lakehouse import Lakehouse
@@ -20,51 +20,51 @@ from usagelake.tables.lakehouse import Lakehouse
 def daily_metrics_tenant(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store events, tokens, latency, cost and users per day, tenant, model and provider."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.DAILY_METRICS, metrics.daily_by_tenant(staged_events(spark, data_dir)))
+    return lake.publish(gold.DAILY_METRICS, metrics.daily_by_tenant(staged_events(lake, data_dir)))
 
 
 def daily_metrics_requests(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the daily mart of request events, with latency percentiles and distinct users and sessions."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.DAILY_REQUESTS, metrics.daily_requests(staged_events(spark, data_dir)))
+    return lake.publish(gold.DAILY_REQUESTS, metrics.daily_requests(staged_events(lake, data_dir)))
 
 
 def daily_metrics_model(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store usage per day and model from the staged events, in the shape of ``stream_daily_metrics``."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.DAILY_MODEL_METRICS, metrics.daily_by_model(staged_events(spark, data_dir)))
+    return lake.publish(gold.DAILY_MODEL_METRICS, metrics.daily_by_model(staged_events(lake, data_dir)))
 
 
 def model_performance(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store latency percentiles, tokens and cost per model, provider and hour."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.MODEL_PERFORMANCE, metrics.hourly_performance(staged_events(spark, data_dir)))
+    return lake.publish(gold.MODEL_PERFORMANCE, metrics.hourly_performance(staged_events(lake, data_dir)))
 
 
 def dim_users(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store the user dimension with keys, lifetime usage, activity segment and spending tier."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = dimensions.user_dimension(staged_users(spark, data_dir), staged_events(spark, data_dir), as_of)
+    rows = dimensions.user_dimension(staged_users(lake, data_dir), staged_events(lake, data_dir), as_of)
     return lake.publish(gold.DIM_USERS, rows)
 
 
 def user_360(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store lifetime usage and recency per user from the staged events, in the shape of ``stream_user_360``."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.USER_360, activity.lifetime_summary(staged_events(spark, data_dir), as_of))
+    return lake.publish(gold.USER_360, activity.lifetime_summary(staged_events(lake, data_dir), as_of))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store a sketch of each day's users, and estimate daily, weekly and monthly active users from them."""
     lake = lake or Lakehouse.scratch(spark)
-    stored = lake.publish(gold.USER_SKETCHES, sketches.daily_user_sketches(staged_events(spark, data_dir)))
+    stored = lake.publish(gold.USER_SKETCHES, sketches.daily_user_sketches(staged_events(lake, data_dir)))
     return sketches.active_users(stored)
 
 
 def latency_percentile_rollup(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store a latency sketch per model and day, and read percentiles for days, months and all time from them."""
     lake = lake or Lakehouse.scratch(spark)
-    daily = sketches.daily_latency_sketches(staged_events(spark, data_dir))
+    daily = sketches.daily_latency_sketches(staged_events(lake, data_dir))
     return sketches.latency_rollup(lake.publish(gold.LATENCY_SKETCHES, daily))
 
 
@@ -82,7 +82,7 @@ def churn_risk_model(
     if (score_at - train_at).days < churn.HORIZON_DAYS:
         raise ValueError(f"Training outcomes are only known {churn.HORIZON_DAYS} days after {train_at}.")
     lake = lake or Lakehouse.scratch(spark)
-    examples = materialize(churn.examples(staged_events(spark, data_dir), [train_at, score_at]))
+    examples = materialize(churn.examples(staged_events(lake, data_dir), [train_at, score_at]))
     training, scoring = (examples.where(F.col("cutoff") == cutoff) for cutoff in (train_at, score_at))
 
     training_rate, model, location = churn.churn_rate(training), None, None

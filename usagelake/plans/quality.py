@@ -5,21 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelake.concurrency import in_parallel, side_by_side
 from usagelake.defaults import AS_OF
-from usagelake.models import events, rules
-from usagelake.models.dimensions import current_models
+from usagelake.models import events, metrics, rules
+from usagelake.models.dimensions import user_dimension
 from usagelake.models.star_reports import unknown_members
 from usagelake.operators.cleaning import clean
 from usagelake.operators.expectations import Expectation, Findings, Policy, QualityError, enforce, validate
 from usagelake.operators.joins import union_all
 from usagelake.operators.row_rules import count_violations, meets_all
-from usagelake.plans import marts
-from usagelake.plans.derived import staged_events, staged_users
+from usagelake.plans.upstream import staged_events, staged_users
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import silver
@@ -63,14 +63,18 @@ def check_tables(suites: Mapping[str, tuple[DataFrame, Sequence[Expectation]]],
     return report
 
 
-def shared_emails(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def shared_emails(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, fail: bool = False) -> DataFrame:
     """Data test: the emails that several staged users have."""
-    return run_data_test("unique email", rules.shared_emails(staged_users(spark, data_dir)), fail)
+    lake = lake or Lakehouse.scratch(spark)
+    return run_data_test("unique email", rules.shared_emails(staged_users(lake, data_dir)), fail)
 
 
-def users_without_id(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def users_without_id(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, fail: bool = False
+) -> DataFrame:
     """Data test: the staged users that have no id."""
-    return run_data_test("user id is not null", rules.users_without_id(staged_users(spark, data_dir)), fail)
+    lake = lake or Lakehouse.scratch(spark)
+    return run_data_test("user id is not null", rules.users_without_id(staged_users(lake, data_dir)), fail)
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,28 +132,33 @@ def quality_policy_gate(
     return union_all(in_parallel(spark, offer, policies))
 
 
-def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_violations(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The users and models that staged events name and their dimensions lack."""
-    models = current_models(read_input(spark, data_dir, "model_catalog"))
-    users = read_input(spark, data_dir, "raw_users").select("user_id").distinct()
-    return unknown_members(staged_events(spark, data_dir), users, models)
+    lake = lake or Lakehouse.scratch(spark)
+    return unknown_members(staged_events(lake, data_dir), user_ids(lake, data_dir), listed_models(lake, data_dir))
 
 
 def gold_quality_checks(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF, fail: bool = False
 ) -> DataFrame:
-    """Build three gold tables and check them, as stored, for missing keys, duplicates and impossible values."""
+    """Check three gold tables, as stored, for missing keys, duplicates and impossible values.
+
+    Those that the lakehouse lacks are built first.
+    """
     lake = lake or Lakehouse.scratch(spark)
-    daily, hourly, users = side_by_side(
-        spark,
-        lambda: marts.daily_metrics_tenant(spark, data_dir, lake),
-        lambda: marts.model_performance(spark, data_dir, lake),
-        lambda: marts.dim_users(spark, data_dir, lake, as_of),
-    )
+    daily, hourly, users = map(lake.table, (gold.DAILY_METRICS, gold.MODEL_PERFORMANCE, gold.DIM_USERS))
+    contents = {
+        daily: metrics.daily_by_tenant,
+        hourly: metrics.hourly_performance,
+        users: partial(user_dimension, staged_users(lake, data_dir), as_of=as_of),
+    }
+    if absent := [table for table in contents if not table.exists()]:
+        staged = staged_events(lake, data_dir, reused=len(absent) > 1)
+        in_parallel(spark, lambda table: table.overwrite(contents[table](staged)), absent)
     suites = {
-        "daily_metrics_tenant": (daily, rules.DAILY_METRICS_EXPECTATIONS),
-        "model_performance": (hourly, rules.MODEL_PERFORMANCE_EXPECTATIONS),
-        "dim_users": (users, rules.DIM_USERS_EXPECTATIONS),
+        "daily_metrics_tenant": (daily.read(), rules.DAILY_METRICS_EXPECTATIONS),
+        "model_performance": (hourly.read(), rules.MODEL_PERFORMANCE_EXPECTATIONS),
+        "dim_users": (users.read(), rules.DIM_USERS_EXPECTATIONS),
     }
     return check_tables(suites, fail).drop("null_count")
 

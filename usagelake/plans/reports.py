@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,66 +14,85 @@ from usagelake.models import (
     audit,
     billing,
     dimensions,
+    events,
     facts,
     log_records,
     reconciliation,
     star_reports,
     users,
 )
-from usagelake.plans.derived import keyed_models, staged_events, staged_users
 from usagelake.plans.incremental import stg_events_incremental
+from usagelake.plans.upstream import (
+    keyed_models,
+    listed_models,
+    metered_events,
+    staged_events,
+    staged_users,
+    stored_or,
+    user_ids,
+)
 from usagelake.sources.inputs import read_input
+from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
 
 
-def new_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_returning_users(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """New and returning users per day, and what each group spent."""
-    return activity.new_and_returning(staged_events(spark, data_dir))
+    lake = lake or Lakehouse.scratch(spark)
+    return activity.new_and_returning(staged_events(lake, data_dir))
 
 
 def segment_transitions(
-    spark: SparkSession, data_dir: str, earlier: date = date(2024, 3, 1), later: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    earlier: date = date(2024, 3, 1),
+    later: date = AS_OF,
 ) -> DataFrame:
     """How users moved between activity segments from one date to another."""
-    raw_users = read_input(spark, data_dir, "raw_users")
-    return activity.segment_moves(raw_users, staged_events(spark, data_dir), earlier, later)
+    lake = lake or Lakehouse.scratch(spark)
+    return activity.segment_moves(user_ids(lake, data_dir), staged_events(lake, data_dir), earlier, later)
 
 
-def star_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_monthly_usage(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Monthly usage by model family and user tier, from the daily fact and its three dimensions."""
-    staged = staged_events(spark, data_dir)
+    lake = lake or Lakehouse.scratch(spark)
+    staged, raw = staged_events(lake, data_dir), read_input(spark, data_dir, "raw_events")
+    user_dimension = partial(dimensions.user_dimension, staged_users(lake, data_dir), staged, AS_OF)
     dim_users, dim_models = side_by_side(
-        spark,
-        lambda: dimensions.user_dimension(staged_users(spark, data_dir), staged, AS_OF),
-        lambda: keyed_models(spark, data_dir),
+        spark, lambda: stored_or(lake, gold.DIM_USERS, user_dimension), lambda: keyed_models(lake, data_dir)
     )
-    dim_date = dimensions.date_dimension(read_input(spark, data_dir, "raw_events"), "event_timestamp")
-    daily_fact = facts.daily_usage(staged, dim_users, dim_models)
+    dim_date = stored_or(lake, silver.DIM_DATE, lambda: dimensions.date_dimension(raw, "event_timestamp"))
+    daily_fact = stored_or(lake, gold.FACT_DAILY_USAGE, lambda: facts.daily_usage(staged, dim_users, dim_models))
     return star_reports.monthly_usage(daily_fact, dim_date, dim_models, dim_users)
 
 
-def list_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_price_variance(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Recorded cost against the cost at current list prices, per month and model."""
-    models = dimensions.current_models(read_input(spark, data_dir, "model_catalog"))
-    return star_reports.price_variance(staged_events(spark, data_dir, with_payload=True), models)
+    lake = lake or Lakehouse.scratch(spark)
+    return star_reports.price_variance(metered_events(lake, data_dir), listed_models(lake, data_dir))
 
 
-def billing_usage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_usage_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """What each user was invoiced in US dollars each month, against the cost of their usage."""
+    lake = lake or Lakehouse.scratch(spark)
     invoices = billing.current_invoices(read_input(spark, data_dir, "raw_billing"))
-    return billing.billed_against_usage(invoices, staged_events(spark, data_dir))
+    return billing.billed_against_usage(invoices, staged_events(lake, data_dir))
 
 
 def incremental_drift_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """The events in which the table of ``stg_events_incremental`` differs from a full rebuild."""
-    return reconciliation.drift(stg_events_incremental(spark, data_dir, lake), staged_events(spark, data_dir))
+    rebuilt = events.staged(read_input(spark, data_dir, "raw_events"))
+    return reconciliation.drift(stg_events_incremental(spark, data_dir, lake), rebuilt)
 
 
-def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Per day, how the events in the message log agree with those that came in files."""
+    lake = lake or Lakehouse.scratch(spark)
     records = read_input(spark, data_dir, "stream_records")
     parsed = log_records.parse_events(records.where(records["topic"].isin(*log_records.EVENT_TOPICS)))
-    return reconciliation.stream_against_batch(log_records.latest_records(parsed), staged_events(spark, data_dir))
+    streamed = stored_or(lake, silver.LATEST_EVENTS, lambda: log_records.latest_records(parsed))
+    return reconciliation.stream_against_batch(streamed, staged_events(lake, data_dir))
 
 
 def audit_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.models import rules, users
+from usagelake.models import events, rules, users
 from usagelake.models.dimensions import user_lookup
 from usagelake.operators.cleaning import CleaningRule, clean
 from usagelake.operators.expectations import Expectation, Findings, Policy, enforce
 from usagelake.operators.surrogate_keys import with_keys
-from usagelake.plans.derived import staged_events, staged_users
+from usagelake.plans.upstream import keyed_users, staged_events, staged_users
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import silver
@@ -71,21 +71,20 @@ def clean_billing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the latest delivery of each event, if it is valid, partitioned by day."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(silver.STAGED_EVENTS, staged_events(spark, data_dir))
+    return lake.publish(silver.STAGED_EVENTS, events.staged(read_input(spark, data_dir, "raw_events")))
 
 
 def stg_users(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the newest version of each user, normalised."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(silver.STAGED_USERS, staged_users(spark, data_dir))
+    return lake.publish(silver.STAGED_USERS, users.staged(read_input(spark, data_dir, "raw_users")))
 
 
 def silver_events_keyed(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Fill the constrained events table with the staged events that it accepts, and their user keys."""
     lake = lake or Lakehouse.scratch(spark)
-    complete = staged_events(spark, data_dir).dropna(subset=["event_id", "model", "event_timestamp"])
-    user_keys = users.user_keys(read_input(spark, data_dir, "raw_users"))
-    keyed = with_keys(complete, {"user_key": user_lookup(user_keys)}).select(
+    complete = staged_events(lake, data_dir).dropna(subset=["event_id", "model", "event_timestamp"])
+    keyed = with_keys(complete, {"user_key": user_lookup(keyed_users(lake, data_dir))}).select(
         *complete.drop("session_id", "tenant_id", "_ingest_timestamp").columns,
         "user_key",
         "_ingest_timestamp",
@@ -97,7 +96,7 @@ def silver_events_keyed(spark: SparkSession, data_dir: str, lake: Lakehouse | No
 def silver_users_keyed(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Fill the constrained users table: unique emails, surrogate keys, and an email hash for joins."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(silver.CLEAN_USERS, users.one_per_email(staged_users(spark, data_dir)))
+    return lake.publish(silver.CLEAN_USERS, users.one_per_email(staged_users(lake, data_dir)))
 
 
 def user_snapshot_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -11,10 +11,11 @@ from usagelake.defaults import AS_OF
 from usagelake.models import dimensions, facts
 from usagelake.operators.sessions import SESSION_GAP
 from usagelake.operators.surrogate_keys import dimension
-from usagelake.plans.derived import (
+from usagelake.plans.upstream import (
     keyed_events,
     keyed_models,
     keyed_users,
+    metered_events,
     staged_events,
     staged_users,
     users_and_models,
@@ -27,7 +28,7 @@ from usagelake.tables.lakehouse import Lakehouse
 def dim_models(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store every model of every provider with a key and its latest price list entry."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(silver.DIM_MODELS, keyed_models(spark, data_dir))
+    return lake.publish(silver.DIM_MODELS, dimensions.model_dimension(read_input(spark, data_dir, "model_catalog")))
 
 
 def dim_date(
@@ -42,7 +43,7 @@ def dim_date(
 def dim_user_360(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store every user's lifetime and 30-day usage, segment, tier and rule-based churn risk."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = dimensions.user_360(staged_users(spark, data_dir), staged_events(spark, data_dir), as_of)
+    rows = dimensions.user_360(staged_users(lake, data_dir), staged_events(lake, data_dir), as_of)
     return lake.publish(gold.DIM_USER_360, rows)
 
 
@@ -61,30 +62,33 @@ def build_dimension(
 def build_fact(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store every staged event with keys in place of its date, model and user."""
     lake = lake or Lakehouse.scratch(spark)
-    return lake.publish(gold.FACT_EVENTS, keyed_events(spark, data_dir))
+    return lake.publish(gold.FACT_EVENTS, keyed_events(lake, data_dir))
 
 
 def fact_daily_usage(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store tokens, cost, latency percentiles and new and returning users per day, model, user and tenant."""
     lake = lake or Lakehouse.scratch(spark)
-    staged = staged_events(spark, data_dir, with_payload=True)
-    return lake.publish(gold.FACT_DAILY_USAGE, facts.daily_usage(staged, *users_and_models(spark, data_dir)))
+    staged = metered_events(lake, data_dir)
+    return lake.publish(gold.FACT_DAILY_USAGE, facts.daily_usage(staged, *users_and_models(lake, data_dir)))
 
 
 def fact_sessions(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the duration, usage, models and errors of every session id."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = facts.client_sessions(staged_events(spark, data_dir), keyed_users(spark, data_dir))
+    rows = facts.client_sessions(staged_events(lake, data_dir), keyed_users(lake, data_dir))
     return lake.publish(gold.FACT_SESSIONS, rows)
 
 
-def fact_sessions_gap(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+def fact_sessions_gap(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """Sessions derived from pauses in each user's activity, for when session ids cannot be trusted."""
-    return facts.activity_sessions(staged_events(spark, data_dir), gap)
+    lake = lake or Lakehouse.scratch(spark)
+    return facts.activity_sessions(staged_events(lake, data_dir), gap)
 
 
 def agg_hourly_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store requests, cost, latency, users and error rate per hour and model."""
     lake = lake or Lakehouse.scratch(spark)
-    rows = facts.hourly_usage(staged_events(spark, data_dir), keyed_models(spark, data_dir))
+    rows = facts.hourly_usage(staged_events(lake, data_dir), keyed_models(lake, data_dir))
     return lake.publish(gold.HOURLY_METRICS, rows)

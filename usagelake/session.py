@@ -13,6 +13,8 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # A stream that merges leaves checkpoints with every batch. This lets Spark clear away its own.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python line of every column expression takes longer than building the expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

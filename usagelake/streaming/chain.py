@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelake.defaults import AS_OF
+from usagelake.functions.dates import HOUR, hour_key, in_utc, utc_hour
 from usagelake.models import activity, metrics
 from usagelake.models.events import VALIDITY_RULES, with_event_date
 from usagelake.operators.dedup import greatest_per_key
@@ -31,7 +32,7 @@ from usagelake.streaming.sinks import (
 )
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import first_in_order, prepare_merge
+from usagelake.tables.merging import merge
 from usagelake.tables.table import Table
 
 TOPIC = "user-events"
@@ -75,7 +76,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
     Batches are merged into the days they fall on. Unlike deduplication in the stream's state, that needs no
     watermark and no memory that grows for ever, and which record stays does not depend on the batches.
 
-    A batch can replace rows, so warn rules are counted afresh for each day it touched. Every count names its
+    A batch can replace rows, so warn rules are counted afresh for the hours it spans. Every count names its
     ``scope``, and only the last count of a scope holds.
     """
 
@@ -83,12 +84,11 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
         return with_event_date(parsed_values(values).dropna(subset=["user_id", "event_type"]))
 
     def apply(batch: DataFrame, number: int) -> None:
-        earliest = first_in_order(_IDENTITY, _LOG_ORDER)
-        pending = prepare_merge(clean, candidates(batch), _IDENTITY, resolve=earliest, rows_move=False)
-        pending.apply()
-        days = pending.stored_rows().withColumn("scope", F.col("event_date").cast("string"))
+        merge(clean, candidates(batch), _IDENTITY, order=_LOG_ORDER)
+        hours = _in_hours_of(clean.read(), batch).withColumn("scope", hour_key("event_timestamp"))
+        warned = count_outcomes(hours, WARN_RULES, ["scope"]).withColumn("scope", F.format_string("hour %d", "scope"))
         dropped = count_outcomes(batch, DROP_RULES).withColumn("scope", F.lit(f"batch {number}"))
-        outcomes.append(count_outcomes(days, WARN_RULES, ["scope"]).unionByName(dropped))
+        outcomes.append(warned.unionByName(dropped))
 
     values = raw.spark.readStream.table(raw.name)
     open_target(clean, candidates(values), options)
@@ -150,3 +150,13 @@ def stream_user_360(
     lake = lake or Lakehouse.scratch(spark)
     clean = stream_clean_events(spark, data_dir, lake)
     return lake.publish(gold.STREAM_USER_360, activity.lifetime_summary(clean, as_of))
+
+
+def _in_hours_of(clean: DataFrame, batch: DataFrame) -> DataFrame:
+    """The clean events of all hours from that of the batch's first record to that of its last."""
+    span = batch.agg(utc_hour(F.min("event_timestamp")), utc_hour(F.max("event_timestamp")))
+    first, last = map(in_utc, span.first())
+    if first is None:
+        return clean.limit(0)
+    time = F.col("event_timestamp")
+    return clean.where(F.col("event_date").between(first.date(), last.date()) & (time >= first) & (time < last + HOUR))

@@ -14,12 +14,12 @@ from usagelake.functions.usage import is_usage_event
 from usagelake.models import facts, metrics
 from usagelake.models.events import EVENT_VALUES
 from usagelake.models.log_records import EVENT_TOPICS, POSITION, RECORD_ORDER, parse_events
-from usagelake.plans.derived import keyed_models, keyed_users
+from usagelake.plans.upstream import keyed_models, keyed_users
 from usagelake.sources.message_log import ArchivedLog, MessageLog
 from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, append_stream, apply_batches, caught_up
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import first_in_order, merge
+from usagelake.tables.merging import merge
 from usagelake.tables.table import Table
 
 
@@ -57,12 +57,15 @@ def copies_per_event(stored: DataFrame) -> DataFrame:
 
 
 def start_latest(log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
-    """Merge every batch by event id, so that the table holds the latest record of each event."""
+    """Merge every batch by event id, so that the table holds the latest record of each event.
+
+    An event can be corrected at any age, so every batch scans the stored ids. Give a large table a long interval.
+    """
     key, latest_first = ["event_id"], [F.desc(name) for name in RECORD_ORDER]
     identified = parsed_events(log).dropna(subset=key)
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge(table, batch, key, resolve=first_in_order(key, latest_first))
+        merge(table, batch, key, order=latest_first)
 
     return apply_batches(table, identified, apply, options)
 
@@ -77,7 +80,7 @@ def start_hourly(log: MessageLog, table: Table, options: StreamOptions = KEEP_RU
     totals = metrics.hourly_errors(usage).withColumn("month", F.trunc(utc_date("hour"), "month"))
 
     def apply(changed: DataFrame, _: int) -> None:
-        merge(table, changed, ["hour", "model", "provider"], rows_move=False)
+        merge(table, changed, ["hour", "model", "provider"])
 
     return apply_batches(table, totals, apply, options, mode="update")
 
@@ -110,8 +113,8 @@ def stream_keyed_events(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     users, models = lake.table(silver.USER_POSITIONS), lake.table(silver.DIM_MODELS)
     side_by_side(
         spark,
-        lambda: users.overwrite(keyed_users(spark, data_dir)),
-        lambda: models.overwrite(keyed_models(spark, data_dir)),
+        lambda: users.overwrite(keyed_users(lake, data_dir)),
+        lambda: models.overwrite(keyed_models(lake, data_dir)),
     )
     table = lake.table(gold.STREAM_FACT_EVENTS)
     return caught_up(table, start_keyed(ArchivedLog.among_inputs(spark, data_dir), users, models, table, CATCH_UP))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelake import storage
-from usagelake.functions.dates import in_utc, utc_date
+from usagelake.functions.dates import in_utc
 from usagelake.functions.usage import count_of, is_usage_event
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
 from usagelake.sources.message_log import ArchivedLog, MessageLog
@@ -23,7 +23,7 @@ from usagelake.streaming.events import parsed_events
 from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, apply_batches, caught_up
 from usagelake.tables import gold
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import merge
+from usagelake.tables.merging import merge
 from usagelake.tables.table import Table
 
 _MEASURES = ("records_in_session", "error_count", "tokens_in_session")
@@ -44,7 +44,7 @@ def start_sessions(
     def apply(batch: DataFrame, number: int) -> None:
         folder = f"{options.checkpoint(table)}/changes/{number}"
         changes = _computed_once(table.spark, folder, lambda: session_changes(table.read(), batch, gap))
-        merge(table, changes, _STATE, keep=F.col("change") > 0, rows_move=False)
+        merge(table, changes, _STATE, keep=F.col("change") > 0)
 
     usage = parsed_events(log).where(is_usage_event()).dropna(subset=["user_id"])
     records = usage.select("user_id", "record_timestamp", "event_type", "tokens_used")
@@ -62,8 +62,7 @@ def session_changes(stored: DataFrame, records: DataFrame, gap: timedelta) -> Da
     before = stored.where(within_reach).join(spans, "user_id", "left_semi").select(*spans.columns)
     after = join_spans(before.union(spans), "user_id", gap, *(F.sum(name).alias(name) for name in _MEASURES))
     both = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-    changed = both.groupBy(*spans.columns).agg(F.sum("change").alias("change")).where("change != 0")
-    return changed.withColumn("end_date", utc_date("session_end"))
+    return both.groupBy(*spans.columns).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def stream_sessions(

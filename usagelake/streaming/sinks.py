@@ -92,7 +92,7 @@ def caught_up(table: Table, *queries: StreamingQuery) -> DataFrame:
     """The table's rows, without its stamp, once the streams have ended."""
     finish(*queries)
     table.refresh()
-    return table.read().drop(*filter(None, [table.spec.stamp]))
+    return table.read_unstamped()
 
 
 def _writer(table: Table, rows: DataFrame, options: StreamOptions) -> DataStreamWriter:

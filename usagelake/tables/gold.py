@@ -206,6 +206,7 @@ STREAM_SESSIONS = TableSpec(
         _gold_timestamp TIMESTAMP COMMENT 'When the session last changed'
     """,
     partition_by="end_date",
+    dated_by="session_end",
     stamp=STAMP,
 )
 STREAM_FACT_EVENTS = TableSpec(

@@ -1,47 +1,58 @@
-"""Ways to add to a table run by run. Each can be repeated without storing anything twice."""
+"""Ways to append to a table run by run. Each can be repeated without storing anything twice."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelake.operators.dedup import first_per_key
-from usagelake.operators.joins import skew_join, with_key_in, without_key_in
+from usagelake.functions.dates import in_utc
+from usagelake.operators.joins import skew_join, without_key_in
 from usagelake.operators.numbering import number_rows
-from usagelake.storage import materialize
-from usagelake.tables.table import PartitionValue, Table
-
-# Given the stored rows that changes match, and the changes: the one row per key to store.
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+from usagelake.storage import materialize_measured
+from usagelake.tables.table import Table
 
 
 def load_newer(table: Table, rows: DataFrame, column: str) -> int:
     """Append the rows that lie beyond the table's high-water mark, its greatest value of ``column``.
 
     Without a mark, all rows replace the table's contents. Rows that arrive late, at or below the mark, are
-    never loaded; use ``merge`` where that matters.
+    never loaded; merge them where that matters.
     """
     mark = table.greatest(column)
     return table.overwrite(rows) if mark is None else table.append(rows.where(F.col(column) > mark))
 
 
-def load_new_files(table: Table, ledger: Table, rows: DataFrame, file_column: str = "_source_file") -> int:
-    """Store the rows of all files that the ledger does not list, then list them.
+def delivered_files(rows: DataFrame) -> DataFrame:
+    """Each ``_source_file`` of the rows, with the time it ``arrived_at`` and its ``row_count``."""
+    measures = F.min("_ingest_timestamp").alias("arrived_at"), F.count("*").alias("row_count")
+    return materialize_measured(rows.groupBy("_source_file").agg(*measures))
+
+
+def load_new_files(table: Table, ledger: Table, rows: DataFrame, offered: DataFrame | None = None) -> int:
+    """Store the rows of the files that the ledger does not list, then list them.
+
+    ``offered`` limits the load to some of the ``delivered_files``. Deliveries from before the first new file are
+    not read.
 
     The table is partitioned by ``load_run``, and runs are counted by the ledger. A run that stops before the
     ledger changes is repeated under the same number, and so replaces whatever it had stored.
     """
-    run = (ledger.greatest("load_run") or 0) + 1
-    if ledger.exists():
-        rows = skew_join(rows, ledger.read().select(file_column), [file_column], "left_anti")
-    written = table.replace_partitions(rows.withColumn("load_run", F.lit(run)), [run])
-    if written:
-        loaded = table.read().where(table.in_partitions([run])).groupBy(file_column, "load_run")
-        entries = ledger.with_generated(loaded.agg(F.count("*").alias("row_count")))
-        ledger.overwrite(ledger.read().unionByName(entries) if ledger.exists() else entries)
+    files = delivered_files(rows) if offered is None else offered
+    runs_before = ledger.greatest("load_run") or 0
+    if runs_before:
+        files = files.join(ledger.read(), "_source_file", "left_anti")
+    first_arrival = in_utc(files.agg(F.min("arrived_at")).first()[0])
+    if first_arrival is None:
+        return 0
+
+    run = runs_before + 1
+    new = skew_join(rows.where(F.col("_ingest_timestamp") >= first_arrival), files, ["_source_file"], "left_semi")
+    # All rows go to one partition, so a shuffle would bring nothing together.
+    written = table.replace_partitions(new.withColumn("load_run", F.lit(run)), [run], distribute=False)
+    entries = ledger.with_generated(files.withColumn("load_run", F.lit(run)))
+    ledger.overwrite(ledger.read().unionByName(entries) if runs_before else entries)
     return written
 
 
@@ -54,70 +65,3 @@ def extend_keys(table: Table, members: DataFrame, natural_key: Sequence[str], ke
     if last_key is not None:
         members = without_key_in(members, table.read(), natural_key)
     return table.append(number_rows(members, natural_key, key, start=(last_key or 0) + 1))
-
-
-@dataclass(frozen=True)
-class Merge:
-    """The new contents of the partitions that a merge touches; of the whole table if ``partitions`` is None."""
-
-    table: Table
-    rows: DataFrame
-    partitions: list[PartitionValue] | None
-
-    def apply(self) -> int:
-        if self.partitions is None:
-            return self.table.overwrite(self.rows)
-        return self.table.replace_partitions(self.rows, self.partitions)
-
-    def stored_rows(self) -> DataFrame:
-        """What the touched partitions hold at present."""
-        stored = self.table.read()
-        return stored if self.partitions is None else stored.where(self.table.in_partitions(self.partitions))
-
-
-def prepare_merge(
-    table: Table,
-    changes: DataFrame,
-    key: Sequence[str],
-    *,
-    keep: Column | None = None,
-    resolve: Resolver | None = None,
-    rows_move: bool = True,
-) -> Merge:
-    """Work out what merging the changes on ``key`` does to the table. Null keys match each other.
-
-    A merge that was stopped with only some partitions switched is completed by merging the same changes again.
-
-    Args:
-        changes: one row per key, unless ``resolve`` reduces them to that.
-        keep: a change that does not meet this condition deletes its key.
-        resolve: decides between stored rows and changes. By default a change replaces the stored row.
-        rows_move: turn off if the key determines the partition. That saves the scan of the table's key
-            columns with which the old partitions of changed keys are found.
-    """
-    keep = F.lit(True) if keep is None else keep
-    changes = table.with_generated(changes)
-    table.create(changes.schema)
-    stored, column, partitions = table.read(), table.spec.partition_by, None
-    if column and not table.partition_names():
-        stored = stored.limit(0)
-    elif column:
-        changes = materialize(resolve(stored.limit(0), changes) if resolve else changes)
-        touched = changes.select(column)
-        if rows_move:
-            touched = with_key_in(stored, changes, key).select(column).union(changes.where(keep).select(column))
-        partitions = [value for (value,) in touched.distinct().collect()]
-        stored = stored.where(table.in_partitions(partitions))
-    arriving = resolve(with_key_in(stored, changes, key), changes) if resolve else changes
-    staying = without_key_in(stored, changes, key)
-    return Merge(table, staying.union(arriving.where(keep).select(*stored.columns)), partitions)
-
-
-def merge(table: Table, changes: DataFrame, key: Sequence[str], **options) -> int:
-    """Merge the changes into the table, rewriting only the partitions they touch. See ``prepare_merge``."""
-    return prepare_merge(table, changes, key, **options).apply()
-
-
-def first_in_order(key: Sequence[str], order: Sequence[Column | str]) -> Resolver:
-    """A resolver under which the same row of a key wins in whatever order the rows arrive."""
-    return lambda stored, changes: first_per_key(stored.unionByName(changes), key, order)

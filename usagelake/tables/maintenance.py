@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from usagelake.operators.joins import null_safe_join
-from usagelake.operators.layout import in_z_order
-from usagelake.storage import materialize_measured
+from usagelake.operators.layout import in_ranges, in_z_order
+from usagelake.operators.reports import report_rows
+from usagelake.storage import materialize
 from usagelake.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -19,7 +21,7 @@ TARGET_FILE_BYTES = 128 * 1024**2
 def file_summary(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``bytes``, per partition if the table has any."""
     partition = _partition_columns(table)
-    files = table.read().select(*partition, "_metadata.file_path", "_metadata.file_size").distinct()
+    files = table.read().where("_metadata.row_index = 0").select(*partition, "_metadata.file_size")
     return files.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
@@ -29,24 +31,16 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     Returns the ``file_summary`` from before, with the number of files ``needed``.
     """
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    summary = materialize_measured(file_summary(table).withColumn("needed", needed))
+    summary = materialize(file_summary(table).withColumn("needed", needed))
     scattered = summary.where("files > needed").collect()
-    if not scattered:
-        return summary
-    tasks = sum(row.needed for row in scattered)
-    if (column := table.spec.partition_by) is None:
-        table.overwrite(table.read().repartition(tasks), distribute=False)
-        return summary
-
-    partitions = [row[column] for row in scattered]
-    stored = table.read().where(table.in_partitions(partitions))
-    places = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    assigned = null_safe_join(places, summary.select(column, F.col("needed").alias("_needed")), [column])
-    # Small files share a task; there is no gain in a task for each.
-    full_files = math.ceil(sum(row.bytes for row in scattered) / target_file_bytes)
-    tasks = min(tasks, max(full_files, table.spark.sparkContext.defaultParallelism))
-    by_file = assigned.repartition(tasks, column, F.pmod("_place", "_needed")).select(*stored.columns)
-    table.replace_partitions(by_file, partitions, distribute=False)
+    column, order = table.spec.partition_by, table.spec.cluster_by
+    if scattered and column:
+        partitions = [row[column] for row in scattered]
+        stored = table.read().where(table.in_partitions(partitions))
+        table.replace_partitions(_in_needed_files(stored, column, scattered), partitions, distribute=False)
+    elif scattered:
+        stored, files = table.read(), scattered[0].needed
+        table.overwrite(in_ranges(stored, order, files) if order else stored.repartition(files), distribute=False)
     return summary
 
 
@@ -60,5 +54,25 @@ def cluster(
     return table.overwrite(ordered, distribute=False)
 
 
+def _in_needed_files(stored: DataFrame, column: str, summaries: Sequence[Row]) -> DataFrame:
+    """Deal the rows of each partition evenly to as many tasks as it needs files.
+
+    The new files are numbered through and go to the tasks in turn. Hashing them to tasks would merge some.
+    """
+    spark = stored.sparkSession
+    *firsts, files = accumulate((row.needed for row in summaries), initial=0)
+    numbers = report_rows(
+        spark,
+        ((row[column], first, row.needed) for row, first in zip(summaries, firsts)),
+        f"{stored.select(column).schema.toDDL()}, _first INT, _needed INT",
+    )
+    # Small partitions share a task; there is no gain in a task for each.
+    full_files = sum(row.needed for row in summaries if row.needed > 1)
+    tasks = min(files, full_files + spark.sparkContext.defaultParallelism)
+    placed = stored.withColumn("_place", F.hash("_metadata.file_path", "_metadata.row_index"))
+    file_number = F.col("_first") + F.pmod("_place", "_needed")
+    return null_safe_join(placed, numbers, [column]).repartitionById(tasks, file_number).select(*stored.columns)
+
+
 def _partition_columns(table: Table) -> list[str]:
     return [table.spec.partition_by] if table.spec.partition_by else []

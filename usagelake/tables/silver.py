@@ -8,9 +8,16 @@ from usagelake.tables.spec import TableSpec
 STAMP = "_silver_timestamp"
 
 STAGED_EVENTS = TableSpec(
-    "silver", "stg_events", "The latest delivery of each event, if valid", partition_by="event_date", stamp=STAMP
+    "silver",
+    "stg_events",
+    "The latest delivery of each event, if valid",
+    partition_by="event_date",
+    dated_by="event_timestamp",
+    stamp=STAMP,
 )
+METERED_EVENTS = replace(STAGED_EVENTS, name="metered_events", comment="Staged events with input and output tokens")
 EVENTS = replace(STAGED_EVENTS, name="events", comment="Events staged by the nightly job")
+CHANGED_DAYS = TableSpec("silver", "changed_days", "Days of silver.events that gold has yet to follow", "day DATE")
 REJECTED_EVENTS = TableSpec("silver", "rejected_events", "Events that staging dropped, and why", stamp=STAMP)
 STAGED_USERS = TableSpec(
     "silver", "stg_users", "The newest version of each user, normalised", stamp=STAMP, domain="users", pii=True
@@ -125,6 +132,7 @@ STREAM_CLEAN_EVENTS = TableSpec(
     "stream_clean_events",
     "Streamed events with a user and a type, one per user and instant",
     partition_by="event_date",
+    dated_by="event_timestamp",
     stamp="processed_at",
 )
 EXPECTATION_LOG = TableSpec(
@@ -133,7 +141,7 @@ EXPECTATION_LOG = TableSpec(
     "Outcomes of the rules on streamed events",
     columns="""
         expectation STRING,
-        scope STRING COMMENT 'The day or batch that was counted; a later count replaces an earlier one',
+        scope STRING COMMENT 'The hour or batch that was counted; a later count replaces an earlier one',
         passed_rows BIGINT,
         failed_rows BIGINT,
         null_rows BIGINT COMMENT 'Rows that could not be judged',

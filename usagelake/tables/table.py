@@ -73,6 +73,10 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_unstamped(self) -> DataFrame:
+        """The rows without the time at which they were written, which differs from run to run."""
+        return self.read().drop(self.spec.stamp) if self.spec.stamp else self.read()
+
     def refresh(self) -> None:
         """Make the session see files that another session or a stream has added."""
         self.spark.catalog.refreshTable(self.name)
@@ -83,13 +87,27 @@ class Table:
         return {name: value for name, value, _ in details}["Location"]
 
     def greatest(self, column: str) -> Any:
-        """The greatest stored value of a column; ``None`` without a table, rows or values."""
-        return in_utc(self.read().agg(F.max(column)).first()[0]) if self.exists() else None
+        """The greatest stored value of a column; ``None`` without a table, rows or values.
+
+        For the column that the table is dated by, only the last day is read.
+        """
+        if not self.exists():
+            return None
+        rows = self.read()
+        if column == self.spec.dated_by:
+            last_day = sorted(self._partition_texts() - {_NULL_PARTITION})[-1:]
+            rows = rows.where(self.in_partitions([date.fromisoformat(day) for day in last_day]))
+        return in_utc(rows.agg(F.max(column)).first()[0])
 
     def partition_names(self) -> list[str]:
         """The partitions in the catalog, each as ``column=value``."""
         return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def existing_partitions(self, values: Collection[PartitionValue]) -> frozenset[PartitionValue]:
+        """Those of the values for which the table has a partition."""
+        stored = self._partition_texts()
+        return frozenset(value for value in values if _as_text(value) in stored)
+
     def in_partitions(self, values: Collection[PartitionValue]) -> Column:
         """A filter for these partitions, with which a read skips all others."""
         known = ", ".join(_literal(value) for value in values if value is not None)
@@ -173,7 +191,7 @@ class Table:
             return 0
         staying = self.read().where(~replaced.eqNullSafe(True))
         folder, written = self._write_folder(_in_columns(rows, staying.schema), distribute, staying)
-        self._point_at(folder, {_NULL_PARTITION if value is None else str(value) for value in partitions})
+        self._point_at(folder, set(map(_as_text, partitions)))
         return written
 
     def truncate(self) -> None:
@@ -255,7 +273,7 @@ class Table:
         if not self.spec.partition_by:
             return
         written = self._partitions_in(folder)
-        stored = set(map(_partition_text, self.partition_names()))
+        stored = self._partition_texts()
         self._add_partitions({value: path for value, path in written.items() if value not in stored})
         moves = (
             f"ALTER TABLE {self.name} {self._partition(value)} SET LOCATION {quote_text(written[value])}"
@@ -265,6 +283,9 @@ class Table:
         if emptied := (stored if replaced is None else stored & replaced) - set(written):
             self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._partition, emptied))}")
 
+    def _partition_texts(self) -> set[str]:
+        return set(map(_partition_text, self.partition_names()))
+
     def _partitions_in(self, folder: str) -> dict[str, str]:
         return {_partition_text(name): f"{folder}/{name}" for name in storage.list_names(self.spark, folder)}
 
@@ -297,6 +318,10 @@ def _literal(value: PartitionValue) -> str:
     return quote_text(value) if isinstance(value, str) else str(value)
 
 
+def _as_text(value: PartitionValue) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def _partition_text(name: str) -> str:
     return unquote(name.partition("=")[2])
 
