@@ -96,9 +96,10 @@ def test_files_of_other_runs_and_beside_live_ones_are_listed_but_kept(spark, lak
     assert all(Path(table.folder.removeprefix("file:"), file).exists() for file, _ in inventory)
 
 
-def test_monthly_restaging_keeps_the_last_two_versions(spark, small_inputs):
-    inventory = values(maintenance.expire_replaced_files(spark, small_inputs), "file", "status")
-    assert [status for _, status in inventory] == ["removed", "retained", "in_use"]
+def test_restaging_retains_the_files_it_replaces(spark, lake, small_inputs):
+    for _ in range(2):
+        inventory = values(maintenance.restage_users(spark, small_inputs, lake), "file", "status")
+    assert [status for _, status in inventory] == ["retained", "in_use"]
 
 
 def test_compacted_audit_logs_keep_their_rows(spark, awkward_inputs):

@@ -12,7 +12,7 @@ from usagelake.defaults import AS_OF
 from usagelake.models import dimensions, events, facts, rules, users
 from usagelake.operators.expectations import validate
 from usagelake.operators.joins import skew_join
-from usagelake.plans import derived, maintenance, reports, star
+from usagelake.plans import maintenance, reports, star, upstream
 from usagelake.sources.inputs import read_input
 from usagelake.tables import silver
 
@@ -42,8 +42,8 @@ def hot_events(spark):
     return events.staged(raw)
 
 
-def test_staging_reduces_copies_before_its_only_shuffle_and_skips_the_payload(spark, small_inputs):
-    plan = executed_plan(derived.staged_events(spark, small_inputs))
+def test_staging_reduces_copies_before_its_only_shuffle_and_skips_the_payload(lake, small_inputs):
+    plan = executed_plan(upstream.staged_events(lake, small_inputs))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
     assert "payload" not in plan
@@ -55,8 +55,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(hot_events, low_skew
     assert "skew=true" in executed_plan(joined.groupBy("user_id", "first_day").sum("tokens_used"))
 
 
-def test_facts_split_the_hot_user(spark, small_inputs, hot_events, low_skew_limits):
-    keys = users.user_keys(hot_events), derived.keyed_models(spark, small_inputs)
+def test_facts_split_the_hot_user(lake, small_inputs, hot_events, low_skew_limits):
+    keys = users.with_user_key(hot_events.select("user_id").distinct()), upstream.keyed_models(lake, small_inputs)
     for fact in (facts.event_fact, facts.daily_usage):
         assert re.search(r"skew=true\) \[_hash#\d+L, user_id", executed_plan(fact(hot_events, *keys)))
 
@@ -66,12 +66,12 @@ def test_a_hot_day_is_written_by_several_tasks(lake, hot_events, low_skew_limits
     assert sum("event_date=1970-01-01" in file for file in stored.inputFiles()) >= 4
 
 
-def test_nothing_that_grows_with_the_data_passes_through_one_task_or_python(spark, small_inputs, many_tasks):
-    staged, raw_users = derived.staged_events(spark, small_inputs), read_input(spark, small_inputs, "raw_users")
+def test_nothing_that_grows_with_the_data_passes_through_one_task_or_python(spark, lake, small_inputs, many_tasks):
+    staged, raw_users = upstream.staged_events(lake, small_inputs), read_input(spark, small_inputs, "raw_users")
     results = [
         star.build_dimension(spark, small_inputs),
         dimensions.user_dimension(users.staged(raw_users), staged, AS_OF),
-        facts.client_sessions(staged, users.user_keys(raw_users)),
+        facts.client_sessions(staged, upstream.keyed_users(lake, small_inputs)),
         facts.activity_sessions(staged),
         users.profile_history(raw_users),
         users.account_groups(raw_users),

@@ -95,7 +95,8 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(lake, log, delive
         query = events.start_distinct(log, table, CATCH_UP, memory=timedelta(hours=2))
         stored = caught_up(table, query)
     assert values(events.copies_per_event(stored)) == [("e42", 1), ("resent", 2), ("retried", 1)]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+    # Two ids are left. The lanes also hold the retry of 13:59, until the watermark passes 15:59.
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
 
 
 def test_every_record_is_either_usable_or_quarantined(lake, log, deliver):

@@ -19,10 +19,10 @@ from usagelake.operators.cleaning import clean
 from usagelake.operators.expectations import Expectation, Findings, Policy, QualityError, enforce, validate
 from usagelake.operators.joins import union_all
 from usagelake.operators.row_rules import count_violations, meets_all
-from usagelake.plans.upstream import staged_events, staged_users
+from usagelake.plans.upstream import listed_models, staged_events, staged_users, user_ids
 from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
-from usagelake.tables import silver
+from usagelake.tables import gold, silver
 from usagelake.tables.constraints import not_null
 from usagelake.tables.lakehouse import Lakehouse
 from usagelake.tables.spec import TableSpec

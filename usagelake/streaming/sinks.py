@@ -44,7 +44,7 @@ def open_target(table: Table, rows: DataFrame, options: StreamOptions) -> None:
             f"The stream has progress in {options.checkpoint(table)}, but the catalog lacks {table.label}. "
             "Resuming would skip the records already read. Restore the table or choose another progress folder."
         )
-    table.create(table.with_generated(rows).schema)
+    table.create(table.spec.declared or table.with_generated(rows).schema)
 
 
 def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> StreamingQuery:

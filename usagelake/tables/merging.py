@@ -76,10 +76,14 @@ def prepare_merge(
     keep = F.lit(True) if keep is None else keep
     changes = table.with_generated(first_per_key(changes, key, order) if order else changes)
     column = table.spec.partition_by
-    if not table.exists() or (column and not table.partition_names()):
+    if not table.exists():
         return Merge(table, changes.where(keep), changes.where(keep))
+    stored = table.read()
+    if column and not table.partition_names():
+        arriving = changes.where(keep).select(*stored.columns)
+        return Merge(table, arriving, arriving)
 
-    stored, changes = table.read(), materialize(changes)
+    changes = materialize(changes)
     superseded = with_key_in(stored.where(_within_reach(table, changes, key)), changes, key)
     if order:
         contested = _judged(superseded, changes, key, order, column)
