@@ -123,7 +123,8 @@ def test_later_events_influence_no_churn_score(spark, tmp_path, small_inputs):
     staged = run_sql(small_inputs, DATED).to_pylist()
     earlier = write_inputs(tmp_path, raw_events=[row for row in staged if row["event_timestamp"] < at("03-02")])
     assert pq.read_metadata(input_location(earlier, "raw_events")).num_rows < len(staged)
-    scores = [dict(values(marts.churn_risk_model(spark, data), "user_id", "risk_score")) for data in (small_inputs, earlier)]
+    scored = (marts.churn_risk_model(spark, data) for data in (small_inputs, earlier))
+    scores = [dict(values(users, "user_id", "risk_score")) for users in scored]
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
 
 

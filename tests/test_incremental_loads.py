@@ -11,7 +11,7 @@ from usagelake.models import events, metrics
 from usagelake.plans import incremental
 from usagelake.sources.deliveries import runs
 from usagelake.tables import bronze, gold, silver
-from usagelake.tables.loads import extend_keys, load_new_files, load_newer
+from usagelake.tables.loads import extend_keys, high_water_mark, load_new_files, load_newer
 
 FIRST, SECOND = runs([date(2024, 2, 1)])
 
@@ -48,6 +48,31 @@ def test_a_mark_of_zero_is_a_mark(spark, lake):
     assert values(table.read()) == [-1, 0, 1, 1]
 
 
+@pytest.mark.parametrize("partition_by", [None, "event_date"])
+def test_an_append_that_was_stopped_midway_does_not_raise_the_mark(spark, lake, configure, partition_by):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    table = lake.table(TableSpec("sandbox", "events", partition_by=partition_by))
+    times = ["01-01 12:00:00.000001", "01-01 12:00:00.000002", "01-02", "01-03"]
+    rows = events.staged(frame(spark, "raw_events", *(event(time, time) for time in times)))
+    load_newer(table, rows.where(rows.event_id == times[0]), "event_timestamp")
+    with pytest.raises(Stopped), high_water_mark(table, "event_timestamp"):
+        # Some files have arrived, but the catalog has not heard of a new partition.
+        rows.where(rows.event_id.isin(times[1::2])).write.parquet(table.location(), "append", partition_by)
+        raise Stopped
+    assert [load_newer(table, rows, "event_timestamp") for _ in range(2)] == [3, 0]
+    assert values(table.read(), "event_id") == times
+
+
+def test_a_rebuild_after_a_stopped_append_is_not_undone(spark, lake):
+    table = lake.table(TableSpec("sandbox", "numbers"))
+    load_newer(table, spark.range(1), "id")
+    with pytest.raises(Stopped), high_water_mark(table, "id"):
+        raise Stopped
+    table.overwrite(spark.range(3))
+    load_newer(table, spark.range(3, 4), "id")
+    assert values(table.read()) == [0, 1, 2, 3]
+
+
 def test_appending_does_not_revive_a_superseded_delivery(spark, lake):
     table = lake.table(silver.STAGED_EVENTS)
     history = [event("old", "01-10"), event("back", "02-04", "02-05"), event("back", "01-09", "02-06")]

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import assert_equals_sql
+from tests.running import running_ahead
 from usagelake.jobs import all_jobs
 from usagelake.plain_sql import sql_for
 
@@ -10,22 +11,42 @@ JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_inputs, name):
-    assert_equals_sql(JOBS[name](spark, small_inputs), small_inputs, sql_for(JOBS[name]))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_another_time_zone(spark, configure, awkward_inputs, name):
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    rows_compared = assert_equals_sql(JOBS[name](spark, awkward_inputs), awkward_inputs, sql_for(JOBS[name]))
-    assert rows_compared > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_inputs, name):
-    result = JOBS[name](spark, empty_inputs)
-    if name in STATED:
-        assert_equals_sql(result, empty_inputs, sql_for(JOBS[name]))
-    else:
-        result.collect()
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, request, small_inputs):
+        with running_ahead(spark, request, JOBS, small_inputs) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_job(self, results, small_inputs, name):
+        assert_equals_sql(results[name].result(), small_inputs, sql_for(JOBS[name]))
+
+
+class TestOnAwkwardRowsInAnotherTimeZone:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, request, awkward_inputs):
+        with running_ahead(spark, request, JOBS, awkward_inputs, zone="America/St_Johns") as started:
+            yield started
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_job(self, results, awkward_inputs, name):
+        rows_compared = assert_equals_sql(results[name].result(), awkward_inputs, sql_for(JOBS[name]))
+        assert rows_compared > 0
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, request, empty_inputs):
+        with running_ahead(spark, request, JOBS, empty_inputs) as started:
+            yield started
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, results, empty_inputs, name):
+        result = results[name].result()
+        if name in STATED:
+            assert_equals_sql(result, empty_inputs, sql_for(JOBS[name]))
+        else:
+            result.collect()

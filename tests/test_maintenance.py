@@ -40,7 +40,8 @@ def test_compaction_merges_small_files_only_and_survives_a_stop(spark, lake):
 @pytest.mark.parametrize("spec", [PLAIN, PARTITIONED])
 def test_compaction_keeps_a_large_partition_in_several_files(spark, lake, spec):
     table = lake.table(spec)
-    table.overwrite(spark.range(40_000, numPartitions=20).selectExpr("xxhash64(id) AS n", "1 AS part"), distribute=False)
+    rows = spark.range(40_000, numPartitions=20).selectExpr("xxhash64(id) AS n", "1 AS part")
+    table.overwrite(rows, distribute=False)
     target = file_summary(table).first().bytes // 4 + 1
     compact(table, target)
     sizes = values(file_ranges(table, "max(_metadata.file_size)"))

@@ -15,7 +15,7 @@ from usagelake.operators.joins import skew_join, with_key_in, without_key_in
 from usagelake.operators.json_text import with_json
 from usagelake.operators.numbering import number_rows, sorted_blocks
 from usagelake.operators.sessions import activity_spans, join_spans
-from usagelake.operators.surrogate_keys import Lookup, dimension, with_keys
+from usagelake.operators.surrogate_keys import Lookup, dangling_keys, dimension, fact, with_keys
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -41,6 +41,18 @@ def test_lookups_keep_every_fact_and_match_no_null(spark):
     assert values(keyed) == [(None, -1, -1), ("B", -1, 1), ("b", 2, 1), ("b", 2, 1)]
 
 
+def test_a_fact_has_keys_in_place_of_its_source_columns(spark):
+    parts = frame(spark, "part_key BIGINT, code STRING", (2, "b"))
+    source = frame(spark, "part STRING, shop INT, amount INT", ("b", 7, 10))
+    keyed = fact(source, {"part_key": Lookup(parts, {"part": "code"}), "shop_key": "shop"})
+    assert keyed.first().asDict() == {"shop_key": 7, "amount": 10, "part_key": 2}
+
+
+def test_only_keys_that_claim_a_member_can_dangle(spark):
+    facts = frame(spark, "key INT", (1,), (2,), (2,), (-1,), (None,))
+    assert values(dangling_keys(facts, frame(spark, "key INT", (1,)), "key")) == [(2, 2)]
+
+
 def test_a_skew_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         skew_join(frame(spark, "key INT"), frame(spark, "key BIGINT"), ["key"])

@@ -4,21 +4,23 @@ from graphlib import CycleError
 import pytest
 
 from tests.comparison import assert_equals_sql
-from tests.samples import event, values, write_inputs
-from tests.stopping import stopping_at
-from usagelake import TableSpec, cli, storage
+from tests.samples import event, frame, user, values, write_inputs
+from tests.stopping import files_by_partition, rewritten, stopping_at
+from usagelake import TableSpec, storage
 from usagelake.locking import AlreadyRunning, exclusive_run
-from usagelake.operators.expectations import Policy, QualityError
-from usagelake.plain_sql import sql_for
-from usagelake.plans import incremental, quality
-from usagelake.plans.model_build import DataTest, Model, build
+from usagelake.models import events, metrics
+from usagelake.operators.expectations import QualityError
+from usagelake.plain_sql import sql_for, sql_named
+from usagelake.plans import marts, reports, staging, star
+from usagelake.plans.model_build import DataTest, Model, build, build_models_and_test
 from usagelake.plans.nightly import NightlyJob, StageFailed, run_daily_medallion
+from usagelake.tables import gold, silver
 
 HOUR = timedelta(hours=1)
 
 
-def model(name, *inputs, compute=lambda first, *_: first, schema=None):
-    return Model(TableSpec("silver", name), compute, inputs, schema)
+def model(name, *inputs, compute=lambda first, *_: first, **settings):
+    return Model(TableSpec("silver", name), compute, inputs, **settings)
 
 
 def test_a_failed_model_skips_only_what_depends_on_it(spark, lake):
@@ -53,6 +55,41 @@ def test_impossible_builds_are_refused(lake):
         build(lake, {}, [model("a", "nowhere")])
 
 
+def test_a_view_stores_nothing_and_feeds_other_models(spark, lake):
+    models = [model("odd", "numbers", compute=lambda rows: rows.where("id % 2 = 1"), store=None), model("kept", "odd")]
+    outcomes = build(lake, {"numbers": spark.range(4)}, models)
+    assert [(outcome.row_count, outcome.status) for outcome in outcomes] == [(None, "success"), (2, "success")]
+    assert values(spark.table(f"{lake.prefix}silver_odd")) == [1, 3]
+    assert not lake.table_named("silver.odd").exists()
+
+
+def test_incremental_models_append_newer_events_and_merge_users(spark, lake, tmp_path):
+    loads = [
+        {"raw_events": [event("first")], "raw_users": [user("ann"), user("bob")]},
+        {"raw_events": [event("late", "01-02"), event("new", "01-20")], "raw_users": [user("ann", age="30")]},
+    ]
+    for tables in loads:
+        build_models_and_test(spark, write_inputs(tmp_path, **tables), lake, incremental=True)
+    assert values(lake.table(silver.STAGED_EVENTS).read(), "event_id") == ["first", "new"]
+    assert values(lake.table(silver.STAGED_USERS).read(), "user_id", "age") == [("ann", 30), ("bob", None)]
+    assert values(lake.table(gold.DIM_USERS).read(), "user_id", "lifetime_events") == [("ann", 2), ("bob", 0)]
+
+
+def test_jobs_build_on_what_the_lakehouse_holds(spark, lake, awkward_inputs, empty_inputs):
+    staging.stg_events(spark, awkward_inputs, lake)
+    daily = marts.daily_metrics_tenant(spark, empty_inputs, lake)
+    assert_equals_sql(daily, awkward_inputs, sql_for(marts.daily_metrics_tenant))
+
+
+def test_the_star_schema_holds_the_same_rows_as_its_tables_built_one_by_one(spark, lake, awkward_inputs, empty_inputs):
+    star.build_star_schema(spark, awkward_inputs, lake)
+    for spec in (gold.DIM_USERS, gold.DIM_USER_360, gold.FACT_DAILY_USAGE, gold.FACT_SESSIONS, gold.HOURLY_METRICS):
+        assert_equals_sql(lake.table(spec).read_unstamped(), awkward_inputs, sql_named(spec.name))
+    assert_equals_sql(lake.table(gold.FACT_EVENTS).read_unstamped(), awkward_inputs, sql_for(star.build_fact))
+    for report in (reports.star_monthly_usage, reports.list_price_variance):
+        assert_equals_sql(report(spark, empty_inputs, lake), awkward_inputs, sql_for(report))
+
+
 def test_a_failed_stage_stops_the_nightly_job_and_a_rerun_completes_it(spark, lake, awkward_inputs):
     job = NightlyJob(lake, awkward_inputs)
     with stopping_at(spark, "CREATE TABLE .*silver`.`events"), pytest.raises(StageFailed, match="Stage 3"):
@@ -65,11 +102,31 @@ def test_a_failed_stage_stops_the_nightly_job_and_a_rerun_completes_it(spark, la
 def test_incremental_nights_add_only_new_deliveries_of_the_chosen_source(spark, lake, tmp_path):
     first, second = [event("1"), event("2")], [event("2", delivered="01-12", tokens_used=5)]
     for delivered, source, expected in ((first, "all", (2, 20)), (second, "api", (2, 20)), (second, "files", (3, 15))):
-        report = run_daily_medallion(spark, write_inputs(tmp_path, raw_events=delivered), lake, source, incremental=True)
+        data = write_inputs(tmp_path, raw_events=delivered)
+        report = run_daily_medallion(spark, data, lake, source, incremental=True)
         tables = {row.table_name: row for row in report.collect()}
         assert (tables["bronze.events"].row_count, tables["gold.daily_metrics"].total_tokens) == expected
 
 
+@pytest.mark.parametrize("step", ["silver`.`events` DROP", "model_performance` SET LOCATION", "SET .*reported_until"])
+def test_a_stopped_incremental_night_is_completed_without_touching_other_days(spark, lake, tmp_path, step):
+    first = [event("untouched", "01-01"), event("moved", "01-02"), event("withdrawn", "01-03"), event("undated", None)]
+    second = [event("moved", "01-04", "01-12"), event("withdrawn", "01-03", "01-12", tokens_used=-1)]
+    NightlyJob(lake, write_inputs(tmp_path, raw_events=first + second), until=date(2024, 1, 12)).run()
+    job = NightlyJob(lake, str(tmp_path), incremental=True)
+    files, (computed_at,) = files_by_partition(job.silver_events), set(values(job.daily.read(), "_computed_at"))
+    with stopping_at(spark, step), pytest.raises(StageFailed):
+        job.run()
+    job.run()
+
+    staged = events.staged(frame(spark, "raw_events", *first, *second))
+    assert values(job.daily.read_unstamped()) == values(metrics.daily_by_tenant(staged))
+    assert values(job.hourly.read_unstamped()) == values(metrics.hourly_performance(staged))
+    assert rewritten(files, files_by_partition(job.silver_events)) == {date(2024, 1, day) for day in (2, 3, 4)}
+    stamps = values(job.daily.read(), "event_date", "_computed_at")
+    assert [day for day, stamp in stamps if stamp == computed_at] == [None, date(2024, 1, 1)]
+
+
 def test_gold_that_does_not_add_up_is_noticed(lake, tmp_path):
     job = NightlyJob(lake, write_inputs(tmp_path, raw_events=[event("1")]))
     job.run()
@@ -89,23 +146,3 @@ def test_one_nightly_run_at_a_time(spark, lake, empty_inputs):
 def test_the_claim_of_a_killed_run_lapses(spark, tmp_path):
     with exclusive_run(spark, str(tmp_path), -HOUR), exclusive_run(spark, str(tmp_path), HOUR):
         assert len(storage.list_names(spark, str(tmp_path))) == 2
-
-
-def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
-    cli.main(["list"])
-    assert "fact_sessions_gap: Sessions derived from pauses" in capsys.readouterr().out
-    data = write_inputs(tmp_path, raw_events=[event("1", "01-10 12:00"), event("2", "01-10 12:10")])
-    cli.main(["run", "fact_sessions_gap", "--data", data, "--set", "gap=5m", "--output", f"{data}/sessions"])
-    assert spark.read.parquet(f"{data}/sessions").count() == 2
-    for wrong in (["no_such_job"], ["stg_users", "--set", "gap=5m"], ["validate_users", "--lake", data]):
-        with pytest.raises(SystemExit):
-            cli.main(["run", *wrong, "--data", data])
-
-
-def test_settings_take_the_types_of_their_defaults():
-    settings = cli.read_settings(incremental.events_lookback_load, ["cutoffs=2024-01-05,2024-01-06", "lookback=36h"])
-    assert settings == {"cutoffs": (date(2024, 1, 5), date(2024, 1, 6)), "lookback": 36 * HOUR}
-    assert cli.read_settings(quality.quality_policy_gate, ["policies=drop"]) == {"policies": (Policy.DROP,)}
-    assert cli.read_settings(quality.shared_emails, ["fail=true"]) == {"fail": True}
-    with pytest.raises(ValueError):
-        cli.read_settings(quality.shared_emails, ["fail=perhaps"])

@@ -130,6 +130,10 @@ class TestDatabase:
         extract = databases.extract_invoices(lake, database, "billing", *period, split_by='"billing_period_start"')
         assert values(extract) == values(invoices.where("billing_period_start BETWEEN '2024-01-01' AND '2024-03-31'"))
 
+    def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(self, spark):
+        with pytest.raises(Exception, match="not found"):
+            Database(spark, "jdbc:derby:memory:never_created").has_table("billing")
+
     def test_a_split_read_takes_every_row_once(self, spark, database):
         rows = spark.range(-50, 50).selectExpr("nullif(id, 7) AS n")
         database.append("numbers", rows)

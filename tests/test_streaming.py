@@ -1,7 +1,8 @@
 """Streams give the same tables however their records are batched, and wherever they are stopped."""
 
 import random
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_equals_sql
 from tests.samples import arrow_table, at, record, values
 from tests.stopping import SWITCHING_STEPS, stopping_at
+from usagelake import storage
 from usagelake.plain_sql import sql_for
 from usagelake.sources.inputs import INPUT_COLUMNS, input_location
 from usagelake.sources.message_log import ArchivedLog
 from usagelake.streaming import chain, events, ingestion, sessions
-from usagelake.streaming.sinks import CATCH_UP, StreamOptions, caught_up
+from usagelake.streaming.sinks import CATCH_UP, StreamOptions, append_stream, caught_up, finish
 from usagelake.tables import bronze, gold, silver
 
 
@@ -78,11 +80,33 @@ def test_a_late_record_joins_two_sessions_even_if_the_merge_is_stopped(spark, la
     with stopping_at(spark, step), pytest.raises(StreamingQueryException):
         caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
     assert values(caught_up(table, sessions.start_sessions(log, table, CATCH_UP))) == [
-        ("ann", at("01-10 23:40"), at("01-11 00:40"), 3, 1, 30),
-        ("ann", at("01-12"), at("01-12"), 1, 0, 10),
+        ("ann", at("01-10 23:40"), at("01-11 00:40"), 3, 1, 30, date(2024, 1, 11)),
+        ("ann", at("01-12"), at("01-12"), 1, 0, 10, date(2024, 1, 12)),
     ]
 
 
+def test_a_merging_stream_clears_up_after_itself(lake, log, deliver):
+    table = lake.table(gold.STREAM_SESSIONS)
+    for minute in range(4):
+        deliver(record(minute, f"01-10 12:0{minute}"))
+    options = StreamOptions(interval=None, tidy_every=2, retention=timedelta(0))
+    query = sessions.start_sessions(replace(log, files_per_batch=1), table, options)
+    assert values(caught_up(table, query), "records_in_session") == [4]
+    inventory = values(lake.table_named("gold.stream_sessions_files").read(), "file", "status")
+    assert [status for _, status in inventory] == ["removed", "retained", "retained", "in_use"]
+    assert len(storage.list_names(lake.spark, f"{options.checkpoint(table)}/changes/rows")) == 1
+
+
+def test_the_failure_of_any_stream_stops_the_others(lake, log, deliver):
+    deliver(record(1))
+    options = StreamOptions(interval="100 milliseconds")
+    healthy = chain.start_raw(log, lake.table(bronze.STREAM_VALUES), options)
+    failing = log.subscribe(["user-events"]).selectExpr("string(raise_error(topic)) AS never")
+    with pytest.raises(StreamingQueryException):
+        finish(healthy, append_stream(lake.table_named("sandbox.never"), failing, options))
+    assert not healthy.isActive
+
+
 def test_ids_are_remembered_across_restarts_and_then_forgotten(lake, log, deliver):
     table = lake.table(silver.DISTINCT_EVENTS)
     batches = [

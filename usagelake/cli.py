@@ -1,105 +1,222 @@
-"""The command line: ``python -m usagelake list`` and ``python -m usagelake run JOB``."""
+"""The command line, ``python -m usagelake``."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
-from datetime import date, timedelta
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from pathlib import Path
 from typing import Any
 
-from usagelake.jobs import Job, all_jobs
+from pyspark.sql import SparkSession
+
+from usagelake.jobs import all_jobs, read_settings, settings_of
+from usagelake.operators.expectations import Policy
+from usagelake.plans.staging import refine
 from usagelake.session import session_builder
+from usagelake.sources.database import Database
+from usagelake.sources.files import FORMATS, read_files
+from usagelake.sources.message_log import ArchivedLog, KafkaLog
+from usagelake.streaming.ingestion import start_landing
+from usagelake.streaming.launch import STREAMS, launch
+from usagelake.streaming.sinks import KEEP_RUNNING, StreamOptions, finish
+from usagelake.tables import statistics
 from usagelake.tables.lakehouse import Lakehouse
+from usagelake.tables.loads import load_newer
+from usagelake.tables.maintenance import cluster, compact
+from usagelake.tables.retention import RETENTION, expire_files
+
 
-_TIME_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
-_TRUTH = {"true": True, "false": False}
+class UsageError(Exception):
+    """The arguments do not fit together."""
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs, parser = all_jobs(), _parser()
+    parser = _parser()
     given = parser.parse_args(arguments)
-    if given.command == "list":
-        for name, job in jobs.items():
-            settings = f" Settings: {', '.join(settings_of(job))}." if settings_of(job) else ""
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}{settings}")
-        return
-
-    if given.job not in jobs:
-        parser.error(f"there is no job {given.job}; see the list command")
-    job = jobs[given.job]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("usagelake").setLevel(logging.INFO)
+    try:
+        given.command(given)
+    except UsageError as problem:
+        parser.error(str(problem))
+
+
+def _list(_: Namespace) -> None:
+    """Describe all jobs."""
+    for name, job in all_jobs().items():
+        settings = f" Settings: {', '.join(settings_of(job))}." if settings_of(job) else ""
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}{settings}")
+
+
+def _run(given: Namespace) -> None:
+    """Run one job on the input tables."""
+    job = all_jobs().get(given.job)
+    if job is None:
+        raise UsageError(f"there is no job {given.job}; see the list command")
     if given.lake and "lake" not in inspect.signature(job).parameters:
-        parser.error(f"{given.job} takes no lakehouse; use --output to keep its result")
+        raise UsageError(f"{given.job} takes no lakehouse; use --output to keep its result")
     try:
-        settings = read_settings(job, given.set)
+        settings = read_settings(job, dict(given.set))
     except ValueError as problem:
-        parser.error(str(problem))
+        raise UsageError(str(problem)) from None
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("usagelake").setLevel(logging.INFO)
-    builder = session_builder(given.master)
-    # The catalog knows which files are current, so a lakehouse that outlives the session needs a metastore.
-    spark = (builder.enableHiveSupport() if given.lake else builder).getOrCreate()
     if given.lake:
-        settings["lake"] = Lakehouse(spark, given.lake, given.prefix)
-    result = job(spark, given.data, **settings)
+        settings["lake"] = _lake(given)
+    result = job(_session(given), given.data, **settings)
     if given.output:
         result.write.parquet(given.output)
     else:
-        result.show()
-
-
-def settings_of(job: Job) -> dict[str, Any]:
-    """The parameters of a job that can be given as text, with their defaults."""
-    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
-    return {name: value for name, value in defaults.items() if value not in (None, inspect.Parameter.empty)}
-
-
-def read_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
-    """Turn ``name=value`` texts into arguments, each of the same type as its default."""
-    defaults, settings = settings_of(job), {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
-        if name not in defaults:
-            raise ValueError(f"{job.__name__} has no setting {name}; it has {', '.join(defaults) or 'none'}")
-        try:
-            settings[name] = _read_like(defaults[name], text)
-        except (ValueError, LookupError):
-            raise ValueError(f"cannot read {text!r} as a value of {name}") from None
-    return settings
-
-
-def _read_like(example: Any, text: str) -> Any:
-    match example:
-        case tuple():
-            return tuple(_read_like(example[0], item) for item in text.split(",") if item)
-        case bool():
-            return _TRUTH[text.lower()]
-        case date():
-            return date.fromisoformat(text)
-        case timedelta():
-            return timedelta(**{_TIME_UNITS[text[-1]]: int(text[:-1])})
-        case _:
-            return type(example)(text)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="usagelake", description="Build and query a usage lakehouse.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe all jobs")
-    run = commands.add_parser("run", help="run one job")
+        result.show(truncate=40)
+
+
+def _ingest(given: Namespace) -> None:
+    """Load Parquet, JSON or CSV files into a table."""
+    table = _lake(given).table_named(given.table)
+    rows = read_files(table.spark, given.location, given.format)
+    if given.newer:
+        load_newer(table, rows, given.newer)
+    else:
+        table.overwrite(rows)
+
+
+def _extract(given: Namespace) -> None:
+    """Replace a table with the result of a query on a relational database."""
+    table = _lake(given).table_named(given.table)
+    database = Database(table.spark, given.url, given.options)
+    table.overwrite(database.query(given.query, dict(given.set), given.split_by))
+
+
+def _export(given: Namespace) -> None:
+    """Empty a table of a relational database and fill it from a table of the lakehouse."""
+    table = _lake(given).table_named(given.table)
+    Database(table.spark, given.url, given.options).reload(given.target, table.read())
+
+
+def _refine(given: Namespace) -> None:
+    """Clean and check one table, and replace another with the result."""
+    if unknown := given.rules.keys() - {"cleaning", "expectations"}:
+        raise UsageError(f"the rules may have cleaning and expectations, but not {', '.join(sorted(unknown))}")
+    source, target = map(_lake(given).table_named, (given.source, given.target))
+    cleaning, expectations = given.rules.get("cleaning", []), given.rules.get("expectations", [])
+    refine(source.read(), source.label, target, cleaning, expectations, given.policy)
+
+
+def _stream(given: Namespace) -> None:
+    """Keep tables current from the message log."""
+    lake, options = _lake(given), _stream_options(given)
+    log = KafkaLog(lake.spark, given.kafka, given.options) if given.kafka else ArchivedLog(lake.spark, given.archive)
+    finish(*(query for name in given.streams for query in launch(name, log, lake, options)))
+
+
+def _watch(given: Namespace) -> None:
+    """Append the JSON files that land in a folder to a table, each once."""
+    finish(start_landing(given.folder, _lake(given).table_named(given.table), _stream_options(given)))
+
+
+def _tidy(given: Namespace) -> None:
+    """Compact or cluster a table, refresh its statistics, and list its files as in use, retained or expired."""
+    table = _lake(given).table_named(given.table)
+    if given.cluster_by:
+        cluster(table, given.cluster_by)
+    else:
+        compact(table)
+    statistics.analyze(table.spark, table.name, with_columns=True)
+    files = expire_files(table, timedelta(hours=given.retain_hours))
+    files.groupBy("status").agg({"file": "count", "file_bytes": "sum"}).show()
+
+
+def _session(given: Namespace) -> SparkSession:
+    builder = session_builder(given.master)
+    # The catalog knows which files are current, so a lakehouse that outlives the session needs a metastore.
+    return (builder.enableHiveSupport() if given.lake else builder).getOrCreate()
+
+
+def _lake(given: Namespace) -> Lakehouse:
+    return Lakehouse.at(_session(given), given.lake, given.prefix)
+
+
+def _stream_options(given: Namespace) -> StreamOptions:
+    return StreamOptions(None if given.once else given.interval, given.progress)
+
+
+def assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def json_file(path: str) -> dict[str, Any]:
+    return dict(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="usagelake", description="Build and query a usage lakehouse.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+
+    def command(name: str, run: Callable[[Namespace], None], needs_lake: bool = True) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        added.add_argument("--lake", required=needs_lake, help="folder of the lakehouse")
+        added.add_argument("--prefix", default="", help="prefix of the lakehouse's schemas, such as dev_")
+        added.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return added
+
+    repeated = {"action": "append", "default": [], "type": assignment, "metavar": "NAME=VALUE"}
+    secrets = {"type": json_file, "default": {}, "help": "JSON file of connection settings, such as credentials"}
+    table_help = "a table of the lakehouse, such as bronze.events"
+
+    run = command("run", _run, needs_lake=False)
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder with the input tables")
-    run.add_argument("--lake", help="folder of a lasting lakehouse; without it a scratch one is used")
-    run.add_argument("--prefix", default="", help="prefix of the lakehouse's schemas, such as dev_")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     run.add_argument("--output", help="new folder for the result as Parquet; without it some rows are shown")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a setting of the job: dates as 2024-04-01, periods as 30m, 24h or 7d, lists with commas",
-    )
+    run.add_argument("--set", **repeated, help="dates as 2024-04-01 or today, periods as 30m, 24h or 7d, lists as a,b")
+
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("location", help="a file or folder")
+    ingest.add_argument("table", help=table_help)
+    ingest.add_argument("--format", choices=FORMATS, default="parquet")
+    ingest.add_argument("--newer", metavar="COLUMN", help="append the rows beyond this column's greatest stored value")
+
+    extract = command("extract", _extract)
+    extract.add_argument("query", help="SQL for the database, with :name for each parameter")
+    extract.add_argument("table", help=table_help)
+    extract.add_argument("--set", **repeated, help="a text parameter of the query")
+    extract.add_argument("--split-by", help="whole-number or date column by which tasks share the read")
+
+    export = command("export", _export)
+    export.add_argument("table", help=table_help)
+    export.add_argument("target", help="a table of the database")
+    for each in (extract, export):
+        each.add_argument("--url", required=True, help="JDBC URL of the database")
+        each.add_argument("--options", **secrets)
+
+    refining = command("refine", _refine)
+    refining.add_argument("source", help=table_help)
+    refining.add_argument("target")
+    refining.add_argument("--rules", type=json_file, required=True, help="JSON file with cleaning and expectations")
+    refining.add_argument("--policy", type=Policy, choices=list(Policy), default=Policy.WARN)
+
+    stream = command("stream", _stream)
+    stream.add_argument("streams", nargs="+", choices=STREAMS)
+    origin = stream.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    origin.add_argument("--archive", help="Parquet file or folder of records")
+    stream.add_argument("--options", **secrets)
+
+    watch = command("watch", _watch)
+    watch.add_argument("folder")
+    watch.add_argument("table", help=table_help)
+    for each in (stream, watch):
+        each.add_argument("--interval", default=KEEP_RUNNING.interval, help="how often to look for more")
+        each.add_argument("--once", action="store_true", help="stop after catching up")
+        each.add_argument("--progress", help="folder for checkpoints, if not in the lakehouse")
+
+    tidying = command("tidy", _tidy)
+    tidying.add_argument("table", help=table_help)
+    tidying.add_argument("--cluster-by", nargs="+", metavar="COLUMN")
+    tidying.add_argument("--retain-hours", type=float, default=RETENTION / timedelta(hours=1))
     return parser

@@ -1,11 +1,13 @@
-"""All jobs by name."""
+"""All jobs by name, and their settings as text."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import UTC, date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,9 @@ from usagelake import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+_TIME_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
+_TRUTH = {"true": True, "false": False}
+
 
 def all_jobs() -> dict[str, Job]:
     """The public functions in ``plans`` and ``streaming`` that begin with ``spark`` and ``data_dir``."""
@@ -29,3 +34,36 @@ def all_jobs() -> dict[str, Job]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def settings_of(job: Job) -> dict[str, Any]:
+    """The parameters of a job that can be given as text, with their defaults."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    return {name: value for name, value in defaults.items() if value not in (None, inspect.Parameter.empty)}
+
+
+def read_settings(job: Job, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Turn texts into arguments of the job, each of the same type as its default."""
+    defaults, settings = settings_of(job), {}
+    for name, text in texts.items():
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no setting {name}; it has {', '.join(defaults) or 'none'}")
+        try:
+            settings[name] = _read_like(defaults[name], text)
+        except (ValueError, LookupError):
+            raise ValueError(f"cannot read {text!r} as a value of {name}") from None
+    return settings
+
+
+def _read_like(example: Any, text: str) -> Any:
+    match example:
+        case tuple():
+            return tuple(_read_like(example[0], item) for item in text.split(",") if item)
+        case bool():
+            return _TRUTH[text.lower()]
+        case date():
+            return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+        case timedelta():
+            return timedelta(**{_TIME_UNITS[text[-1]]: int(text[:-1])})
+        case _:
+            return type(example)(text)

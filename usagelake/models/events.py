@@ -64,6 +64,11 @@ def staged_where(raw: DataFrame, wanted: Column) -> DataFrame:
     return staged(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load))).where(wanted)
 
 
+def metered(raw: DataFrame) -> DataFrame:
+    """The staged events with the input and output tokens that their payloads state."""
+    return with_token_split(staged(raw, with_payload=True))
+
+
 def rejected(latest: DataFrame) -> DataFrame:
     """The invalid ones among ``latest_deliveries``, with the names of all their ``failed_rules``."""
     invalid = latest.where(~meets_all(VALIDITY_RULES).eqNullSafe(True))

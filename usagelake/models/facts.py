@@ -45,13 +45,14 @@ def daily_usage(events: DataFrame, users: DataFrame, models: DataFrame) -> DataF
     dated = events.dropna(subset=["event_timestamp"])
     first_days = dated.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
     per_user = with_keys(first_days, {"user_key": user_lookup(users)})
-    keyed = skew_join(with_keys(dated, {"model_key": model_lookup(models)}), per_user, ["user_id"], "inner")
+    # Payloads can be long, so they are reduced to their two numbers before any lookup shuffles them.
+    metered = with_keys(with_token_split(dated), {"model_key": model_lookup(models)})
+    keyed = skew_join(metered, per_user, ["user_id"], "inner")
     is_new, is_known = F.col("event_date") == F.col("first_day"), F.col("user_key") != UNKNOWN_KEY
 
     def aggregated(rows: DataFrame, unique_users: Column, new_users: Column) -> DataFrame:
         grain = date_key("event_date").alias("date_key"), "model_key", "user_key", "tenant_id"
-        groups = with_token_split(rows).groupBy(*grain)
-        return groups.agg(
+        return rows.groupBy(*grain).agg(
             count_of("request").alias("total_requests"),
             F.sum("input_tokens").alias("total_tokens_input"),
             F.sum("output_tokens").alias("total_tokens_output"),

@@ -63,3 +63,9 @@ def missing_members(source: DataFrame, lookup: Lookup, *measures: Column) -> Dat
     """One row of measures for every member that the source names and the dimension lacks."""
     named = source.groupBy(*lookup.on).agg(*measures)
     return named.join(lookup.members(), list(lookup.on), "left_anti")
+
+
+def dangling_keys(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The values of a surrogate key that facts use and the dimension lacks, with their number of ``facts``."""
+    known = facts.where(F.col(key) != UNKNOWN_KEY)
+    return missing_members(known, Lookup(members, {key: key}), F.count("*").alias("facts"))

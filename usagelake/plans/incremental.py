@@ -24,7 +24,7 @@ from usagelake.sources.inputs import read_input
 from usagelake.storage import materialize
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import extend_keys
+from usagelake.tables.loads import extend_keys, high_water_mark
 from usagelake.tables.merging import Merge, merge, prepare_merge
 from usagelake.tables.table import Table
 
@@ -37,10 +37,10 @@ def append_newer_events(table: Table, raw: DataFrame, run: Run) -> int:
     This is the cheapest load, but it misses late events and corrections; ``incremental_drift_report`` shows
     how many.
     """
-    mark = table.greatest("event_timestamp")
-    if mark is None:
-        return table.overwrite(run.mark(events.staged(raw)))
-    return table.append(run.mark(events.staged_where(raw, F.col("event_timestamp") > mark)))
+    with high_water_mark(table, "event_timestamp") as mark:
+        if mark is None:
+            return table.overwrite(run.mark(events.staged(raw)))
+        return table.append(run.mark(events.staged_where(raw, F.col("event_timestamp") > mark)))
 
 
 def merge_recent_events(table: Table, raw: DataFrame, run: Run, lookback: timedelta = LOOKBACK) -> int:

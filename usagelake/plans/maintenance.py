@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from usagelake.sources.deliveries import runs
 from usagelake.sources.inputs import read_input
 from usagelake.tables import bronze, gold, silver, statistics
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.maintenance import TARGET_FILE_BYTES, cluster, compact
-from usagelake.tables.retention import RETENTION, expire_files
+from usagelake.tables.maintenance import TARGET_FILE_BYTES, cluster, compact, tidy
+from usagelake.tables.retention import RETENTION
 from usagelake.tables.table import Table
 
 
@@ -86,16 +86,8 @@ def restage_users(
 ) -> DataFrame:
     """Stage the users again, compact their table, and list its files as in use, retained or expired."""
     table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_USERS)
-    return rebuild_and_tidy(table, users.staged(read_input(spark, data_dir, "raw_users")), retention)
-
-
-def rebuild_and_tidy(
-    table: Table, rows: DataFrame, retention: timedelta = RETENTION, now: datetime | None = None
-) -> DataFrame:
-    """Replace a table's rows, compact it and expire its old files. Returns the inventory of ``expire_files``."""
-    table.overwrite(rows)
-    compact(table)
-    return expire_files(table, retention, now)
+    table.overwrite(users.staged(read_input(spark, data_dir, "raw_users")))
+    return tidy(table, retention)
 
 
 def _event_fact(lake: Lakehouse, data_dir: str) -> Table:

@@ -19,19 +19,30 @@ from usagelake.operators.reports import report_rows
 from usagelake.sources.inputs import read_input
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
+from usagelake.tables.loads import load_newer
+from usagelake.tables.merging import merge
 from usagelake.tables.spec import TableSpec
+from usagelake.tables.table import Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table computed from sources and other models, which ``inputs`` names in the order of its arguments."""
+    """A table computed from sources and other models.
+
+    Attributes:
+        inputs: the names of the sources and models that ``compute`` takes, in order.
+        schema: where the table goes, instead of the environment's default.
+        store: how the rows get into the table. They replace its contents unless this is, say, ``load_newer`` or
+            ``merge``. With ``None`` the model is a temporary view, ``<prefix><schema>_<name>``.
+    """
 
     table: TableSpec
     compute: Callable[..., DataFrame]
     inputs: Sequence[str]
     schema: str | None = None
+    store: Callable[[Table, DataFrame], int] | None = Table.overwrite
 
     @property
     def name(self) -> str:
@@ -48,7 +59,10 @@ class DataTest:
 
 
 class Outcome(NamedTuple):
-    """Models end in success and tests in pass or fail. Either can also end in error or be skipped."""
+    """Models end in success and tests in pass or fail. Either can also end in error or be skipped.
+
+    ``row_count`` is the number of rows that a model wrote or a test found.
+    """
 
     node: str
     kind: str
@@ -78,7 +92,7 @@ def build(
     if unknown := {name for node in (*models, *tests) for name in node.inputs} - {*by_name, *sources}:
         raise ValueError(f"There is no source or model named {', '.join(sorted(unknown))}.")
 
-    def attempt(node: Model | DataTest, finish: Callable[[DataFrame], int]) -> tuple[int | None, str | None]:
+    def attempt(node: Model | DataTest, finish: Callable[[DataFrame], int | None]) -> tuple[int | None, str | None]:
         if not all(name in available for name in node.inputs):
             return None, "skipped"
         try:
@@ -87,11 +101,19 @@ def build(
             log.exception("Could not run %s", node.name)
             return None, "error"
 
-    def store(model: Model) -> Outcome:
-        table = lake.table(replace(model.table, schema=schema_for(model, default_schema)))
-        rows, problem = attempt(model, table.overwrite)
-        if not problem:
-            available[model.name] = table.read()
+    def make_available(model: Model, rows: DataFrame) -> int | None:
+        schema = schema_for(model, default_schema)
+        if model.store is None:
+            rows.createOrReplaceTempView(f"{lake.prefix}{schema}_{model.name}")
+            available[model.name] = rows
+            return None
+        table = lake.table(replace(model.table, schema=schema))
+        written = model.store(table, rows)
+        available[model.name] = table.read_unstamped()
+        return written
+
+    def run_model(model: Model) -> Outcome:
+        rows, problem = attempt(model, partial(make_available, model))
         return Outcome(model.name, "model", model.table.layer, rows, problem or "success")
 
     def run_test(test: DataTest) -> Outcome:
@@ -104,20 +126,29 @@ def build(
     order.prepare()
     outcomes = []
     while ready := order.get_ready():
-        outcomes += in_parallel(lake.spark, store, (by_name[name] for name in ready), threads)
+        outcomes += in_parallel(lake.spark, run_model, (by_name[name] for name in ready), threads)
         order.done(*ready)
     return outcomes + in_parallel(lake.spark, run_test, tests, threads)
 
 
+def build_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    return report_rows(spark, outcomes, "node STRING, kind STRING, layer STRING, row_count BIGINT, status STRING")
+
+
 def build_models_and_test(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF, incremental: bool = False
 ) -> DataFrame:
-    """Build the two staging tables and the two marts on them, run the data tests, and report each step."""
+    """Build the two staging tables and the two marts on them, run the data tests, and report each step.
+
+    With ``incremental``, events newer than all stored ones are appended and users are merged by id.
+    """
     sources = {name: read_input(spark, data_dir, name) for name in ("raw_events", "raw_users")}
+    store_events = partial(load_newer, column="event_timestamp") if incremental else Table.overwrite
+    store_users = partial(merge, key=["user_id"]) if incremental else Table.overwrite
     user_dimension = partial(dimensions.user_dimension, as_of=as_of)
     models = [
-        Model(silver.STAGED_EVENTS, events.staged, ["raw_events"]),
-        Model(silver.STAGED_USERS, users.staged, ["raw_users"]),
+        Model(silver.STAGED_EVENTS, events.staged, ["raw_events"], store=store_events),
+        Model(silver.STAGED_USERS, users.staged, ["raw_users"], store=store_users),
         Model(gold.DAILY_REQUESTS, metrics.daily_requests, ["stg_events"], schema="gold"),
         Model(gold.DIM_USERS, user_dimension, ["stg_users", "stg_events"], schema="gold"),
     ]
@@ -125,5 +156,4 @@ def build_models_and_test(
         DataTest("test_unique_email", rules.shared_emails, ["stg_users"]),
         DataTest("test_not_null_user_id", rules.users_without_id, ["stg_users"]),
     ]
-    outcomes = build(lake or Lakehouse.scratch(spark), sources, models, tests)
-    return report_rows(spark, outcomes, "node STRING, kind STRING, layer STRING, row_count BIGINT, status STRING")
+    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests))

@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelake.concurrency import side_by_side
+from usagelake.defaults import LOAD_CUTOFFS
+from usagelake.functions.dates import utc_date
 from usagelake.locking import exclusive_run
 from usagelake.models import events, metrics, rules
 from usagelake.operators.expectations import QualityError
 from usagelake.operators.joins import union_all
 from usagelake.operators.reports import report_rows
+from usagelake.plans.incremental import prepare_event_merge
 from usagelake.plans.ingestion import load_api_pages
 from usagelake.plans.staging import refine
+from usagelake.sources.deliveries import delivered_before, runs
 from usagelake.sources.files import read_files
 from usagelake.sources.inputs import input_location, read_input
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.lakehouse import Lakehouse
 from usagelake.tables.loads import load_newer
+from usagelake.tables.table import Table
 
 log = logging.getLogger(__name__)
 
 SOURCES = ("all", "api", "files")
 
+# A tag on the bronze events: the last delivery that has reached gold. Without it, silver and gold are rebuilt.
+_REPORTED_UNTIL = "reported_until"
+
 _REPORT = """table_name STRING, stage INT, row_count BIGINT, total_tokens BIGINT, total_cost DECIMAL(28,6),
     check_passed BOOLEAN"""
 
@@ -39,7 +48,9 @@ class NightlyJob:
 
     Args:
         source: which deliveries to ingest: api, files or all. The others stay as last ingested.
-        incremental: append to bronze what is newer than its contents, instead of replacing them.
+        incremental: append to bronze what is newer than its contents, merge that into the silver events, and
+            aggregate only the days that changed. The event tables come out as from a full run.
+        until: ingest only what was delivered before this day.
         fail_on_mismatch: fail the run, and not just warn, if gold does not add up to silver.
     """
 
@@ -49,15 +60,18 @@ class NightlyJob:
         data_dir: str,
         source: str = "all",
         incremental: bool = False,
+        until: date | None = None,
         fail_on_mismatch: bool = False,
     ):
         if source not in SOURCES:
             raise ValueError(f"Unknown source {source!r}; the sources are {', '.join(SOURCES)}.")
         self.lake, self.spark, self.data_dir = lake, lake.spark, data_dir
-        self.source, self.incremental, self.fail_on_mismatch = source, incremental, fail_on_mismatch
+        self.source, self.incremental, self.until = source, incremental, until
+        self.fail_on_mismatch = fail_on_mismatch
         self.bronze_users, self.bronze_events = lake.table(bronze.USERS), lake.table(bronze.EVENTS)
         self.silver_users, self.silver_events = lake.table(silver.USERS), lake.table(silver.EVENTS)
         self.daily, self.hourly = lake.table(gold.DAILY_METRICS), lake.table(gold.MODEL_PERFORMANCE)
+        self.changed_days = lake.table(silver.CHANGED_DAYS)
 
     def run(self, lease: timedelta = timedelta(hours=12)) -> DataFrame:
         """Run the stages in order, unless another run is under way, and return the report of the last."""
@@ -72,33 +86,42 @@ class NightlyJob:
         return report
 
     def ingest_api(self) -> None:
-        if self.source != "files" or not self.bronze_users.exists():
-            pages = read_input(self.spark, self.data_dir, "user_api_pages")
-            load_api_pages(self.bronze_users, pages, incremental_column="updated_at" if self.incremental else None)
+        if self.source == "files" and self.bronze_users.exists():
+            return
+        pages = delivered_before(read_input(self.spark, self.data_dir, "user_api_pages"), self.until, "fetched_at")
+        load_api_pages(self.bronze_users, pages, incremental_column="updated_at" if self.incremental else None)
 
     def ingest_files(self) -> None:
-        if self.source != "api" or not self.bronze_events.exists():
-            delivered = read_files(self.spark, input_location(self.data_dir, "raw_events"))
-            if self.incremental:
-                load_newer(self.bronze_events, delivered, "_ingest_timestamp")
-            else:
-                self.bronze_events.overwrite(delivered)
+        exists = self.bronze_events.exists()
+        if exists and not self.incremental:
+            self.bronze_events.remove_tag(_REPORTED_UNTIL)
+        if exists and self.source == "api":
+            return
+        delivered = delivered_before(read_files(self.spark, input_location(self.data_dir, "raw_events")), self.until)
+        if self.incremental:
+            load_newer(self.bronze_events, delivered, "_ingest_timestamp")
+        else:
+            self.bronze_events.overwrite(delivered)
 
     def build_silver(self) -> None:
         users, checks = self.bronze_users, (rules.USER_CLEANING, rules.USER_EXPECTATIONS)
         side_by_side(
             self.spark,
             lambda: refine(users.read(), users.label, self.silver_users, *checks),
-            lambda: self.silver_events.overwrite(events.staged(self.bronze_events.read())),
+            self._stage_events,
         )
 
     def build_gold(self) -> None:
-        staged = self.silver_events.read()
-        side_by_side(
+        last_delivery, *_ = side_by_side(
             self.spark,
-            lambda: self.daily.overwrite(metrics.daily_by_tenant(staged)),
-            lambda: self.hourly.overwrite(metrics.hourly_performance(staged)),
+            lambda: self.bronze_events.greatest("_ingest_timestamp"),
+            lambda: self._aggregate(self.daily, metrics.daily_by_tenant, F.col("event_date")),
+            lambda: self._aggregate(self.hourly, metrics.hourly_performance, utc_date("hour")),
         )
+        if last_delivery:
+            self.bronze_events.set_tags(**{_REPORTED_UNTIL: last_delivery.isoformat()})
+        if self.changed_days.exists():
+            self.changed_days.truncate()
 
     def check_gold(self) -> DataFrame:
         """Count and total every stored table. Gold passes if its tokens and cost equal those of silver."""
@@ -131,6 +154,33 @@ class NightlyJob:
             log.warning(message)
         return report_rows(self.spark, ((*row, passed.get(row.label)) for row in summaries), _REPORT)
 
+    def _reported_until(self) -> datetime | None:
+        noted = self.bronze_events.tags().get(_REPORTED_UNTIL)
+        complete = noted and all(table.exists() for table in (self.silver_events, self.daily, self.hourly))
+        return datetime.fromisoformat(noted) if complete else None
+
+    def _stage_events(self) -> None:
+        delivered, reported_until = self.bronze_events.read(), self._reported_until()
+        if reported_until is None or not self.silver_events.partition_names():
+            self.bronze_events.remove_tag(_REPORTED_UNTIL)
+            self.silver_events.overwrite(events.staged(delivered))
+            return
+        unreported = delivered.where(F.col("_ingest_timestamp") > reported_until)
+        pending = prepare_event_merge(self.silver_events, events.latest_deliveries(unreported))
+        # The days are noted first. After the merge, a rerun could no longer tell which days events have left.
+        self.changed_days.append(report_rows(self.spark, ([day] for day in pending.partitions), "day DATE"))
+        pending.apply()
+
+    def _aggregate(self, table: Table, summarise: Callable[[DataFrame], DataFrame], day: Column) -> None:
+        """Bring a gold table up to date. ``day`` is the day of events that a row of it sums up."""
+        staged = self.silver_events.read()
+        if self._reported_until() is None:
+            table.overwrite(summarise(staged))
+        elif days := {row.day for row in self.changed_days.read().collect()}:
+            changed, stored = self.silver_events.in_partitions(days), table.read()
+            kept = stored.withColumn("event_date", day).where(~changed.eqNullSafe(True)).select(*stored.columns)
+            table.overwrite(kept.unionByName(table.with_generated(summarise(staged.where(changed)))))
+
 
 def run_daily_medallion(
     spark: SparkSession,
@@ -138,6 +188,17 @@ def run_daily_medallion(
     lake: Lakehouse | None = None,
     source: str = "all",
     incremental: bool = False,
+    fail: bool = False,
 ) -> DataFrame:
     """Run the nightly job from ingestion to the check of gold, and report what each stage stored."""
-    return NightlyJob(lake or Lakehouse.scratch(spark), data_dir, source, incremental).run()
+    return NightlyJob(lake or Lakehouse.scratch(spark), data_dir, source, incremental, fail_on_mismatch=fail).run()
+
+
+def catch_up_medallion(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS[-1:]
+) -> DataFrame:
+    """Work off a backlog with one incremental nightly run per period, and report the tables after the last."""
+    lake = lake or Lakehouse.scratch(spark)
+    for run in runs(cutoffs):
+        report = NightlyJob(lake, data_dir, incremental=True, until=run.end).run()
+    return report

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelake.defaults import AS_OF
-from usagelake.models import dimensions, facts
+from usagelake.models import dimensions, events, facts, users
 from usagelake.operators.sessions import SESSION_GAP
-from usagelake.operators.surrogate_keys import dimension
+from usagelake.operators.surrogate_keys import dangling_keys, dimension
+from usagelake.plans.model_build import DataTest, Model, build, build_report
 from usagelake.plans.upstream import (
     keyed_events,
     keyed_models,
@@ -24,6 +26,15 @@ from usagelake.sources.inputs import read_input
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
 
+# The dimension that each key points at, and the keys of each fact.
+DIMENSION_OF = {"date_key": "dim_date", "model_key": "dim_models", "user_key": "dim_users"}
+KEYS_OF = {
+    "fact_events": ("date_key", "model_key", "user_key"),
+    "fact_daily_usage": ("date_key", "model_key", "user_key"),
+    "fact_sessions": ("date_key", "user_key"),
+    "agg_hourly_metrics": ("date_key", "model_key"),
+}
+
 
 def dim_models(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store every model of every provider with a key and its latest price list entry."""
@@ -92,3 +103,32 @@ def agg_hourly_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     lake = lake or Lakehouse.scratch(spark)
     rows = facts.hourly_usage(staged_events(lake, data_dir), keyed_models(lake, data_dir))
     return lake.publish(gold.HOURLY_METRICS, rows)
+
+
+def build_star_schema(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Build all dimensions and facts from one staging of the events, test every key, and report each step.
+
+    A rebuilt dimension numbers its members afresh, so this is the way to keep facts and dimensions in step.
+    """
+    sources = {name: read_input(spark, data_dir, name) for name in ("raw_events", "raw_users", "model_catalog")}
+    in_gold = partial(Model, schema="gold")
+    models = [
+        Model(silver.METERED_EVENTS, events.metered, ["raw_events"]),
+        Model(silver.STAGED_USERS, users.staged, ["raw_users"]),
+        Model(silver.DIM_MODELS, dimensions.model_dimension, ["model_catalog"]),
+        Model(silver.DIM_DATE, partial(dimensions.date_dimension, time="event_timestamp"), ["raw_events"]),
+        in_gold(gold.DIM_USERS, partial(dimensions.user_dimension, as_of=as_of), ["stg_users", "metered_events"]),
+        in_gold(gold.DIM_USER_360, partial(dimensions.user_360, as_of=as_of), ["stg_users", "metered_events"]),
+        in_gold(gold.FACT_EVENTS, facts.event_fact, ["metered_events", "dim_users", "dim_models"]),
+        in_gold(gold.FACT_DAILY_USAGE, facts.daily_usage, ["metered_events", "dim_users", "dim_models"]),
+        in_gold(gold.FACT_SESSIONS, facts.client_sessions, ["metered_events", "dim_users"]),
+        in_gold(gold.HOURLY_METRICS, facts.hourly_usage, ["metered_events", "dim_models"]),
+    ]
+    tests = [
+        DataTest(f"{fact}.{key}", partial(dangling_keys, key=key), [fact, DIMENSION_OF[key]])
+        for fact, keys in KEYS_OF.items()
+        for key in keys
+    ]
+    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests))

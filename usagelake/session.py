@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# Spark's default encoding of timestamps has no minimum and maximum, so a filter on time could skip no file.
+SEARCHABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Spark would hand a small load to one task, which then opens the files of all partitions in turn.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_lock = Lock()
+
 
 def session_builder(master: str | None = None) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Without ``master``, the launcher chooses it."""
@@ -15,6 +27,9 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
         "spark.sql.session.timeZone": "UTC",
         # A stream that merges leaves checkpoints with every batch. This lets Spark clear away its own.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A day of event ids does not fit in the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the Python line of every column expression takes longer than building the expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -28,13 +43,22 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a tuning setting for a while, unless the session has a value of its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for a while, except those for which the session has a value of its own.
+
+    Threads may overlap in this; a setting is withdrawn when the last of them is done.
+    """
+    with _lock:
+        ours = [name for name in settings if _users[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            _users[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        with _lock:
+            for name in ours:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)

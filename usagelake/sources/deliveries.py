@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from usagelake.functions.dates import midnight
 
 
+def delivered_before(rows: DataFrame, day: date | None, time: str = "_ingest_timestamp") -> DataFrame:
+    """The rows delivered before midnight UTC of that day; without a day, all of them."""
+    return rows.where(F.col(time) < midnight(day)) if day else rows
+
+
 @dataclass(frozen=True)
 class Run:
     """A load that covers the deliveries from ``start`` up to but not including ``end``. None is open."""
@@ -23,7 +28,7 @@ class Run:
 
     def so_far(self, rows: DataFrame, time: str = "_ingest_timestamp") -> DataFrame:
         """Everything that had been delivered when the run took place."""
-        return rows.where(F.col(time) < midnight(self.end)) if self.end else rows
+        return delivered_before(rows, self.end, time)
 
     def new(self, rows: DataFrame, time: str = "_ingest_timestamp") -> DataFrame:
         """What was delivered since the run before."""

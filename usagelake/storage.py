@@ -51,6 +51,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and from the root."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names directly in a folder, without the hidden ones. A missing folder has none."""
     file_system, path = _resolve(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelake.defaults import AS_OF
-from usagelake.functions.dates import HOUR, hour_key, in_utc, utc_hour
+from usagelake.functions.dates import HOUR, in_utc, period_number, utc_hour
 from usagelake.models import activity, metrics
 from usagelake.models.events import VALIDITY_RULES, with_event_date
 from usagelake.operators.dedup import greatest_per_key
@@ -85,7 +85,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
 
     def apply(batch: DataFrame, number: int) -> None:
         merge(clean, candidates(batch), _IDENTITY, order=_LOG_ORDER)
-        hours = _in_hours_of(clean.read(), batch).withColumn("scope", hour_key("event_timestamp"))
+        hours = _in_hours_of(clean.read(), batch).withColumn("scope", period_number("event_timestamp", HOUR))
         warned = count_outcomes(hours, WARN_RULES, ["scope"]).withColumn("scope", F.format_string("hour %d", "scope"))
         dropped = count_outcomes(batch, DROP_RULES).withColumn("scope", F.lit(f"batch {number}"))
         outcomes.append(warned.unionByName(dropped))
@@ -93,7 +93,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
     values = raw.spark.readStream.table(raw.name)
     open_target(clean, candidates(values), options)
     outcomes.create()
-    return apply_batches(clean, values, apply, options)
+    return apply_batches(clean, values, apply, options, also_written=[outcomes])
 
 
 def expectation_totals(outcomes: DataFrame) -> DataFrame:

@@ -7,19 +7,19 @@ sessions of any age.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from usagelake import storage
 from usagelake.functions.dates import in_utc
 from usagelake.functions.usage import count_of, is_usage_event
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
 from usagelake.sources.message_log import ArchivedLog, MessageLog
+from usagelake.storage import materialize
 from usagelake.streaming.events import parsed_events
+from usagelake.streaming.journal import Journal
 from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, apply_batches, caught_up
 from usagelake.tables import gold
 from usagelake.tables.lakehouse import Lakehouse
@@ -40,10 +40,10 @@ def start_sessions(
     Adding a batch's records twice would count them twice. Its changes are therefore written down before they are
     merged, and a batch that runs again merges the same changes.
     """
+    journal = Journal(table.spark, f"{options.checkpoint(table)}/changes")
 
     def apply(batch: DataFrame, number: int) -> None:
-        folder = f"{options.checkpoint(table)}/changes/{number}"
-        changes = _computed_once(table.spark, folder, lambda: session_changes(table.read(), batch, gap))
+        changes = journal.computed_once(number, lambda: session_changes(table.read(), batch, gap))
         merge(table, changes, _STATE, keep=F.col("change") > 0)
 
     usage = parsed_events(log).where(is_usage_event()).dropna(subset=["user_id"])
@@ -55,7 +55,7 @@ def session_changes(stored: DataFrame, records: DataFrame, gap: timedelta) -> Da
     """The sessions that new records bring about, with ``change`` 1, and those they replace, with -1."""
     measures = F.count("*"), count_of("error"), F.sum("tokens_used")
     named = (measure.alias(name) for measure, name in zip(measures, _MEASURES))
-    spans = storage.materialize(activity_spans(records, "user_id", "record_timestamp", gap, *named))
+    spans = materialize(activity_spans(records, "user_id", "record_timestamp", gap, *named))
     earliest = in_utc(spans.agg(F.min("session_start")).first()[0])
     within_reach = F.col("end_date") >= (earliest - gap).date() if earliest else F.lit(False)
 
@@ -72,14 +72,3 @@ def stream_sessions(
     table = (lake or Lakehouse.scratch(spark)).table(gold.STREAM_SESSIONS)
     query = start_sessions(ArchivedLog.among_inputs(spark, data_dir), table, CATCH_UP, gap)
     return caught_up(table, query).drop("end_date")
-
-
-def _computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The rows that an earlier attempt finished writing to the folder, or else those computed now."""
-    finished = f"{folder}/finished"
-    if not storage.list_names(spark, finished):
-        attempt = storage.unique_name()
-        compute().write.parquet(f"{folder}/{attempt}")
-        storage.OwnPath(spark, finished).write_text(attempt)
-    attempt = storage.read_text(spark, f"{finished}/{storage.list_names(spark, finished)[0]}")
-    return spark.read.parquet(f"{folder}/{attempt}")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from usagelake import storage
+from usagelake.session import SEARCHABLE_TIMES, unless_set
+from usagelake.tables.maintenance import tidy
+from usagelake.tables.retention import RETENTION
 from usagelake.tables.table import STREAM_WRITER, Table
 
 log = logging.getLogger(__name__)
@@ -22,10 +26,14 @@ class StreamOptions:
     Attributes:
         interval: how often to look for new records. With ``None`` the stream stops once it has caught up.
         progress_folder: where checkpoints go, in a folder per table. By default they are in the lakehouse.
+        tidy_every: after how many batches a stream that merges compacts its table and expires old files.
+        retention: how long such a stream keeps the files that it has replaced.
     """
 
     interval: str | None = "30 seconds"
     progress_folder: str | None = None
+    tidy_every: int = 120
+    retention: timedelta = RETENTION
 
     def checkpoint(self, table: Table) -> str:
         return f"{self.progress_folder or table.lake.path('progress')}/{table.label}"
@@ -58,7 +66,8 @@ def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> Stre
     table.add_columns(rows.schema)
     table.set_tags(written_by=STREAM_WRITER)
     writer = _writer(table, rows, options)
-    return writer.toTable(table.name, "parquet", "append", partitionBy=table.spec.partition_by)
+    with unless_set(table.spark, SEARCHABLE_TIMES):
+        return writer.toTable(table.name, "parquet", "append", partitionBy=table.spec.partition_by)
 
 
 def apply_batches(
@@ -67,17 +76,26 @@ def apply_batches(
     apply: Callable[[DataFrame, int], object],
     options: StreamOptions,
     mode: str = "append",
+    also_written: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Hand every batch and its number to ``apply``, which must bear getting the same batch twice."""
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        apply(batch, number)
+        if (number + 1) % options.tidy_every == 0:
+            for written in (table, *also_written):
+                tidy(written, options.retention)
+
     open_target(table, rows, options)
-    return _writer(table, rows, options).outputMode(mode).foreachBatch(apply).start()
+    return _writer(table, rows, options).outputMode(mode).foreachBatch(apply_and_tidy).start()
 
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the streams to end and log what they saw. If one fails, the others are stopped too."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelake.functions.quoting import quote_name, quote_text
-from usagelake.storage import shared_folder
+from usagelake.storage import absolute, shared_folder
+from usagelake.tables import bronze, gold, silver
 from usagelake.tables.spec import TableSpec
 from usagelake.tables.table import Table
 
@@ -19,13 +20,20 @@ LAYERS = {
     "sandbox": "Experiments",
 }
 
+STANDARD_TABLES = {
+    f"{spec.layer}.{spec.name}": spec
+    for layer in (bronze, silver, gold)
+    for spec in vars(layer).values()
+    if isinstance(spec, TableSpec)
+}
+
 
 @dataclass(frozen=True)
 class Lakehouse:
     """Where tables live.
 
     Attributes:
-        root: a folder that the whole cluster can reach, for tables, stream progress and models.
+        root: an absolute folder that the whole cluster can reach, for tables, stream progress and models.
         prefix: put before every schema name, so that environments can share a catalog.
         owner: the team that tables are tagged with.
     """
@@ -35,6 +43,11 @@ class Lakehouse:
     prefix: str = ""
     owner: str = "data-engineering"
 
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, prefix: str = "") -> Lakehouse:
+        """The lakehouse in a folder, which may be relative. Each prefix gets a folder of its own below it."""
+        return cls(spark, f"{absolute(spark, folder)}/{prefix}", prefix)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """A new, empty lakehouse in the session's checkpoint folder."""
@@ -62,6 +75,18 @@ class Lakehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def table_named(self, label: str) -> Table:
+        """The table ``layer.name``: a standard one as declared, any other as the catalog has it, or a new one."""
+        if label in STANDARD_TABLES:
+            return self.table(STANDARD_TABLES[label])
+        layer, _, name = label.partition(".")
+        if not layer or not name:
+            raise ValueError(f"A table is named like silver.users, not {label!r}.")
+        table = self.table(TableSpec(layer, name))
+        columns = self.spark.catalog.listColumns(table.name) if table.exists() else []
+        partition_by = next((column.name for column in columns if column.isPartition), None)
+        return self.table(replace(table.spec, partition_by=partition_by))
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents with the rows, and return those columns as they are now stored."""
         table = self.table(spec)

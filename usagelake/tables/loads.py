@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,27 @@ from usagelake.functions.dates import in_utc
 from usagelake.operators.joins import skew_join, without_key_in
 from usagelake.operators.numbering import number_rows
 from usagelake.storage import materialize_measured
-from usagelake.tables.table import Table
+from usagelake.tables.table import APPENDING_AFTER, Table
+
+
+@contextmanager
+def high_water_mark(table: Table, column: str) -> Iterator[Any]:
+    """The table's greatest value of ``column``, or ``None``, for a block that appends rows beyond it.
+
+    An append becomes visible file by file. One that is stopped midway could raise the mark past rows that it has
+    not stored, so the mark is noted until the block ends, and the next load first removes all that lies beyond it.
+    """
+    if table.exists() and (noted := table.tags().get(APPENDING_AFTER)) is not None:
+        if table.spec.partition_by:
+            table.spark.catalog.recoverPartitions(table.name)
+        table.refresh()
+        table.delete(F.col(column) > F.lit(noted).cast(table.read().schema[column].dataType))
+    mark = table.greatest(column)
+    if mark is not None:
+        table.set_tags(**{APPENDING_AFTER: str(mark)})
+    yield mark
+    if table.exists():
+        table.remove_tag(APPENDING_AFTER)
 
 
 def load_newer(table: Table, rows: DataFrame, column: str) -> int:
@@ -20,8 +42,8 @@ def load_newer(table: Table, rows: DataFrame, column: str) -> int:
     Without a mark, all rows replace the table's contents. Rows that arrive late, at or below the mark, are
     never loaded; merge them where that matters.
     """
-    mark = table.greatest(column)
-    return table.overwrite(rows) if mark is None else table.append(rows.where(F.col(column) > mark))
+    with high_water_mark(table, column) as mark:
+        return table.overwrite(rows) if mark is None else table.append(rows.where(F.col(column) > mark))
 
 
 def delivered_files(rows: DataFrame) -> DataFrame:

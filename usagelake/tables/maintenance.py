@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
@@ -13,6 +14,7 @@ from usagelake.operators.joins import null_safe_join
 from usagelake.operators.layout import in_ranges, in_z_order
 from usagelake.operators.reports import report_rows
 from usagelake.storage import materialize
+from usagelake.tables.retention import RETENTION, expire_files
 from usagelake.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -44,6 +46,12 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     return summary
 
 
+def tidy(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
+    """Compact a table and expire its old files. Returns the inventory of ``expire_files``."""
+    compact(table)
+    return expire_files(table, retention, now)
+
+
 def cluster(
     table: Table, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES, min_files: int = 16
 ) -> int:

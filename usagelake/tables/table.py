@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date
-from operator import methodcaller
 from typing import TYPE_CHECKING, Any
 from urllib.parse import unquote
 
@@ -26,7 +24,7 @@ from usagelake.concurrency import in_parallel
 from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.quoting import column_named, quote_name, quote_text
 from usagelake.operators.layout import in_ranges
-from usagelake.session import unless_set
+from usagelake.session import SEARCHABLE_TIMES, SMALL_TASKS, unless_set
 from usagelake.tables import constraints, statistics
 from usagelake.tables.spec import TableSpec
 
@@ -39,12 +37,13 @@ PartitionValue = date | int | str | None
 
 # The "written_by" tag of a table whose files a stream keeps its own list of. Nothing else may write to it.
 STREAM_WRITER = "stream"
+# The tag that holds a table's high-water mark until the rows beyond it are appended, or the table is rebuilt.
+APPENDING_AFTER = "appending_after"
 
 # How Spark spells a null in the name of a partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tags are table properties under this prefix, which keeps them clear of reserved names such as "owner".
 _TAG = "tag."
-_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Table:
@@ -124,6 +123,9 @@ class Table:
     def set_tags(self, **tags: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_properties(tags)})")
 
+    def remove_tag(self, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES IF EXISTS ({quote_text(_TAG + name)})")
+
     def create(self, columns: StructType | None = None) -> None:
         """Create the table, empty, unless it exists. ``columns`` are needed if the spec declares none."""
         if not self.exists():
@@ -173,6 +175,8 @@ class Table:
             self._point_at(folder)
         else:
             self._redefine(self.spec.declared or rows.schema, folder)
+        if existed:
+            self.remove_tag(APPENDING_AFTER)
         if self.spec.statistics:
             statistics.analyze(self.spark, self.name, with_columns=self.spec.statistics == "columns")
         return written
@@ -194,6 +198,16 @@ class Table:
         self._point_at(folder, set(map(_as_text, partitions)))
         return written
 
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet a condition. Only partitions that have such rows are rewritten."""
+        stored, column = self.read(), self.spec.partition_by
+        kept = stored.where(~condition.eqNullSafe(True))
+        if column:
+            affected = stored.where(condition).select(column).distinct().collect()
+            self.replace_partitions(kept, [value for (value,) in affected])
+        else:
+            self.overwrite(kept)
+
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
         self.overwrite(self.read().limit(0))
@@ -222,23 +236,20 @@ class Table:
             rows = (self._distributed(rows) if distribute else rows).observe(counter, F.expr("count(*) AS n"))
             if spec.cluster_by:
                 rows = rows.sortWithinPartitions(*filter(None, [spec.partition_by, *spec.cluster_by]))
-            # Spark would hand a small load to one task, which then opens the files of all partitions in turn.
-            spread = unless_set(rows.sparkSession, _LEAST_TASK_SIZE, "16k")
-            with spread if spec.partition_by else nullcontext():
+            with unless_set(rows.sparkSession, SEARCHABLE_TIMES | (SMALL_TASKS if spec.partition_by else {})):
                 save(rows.write)
-        log.info("Wrote %d rows to %s", counter.get["n"], self.label)
-        return counter.get["n"]
+        written = counter.get["n"]
+        log.info("Wrote %d rows to %s", written, self.label)
+        return written
 
     def _new_folder(self) -> str:
         self.own_folders.append(storage.OwnPath(self.spark, self.folder))
         return self.own_folders[-1].location
 
-    def _write_folder(
-        self, rows: DataFrame, distribute: bool, staying: DataFrame | None = None
-    ) -> tuple[str, int]:
-        folder = self._new_folder()
-        save = methodcaller("parquet", folder, partitionBy=self.spec.partition_by)
-        return folder, self._write(rows, save, distribute, staying)
+    def _write_folder(self, rows: DataFrame, distribute: bool, staying: DataFrame | None = None) -> tuple[str, int]:
+        folder, column = self._new_folder(), self.spec.partition_by
+        written = self._write(rows, lambda writer: writer.parquet(folder, partitionBy=column), distribute, staying)
+        return folder, written
 
     def _define(self, columns: StructType, folder: str) -> None:
         spec = self.spec
@@ -263,6 +274,7 @@ class Table:
         successor = self._successor()
         self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
         successor._define(columns, folder)
+        successor.set_tags(**self.tags())
         self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
 
