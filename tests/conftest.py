@@ -18,6 +18,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -110,6 +110,7 @@ def test_kafka_records_take_the_shape_of_archived_ones(spark):
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "a,b",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "5",
     }
     kafka = frame(spark, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_equals_sql
 from tests.samples import arrow_table, at, record, values
-from tests.stopping import SWITCHING_STEPS, stopping_at
+from tests.stopping import SWITCHING_STEPS, files_by_partition, stopping_at
 from usagelake import storage
 from usagelake.plain_sql import sql_for
 from usagelake.sources.inputs import INPUT_COLUMNS, input_location
@@ -81,10 +81,27 @@ def test_a_late_record_joins_two_sessions_even_if_the_merge_is_stopped(spark, la
         caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
     assert values(caught_up(table, sessions.start_sessions(log, table, CATCH_UP))) == [
         ("ann", at("01-10 23:40"), at("01-11 00:40"), 3, 1, 30, date(2024, 1, 11)),
-        ("ann", at("01-12"), at("01-12"), 1, 0, 10, date(2024, 1, 12)),
+        ("ann", at("01-12"), at("01-12"), 1, 0, 10, None),
     ]
 
 
+def test_closed_sessions_are_appended_and_not_rewritten(lake, log, deliver):
+    table, day, files = lake.table(gold.STREAM_SESSIONS), date(2024, 1, 10), []
+    batches = [
+        [record(1, "01-10 08:00"), record(2, "01-10 12:00")],
+        [record(3, "01-10 12:30"), record(4, "01-10 13:00", user_id="bob")],
+        [record(5, "01-10 13:01", user_id="bob")],
+        [record(6, "01-10 23:00", event_type="not usage")],
+    ]
+    for batch in batches:
+        deliver(*batch)
+        stored = caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
+        files.append(files_by_partition(table)[day])
+    assert files[0] == files[1] < files[2] == files[3]
+    found = values(stored, "user_id", "records_in_session", "end_date")
+    assert found == [("ann", 1, day), ("ann", 2, day), ("bob", 2, None)]
+
+
 def test_a_merging_stream_clears_up_after_itself(lake, log, deliver):
     table = lake.table(gold.STREAM_SESSIONS)
     for minute in range(4):

@@ -17,7 +17,7 @@ from usagelake.defaults import LOAD_CUTOFFS
 from usagelake.functions.dates import DAY, midnight
 from usagelake.models import events, metrics, users
 from usagelake.operators.dedup import first_per_key
-from usagelake.operators.joins import null_safe_join, with_key_in
+from usagelake.operators.joins import null_safe_join
 from usagelake.operators.row_rules import meets_all
 from usagelake.sources.deliveries import Run, runs
 from usagelake.sources.inputs import read_input
@@ -61,14 +61,17 @@ def merge_event_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
 
 
 def merge_user_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
-    """Insert unseen users, and replace a stored one only with a version that outranks it."""
+    """Insert unseen users, and replace a stored one only with a version that outranks it.
+
+    Each side has one row per user, so stacking them and keeping the better row merges them in one shuffle.
+    """
     key = ["user_id"]
     versions = run.mark(run.mark(users.staged(delivered, with_rank=True), "inserted_run"), "updated_run")
     if table.exists():
-        rivals = with_key_in(table.read(), delivered, key).unionByName(table.with_generated(versions))
+        rivals = table.read().unionByName(table.with_generated(versions))
         rivals = rivals.withColumn("inserted_run", F.min("inserted_run").over(Window.partitionBy(*key)))
         versions = first_per_key(rivals, key, [F.desc("_version"), "updated_run"])
-    return merge(table, versions, key)
+    return table.overwrite(versions)
 
 
 def backfill_events(table: Table, raw: DataFrame, first_day: date, last_day: date) -> int:

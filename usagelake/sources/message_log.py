@@ -31,7 +31,9 @@ class KafkaLog:
 
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+        # Without this, a partition of the log is read by one task however large its share of the records is.
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {"kafka.bootstrap.servers": self.servers, **subscription, **tasks, **self.options}
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         return as_log_records(self.spark.readStream.load(format="kafka", **self.source_options(topics)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from usagelake.functions.dates import in_utc
+from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.usage import count_of, is_usage_event
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
 from usagelake.sources.message_log import ArchivedLog, MessageLog
@@ -27,8 +27,8 @@ from usagelake.tables.merging import merge
 from usagelake.tables.table import Table
 
 _MEASURES = ("records_in_session", "error_count", "tokens_in_session")
-# A session that changes gains records, so these tell its old state from its new one.
-_STATE = ("user_id", "session_start", "session_end", "records_in_session")
+# A session changes by gaining records or by closing, so these tell its old state from its new one.
+_STATE = ("user_id", "session_start", "session_end", "records_in_session", "end_date")
 
 
 def start_sessions(
@@ -36,7 +36,9 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep one row per run of a user's records without a pause longer than ``gap``, in record time.
 
-    The table is partitioned by the day on which a session ends, so a batch only reads and rewrites recent days.
+    Open sessions have a partition of their own. A batch rewrites that one and appends the sessions that it closes to
+    their days, so its cost follows the traffic. Only a late record that reaches a closed session rewrites a day.
+
     Adding a batch's records twice would count them twice. Its changes are therefore written down before they are
     merged, and a batch that runs again merges the same changes.
     """
@@ -56,13 +58,21 @@ def session_changes(stored: DataFrame, records: DataFrame, gap: timedelta) -> Da
     measures = F.count("*"), count_of("error"), F.sum("tokens_used")
     named = (measure.alias(name) for measure, name in zip(measures, _MEASURES))
     spans = materialize(activity_spans(records, "user_id", "record_timestamp", gap, *named))
-    earliest = in_utc(spans.agg(F.min("session_start")).first()[0])
-    within_reach = F.col("end_date") >= (earliest - gap).date() if earliest else F.lit(False)
+    stored = stored.select(*spans.columns, "end_date")
+    earliest, latest = map(in_utc, spans.agg(F.min("session_start"), F.max("session_end")).first())
+    if earliest is None:
+        return stored.limit(0).withColumn("change", F.lit(1))
+
+    end, still_open = F.col("session_end"), stored.where(F.isnull("end_date"))
+    within_reach = stored.where((F.col("end_date") >= (earliest - gap).date()) & (end >= earliest - gap))
+    before = still_open.union(within_reach.join(spans, "user_id", "left_semi"))
+    totals = (F.sum(name).alias(name) for name in _MEASURES)
+    joined = join_spans(before.drop("end_date").union(spans), "user_id", gap, *totals)
+    now = max(latest, in_utc(still_open.agg(F.max(end)).first()[0]) or latest)
+    after = joined.withColumn("end_date", F.when(end < now - gap, utc_date(end)))
 
-    before = stored.where(within_reach).join(spans, "user_id", "left_semi").select(*spans.columns)
-    after = join_spans(before.union(spans), "user_id", gap, *(F.sum(name).alias(name) for name in _MEASURES))
     both = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-    return both.groupBy(*spans.columns).agg(F.sum("change").alias("change")).where("change != 0")
+    return both.groupBy(*stored.columns).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def stream_sessions(

@@ -202,7 +202,7 @@ STREAM_SESSIONS = TableSpec(
         records_in_session BIGINT,
         error_count BIGINT,
         tokens_in_session BIGINT,
-        end_date DATE COMMENT 'UTC date of session_end',
+        end_date DATE COMMENT 'UTC date of session_end; null while the session is open',
         _gold_timestamp TIMESTAMP COMMENT 'When the session last changed'
     """,
     partition_by="end_date",

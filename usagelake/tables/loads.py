@@ -65,14 +65,16 @@ def load_new_files(table: Table, ledger: Table, rows: DataFrame, offered: DataFr
     runs_before = ledger.greatest("load_run") or 0
     if runs_before:
         files = files.join(ledger.read(), "_source_file", "left_anti")
+    run = runs_before + 1
+    rows = table.with_generated(rows.withColumn("load_run", F.lit(run)))
     first_arrival = in_utc(files.agg(F.min("arrived_at")).first()[0])
     if first_arrival is None:
+        table.create(rows.schema)
         return 0
 
-    run = runs_before + 1
     new = skew_join(rows.where(F.col("_ingest_timestamp") >= first_arrival), files, ["_source_file"], "left_semi")
     # All rows go to one partition, so a shuffle would bring nothing together.
-    written = table.replace_partitions(new.withColumn("load_run", F.lit(run)), [run], distribute=False)
+    written = table.replace_partitions(new, [run], distribute=False)
     entries = ledger.with_generated(files.withColumn("load_run", F.lit(run)))
     ledger.overwrite(ledger.read().unionByName(entries) if runs_before else entries)
     return written
