@@ -86,11 +86,17 @@ def test_every_stream_can_be_started_by_name(lake, command, tmp_path):
     assert values(lake.table_named("gold.stream_hourly_metrics").read(), "total_calls") == [1]
     assert values(lake.table_named("gold.stream_fact_events").read(), "user_key", "model_key") == [(1, -1)]
 
+    command("summarise", "--as-of", "2024-02-09")
+    assert values(lake.table_named("gold.stream_daily_metrics").read(), "total_events") == [1]
+    assert values(lake.table_named("gold.stream_user_360").read(), "is_active_30d") == [True]
 
-def test_a_landing_folder_is_watched(lake, command, tmp_path):
+
+def test_a_landing_folder_is_watched(lake, command, tmp_path, capsys):
     landing = tmp_path / "landing"
     landing.mkdir()
     for number in range(2):
         (landing / f"{number}.json").write_text(json.dumps({"number": number}))
         command("watch", landing, "bronze.landed", "--once")
     assert values(lake.table_named("bronze.landed").read(), "number") == [0, 1]
+    command("tables")
+    assert capsys.readouterr().out.startswith("bronze.landed domain=analytics layer=bronze")

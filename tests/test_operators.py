@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import at, frame, values
 from usagelake.operators.components import component_roots
-from usagelake.operators.history import version_history
+from usagelake.operators.history import as_of_join, version_history
 from usagelake.operators.joins import skew_join, with_key_in, without_key_in
 from usagelake.operators.json_text import with_json
 from usagelake.operators.numbering import number_rows, sorted_blocks
@@ -99,6 +99,23 @@ def test_history_of_a_hot_key_is_seamless_across_blocks(spark, change_rate):
     assert values(version_history(snapshots, "key", "time", ["state"])) == expected
 
 
+@pytest.mark.parametrize("hot_versions", [1, 60])
+def test_an_as_of_join_equals_a_search_through_all_versions(spark, hot_versions):
+    chance = random.Random(8)
+    starts = {"hot": chance.sample(range(5, 90), hot_versions), "a": [40], None: [0], "z": [None, 10, 11]}
+    versions = [(key, start, chance.choice([None, "x", "y"]), start) for key in starts for start in starts[key]]
+    keys, times = [None, "a", "unknown", "z", *["hot"] * 8], [None, *range(100), *[starts["hot"][0]] * 60]
+    rows = [(number, chance.choice(keys), chance.choice(times)) for number in range(600)]
+
+    def expected(number, key, time):
+        begun = [each for each in versions if None not in (key, time, each[1]) and each[0] == key and each[1] <= time]
+        return number, key, time, *max(begun, key=lambda each: each[1], default=[None] * 4)[2:]
+
+    history = frame(spark, "key STRING, valid_from INT, state STRING, since INT", *versions)
+    joined = as_of_join(frame(spark, "number INT, key STRING, time INT", *rows), history, "key", "time")
+    assert values(joined) == [expected(*row) for row in rows]
+
+
 def test_components_equal_repeated_merging_of_sets(spark):
     chance = random.Random(5)
     chain = list(pairwise(chance.sample(range(200), 200)))

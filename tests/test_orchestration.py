@@ -55,6 +55,12 @@ def test_impossible_builds_are_refused(lake):
         build(lake, {}, [model("a", "nowhere")])
 
 
+def test_a_build_can_fail_its_run_after_storing_everything(spark, lake, tmp_path):
+    with pytest.raises(QualityError, match="test_not_null_user_id"):
+        build_models_and_test(spark, write_inputs(tmp_path, raw_users=[user(None)]), lake, fail=True)
+    assert len(lake.tables()) == 4
+
+
 def test_a_view_stores_nothing_and_feeds_other_models(spark, lake):
     models = [model("odd", "numbers", compute=lambda rows: rows.where("id % 2 = 1"), store=None), model("kept", "odd")]
     outcomes = build(lake, {"numbers": spark.range(4)}, models)

@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -140,6 +140,12 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(lake, log, delive
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
 
 
+def test_a_record_without_a_time_is_not_late(lake, log, deliver):
+    table = lake.table(silver.DISTINCT_EVENTS)
+    deliver({**record(1), "record_timestamp": datetime.fromtimestamp(-0.001, UTC)})
+    assert values(caught_up(table, events.start_distinct(log, table, CATCH_UP)), "event_id") == ["e1"]
+
+
 def test_every_record_is_either_usable_or_quarantined(lake, log, deliver):
     # The corrupted values are made up for the test.
     deliver(

@@ -7,12 +7,13 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from usagelake.functions.dates import today
 from usagelake.jobs import all_jobs, read_settings, settings_of
 from usagelake.operators.expectations import Policy
 from usagelake.plans.staging import refine
@@ -20,6 +21,7 @@ from usagelake.session import session_builder
 from usagelake.sources.database import Database
 from usagelake.sources.files import FORMATS, read_files
 from usagelake.sources.message_log import ArchivedLog, KafkaLog
+from usagelake.streaming import chain
 from usagelake.streaming.ingestion import start_landing
 from usagelake.streaming.launch import STREAMS, launch
 from usagelake.streaming.sinks import KEEP_RUNNING, StreamOptions, finish
@@ -112,6 +114,13 @@ def _stream(given: Namespace) -> None:
     finish(*(query for name in given.streams for query in launch(name, log, lake, options)))
 
 
+def _summarise(given: Namespace) -> None:
+    """Rebuild the two gold tables on the silver table of the clean stream."""
+    lake = _lake(given)
+    chain.publish_daily_metrics(lake)
+    chain.publish_user_360(lake, given.as_of)
+
+
 def _watch(given: Namespace) -> None:
     """Append the JSON files that land in a folder to a table, each once."""
     finish(start_landing(given.folder, _lake(given).table_named(given.table), _stream_options(given)))
@@ -129,6 +138,12 @@ def _tidy(given: Namespace) -> None:
     files.groupBy("status").agg({"file": "count", "file_bytes": "sum"}).show()
 
 
+def _tables(given: Namespace) -> None:
+    """List the stored tables with their tags."""
+    for table in _lake(given).tables():
+        print(table.label, *(f"{name}={value}" for name, value in sorted(table.tags().items())))
+
+
 def _session(given: Namespace) -> SparkSession:
     builder = session_builder(given.master)
     # The catalog knows which files are current, so a lakehouse that outlives the session needs a metastore.
@@ -207,6 +222,9 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--archive", help="Parquet file or folder of records")
     stream.add_argument("--options", **secrets)
 
+    summarise = command("summarise", _summarise)
+    summarise.add_argument("--as-of", type=date.fromisoformat, default=today(), help="the day to measure recency from")
+
     watch = command("watch", _watch)
     watch.add_argument("folder")
     watch.add_argument("table", help=table_help)
@@ -219,4 +237,5 @@ def _parser() -> ArgumentParser:
     tidying.add_argument("table", help=table_help)
     tidying.add_argument("--cluster-by", nargs="+", metavar="COLUMN")
     tidying.add_argument("--retain-hours", type=float, default=RETENTION / timedelta(hours=1))
+    command("tables", _tables)
     return parser

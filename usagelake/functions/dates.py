@@ -12,6 +12,10 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def today() -> date:
+    return datetime.now(UTC).date()
+
+
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time.min, UTC)

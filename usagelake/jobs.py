@@ -6,12 +6,13 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Mapping
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from usagelake import plans, streaming
+from usagelake.functions.dates import today
 
 Job = Callable[..., DataFrame]
 
@@ -62,7 +63,7 @@ def _read_like(example: Any, text: str) -> Any:
         case bool():
             return _TRUTH[text.lower()]
         case date():
-            return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+            return today() if text == "today" else date.fromisoformat(text)
         case timedelta():
             return timedelta(**{_TIME_UNITS[text[-1]]: int(text[:-1])})
         case _:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from usagelake.functions.dates import utc_hour
 from usagelake.functions.usage import count_of, latency_percentiles
-from usagelake.operators.joins import null_safe_join
+from usagelake.operators.joins import union_all
 
 TENANT_DAY = ("event_date", "tenant_id", "model", "provider")
 
@@ -30,7 +30,7 @@ def daily_requests(events: DataFrame) -> DataFrame:
     """Request events only. The two counts by type are constant here and kept for the reports that read them.
 
     The distinct counts are aggregated apart. In one aggregation, Spark would keep a percentile summary for
-    every user and session of a group.
+    every user and session of a group. The two results are stacked, since a null-safe join would shuffle both again.
     """
     groups = events.where(F.col("event_type") == "request").groupBy(*TENANT_DAY)
     measures = groups.agg(
@@ -47,7 +47,8 @@ def daily_requests(events: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),
     )
-    return null_safe_join(measures, reach, TENANT_DAY)
+    stacked = union_all([measures, reach])
+    return stacked.groupBy(*TENANT_DAY).agg(*(F.max(name).alias(name) for name in stacked.drop(*TENANT_DAY).columns))
 
 
 def daily_by_model(events: DataFrame) -> DataFrame:

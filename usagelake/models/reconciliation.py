@@ -1,10 +1,13 @@
-"""Comparing two tables that should hold the same events."""
+"""Comparing two tables that should hold the same events, and measuring the lateness that sets them apart."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usagelake.functions.dates import utc_date
 from usagelake.functions.usage import MONEY_TOTAL, is_usage_event, sum_or_zero
 from usagelake.models.events import EVENT_VALUES
 
@@ -37,6 +40,27 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def lateness(staged: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """Per lookback in days: the dated events whose last delivery came more days than that after they happened."""
+    days_late = F.datediff(utc_date("_ingest_timestamp"), "event_date").alias("days_late")
+    by_delay = (
+        staged.dropna(subset=["event_date"])
+        .groupBy(days_late)
+        .agg(F.count("*").alias("events"), F.sum("cost_usd").alias("cost"))
+    )
+    is_later = F.col("days_late") > F.col("lookback_days")
+    return (
+        by_delay.withColumn("lookback_days", F.explode(F.lit(sorted(set(lookbacks)))))
+        .groupBy("lookback_days")
+        .agg(
+            F.sum("events").alias("total_events"),
+            sum_or_zero(F.when(is_later, F.col("events"))).alias("later_events"),
+            sum_or_zero(F.when(is_later, F.col("cost"))).cast(MONEY_TOTAL).alias("later_cost_usd"),
+        )
+        .withColumn("later_share", F.col("later_events") / F.col("total_events"))
+    )
+
+
 def stream_against_batch(streamed: DataFrame, staged: DataFrame) -> DataFrame:
     """Per day, how many events came only in files, only through the stream, or through both, alike or not.
 

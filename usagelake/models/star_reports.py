@@ -7,9 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelake.functions.dates import utc_date
 from usagelake.functions.usage import MONEY_TOTAL, sum_or_zero
 from usagelake.models.dimensions import model_lookup, user_lookup
 from usagelake.models.events import with_token_split
+from usagelake.operators.history import as_of_join
 from usagelake.operators.joins import skew_join, union_all
 from usagelake.operators.surrogate_keys import UNKNOWN_KEY, missing_members
 
@@ -32,6 +34,21 @@ def monthly_usage(daily_fact: DataFrame, dates: DataFrame, models: DataFrame, us
     )
 
 
+def usage_by_country(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Usage per month and the country that the user's profile named when the event happened, if it named any.
+
+    Unlike a join with the current profiles, this does not move a user's past when they move.
+    """
+    dated = events.dropna(subset=["event_timestamp"]).select("user_id", "event_timestamp", "tokens_used", "cost_usd")
+    located = as_of_join(dated, history.select("user_id", "valid_from", "country"), "user_id", "event_timestamp")
+    return located.groupBy(F.trunc(utc_date("event_timestamp"), "month").alias("month_start"), "country").agg(
+        F.count("*").alias("total_events"),
+        F.sum("tokens_used").alias("total_tokens"),
+        F.sum("cost_usd").alias("total_cost_usd"),
+        F.count_distinct("user_id").alias("unique_users"),
+    )
+
+
 def price_variance(events: DataFrame, models: DataFrame) -> DataFrame:
     """Recorded cost against cost at current list prices, per month, model and provider.
 

@@ -1,4 +1,4 @@
-"""Turning snapshots of entities into versions with validity periods."""
+"""Turning snapshots of entities into versions with validity periods, and looking versions up by time."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelake.operators.joins import union_all
+from usagelake.operators.layout import row_hash
 from usagelake.operators.numbering import sorted_blocks
 
 
@@ -36,6 +38,30 @@ def version_history(snapshots: DataFrame, key: str, time: str, tracked: Sequence
     ).withColumn("is_current", F.isnull("valid_to"))
 
 
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each row the other columns of its key's last version whose ``valid_from`` is not after the row's time.
+
+    They are null where there is no such version. A join on the key would pair every row of a hot key with each of
+    its versions. Here both are sorted into one sequence, along which each version is carried forward.
+    """
+    attributes = F.struct(*versions.drop(key, "valid_from").columns).alias("_version")
+    changes = versions.dropna(subset=[key, "valid_from"]).select(key, F.col("valid_from").alias(time), attributes)
+    # Versions have no hash, so they come first among equal times. The hash also spreads rows of one instant.
+    order = [time, "_hash"]
+    blocks = sorted_blocks(union_all([rows.withColumn("_hash", row_hash(rows)), changes]), [key, *order])
+
+    last_versions = blocks.groupBy(key, "_block").agg(
+        F.max_by("_version", F.when(F.isnotnull("_version"), F.col(time))).alias("_version")
+    )
+    earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = last_versions.withColumn("_version", F.last("_version", ignorenulls=True).over(earlier_blocks))
+
+    so_far = Window.partitionBy(key, "_block").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    seeded = union_all([blocks, inherited.dropna(subset=["_version"])])
+    carried = seeded.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
+    return carried.dropna(subset=["_hash"]).select(*rows.columns, "_version.*")
+
+
 def _block_borders(marked: DataFrame, key: str) -> DataFrame:
     """Per key and block: whether it opens with a new version, how many came before, when the next starts."""
     summaries = marked.groupBy(key, "_block").agg(

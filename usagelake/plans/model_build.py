@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagelake.concurrency import in_parallel
 from usagelake.defaults import AS_OF
 from usagelake.models import dimensions, events, metrics, rules, users
+from usagelake.operators.expectations import QualityError
 from usagelake.operators.reports import report_rows
 from usagelake.sources.inputs import read_input
 from usagelake.tables import gold, silver
@@ -131,12 +132,21 @@ def build(
     return outcomes + in_parallel(lake.spark, run_test, tests, threads)
 
 
-def build_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+def build_report(spark: SparkSession, outcomes: Sequence[Outcome], fail: bool = False) -> DataFrame:
+    """One row per outcome. With ``fail``, an error or a failed test is raised, so that a scheduler notices it."""
+    problems = [f"{each.node} ({each.status})" for each in outcomes if each.status in ("error", "fail")]
+    if fail and problems:
+        raise QualityError(f"The build did not succeed: {', '.join(problems)}")
     return report_rows(spark, outcomes, "node STRING, kind STRING, layer STRING, row_count BIGINT, status STRING")
 
 
 def build_models_and_test(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF, incremental: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    as_of: date = AS_OF,
+    incremental: bool = False,
+    fail: bool = False,
 ) -> DataFrame:
     """Build the two staging tables and the two marts on them, run the data tests, and report each step.
 
@@ -156,4 +166,4 @@ def build_models_and_test(
         DataTest("test_unique_email", rules.shared_emails, ["stg_users"]),
         DataTest("test_not_null_user_id", rules.users_without_id, ["stg_users"]),
     ]
-    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests))
+    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests), fail)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -67,6 +68,14 @@ def star_monthly_usage(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     return star_reports.monthly_usage(daily_fact, dim_date, dim_models, dim_users)
 
 
+def usage_as_of_profile(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Monthly usage by the country that each user had at the time of the event, from the history of profiles."""
+    lake = lake or Lakehouse.scratch(spark)
+    raw_users = read_input(spark, data_dir, "raw_users")
+    history = stored_or(lake, silver.USER_HISTORY, lambda: users.profile_history(raw_users))
+    return star_reports.usage_by_country(staged_events(lake, data_dir), history)
+
+
 def list_price_variance(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Recorded cost against the cost at current list prices, per month and model."""
     lake = lake or Lakehouse.scratch(spark)
@@ -86,6 +95,14 @@ def incremental_drift_report(spark: SparkSession, data_dir: str, lake: Lakehouse
     return reconciliation.drift(stg_events_incremental(spark, data_dir, lake), rebuilt)
 
 
+def late_arrival_profile(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, lookbacks: Sequence[int] = (1, 3, 7, 14, 30)
+) -> DataFrame:
+    """How many events and how much cost arrive later than each lookback, to choose one for incremental loads."""
+    lake = lake or Lakehouse.scratch(spark)
+    return reconciliation.lateness(staged_events(lake, data_dir), lookbacks)
+
+
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Per day, how the events in the message log agree with those that came in files."""
     lake = lake or Lakehouse.scratch(spark)

@@ -106,7 +106,7 @@ def agg_hourly_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, as_of: date = AS_OF, fail: bool = False
 ) -> DataFrame:
     """Build all dimensions and facts from one staging of the events, test every key, and report each step.
 
@@ -131,4 +131,4 @@ def build_star_schema(
         for fact, keys in KEYS_OF.items()
         for key in keys
     ]
-    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests))
+    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests), fail)

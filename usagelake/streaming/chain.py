@@ -106,6 +106,18 @@ def expectation_totals(outcomes: DataFrame) -> DataFrame:
     return complete.select(*rules.columns, sum(map(F.col, _COUNTS)).alias("rows_checked"), *_COUNTS)
 
 
+def publish_daily_metrics(lake: Lakehouse) -> DataFrame:
+    """Rebuild usage per day and model from the clean events as they are stored now."""
+    clean = lake.table(silver.STREAM_CLEAN_EVENTS).read()
+    return lake.publish(gold.STREAM_DAILY_METRICS, metrics.daily_by_model(clean))
+
+
+def publish_user_360(lake: Lakehouse, as_of: date) -> DataFrame:
+    """Rebuild lifetime usage and recency per user from the clean events as they are stored now."""
+    clean = lake.table(silver.STREAM_CLEAN_EVENTS).read()
+    return lake.publish(gold.STREAM_USER_360, activity.lifetime_summary(clean, as_of))
+
+
 def stream_raw_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Archive the user-events topic as raw text in bronze."""
     raw = (lake or Lakehouse.scratch(spark)).table(bronze.STREAM_VALUES)
@@ -139,8 +151,8 @@ def stream_expectation_counts(spark: SparkSession, data_dir: str, lake: Lakehous
 def stream_daily_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Run the chain to gold, and store usage per day and model."""
     lake = lake or Lakehouse.scratch(spark)
-    clean = stream_clean_events(spark, data_dir, lake)
-    return lake.publish(gold.STREAM_DAILY_METRICS, metrics.daily_by_model(clean))
+    stream_clean_events(spark, data_dir, lake)
+    return publish_daily_metrics(lake)
 
 
 def stream_user_360(
@@ -148,8 +160,8 @@ def stream_user_360(
 ) -> DataFrame:
     """Run the chain to gold, and store lifetime usage and recency per user."""
     lake = lake or Lakehouse.scratch(spark)
-    clean = stream_clean_events(spark, data_dir, lake)
-    return lake.publish(gold.STREAM_USER_360, activity.lifetime_summary(clean, as_of))
+    stream_clean_events(spark, data_dir, lake)
+    return publish_user_360(lake, as_of)
 
 
 def _in_hours_of(clean: DataFrame, batch: DataFrame) -> DataFrame:

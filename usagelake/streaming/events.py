@@ -44,11 +44,13 @@ def start_distinct(
     With a single lane that step, and half of the state, falls away.
     """
     identified = parsed_events(log).dropna(subset=["event_id"])
-    remembered = identified.withWatermark("record_timestamp", f"{memory.total_seconds():.6f} seconds")
+    # A record without a time carries one at the start of 1970, which Spark would take as late from the outset.
+    timed = identified.withColumn("_seen_at", F.greatest("record_timestamp", F.timestamp_seconds(F.lit(1))))
+    remembered = timed.withWatermark("_seen_at", f"{memory.total_seconds():.6f} seconds")
     if lanes > 1:
         in_lanes = remembered.withColumn("_lane", F.pmod(F.xxhash64(*POSITION), lanes))
         remembered = in_lanes.dropDuplicatesWithinWatermark(["event_id", "_lane"]).drop("_lane")
-    return append_stream(table, remembered.dropDuplicatesWithinWatermark(["event_id"]), options)
+    return append_stream(table, remembered.dropDuplicatesWithinWatermark(["event_id"]).drop("_seen_at"), options)
 
 
 def copies_per_event(stored: DataFrame) -> DataFrame:

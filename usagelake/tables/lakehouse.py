@@ -87,6 +87,17 @@ class Lakehouse:
         partition_by = next((column.name for column in columns if column.isPartition), None)
         return self.table(replace(table.spec, partition_by=partition_by))
 
+    def tables(self) -> list[Table]:
+        """The tables that the layers hold."""
+        catalog = self.spark.catalog
+        return [
+            self.table_named(f"{layer}.{listed.name}")
+            for layer in LAYERS
+            if catalog.databaseExists(quote_name(self.prefix + layer))
+            for listed in catalog.listTables(quote_name(self.prefix + layer))
+            if not listed.isTemporary
+        ]
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents with the rows, and return those columns as they are now stored."""
         table = self.table(spec)

@@ -212,6 +212,16 @@ class Table:
         """Remove all rows and keep the definition."""
         self.overwrite(self.read().limit(0))
 
+    def _require_writable(self) -> None:
+        if not self.exists():
+            return
+        tags = self.tags()
+        # Another tool's table may be a managed one, from which dropping a partition would delete files.
+        if "layer" not in tags:
+            raise RuntimeError(f"{self.label} was not created by this library, which therefore only reads it.")
+        if tags.get("written_by") == STREAM_WRITER:
+            raise RuntimeError(f"Only its stream may write to {self.label}.")
+
     def _distributed(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a file together. Both ways split a partition that is too large for one task."""
         partition = [self.spec.partition_by] if self.spec.partition_by else []
@@ -228,8 +238,7 @@ class Table:
         staying: DataFrame | None = None,
     ) -> int:
         """Arrange the rows in files, save them, and count them on the way. ``staying`` rows remain stored."""
-        if self.exists() and self.tags().get("written_by") == STREAM_WRITER:
-            raise RuntimeError(f"Only its stream may write to {self.label}.")
+        self._require_writable()
         spec, counter = self.spec, Observation()
         with constraints.reported():
             constraints.require_unique(rows if staying is None else staying.union(rows), spec.unique, self.label)
