@@ -2,11 +2,13 @@
 
 import random
 from dataclasses import replace
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import frame, values
+from tests.samples import at, frame, values
 from tests.stopping import Stopped, files_by_partition, stopping_at
 from usagelake import TableSpec
 from usagelake.tables.merging import merge
@@ -47,6 +49,15 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(spark, lake):
     assert before[1] < after[1] and not before[2] & after[2]
 
 
+def test_a_late_change_does_not_widen_the_search_to_the_days_between(spark, lake):
+    table, columns = lake.table(replace(PLAIN, partition_by="day", dated_by="time")), "time TIMESTAMP, version INT"
+    table.overwrite(frame(spark, columns, (None, 1), *((at(f"01-0{day}"), 1) for day in (1, 2, 3))))
+    for file in files_by_partition(table)[date(2024, 1, 2)]:
+        Path(file.removeprefix("file:")).write_text("spoiled for the test")
+    merge(table, frame(spark, columns, (None, 2), (at("01-01"), 2), (at("01-03"), 2)), ["time"])
+    assert values(table.read().where("day IS DISTINCT FROM DATE '2024-01-02'"), "version") == [2, 2, 2]
+
+
 def test_a_row_that_a_stop_left_in_two_partitions_ends_up_in_one(spark, lake):
     table, moved = lake.table(PARTITIONED), frame(spark, COLUMNS, (1, 2, 2))
     table.overwrite(frame(spark, COLUMNS, (1, 1, 1)))

@@ -85,6 +85,16 @@ def test_a_late_record_joins_two_sessions_even_if_the_merge_is_stopped(spark, la
     ]
 
 
+def test_counts_follow_a_replaced_row_even_if_its_batch_is_stopped(spark, lake, tmp_path, deliver):
+    deliver(record(1, partition=1, tokens_used=-1), record(2, "01-11", tokens_used=None))
+    chain.stream_clean_events(spark, str(tmp_path), lake)
+    deliver(record(3, partition=0), record(4, "01-12"))
+    with stopping_at(spark, r"\) SET LOCATION"), pytest.raises(StreamingQueryException):
+        chain.stream_clean_events(spark, str(tmp_path), lake)
+    counts = chain.stream_expectation_counts(spark, str(tmp_path), lake)
+    assert values(counts.where("expectation = 'valid_tokens'")) == [("valid_tokens", "warn", 3, 2, 0, 1)]
+
+
 def test_closed_sessions_are_appended_and_not_rewritten(lake, log, deliver):
     table, day, files = lake.table(gold.STREAM_SESSIONS), date(2024, 1, 10), []
     batches = [

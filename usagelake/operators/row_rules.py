@@ -47,8 +47,8 @@ def count_violations(rows: DataFrame, rules: RowRules, by: Sequence[str] = ()) -
     )
 
 
-def count_outcomes(rows: DataFrame, rules: RowRules, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and rule, in one pass: how many rows passed, failed, or could not be judged for a null."""
+def count_outcomes(rows: DataFrame, rules: RowRules) -> DataFrame:
+    """Per rule, in one pass: how many rows passed, failed, or could not be judged for a null."""
     outcomes = (
         F.struct(
             F.lit(name).alias("expectation"),
@@ -58,7 +58,7 @@ def count_outcomes(rows: DataFrame, rules: RowRules, by: Sequence[str] = ()) ->
         )
         for name, met in _conditions(rules).items()
     )
-    return rows.groupBy(*by).agg(F.array(*outcomes).alias("outcomes")).select(*by, F.inline("outcomes"))
+    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _conditions(rules: RowRules) -> dict[str, Column]:

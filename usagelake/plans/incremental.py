@@ -57,7 +57,8 @@ def prepare_event_merge(table: Table, latest: DataFrame) -> Merge:
 
 def merge_event_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
     """Apply the deliveries made since the last run. The table stays equal to a full rebuild."""
-    return prepare_event_merge(table, run.mark(events.latest_deliveries(delivered))).apply()
+    latest = run.mark(events.latest_deliveries(delivered))
+    return merge(table, latest, ["event_id"], keep=meets_all(events.VALIDITY_RULES))
 
 
 def merge_user_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:

@@ -161,7 +161,7 @@ class NightlyJob:
 
     def _stage_events(self) -> None:
         delivered, reported_until = self.bronze_events.read(), self._reported_until()
-        if reported_until is None or not self.silver_events.partition_names():
+        if reported_until is None or not self.silver_events.partitions.count():
             self.bronze_events.remove_tag(_REPORTED_UNTIL)
             self.silver_events.overwrite(events.staged(delivered))
             return
@@ -177,9 +177,10 @@ class NightlyJob:
         if self._reported_until() is None:
             table.overwrite(summarise(staged))
         elif days := {row.day for row in self.changed_days.read().collect()}:
-            changed, stored = self.silver_events.in_partitions(days), table.read()
-            kept = stored.withColumn("event_date", day).where(~changed.eqNullSafe(True)).select(*stored.columns)
-            table.overwrite(kept.unionByName(table.with_generated(summarise(staged.where(changed)))))
+            partitions, stored = self.silver_events.partitions, table.read()
+            kept = stored.withColumn("event_date", day).where(partitions.outside(days)).select(*stored.columns)
+            fresh = table.with_generated(summarise(staged.where(partitions.among(days))))
+            table.overwrite(kept.unionByName(fresh))
 
 
 def run_daily_medallion(

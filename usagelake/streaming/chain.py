@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelake.defaults import AS_OF
-from usagelake.functions.dates import HOUR, in_utc, period_number, utc_hour
 from usagelake.models import activity, metrics
 from usagelake.models.events import VALIDITY_RULES, with_event_date
-from usagelake.operators.dedup import greatest_per_key
+from usagelake.operators.dedup import first_per_key
+from usagelake.operators.joins import union_all
 from usagelake.operators.json_text import with_json
 from usagelake.operators.reports import report_rows
 from usagelake.operators.row_rules import count_outcomes, meets_all
@@ -32,7 +32,7 @@ from usagelake.streaming.sinks import (
 )
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.merging import merge
+from usagelake.tables.merging import prepare_merge
 from usagelake.tables.table import Table
 
 TOPIC = "user-events"
@@ -76,19 +76,20 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
     Batches are merged into the days they fall on. Unlike deduplication in the stream's state, that needs no
     watermark and no memory that grows for ever, and which record stays does not depend on the batches.
 
-    A batch can replace rows, so warn rules are counted afresh for the hours it spans. Every count names its
-    ``scope``, and only the last count of a scope holds.
+    A batch can replace rows, so what it records for a warn rule is its change to the counts. That is done before the
+    merge, and only the first record of a batch holds, since a replay would see the table after it.
     """
 
     def candidates(values: DataFrame) -> DataFrame:
         return with_event_date(parsed_values(values).dropna(subset=["user_id", "event_type"]))
 
     def apply(batch: DataFrame, number: int) -> None:
-        merge(clean, candidates(batch), _IDENTITY, order=_LOG_ORDER)
-        hours = _in_hours_of(clean.read(), batch).withColumn("scope", period_number("event_timestamp", HOUR))
-        warned = count_outcomes(hours, WARN_RULES, ["scope"]).withColumn("scope", F.format_string("hour %d", "scope"))
-        dropped = count_outcomes(batch, DROP_RULES).withColumn("scope", F.lit(f"batch {number}"))
-        outcomes.append(warned.unionByName(dropped))
+        pending = prepare_merge(clean, candidates(batch), _IDENTITY, order=_LOG_ORDER)
+        gained = count_outcomes(pending.arriving, WARN_RULES)
+        lost = count_outcomes(pending.leaving, WARN_RULES).withColumns({name: -F.col(name) for name in _COUNTS})
+        changes = _summed(union_all([count_outcomes(batch, DROP_RULES), gained, lost]))
+        outcomes.append(changes.withColumn("batch", F.lit(number)))
+        pending.apply()
 
     values = raw.spark.readStream.table(raw.name)
     open_target(clean, candidates(values), options)
@@ -98,8 +99,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
 
 def expectation_totals(outcomes: DataFrame) -> DataFrame:
     """One row per rule with the totals of what ``start_clean`` recorded."""
-    current = greatest_per_key(outcomes, ["expectation", "scope"], ["recorded_at"])
-    totals = current.groupBy("expectation").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    totals = _summed(first_per_key(outcomes, ["expectation", "batch"], ["recorded_at"]))
     actions = [*((name, "drop") for name in DROP_RULES), *((name, "warn") for name in WARN_RULES)]
     rules = report_rows(outcomes.sparkSession, actions, "expectation STRING, action STRING")
     complete = rules.join(totals, "expectation", "left").fillna(0)
@@ -164,11 +164,5 @@ def stream_user_360(
     return publish_user_360(lake, as_of)
 
 
-def _in_hours_of(clean: DataFrame, batch: DataFrame) -> DataFrame:
-    """The clean events of all hours from that of the batch's first record to that of its last."""
-    span = batch.agg(utc_hour(F.min("event_timestamp")), utc_hour(F.max("event_timestamp")))
-    first, last = map(in_utc, span.first())
-    if first is None:
-        return clean.limit(0)
-    time = F.col("event_timestamp")
-    return clean.where(F.col("event_date").between(first.date(), last.date()) & (time >= first) & (time < last + HOUR))
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("expectation").agg(*(F.sum(name).alias(name) for name in _COUNTS))

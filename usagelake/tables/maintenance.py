@@ -38,7 +38,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFra
     column, order = table.spec.partition_by, table.spec.cluster_by
     if scattered and column:
         partitions = [row[column] for row in scattered]
-        stored = table.read().where(table.in_partitions(partitions))
+        stored = table.read().where(table.partitions.among(partitions))
         table.replace_partitions(_in_needed_files(stored, column, scattered), partitions, distribute=False)
     elif scattered:
         stored, files = table.read(), scattered[0].needed

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,11 @@ from usagelake.functions.dates import in_utc
 from usagelake.operators.dedup import first_per_key
 from usagelake.operators.joins import with_key_in, without_key_in
 from usagelake.storage import materialize
-from usagelake.tables.table import PartitionValue, Table
+from usagelake.tables.partitions import PartitionValue
+from usagelake.tables.table import Table
+
+# Changes on more days than this are a backfill, for which skipping files within the days gains little.
+_MOST_TIME_SPANS = 32
 
 
 @dataclass(frozen=True)
@@ -26,6 +32,7 @@ class Merge:
     Attributes:
         rows: the table as it will be. A filter on partitions reads only those partitions.
         arriving: the rows among them that come from the changes.
+        leaving: the stored rows that are replaced or deleted.
         partitions: the partitions that change, or ``None`` if the whole table is written.
         extended: those of the partitions that exist and lose no row.
     """
@@ -33,6 +40,7 @@ class Merge:
     table: Table
     rows: DataFrame
     arriving: DataFrame
+    leaving: DataFrame
     partitions: frozenset[PartitionValue] | None = None
     extended: frozenset[PartitionValue] = frozenset()
 
@@ -41,31 +49,28 @@ class Merge:
         table = self.table
         if self.partitions is None:
             return table.overwrite(self.rows)
-        written = table.replace_partitions(self.rows, self.partitions - self.extended)
+        written = 0
+        if rewritten := self.partitions - self.extended:
+            written += table.replace_partitions(self.rows, rewritten)
         if self.extended:
-            written += table.append(self.arriving.where(table.in_partitions(self.extended)))
+            written += table.append(self.arriving.where(table.partitions.among(self.extended)))
         return written
 
 
-def merge(table: Table, changes: DataFrame, key: Sequence[str], **options) -> int:
-    """Merge the changes into the table at once. ``prepare_merge`` describes the options."""
-    return prepare_merge(table, changes, key, **options).apply()
-
-
-def prepare_merge(
+def merge(
     table: Table,
     changes: DataFrame,
     key: Sequence[str],
     *,
-    keep: Column | None = None,
+    keep: Column | str = "true",
     order: Sequence[Column | str] = (),
-) -> Merge:
-    """Work out what merging the changes on ``key`` does to the table. Null keys match each other.
+) -> int:
+    """Merge the changes into the table on ``key``, and return the number of rows written. Null keys match.
 
     A merge that was stopped with only some partitions written is completed by merging the same changes again.
 
     Finding the stored rows of the changed keys takes a scan of the table's key columns. If the key includes the
-    column that the table is dated by, only the time span of the changes is scanned.
+    column that the table is dated by, only the days and times of the changes are scanned.
 
     Args:
         changes: one row per key, unless ``order`` chooses among them.
@@ -73,17 +78,25 @@ def prepare_merge(
         order: of a key's changes and its stored row, the first in this order stays, whenever each arrived.
             Without an order, a change always replaces the stored row.
     """
-    keep = F.lit(True) if keep is None else keep
-    changes = table.with_generated(first_per_key(changes, key, order) if order else changes)
-    column = table.spec.partition_by
-    if not table.exists():
-        return Merge(table, changes.where(keep), changes.where(keep))
-    stored = table.read()
-    if column and not table.partition_names():
-        arriving = changes.where(keep).select(*stored.columns)
-        return Merge(table, arriving, arriving)
-
-    changes = materialize(changes)
+    if _is_unfilled(table):
+        return _first_fill(table, _one_per_key(table, changes, key, order).where(keep)).apply()
+    return prepare_merge(table, changes, key, keep=keep, order=order).apply()
+
+
+def prepare_merge(
+    table: Table,
+    changes: DataFrame,
+    key: Sequence[str],
+    *,
+    keep: Column | str = "true",
+    order: Sequence[Column | str] = (),
+) -> Merge:
+    """Work out what ``merge`` would do, for a caller that has to act on it first. The changes are computed once."""
+    changes = materialize(_one_per_key(table, changes, key, order))
+    if _is_unfilled(table):
+        return _first_fill(table, changes.where(keep))
+
+    stored, column = table.read(), table.spec.partition_by
     superseded = with_key_in(stored.where(_within_reach(table, changes, key)), changes, key)
     if order:
         contested = _judged(superseded, changes, key, order, column)
@@ -92,23 +105,41 @@ def prepare_merge(
     arriving = changes.where(keep).select(*stored.columns)
     rows = without_key_in(stored, changes, key).union(arriving)
     if not column:
-        return Merge(table, rows, arriving)
+        return Merge(table, rows, arriving, with_key_in(stored, changes, key))
 
     effects = superseded.select(column, F.lit(True)).union(arriving.select(column, F.lit(False))).distinct().collect()
     touched = frozenset(partition for partition, _ in effects)
     shrinking = {partition for partition, loses_rows in effects if loses_rows}
-    return Merge(table, rows, arriving, touched, table.existing_partitions(touched - shrinking))
+    leaving = with_key_in(stored.where(table.partitions.among(shrinking)), changes, key)
+    return Merge(table, rows, arriving, leaving, touched, table.partitions.existing(touched - shrinking))
+
+
+def _one_per_key(table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return table.with_generated(first_per_key(changes, key, order) if order else changes)
+
+
+def _is_unfilled(table: Table) -> bool:
+    """Whether the catalog alone shows that the table has no rows."""
+    return not table.exists() or (table.spec.partition_by is not None and table.partitions.count() == 0)
+
+
+def _first_fill(table: Table, rows: DataFrame) -> Merge:
+    if table.exists():
+        rows = rows.select(*table.read().columns)
+    return Merge(table, rows, arriving=rows, leaving=rows.limit(0))
 
 
 def _within_reach(table: Table, changes: DataFrame, key: Sequence[str]) -> Column:
     """A filter that lets the scan skip the days and files in which no changed key can lie."""
     if table.spec.dated_by not in key:
         return F.lit(True)
-    day, time = F.col(table.spec.partition_by), F.col(table.spec.dated_by)
-    first, last = map(in_utc, changes.agg(F.min(time), F.max(time)).first())
-    if first is None:
-        return day.isNull()
-    return (day.isNull() | day.between(first.date(), last.date())) & (time.isNull() | time.between(first, last))
+    time = F.col(table.spec.dated_by)
+    spans = changes.groupBy(table.spec.partition_by).agg(F.min(time), F.max(time)).collect()
+    in_days = table.partitions.among([day for day, _, _ in spans])
+    if len(spans) > _MOST_TIME_SPANS:
+        return in_days
+    in_spans = (time.between(in_utc(first), in_utc(last)) for _, first, last in spans if first)
+    return in_days & reduce(or_, in_spans, time.isNull())
 
 
 def _judged(

@@ -141,7 +141,7 @@ EXPECTATION_LOG = TableSpec(
     "Outcomes of the rules on streamed events",
     columns="""
         expectation STRING,
-        scope STRING COMMENT 'The hour or batch that was counted; a later count replaces an earlier one',
+        batch BIGINT COMMENT 'The batch that changed the counts by this much; its first record holds',
         passed_rows BIGINT,
         failed_rows BIGINT,
         null_rows BIGINT COMMENT 'Rows that could not be judged',

@@ -11,21 +11,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import replace
-from datetime import date
 from typing import TYPE_CHECKING, Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from usagelake import storage
-from usagelake.concurrency import in_parallel
 from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.quoting import column_named, quote_name, quote_text
 from usagelake.operators.layout import in_ranges
 from usagelake.session import SEARCHABLE_TIMES, SMALL_TASKS, unless_set
 from usagelake.tables import constraints, statistics
+from usagelake.tables.partitions import Partitions, PartitionValue
 from usagelake.tables.spec import TableSpec
 
 if TYPE_CHECKING:
@@ -33,15 +31,11 @@ if TYPE_CHECKING:
 
 log = logging.getLogger(__name__)
 
-PartitionValue = date | int | str | None
-
 # The "written_by" tag of a table whose files a stream keeps its own list of. Nothing else may write to it.
 STREAM_WRITER = "stream"
 # The tag that holds a table's high-water mark until the rows beyond it are appended, or the table is rebuilt.
 APPENDING_AFTER = "appending_after"
 
-# How Spark spells a null in the name of a partition.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Tags are table properties under this prefix, which keeps them clear of reserved names such as "owner".
 _TAG = "tag."
 
@@ -59,6 +53,12 @@ class Table:
         self.folder = lake.path(self._schema, spec.name)
         self.own_folders: list[storage.OwnPath] = []
 
+    @property
+    def partitions(self) -> Partitions:
+        if not self.spec.partition_by:
+            raise ValueError(f"{self.label} is not partitioned.")
+        return Partitions(self.spark, self.name, self.spec.partition_by)
+
     def exists(self) -> bool:
         """Whether the catalog has the table. Completes a change of columns that was stopped halfway."""
         if self.spark.catalog.tableExists(self.name):
@@ -94,28 +94,9 @@ class Table:
             return None
         rows = self.read()
         if column == self.spec.dated_by:
-            last_day = sorted(self._partition_texts() - {_NULL_PARTITION})[-1:]
-            rows = rows.where(self.in_partitions([date.fromisoformat(day) for day in last_day]))
+            rows = rows.where(self.partitions.among([self.partitions.last_day()]))
         return in_utc(rows.agg(F.max(column)).first()[0])
 
-    def partition_names(self) -> list[str]:
-        """The partitions in the catalog, each as ``column=value``."""
-        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-
-    def existing_partitions(self, values: Collection[PartitionValue]) -> frozenset[PartitionValue]:
-        """Those of the values for which the table has a partition."""
-        stored = self._partition_texts()
-        return frozenset(value for value in values if _as_text(value) in stored)
-
-    def in_partitions(self, values: Collection[PartitionValue]) -> Column:
-        """A filter for these partitions, with which a read skips all others."""
-        known = ", ".join(_literal(value) for value in values if value is not None)
-        column = quote_name(self.spec.partition_by)
-        tests = [f"{column} IN ({known})"] if known else []
-        if None in values:
-            tests.append(f"{column} IS NULL")
-        return F.expr(" OR ".join(tests) or "false")
-
     def tags(self) -> dict[str, str]:
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
         return {key.removeprefix(_TAG): value for key, value in properties if key.startswith(_TAG)}
@@ -188,14 +169,13 @@ class Table:
 
         A partition for which there are no rows ends up empty.
         """
-        replaced = self.in_partitions(partitions)
-        rows = self.conform(self.with_generated(rows).where(replaced))
+        rows = self.conform(self.with_generated(rows).where(self.partitions.among(partitions)))
         self.create(rows.schema)
         if not partitions:
             return 0
-        staying = self.read().where(~replaced.eqNullSafe(True))
+        staying = self.read().where(self.partitions.outside(partitions))
         folder, written = self._write_folder(_in_columns(rows, staying.schema), distribute, staying)
-        self._point_at(folder, set(map(_as_text, partitions)))
+        self._point_at(folder, partitions)
         return written
 
     def delete(self, condition: Column) -> None:
@@ -273,7 +253,7 @@ class Table:
             f"TBLPROPERTIES ({_properties(tags)})"
         )
         if spec.partition_by:
-            self._add_partitions(self._partitions_in(folder))
+            self.partitions.switch_to(folder)
 
     def _successor(self) -> Table:
         return Table(self.lake, replace(self.spec, name=f"{self.spec.name}__next"))
@@ -287,37 +267,12 @@ class Table:
         self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
 
-    def _point_at(self, folder: str, replaced: set[str] | None = None) -> None:
+    def _point_at(self, folder: str, replaced: Collection[PartitionValue] | None = None) -> None:
         """Switch the table, or only the ``replaced`` partitions, to what the folder holds."""
         # A partitioned table moves as well, or an append to an emptied partition would revive its old files.
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote_text(folder)}")
-        if not self.spec.partition_by:
-            return
-        written = self._partitions_in(folder)
-        stored = self._partition_texts()
-        self._add_partitions({value: path for value, path in written.items() if value not in stored})
-        moves = (
-            f"ALTER TABLE {self.name} {self._partition(value)} SET LOCATION {quote_text(written[value])}"
-            for value in stored & set(written)
-        )
-        in_parallel(self.spark, self.spark.sql, moves)
-        if emptied := (stored if replaced is None else stored & replaced) - set(written):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._partition, emptied))}")
-
-    def _partition_texts(self) -> set[str]:
-        return set(map(_partition_text, self.partition_names()))
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        return {_partition_text(name): f"{folder}/{name}" for name in storage.list_names(self.spark, folder)}
-
-    def _add_partitions(self, locations: dict[str, str]) -> None:
-        if locations:
-            added = (f"{self._partition(value)} LOCATION {quote_text(path)}" for value, path in locations.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
-
-    def _partition(self, value: str) -> str:
-        text = "null" if value == _NULL_PARTITION else quote_text(value)
-        return f"PARTITION ({quote_name(self.spec.partition_by)} = {text})"
+        if self.spec.partition_by:
+            self.partitions.switch_to(folder, replaced)
 
 
 def _in_columns(rows: DataFrame, columns: StructType) -> DataFrame:
@@ -333,19 +288,5 @@ def _in_columns(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.withColumns(retyped).selectExpr(*map(quote_name, columns.names))
 
 
-def _literal(value: PartitionValue) -> str:
-    if isinstance(value, date):
-        return f"DATE '{value}'"
-    return quote_text(value) if isinstance(value, str) else str(value)
-
-
-def _as_text(value: PartitionValue) -> str:
-    return _NULL_PARTITION if value is None else str(value)
-
-
-def _partition_text(name: str) -> str:
-    return unquote(name.partition("=")[2])
-
-
 def _properties(tags: dict[str, str]) -> str:
     return ", ".join(f"{quote_text(_TAG + name)} = {quote_text(value)}" for name, value in tags.items())
