@@ -63,6 +63,15 @@ def test_an_append_that_was_stopped_midway_does_not_raise_the_mark(spark, lake,
     assert values(table.read(), "event_id") == times
 
 
+def test_a_mark_that_looks_like_a_secret_survives_a_stop(spark, lake):
+    table = lake.table(TableSpec("sandbox", "files"))
+    load_newer(table, frame(spark, "name STRING", ("tokens-1",)), "name")
+    with pytest.raises(Stopped), high_water_mark(table, "name"):
+        raise Stopped
+    load_newer(table, frame(spark, "name STRING", ("tokens-2",)), "name")
+    assert values(table.read()) == ["tokens-1", "tokens-2"]
+
+
 def test_a_rebuild_after_a_stopped_append_is_not_undone(spark, lake):
     table = lake.table(TableSpec("sandbox", "numbers"))
     load_newer(table, spark.range(1), "id")

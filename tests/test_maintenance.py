@@ -114,9 +114,11 @@ def test_compacted_audit_logs_keep_their_rows(spark, awkward_inputs):
     assert max(values(days, "files_before")) == 3
 
 
-def test_stored_statistics_describe_the_event_fact(spark, medium_inputs):
-    fact = run_sql(medium_inputs, sql_named("build_fact")).to_pydict()
-    stored = values(maintenance.column_statistics(spark, medium_inputs))
+@pytest.mark.parametrize("inputs", ["medium_inputs", "awkward_inputs"])
+def test_stored_statistics_describe_the_event_fact(spark, request, inputs):
+    data = request.getfixturevalue(inputs)
+    fact = run_sql(data, sql_named("build_fact")).to_pydict()
+    stored = values(maintenance.column_statistics(spark, data))
     assert [row[0] for row in stored] == sorted(fact)
     for name, row_count, null_count, distinct_count, *bounds in stored:
         known = set(fact[name]) - {None}

@@ -24,13 +24,11 @@ def high_water_mark(table: Table, column: str) -> Iterator[Any]:
     not stored, so the mark is noted until the block ends, and the next load first removes all that lies beyond it.
     """
     if table.exists() and (noted := table.tags().get(APPENDING_AFTER)) is not None:
-        if table.spec.partition_by:
-            table.spark.catalog.recoverPartitions(table.name)
-        table.refresh()
-        table.delete(F.col(column) > F.lit(noted).cast(table.read().schema[column].dataType))
+        _remove_beyond(table, column, bytes.fromhex(noted).decode())
     mark = table.greatest(column)
     if mark is not None:
-        table.set_tags(**{APPENDING_AFTER: str(mark)})
+        # Spark blanks out a property that has a word like "token" or "url" in it, so the mark is noted in hex.
+        table.set_tags(**{APPENDING_AFTER: str(mark).encode().hex()})
     yield mark
     if table.exists():
         table.remove_tag(APPENDING_AFTER)
@@ -89,3 +87,11 @@ def extend_keys(table: Table, members: DataFrame, natural_key: Sequence[str], ke
     if last_key is not None:
         members = without_key_in(members, table.read(), natural_key)
     return table.append(number_rows(members, natural_key, key, start=(last_key or 0) + 1))
+
+
+def _remove_beyond(table: Table, column: str, mark: str) -> None:
+    """Undo a stopped append, including files in partitions that it did not get to register."""
+    if table.spec.partition_by:
+        table.spark.catalog.recoverPartitions(table.name)
+    table.refresh()
+    table.delete(F.col(column) > F.lit(mark).cast(table.read().schema[column].dataType))
