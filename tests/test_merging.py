@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import at, frame, values
+from tests.samples import at, executed_plan, frame, values
 from tests.stopping import Stopped, files_by_partition, stopping_at
-from usagelake import TableSpec
-from usagelake.tables.merging import merge
+from usagelake import TableSpec, storage
+from usagelake.tables.merging import merge, prepare_merge
 
 COLUMNS = "key INT, version INT, part INT"
 PLAIN = TableSpec("sandbox", "things")
@@ -49,6 +49,17 @@ def test_a_partition_that_only_gains_rows_keeps_its_files(spark, lake):
     assert before[1] < after[1] and not before[2] & after[2]
 
 
+def test_a_small_merge_does_not_shuffle_the_stored_rows_and_leaves_no_scratch(spark, lake, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table, rows = lake.table(PARTITIONED), spark.range(100_000).selectExpr("xxhash64(id) AS key", "int(id % 2) AS part")
+    table.overwrite(rows)
+    pending = prepare_merge(table, rows.where("key % 1000 = 0"), ["key"])
+    assert "hashpartitioning" not in executed_plan(pending.rows)
+    pending.apply()
+    assert table.read().count() == 100_000
+    assert not storage.exists(spark, pending.scratch.location)
+
+
 def test_a_late_change_does_not_widen_the_search_to_the_days_between(spark, lake):
     table, columns = lake.table(replace(PLAIN, partition_by="day", dated_by="time")), "time TIMESTAMP, version INT"
     table.overwrite(frame(spark, columns, (None, 1), *((at(f"01-0{day}"), 1) for day in (1, 2, 3))))

@@ -25,7 +25,7 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # A stream that merges leaves checkpoints with every batch. This lets Spark clear away its own.
+        # The session stream leaves a checkpoint with every batch. This lets Spark clear away its own.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A day of event ids does not fit in the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,

@@ -30,13 +30,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame) -> DataFrame:
+def materialize_measured(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet files, from which the planner learns the rows' true size.
 
     If they turn out small, a join broadcasts them without first shuffling its other side.
     """
     spark = rows.sparkSession
-    location = f"{shared_folder(spark)}/rows-{unique_name()}"
+    location = f"{folder or shared_folder(spark)}/rows-{unique_name()}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
@@ -95,6 +95,10 @@ class OwnPath:
     def location(self) -> str:
         return f"{self._parent}/{self._name}"
 
+    def make_folder(self) -> None:
+        file_system, path = _resolve(self._spark, self.location)
+        file_system.mkdirs(path)
+
     def write_text(self, text: str) -> None:
         """Write a small file that readers see either whole or not at all."""
         file_system, draft = _resolve(self._spark, f"{self._parent}/_{self._name}")

@@ -7,7 +7,7 @@ new files beside its old ones, and all others are left alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from usagelake.functions.dates import in_utc
 from usagelake.operators.dedup import first_per_key
 from usagelake.operators.joins import with_key_in, without_key_in
-from usagelake.storage import materialize
+from usagelake.storage import OwnPath, materialize_measured, shared_folder
 from usagelake.tables.partitions import PartitionValue
 from usagelake.tables.table import Table
 
@@ -35,6 +35,7 @@ class Merge:
         leaving: the stored rows that are replaced or deleted.
         partitions: the partitions that change, or ``None`` if the whole table is written.
         extended: those of the partitions that exist and lose no row.
+        scratch: the folder of the merge's intermediate rows, which goes once the merge is written.
     """
 
     table: Table
@@ -43,9 +44,17 @@ class Merge:
     leaving: DataFrame
     partitions: frozenset[PartitionValue] | None = None
     extended: frozenset[PartitionValue] = frozenset()
+    scratch: OwnPath | None = None
 
     def apply(self) -> int:
-        """Write the merge, and return the number of rows written."""
+        """Write the merge, and return the number of rows written. Its DataFrames cannot be read afterwards."""
+        try:
+            return self._write()
+        finally:
+            if self.scratch:
+                self.scratch.remove()
+
+    def _write(self) -> int:
         table = self.table
         if self.partitions is None:
             return table.overwrite(self.rows)
@@ -91,27 +100,33 @@ def prepare_merge(
     keep: Column | str = "true",
     order: Sequence[Column | str] = (),
 ) -> Merge:
-    """Work out what ``merge`` would do, for a caller that has to act on it first. The changes are computed once."""
-    changes = materialize(_one_per_key(table, changes, key, order))
+    """Work out what ``merge`` would do, for a caller that has to act on it first.
+
+    The changes and the keys that they supersede are written down, which tells the planner their true size. While
+    they are small, the stored rows are joined with them where they lie, and are not shuffled by key.
+    """
+    scratch = OwnPath(table.spark, shared_folder(table.spark))
+    changes = materialize_measured(_one_per_key(table, changes, key, order), scratch.location)
     if _is_unfilled(table):
-        return _first_fill(table, changes.where(keep))
+        return replace(_first_fill(table, changes.where(keep)), scratch=scratch)
 
     stored, column = table.read(), table.spec.partition_by
-    superseded = with_key_in(stored.where(_within_reach(table, changes, key)), changes, key)
+    matched = with_key_in(stored.where(_within_reach(table, changes, key)), changes, key)
+    judged = _judged(matched, changes, key, order) if order else matched.withColumn("_stands", F.lit(False))
+    place = (name for name in stored.columns if name in (*key, column))
+    contested = materialize_measured(judged.select(*place, "_stands"), scratch.location)
     if order:
-        contested = _judged(superseded, changes, key, order, column)
         changes = without_key_in(changes, contested.where("_stands"), key)
-        superseded = contested.where("NOT _stands")
-    arriving = changes.where(keep).select(*stored.columns)
-    rows = without_key_in(stored, changes, key).union(arriving)
+    arriving, superseded = changes.where(keep).select(*stored.columns), contested.where("NOT _stands")
+    rows = without_key_in(stored, superseded, key).union(arriving)
     if not column:
-        return Merge(table, rows, arriving, with_key_in(stored, changes, key))
+        return Merge(table, rows, arriving, with_key_in(stored, superseded, key), scratch=scratch)
 
     effects = superseded.select(column, F.lit(True)).union(arriving.select(column, F.lit(False))).distinct().collect()
     touched = frozenset(partition for partition, _ in effects)
     shrinking = {partition for partition, loses_rows in effects if loses_rows}
-    leaving = with_key_in(stored.where(table.partitions.among(shrinking)), changes, key)
-    return Merge(table, rows, arriving, leaving, touched, table.partitions.existing(touched - shrinking))
+    leaving = with_key_in(stored.where(table.partitions.among(shrinking)), superseded, key)
+    return Merge(table, rows, arriving, leaving, touched, table.partitions.existing(touched - shrinking), scratch)
 
 
 def _one_per_key(table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -142,10 +157,8 @@ def _within_reach(table: Table, changes: DataFrame, key: Sequence[str]) -> Colum
     return in_days & reduce(or_, in_spans, time.isNull())
 
 
-def _judged(
-    matched: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str], partition: str | None
-) -> DataFrame:
-    """The key and partition of each matched row, and whether it ``_stands`` against its change.
+def _judged(matched: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each matched row, and whether it ``_stands`` against its change.
 
     A tie goes to the change. Repeating a stopped merge therefore also clears away an old row whose successor has
     already been stored in another partition.
@@ -154,5 +167,4 @@ def _judged(
         changes.select(*matched.columns, F.lit(False).alias("_stored"))
     )
     stands = F.first("_stored").over(Window.partitionBy(*key).orderBy(*order, "_stored"))
-    place = (name for name in matched.columns if name in (*key, partition))
-    return materialize(both.withColumn("_stands", stands).where("_stored").select(*place, "_stands"))
+    return both.withColumn("_stands", stands).where("_stored")

@@ -110,7 +110,9 @@ class Table:
     def create(self, columns: StructType | None = None) -> None:
         """Create the table, empty, unless it exists. ``columns`` are needed if the spec declares none."""
         if not self.exists():
-            self._define(self.spec.declared or columns, self._new_folder())
+            folder = self._new_folder()
+            folder.make_folder()
+            self._define(self.spec.declared or columns, folder.location)
 
     def add_columns(self, columns: StructType) -> None:
         """Add those of the columns that the table lacks. Stored rows are null in them."""
@@ -231,12 +233,12 @@ class Table:
         log.info("Wrote %d rows to %s", written, self.label)
         return written
 
-    def _new_folder(self) -> str:
+    def _new_folder(self) -> storage.OwnPath:
         self.own_folders.append(storage.OwnPath(self.spark, self.folder))
-        return self.own_folders[-1].location
+        return self.own_folders[-1]
 
     def _write_folder(self, rows: DataFrame, distribute: bool, staying: DataFrame | None = None) -> tuple[str, int]:
-        folder, column = self._new_folder(), self.spec.partition_by
+        folder, column = self._new_folder().location, self.spec.partition_by
         written = self._write(rows, lambda writer: writer.parquet(folder, partitionBy=column), distribute, staying)
         return folder, written
 
