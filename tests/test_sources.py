@@ -161,6 +161,14 @@ class TestDatabase:
         assert values(database.read("numbers")) == [9]
         assert database.read("numbers").dtypes == [("id", "bigint")]
 
+    def test_a_truncated_table_is_still_the_same_table(self, spark, database):
+        identity = "SELECT tableid FROM sys.systables WHERE tablename = 'NUMBERS'"
+        database.append("numbers", spark.range(5))
+        before = values(database.query(identity))
+        database.truncate("numbers")
+        assert database.read("numbers").isEmpty()
+        assert len(before) == 1 and values(database.query(identity)) == before
+
     def test_a_reload_starts_over_if_a_task_inserted_twice(self, spark, database):
         append, repeats = Database.append, iter([2, 1])
 

@@ -30,6 +30,9 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
         # A day of event ids does not fit in the executors' heaps.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Runs and batches repeat their plans. These let them share compiled code; no job adds classes of its own.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python line of every column expression takes longer than building the expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -83,9 +83,7 @@ class Lakehouse:
         if not layer or not name:
             raise ValueError(f"A table is named like silver.users, not {label!r}.")
         table = self.table(TableSpec(layer, name))
-        columns = self.spark.catalog.listColumns(table.name) if table.exists() else []
-        partition_by = next((column.name for column in columns if column.isPartition), None)
-        return self.table(replace(table.spec, partition_by=partition_by))
+        return self.table(replace(table.spec, partition_by=table.stored_partitioning())) if table.exists() else table
 
     def tables(self) -> list[Table]:
         """The tables that the layers hold."""

@@ -85,6 +85,11 @@ class Table:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
         return {name: value for name, value, _ in details}["Location"]
 
+    def stored_partitioning(self) -> str | None:
+        """The column by which the catalog has the table partitioned, whatever the spec says."""
+        lines = [line.col_name for line in self.spark.sql(f"DESCRIBE {self.name}").collect()]
+        return lines[-1] if "# Partition Information" in lines else None
+
     def greatest(self, column: str) -> Any:
         """The greatest stored value of a column; ``None`` without a table, rows or values.
 
@@ -154,7 +159,7 @@ class Table:
         folder, written = self._write_folder(rows, distribute)
         if not existed:
             self._define(self.spec.declared or rows.schema, folder)
-        elif dict(rows.dtypes) == dict(self.read().dtypes):
+        elif dict(rows.dtypes) == dict(self.read().dtypes) and self.stored_partitioning() == self.spec.partition_by:
             self._point_at(folder)
         else:
             self._redefine(self.spec.declared or rows.schema, folder)
@@ -261,7 +266,7 @@ class Table:
         return Table(self.lake, replace(self.spec, name=f"{self.spec.name}__next"))
 
     def _redefine(self, columns: StructType, folder: str) -> None:
-        """Swap in a definition with other columns. The table is external, so dropping it removes no file."""
+        """Swap in other columns or another partitioning. The table is external, so dropping it removes no file."""
         successor = self._successor()
         self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
         successor._define(columns, folder)
