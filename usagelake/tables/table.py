@@ -63,7 +63,7 @@ class Table:
         """Whether the catalog has the table. Completes a change of columns that was stopped halfway."""
         if self.spark.catalog.tableExists(self.name):
             return True
-        successor = self._successor()
+        successor = self._stand_in("next")
         if not self.spark.catalog.tableExists(successor.name):
             return False
         self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
@@ -248,6 +248,17 @@ class Table:
         return folder, written
 
     def _define(self, columns: StructType, folder: str) -> None:
+        """Put the table into the catalog. It gets its name last, so that it is never seen without its partitions."""
+        if not self.spec.partition_by:
+            self._create_over(columns, folder)
+            return
+        draft = self._stand_in("draft")
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft.name}")
+        draft._create_over(columns, folder)
+        draft.partitions.switch_to(folder)
+        self.spark.sql(f"ALTER TABLE {draft.name} RENAME TO {self.name}")
+
+    def _create_over(self, columns: StructType, folder: str) -> None:
         spec = self.spec
         tags = {"layer": spec.layer, "owner": self.lake.owner, "domain": spec.domain}
         comment = f"{spec.comment} ({', '.join(f'{name}: {value}' for name, value in tags.items())})"
@@ -259,15 +270,13 @@ class Table:
             f"LOCATION {quote_text(folder)} COMMENT {quote_text(comment.strip())} "
             f"TBLPROPERTIES ({_properties(tags)})"
         )
-        if spec.partition_by:
-            self.partitions.switch_to(folder)
 
-    def _successor(self) -> Table:
-        return Table(self.lake, replace(self.spec, name=f"{self.spec.name}__next"))
+    def _stand_in(self, suffix: str) -> Table:
+        return Table(self.lake, replace(self.spec, name=f"{self.spec.name}__{suffix}"))
 
     def _redefine(self, columns: StructType, folder: str) -> None:
         """Swap in other columns or another partitioning. The table is external, so dropping it removes no file."""
-        successor = self._successor()
+        successor = self._stand_in("next")
         self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
         successor._define(columns, folder)
         successor.set_tags(**self.tags())
