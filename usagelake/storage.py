@@ -75,6 +75,18 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def write_new_file(spark: SparkSession, folder: str, suffix: str, content: bytes) -> str:
+    """Write a small file under a new name and return its location."""
+    location = f"{folder}/{unique_name()}{suffix}"
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return absolute(spark, location)
+
+
 class OwnPath:
     """A newly named file or folder under ``parent``.
 
