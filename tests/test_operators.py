@@ -149,3 +149,11 @@ def test_json_is_an_object_exactly_when_a_strict_parser_says_so(spark):
 
     parsed = with_json(frame(spark, "raw STRING", *((text,) for text in texts)), "it", "raw", "number INT, text STRING")
     assert values(parsed.selectExpr("raw", "it IS NOT NULL", "it.number")) == sorted(map(expected, texts))
+
+
+@pytest.mark.parametrize("tail", [",null]} junk", ',null],"pair":[{"number": 2}', ',null],"other":[0', "]}"])
+def test_a_text_cannot_pass_for_json_by_closing_what_it_is_wrapped_in(spark, tail):
+    # The corrupted text is made up for the test.
+    texts = frame(spark, "raw STRING", ('{"number": 1}' + tail,), ('{"number": 3, "list": [[], "]"]}',))
+    parsed = with_json(texts, "it", "raw", "number INT")
+    assert values(parsed.selectExpr("it IS NULL", "it.number")) == [(False, 3), (True, None)]

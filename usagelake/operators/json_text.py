@@ -19,12 +19,15 @@ def with_json(rows: DataFrame, name: str, text: Column | str, shape: DataType |
         shape = DataType.fromDDL(shape)
     # from_json stops after the first value and returns a struct of nulls for broken text. Reading the text
     # as the first of two array elements makes it go on to the end, and tells "broken" from "empty object".
-    wrapper = StructType().add("pair", ArrayType(shape)).add("doubtful", StringType())
-    wrapped = F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), wrapper, _OPTIONS)
+    wrapper, opening = StructType().add("pair", ArrayType(shape)).add("doubtful", StringType()), F.lit('{"pair":[')
+    wrapped = F.from_json(F.concat(opening, text, F.lit(",null]}")), wrapper, _OPTIONS)
     # Filters cannot move below a generator, so the text is parsed once however often the result is used.
-    parsed = rows.withColumn(name, F.explode(F.array(wrapped)))
-    # The parser forgives bad syntax inside a value just as it forgives a wrong type. Only the few texts in which it
-    # met either are checked a second time.
-    pair, doubtful = F.col(name)["pair"], F.col(name)["doubtful"]
-    well_formed = (F.size(pair) == 2) & (doubtful.isNull() | F.json_object_keys(doubtful).isNotNull())
-    return parsed.withColumn(name, F.when(well_formed, F.get(pair, 0)))
+    parsed = rows.withColumn("_wrapped", F.explode(F.array(wrapped)))
+
+    # The parser forgives bad syntax inside a value just as it forgives a wrong type, and a text with a bracket may
+    # have closed the wrapper itself. Only such texts are checked again, up to a last key that they cannot supply.
+    pair, marker = F.col("_wrapped.pair"), F.sha2(text, 256)
+    keys = F.json_object_keys(F.concat(opening, text, F.lit(',null],"'), marker, F.lit('":0}')))
+    is_suspect = F.isnotnull("_wrapped.doubtful") | F.contains(text, F.lit("]"))
+    well_formed = (F.size(pair) == 2) & (~is_suspect | (keys == F.array(F.lit("pair"), marker)))
+    return parsed.withColumn(name, F.explode(F.array(F.when(well_formed, F.get(pair, 0))))).drop("_wrapped")
