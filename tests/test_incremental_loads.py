@@ -4,11 +4,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.samples import event, frame, user, values
+from tests.samples import event, frame, user, values, write_inputs
 from tests.stopping import SWITCHING_STEPS, Stopped, files_by_partition, rewritten, stopping_at
 from usagelake import TableSpec
 from usagelake.models import events, metrics
-from usagelake.plans import incremental
+from usagelake.plans import incremental, ingestion, reports
 from usagelake.sources.deliveries import runs
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.loads import extend_keys, high_water_mark, load_new_files, load_newer
@@ -123,9 +123,9 @@ def test_a_backfill_touches_only_its_days(lake, raw):
     assert rewritten(before, files_by_partition(table)) == {day(2), day(3)}
 
 
-@pytest.mark.parametrize("step", ["by_day` DROP", "stg_events` SET LOCATION", "stg_events` DROP"])
+@pytest.mark.parametrize("step", ["daily_metrics` DROP", "`events` SET LOCATION", "`events` DROP"])
 def test_a_stopped_refresh_is_completed_by_repeating_it(spark, lake, raw, step):
-    staged, daily = lake.table(silver.STAGED_EVENTS), lake.table(gold.DAILY_METRICS_BY_DAY)
+    staged, daily = lake.table(silver.STAGED_EVENTS), lake.table(gold.DAILY_METRICS)
     incremental.refresh_metrics(staged, daily, FIRST.new(raw))
     before = files_by_partition(daily)
     with stopping_at(spark, step), pytest.raises(Stopped):
@@ -168,3 +168,22 @@ def test_files_stored_but_not_yet_in_the_ledger_are_not_stored_twice(spark, lake
     assert [load_new_files(table, ledger, raw) for _ in range(2)] == [5, 0]
     assert values(table.read(), *raw.columns) == values(raw)
     assert values(ledger.read(), "_source_file", "load_run") == [("events-01-11", 1), ("events-02-05", 2)]
+
+
+def test_a_run_that_finds_no_file_still_counts(spark, tmp_path):
+    data = write_inputs(tmp_path, raw_events=[event("1"), event("2", delivered="03-05")])
+    assert values(ingestion.append_new_files(spark, data), "load_run") == [1, 3]
+
+
+def test_with_a_key_new_rows_that_tie_the_mark_are_loaded_once(spark, lake):
+    table, columns = lake.table(TableSpec("sandbox", "numbers")), "id STRING, n INT"
+    load_newer(table, frame(spark, columns, ("a", 1), ("b", 2)), "n")
+    later = frame(spark, columns, ("a", 2), ("b", 2), (None, 2), ("c", 1), ("d", 3))
+    assert [load_newer(table, later, "n", key=["id"]) for _ in range(2)] == [3, 0]
+    assert values(table.read()) == [(None, 2), ("a", 1), ("a", 2), ("b", 2), ("d", 3)]
+
+
+def test_an_unchanged_resend_is_not_late_but_a_correction_is(spark, tmp_path):
+    again = [event("resent", delivered="01-30"), event("corrected", delivered="01-30", tokens_used=5)]
+    data = write_inputs(tmp_path, raw_events=[event("resent"), event("corrected"), *again])
+    assert values(reports.late_arrival_profile(spark, data, lookbacks=[7]), "total_events", "later_events") == [(2, 1)]

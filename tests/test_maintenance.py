@@ -11,7 +11,7 @@ from tests.stopping import Stopped, files_by_partition, rewritten, stopping_at
 from usagelake import TableSpec
 from usagelake.plain_sql import sql_named
 from usagelake.plans import maintenance
-from usagelake.tables.maintenance import cluster, compact, file_summary
+from usagelake.tables.maintenance import cluster, compact, file_summary, tidy
 from usagelake.tables.retention import RETENTION, expire_files
 
 PLAIN = TableSpec("sandbox", "things")
@@ -62,9 +62,37 @@ def test_z_order_lets_a_filter_on_either_column_skip_most_files(spark, lake):
         assert opened / (len(probes) * len(ranges)) < 0.3
 
 
+def test_a_table_clustered_by_two_columns_is_written_in_z_order(spark, lake, configure, many_tasks):
+    configure({"spark.sql.shuffle.partitions": 64})
+    table = lake.table(replace(PLAIN, cluster_by=("day", "model")))
+    table.overwrite(spark.range(40_000).selectExpr("id", "id % 199 AS day", "id % 53 AS model"))
+    for column in table.spec.cluster_by:
+        ranges = values(file_ranges(table, f"min({column})", f"max({column})"))
+        assert sum(least <= 20 <= most for least, most in ranges) < 0.3 * len(ranges)
+
+
+def test_files_are_described_without_being_opened(spark, lake):
+    table = lake.table(PARTITIONED)
+    table.overwrite(spark.sql("SELECT 1 AS id, explode(array('a+b/c=100% d', NULL)) AS part"))
+    for file in Path(table.folder.removeprefix("file:")).rglob("*.parquet"):
+        file.write_text("spoiled for the test")
+    assert values(file_summary(table)) == [(None, 1, 20), ("a+b/c=100% d", 1, 20)]
+    assert values(expire_files(table), "status") == ["in_use", "in_use"]
+
+
+def test_tidying_compacts_only_what_the_run_has_written(spark, lake):
+    rows = spark.range(2).selectExpr("id", "int(id) AS part")
+    for _ in range(2):
+        lake.table(PARTITIONED).append(rows)
+    table = lake.table(PARTITIONED)
+    table.append(rows.where("part = 1"))
+    tidy(table)
+    assert values(file_summary(table), "part", "files") == [(0, 2), (1, 1)]
+
+
 def test_clustering_spreads_a_hot_value_over_many_files(spark, lake, many_tasks):
     rows = spark.range(9_000).selectExpr("id", "if(id % 2 = 0, NULL, id % 50) AS a", "if(id % 2 = 0, -1, id % 7) AS b")
-    table = lake.table(replace(PLAIN, cluster_by=("a", "b")))
+    table = lake.table(replace(PLAIN, cluster_by=("a",)))
     table.overwrite(rows)
     assert max(values(file_ranges(table, "count(*)"))) < 2_000
     ranges = [bounds for bounds in values(file_ranges(table, "min(a)", "max(a)")) if bounds[0] is not None]

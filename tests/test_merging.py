@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.samples import at, executed_plan, frame, values
 from tests.stopping import Stopped, files_by_partition, stopping_at
 from usagelake import TableSpec, storage
+from usagelake.tables.maintenance import compact
 from usagelake.tables.merging import merge, prepare_merge
 
 COLUMNS = "key INT, version INT, part INT"
@@ -77,3 +78,32 @@ def test_a_row_that_a_stop_left_in_two_partitions_ends_up_in_one(spark, lake):
     assert table.read().count() == 2
     merge(table, moved, ["key"], order=[F.desc("version")])
     assert values(table.read()) == [(1, 2, 2)]
+
+
+def test_days_that_python_cannot_hold_are_merged_compacted_and_deleted(spark, lake):
+    table = lake.table(replace(PLAIN, partition_by="day", dated_by="time"))
+    rows = spark.sql("SELECT 1 AS key, explode(array(TIMESTAMP '0000-12-31', TIMESTAMP '+10000-01-01', now())) AS time")
+    for changes in (rows, rows.where("year(time) IN (0, 10000)"), rows.withColumn("key", F.lit(2))):
+        merge(table, changes, ["key", "time"])
+    assert table.partitions.last_day() == "+10000-01-01"
+    compact(table)
+    table.delete(F.col("key") == 1)
+    assert values(table.read(), "key") == [2, 2, 2]
+
+
+def test_a_busy_day_is_cut_into_slabs_of_which_a_change_rewrites_one(spark, lake):
+    table = lake.table(replace(PLAIN, partition_by="slab", dated_by="time", slab_rows=100))
+    rows = spark.range(400).selectExpr("id", "timestamp_seconds(id) AS time")
+    for wanted in ("id < 270", "id BETWEEN 270 AND 279", "id >= 280"):
+        merge(table, rows.where(wanted), ["time"])
+    assert values(table.read().groupBy("slab").count()) == [(0, 90), (1, 90), (2, 100), (3, 60), (4, 60)]
+    assert merge(table, rows.where("id = 100"), ["time"]) == 90
+    assert values(table.read(), "id") == list(range(400))
+
+
+def test_changes_on_very_many_days_are_all_found(spark, lake):
+    table = lake.table(replace(PLAIN, partition_by="day", dated_by="time"))
+    times = spark.range(80).selectExpr("timestamp_seconds(id * id * 999) AS time")
+    for version in (1, 2):
+        merge(table, times.withColumn("v", F.lit(version)), ["time"])
+    assert values(table.read(), "v") == [2] * 80

@@ -11,7 +11,7 @@ from usagelake.models import billing, dimensions, events, facts, metrics, reconc
 
 @pytest.fixture
 def staged(spark):
-    return lambda *rows: events.staged(frame(spark, "raw_events", *rows), with_payload=True)
+    return lambda *rows: events.metered(frame(spark, "raw_events", *rows))
 
 
 @pytest.fixture
@@ -34,6 +34,11 @@ def test_the_last_delivery_decides_even_if_it_is_invalid(staged):
     assert values(rows, "event_id", "tokens_used") == [("corrected", 5), ("tied", 7)]
 
 
+def test_the_greater_payload_breaks_a_tie_whatever_its_numbers(staged):
+    tied = (event(event_id, payload=f'{{"input_tokens": {tokens}}}') for event_id in (None, "1") for tokens in (10, 9))
+    assert values(staged(*tied, event("plain")), "event_id", "input_tokens") == [(None, 9), ("1", 9), ("plain", None)]
+
+
 def test_a_users_newest_version_stays_even_if_an_older_one_comes_later(spark):
     newest = user("ann", "01-09", first_name=" aNN  marie", email=" Ann@Mail.example", phone="(555) 01", age=" 42 ")
     rows = users.staged(frame(spark, "raw_users", newest, user("ann", "01-05", "01-20"), user("ann")))

@@ -1,17 +1,20 @@
+import json
+import time
 from datetime import date, timedelta
 from graphlib import CycleError
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_equals_sql
-from tests.samples import event, frame, user, values, write_inputs
+from tests.samples import at, event, frame, user, values, write_inputs
 from tests.stopping import files_by_partition, rewritten, stopping_at
 from usagelake import TableSpec, storage
 from usagelake.locking import AlreadyRunning, exclusive_run
 from usagelake.models import events, metrics
 from usagelake.operators.expectations import QualityError
 from usagelake.plain_sql import sql_for, sql_named
-from usagelake.plans import marts, reports, staging, star
+from usagelake.plans import incremental, marts, reports, staging, star
 from usagelake.plans.model_build import DataTest, Model, build, build_models_and_test
 from usagelake.plans.nightly import NightlyJob, StageFailed, run_daily_medallion
 from usagelake.tables import gold, silver
@@ -73,10 +76,11 @@ def test_incremental_models_append_newer_events_and_merge_users(spark, lake, tmp
     loads = [
         {"raw_events": [event("first")], "raw_users": [user("ann"), user("bob")]},
         {"raw_events": [event("late", "01-02"), event("new", "01-20")], "raw_users": [user("ann", age="30")]},
+        {"raw_events": [event("new", "01-21")]},
     ]
     for tables in loads:
         build_models_and_test(spark, write_inputs(tmp_path, **tables), lake, incremental=True)
-    assert values(lake.table(silver.STAGED_EVENTS).read(), "event_id") == ["first", "new"]
+    assert values(lake.table(silver.STAGED_EVENTS).read(), "event_id") == ["first", "new", "new"]
     assert values(lake.table(silver.STAGED_USERS).read(), "user_id", "age") == [("ann", 30), ("bob", None)]
     assert values(lake.table(gold.DIM_USERS).read(), "user_id", "lifetime_events") == [("ann", 2), ("bob", 0)]
 
@@ -114,25 +118,63 @@ def test_incremental_nights_add_only_new_deliveries_of_the_chosen_source(spark,
         assert (tables["bronze.events"].row_count, tables["gold.daily_metrics"].total_tokens) == expected
 
 
-@pytest.mark.parametrize("step", ["silver`.`events` DROP", "model_performance` SET LOCATION", "SET .*reported_until"])
+@pytest.mark.parametrize("step", ["silver`.`events` DROP", "model_performance` SET LOCATION", "SET .*staged_until"])
 def test_a_stopped_incremental_night_is_completed_without_touching_other_days(spark, lake, tmp_path, step):
     first = [event("untouched", "01-01"), event("moved", "01-02"), event("withdrawn", "01-03"), event("undated", None)]
     second = [event("moved", "01-04", "01-12"), event("withdrawn", "01-03", "01-12", tokens_used=-1)]
     NightlyJob(lake, write_inputs(tmp_path, raw_events=first + second), until=date(2024, 1, 12)).run()
     job = NightlyJob(lake, str(tmp_path), incremental=True)
-    files, (computed_at,) = files_by_partition(job.silver_events), set(values(job.daily.read(), "_computed_at"))
+    files = {table: files_by_partition(table) for table in (job.silver_events, job.daily, job.hourly)}
+    (computed_at,) = set(values(job.daily.read(), "_computed_at"))
     with stopping_at(spark, step), pytest.raises(StageFailed):
         job.run()
     job.run()
 
     staged = events.staged(frame(spark, "raw_events", *first, *second))
-    assert values(job.daily.read_unstamped()) == values(metrics.daily_by_tenant(staged))
-    assert values(job.hourly.read_unstamped()) == values(metrics.hourly_performance(staged))
-    assert rewritten(files, files_by_partition(job.silver_events)) == {date(2024, 1, day) for day in (2, 3, 4)}
+    expected = {job.daily: metrics.daily_by_tenant(staged), job.hourly: metrics.hourly_performance(staged)}
+    for table, rebuilt in expected.items():
+        assert values(table.read(), *rebuilt.columns) == values(rebuilt)
+    for table, before in files.items():
+        assert rewritten(before, files_by_partition(table)) == {date(2024, 1, day) for day in (2, 3, 4)}
     stamps = values(job.daily.read(), "event_date", "_computed_at")
     assert [day for day, stamp in stamps if stamp == computed_at] == [None, date(2024, 1, 1)]
 
 
+def test_an_incremental_night_opens_no_old_day_for_its_mark_or_its_totals(lake, tmp_path):
+    NightlyJob(lake, write_inputs(tmp_path, raw_events=[event("old", "01-01")])).run()
+    job = NightlyJob(lake, write_inputs(tmp_path, raw_events=[event("new", "01-11", "01-12")]), incremental=True)
+    for table in (job.bronze_events, job.silver_events, job.daily, job.hourly):
+        for file in table.read().inputFiles():
+            Path(file.removeprefix("file:")).write_text("spoiled for the test")
+    job.ingest_files()
+    job.build_gold()
+    totals = values(job.check_gold().dropna(subset="total_tokens"), "stage", "total_tokens")
+    assert totals == [(2, 20), (3, 10), (4, 10), (4, 10)]
+
+
+def test_incremental_nights_load_new_users_whenever_they_were_updated(lake, tmp_path):
+    listed = [("01-31", "ann", "2024-01-20"), ("01-31", "bob", None), ("02-29", "cy", "2024-01-05")]
+    pages = [
+        (page_id, "url", at(fetched), json.dumps([{"user_id": name, "email": name, "updated_at": updated}]))
+        for page_id, (fetched, name, updated) in enumerate(listed)
+    ]
+    for delivered in (pages[:1], pages):
+        job = NightlyJob(lake, write_inputs(tmp_path, user_api_pages=delivered), incremental=True)
+        job.ingest_api()
+    assert values(job.bronze_users.read(), "user_id") == ["ann", "bob", "cy"]
+
+
+def test_all_ways_of_staging_keep_the_table_that_the_marts_read(spark, lake, tmp_path, empty_inputs):
+    delivered = [event("moved", "01-02"), event("second", "01-03", "01-12"), event("moved", "01-04", "01-13")]
+    staging.stg_events(spark, write_inputs(tmp_path, raw_events=delivered[:1]), lake)
+    run_daily_medallion(spark, write_inputs(tmp_path, raw_events=delivered[:2]), lake, incremental=True)
+    assert [day.day for day in values(marts.daily_metrics_tenant(spark, empty_inputs, lake), "event_date")] == [2, 3]
+
+    incremental.upsert_events(spark, write_inputs(tmp_path, raw_events=delivered), lake, cutoffs=())
+    run_daily_medallion(spark, str(tmp_path), lake, incremental=True, fail=True)
+    assert [day.day for day in values(lake.table(gold.DAILY_METRICS).read(), "event_date")] == [3, 4]
+
+
 def test_gold_that_does_not_add_up_is_noticed(lake, tmp_path):
     job = NightlyJob(lake, write_inputs(tmp_path, raw_events=[event("1")]))
     job.run()
@@ -150,5 +192,21 @@ def test_one_nightly_run_at_a_time(spark, lake, empty_inputs):
 
 
 def test_the_claim_of_a_killed_run_lapses(spark, tmp_path):
-    with exclusive_run(spark, str(tmp_path), -HOUR), exclusive_run(spark, str(tmp_path), HOUR):
+    storage.OwnPath(spark, f"{tmp_path}/killed").write_text(at("01-01").isoformat())
+    with exclusive_run(spark, str(tmp_path), HOUR):
         assert len(storage.list_names(spark, str(tmp_path))) == 2
+
+
+def test_a_live_run_keeps_its_lock_past_the_lease(spark, tmp_path):
+    with exclusive_run(spark, str(tmp_path), timedelta(seconds=4)) as renew:
+        time.sleep(5)
+        with pytest.raises(AlreadyRunning), exclusive_run(spark, str(tmp_path)):
+            pass
+        renew()
+
+
+def test_a_run_whose_claim_has_lapsed_is_told_to_stop(spark, tmp_path):
+    with exclusive_run(spark, str(tmp_path), HOUR) as renew, pytest.raises(TimeoutError):
+        (claim,) = storage.list_names(spark, str(tmp_path))
+        storage.OwnPath(spark, f"{tmp_path}/{claim}").write_text(at("01-01").isoformat())
+        renew()

@@ -1,12 +1,12 @@
 """Properties of the plans that decide whether they hold up on large and skewed data."""
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import executed_plan
+from tests.samples import event, executed_plan, write_inputs
 from usagelake import storage
 from usagelake.defaults import AS_OF
 from usagelake.models import dimensions, events, facts, rules, users
@@ -57,8 +57,34 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(hot_events, low_skew
 
 def test_facts_split_the_hot_user(lake, small_inputs, hot_events, low_skew_limits):
     keys = users.with_user_key(hot_events.select("user_id").distinct()), upstream.keyed_models(lake, small_inputs)
+    metered = hot_events.withColumns({name: F.col("tokens_used") for name in ("input_tokens", "output_tokens")})
     for fact in (facts.event_fact, facts.daily_usage):
-        assert re.search(r"skew=true\) \[_hash#\d+L, user_id", executed_plan(fact(hot_events, *keys)))
+        assert re.search(r"skew=true\) \[_hash#\d+L, user_id", executed_plan(fact(metered, *keys)))
+
+
+def test_the_daily_fact_stages_once_and_sorts_no_payload(lake, tmp_path):
+    data, staging = write_inputs(tmp_path, raw_events=[event("1", payload='{"input_tokens": 4}')] * 2), []
+
+    def noted(rows):
+        staging.append(executed_plan(rows))
+        return storage.materialize_measured(rows)
+
+    with patch.object(events, "materialize_measured", noted):
+        fact = facts.daily_usage(upstream.metered_events(lake, data), *upstream.users_and_models(lake, data))
+    assert len(staging) == 1 and not re.search(r"(Exchange|Sort|Window).*payload", staging[0])
+    assert "Window" not in executed_plan(fact) and fact.first().total_tokens_input == 4
+
+
+def test_the_hourly_fact_keeps_no_percentile_per_user(lake, small_inputs, hot_events):
+    plan = executed_plan(facts.hourly_usage(hot_events, upstream.keyed_models(lake, small_inputs)))
+    assert "percentile_approx" in plan and not re.search(r"keys=\[[^\]]*user_id.*percentile_approx", plan)
+
+
+def test_a_backfill_shuffles_only_the_events_of_its_range(spark, small_inputs):
+    wanted = F.col("event_timestamp") < "2023-12-15"
+    plan = executed_plan(events.staged_where(read_input(spark, small_inputs, "raw_events"), wanted))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
 
 
 def test_a_hot_day_is_written_by_several_tasks(lake, hot_events, low_skew_limits):

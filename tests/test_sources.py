@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import patch
@@ -46,6 +47,46 @@ def test_json_files_keep_every_field_and_every_broken_line(lake, tmp_path):
     assert stored.first()["_source_file"].endswith("b.json")
 
 
+@pytest.mark.parametrize("odd", ['{"client": "curl", "tags": "x"}', '{"client": {"Name": "b"}, "tags": [{"a": 1}]}'])
+def test_an_odd_line_takes_nothing_from_the_others(lake, tmp_path, odd):
+    (tmp_path / "a.json").write_text('{"call_id": "1", "client": {"name": "cli"}, "tags": ["beta"]}\n' + odd)
+    calls = ingestion.load_call_logs(lake, str(tmp_path)).where("call_id = '1'")
+    assert values(calls, "client_name", "tags") == [("cli", ["beta"])]
+
+
+def test_a_very_wide_line_is_profiled_and_loaded_whole(spark, lake, tmp_path):
+    wide = {f"a{number}": number for number in range(10_000)} | {"status_code": 200, "client": {"name": "cli"}}
+    (tmp_path / "a.json").write_text('{"call_id": "1"}\n' * 2 + json.dumps(wide))
+    assert json_lines.profile_fields(spark.read.text(str(tmp_path)), "value").count() == len(wide) + 1
+    calls = values(ingestion.load_call_logs(lake, str(tmp_path)), "call_id", "status_code", "client_name")
+    assert calls == [(None, 200, "cli"), ("1", None, None), ("1", None, None)]
+    left_over = lake.table(bronze.API_CALL_LOGS).read().select(F.size(json_lines.OTHER_FIELDS))
+    assert values(left_over) == [0, 0, len(wide) + 1 - json_lines.MAX_COLUMNS]
+
+
+def test_an_object_with_data_for_keys_is_kept_as_json(spark):
+    lines = spark.range(5_000).select(F.format_string('{"scores": {"user %d": 1}}', "id").alias("text"))
+    profile = json_lines.profile_fields(lines, "text")
+    assert values(profile, "inferred_type", "shapes", "value_lines") == [("struct", [], 5_000)]
+    assert json_lines.parse_lines(lines, "text", json_lines.schema_of(profile)).first().scores == '{"user 0":1}'
+
+
+def test_a_load_without_values_for_a_field_says_nothing_about_its_type(spark, lake):
+    table, types = lake.table(TableSpec("bronze", "calls")), {"wait": "bigint", "client": "struct<build:array<bigint>>"}
+    typed, untyped = '{"wait": 1, "client": {"build": [7]}}', '{"wait": null, "client": null}'
+    for text in (untyped, typed):
+        ingestion.append_json_lines(table, frame(spark, "line_text STRING", (text,)))
+    files = set(table.read().inputFiles())
+    for text in (untyped, '{"client": {"build": []}}'):
+        ingestion.append_json_lines(table, frame(spark, "line_text STRING", (text,)))
+    assert dict(table.read().dtypes) == types and files < set(table.read().inputFiles())
+
+
+def test_a_line_of_tabs_is_a_row(lake, tmp_path):
+    (tmp_path / "a.csv").write_text("any header\n\t\n \t \n  \n\nb")
+    assert values(ingestion.load_invoice_exports(lake, str(tmp_path)), "billing_id") == ["\t", " \t ", "b"]
+
+
 def test_csv_columns_are_text_named_by_the_header(lake, tmp_path):
     (tmp_path / "a.csv").write_text('code,note\n007,"say ""hi"", twice"\n')
     table = lake.table(TableSpec("bronze", "notes"))
@@ -82,7 +123,7 @@ def test_one_line_is_enough_to_add_or_widen_a_field(spark):
         "fraction": "double",
         "huge": "double",
         "mixed": "string",
-        "nothing": "string",
+        "nothing": "void",
         "hollow": "string",
         "inner": "struct<OBJECT<:bigint,b c:array<double>>",
     }

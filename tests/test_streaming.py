@@ -79,7 +79,8 @@ def test_a_late_record_joins_two_sessions_even_if_the_merge_is_stopped(spark, la
     deliver(record(3, "01-11 00:10", event_type="error"), record(4, "01-12"))
     with stopping_at(spark, step), pytest.raises(StreamingQueryException):
         caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
-    assert values(caught_up(table, sessions.start_sessions(log, table, CATCH_UP))) == [
+    caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
+    assert values(table.read_unstamped()) == [
         ("ann", at("01-10 23:40"), at("01-11 00:40"), 3, 1, 30, date(2024, 1, 11)),
         ("ann", at("01-12"), at("01-12"), 1, 0, 10, None),
     ]
@@ -105,10 +106,10 @@ def test_closed_sessions_are_appended_and_not_rewritten(lake, log, deliver):
     ]
     for batch in batches:
         deliver(*batch)
-        stored = caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
+        caught_up(table, sessions.start_sessions(log, table, CATCH_UP))
         files.append(files_by_partition(table)[day])
     assert files[0] == files[1] < files[2] == files[3]
-    found = values(stored, "user_id", "records_in_session", "end_date")
+    found = values(table.read(), "user_id", "records_in_session", "end_date")
     assert found == [("ann", 1, day), ("ann", 2, day), ("bob", 2, None)]
 
 
@@ -146,8 +147,56 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(lake, log, delive
         query = events.start_distinct(log, table, CATCH_UP, memory=timedelta(hours=2))
         stored = caught_up(table, query)
     assert values(events.copies_per_event(stored)) == [("e42", 1), ("resent", 2), ("retried", 1)]
-    # Two ids are left. The lanes also hold the retry of 13:59, until the watermark passes 15:59.
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 3]
+    assert query.lastProgress.stateOperators == []
+
+
+def test_a_new_id_is_stored_however_late_and_a_replay_stores_nothing(lake, log, deliver):
+    table = lake.table(silver.DISTINCT_EVENTS)
+    five_days_late = [record(4, "01-05"), record(5, "01-05", event_id="e1")]
+    for batch in ([record(1, "01-05 11:00"), record(2)], [record(3)], five_days_late):
+        deliver(*batch)
+        caught_up(table, events.start_distinct(log, table, CATCH_UP))
+    forget_last_commits(lake)
+    assert values(caught_up(table, events.start_distinct(log, table, CATCH_UP)), "event_id") == ["e1", "e2", "e3", "e4"]
+
+
+@pytest.mark.parametrize("job", [events.stream_upsert_events, events.stream_hourly_metrics])
+def test_any_client_clock_gives_the_same_rows_in_a_later_batch(spark, lake, tmp_path, deliver, job):
+    clocks = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    odd = [record(offset, event_id=clock, timestamp=clock) for offset, clock in enumerate(clocks * 2, 2)]
+    for batch in ([record(1)], odd[:2], odd[2:]):
+        deliver(*batch)
+        stored = job(spark, str(tmp_path), lake)
+    in_batches, at_once = (values(rows.selectExpr("string(struct(*))")) for rows in (stored, job(spark, str(tmp_path))))
+    assert in_batches == at_once and len(at_once) == 3
+    assert "0000-12-31" in str(at_once) and "10000-01-01" in str(at_once)
+
+
+def test_hourly_totals_count_once_even_if_a_batch_reached_only_some_days(spark, lake, tmp_path, deliver):
+    deliver(record(1))
+    events.stream_hourly_metrics(spark, str(tmp_path), lake)
+    deliver(record(2), record(3, "01-11"))
+    with stopping_at(spark, r"\) SET LOCATION"), pytest.raises(StreamingQueryException):
+        events.stream_hourly_metrics(spark, str(tmp_path), lake)
+    totals = values(events.stream_hourly_metrics(spark, str(tmp_path), lake), "hour", "total_calls")
+    assert totals == [(at("01-10 12:00"), 2), (at("01-11"), 1)]
+
+
+def test_totals_are_not_added_to_from_a_fresh_start(lake, log, deliver, tmp_path):
+    table = lake.table(gold.STREAM_HOURLY_METRICS)
+    deliver(record(1))
+    caught_up(table, events.start_hourly(log, table, CATCH_UP))
+    with pytest.raises(RuntimeError, match="no progress to go with them"):
+        events.start_hourly(log, table, StreamOptions(None, str(tmp_path / "elsewhere")))
+
+
+def test_appended_streams_can_be_read_by_day(lake, log, deliver):
+    table = lake.table(bronze.STREAM_EVENTS)
+    deliver(record(1, "01-10"), record(2, "01-11"))
+    caught_up(table, ingestion.start_events(log, table, CATCH_UP))
+    for file in files_by_partition(table)[date(2024, 1, 10)]:
+        Path(file.removeprefix("file:")).write_text("spoiled for the test")
+    assert values(table.read().where("record_date = '2024-01-11'"), "event_id") == ["e2"]
 
 
 def test_a_record_without_a_time_is_not_late(lake, log, deliver):
@@ -192,22 +241,31 @@ def test_the_audit_counts_what_each_run_stored(lake, log, deliver, tmp_path):
     assert (tmp_path / "progress" / table.label / "offsets").exists()
 
 
-def test_landed_files_load_once_under_the_first_schema(lake, tmp_path):
+def test_landed_files_load_once_under_a_schema_that_grows(lake, tmp_path):
     table = lake.table(bronze.LANDED_API_CALLS)
-    later = '{"call_id": "2", "region": "west"}'
+    later = '{"call_id": "2", "region": "west", "status_code": 200}'
     for day, lines in enumerate(['{"call_id": "1", "latency_ms": 5}\n\n-- rotated', later, ""]):
         (tmp_path / str(day)).mkdir()
         (tmp_path / str(day) / "calls.json").write_text(lines)
         stored = caught_up(table, ingestion.start_landing(str(tmp_path), table, CATCH_UP))
-    calls = values(ingestion.landed_calls(stored), "call_id", "latency_ms", "is_corrupt")
-    assert calls == [(None, None, True), ("1", 5, False), ("2", None, False)]
-    assert "region" not in stored.columns and later in values(stored, "raw_line")
+    calls = values(ingestion.landed_calls(stored), "call_id", "latency_ms", "status_code", "is_corrupt")
+    assert calls == [(None, None, None, True), ("1", 5, None, False), ("2", None, 200, False)]
+    assert ("west", later) in values(stored, "region", "raw_line")
+
+
+def test_a_replayed_batch_of_landed_files_is_stored_once(lake, tmp_path):
+    table = lake.table(bronze.LANDED_API_CALLS)
+    for wait in (1, 2.5):
+        (tmp_path / f"{wait}.json").write_text(f'{{"wait": {wait}}}')
+        caught_up(table, ingestion.start_landing(str(tmp_path), table, CATCH_UP))
+        forget_last_commits(lake)
+    assert values(caught_up(table, ingestion.start_landing(str(tmp_path), table, CATCH_UP)), "wait") == [1.0, 2.5]
 
 
 def test_the_chain_keeps_running_and_counts_dropped_rows(lake, log, deliver):
-    raw, parsed = lake.table(bronze.STREAM_VALUES), lake.table(silver.PARSED_VALUES)
+    raw, parsed, outcomes = map(lake.table, (bronze.STREAM_VALUES, silver.PARSED_VALUES, silver.PARSING_LOG))
     options = StreamOptions(interval="100 milliseconds")
-    queries = [chain.start_raw(log, raw, options), chain.start_parsed(raw, parsed, options)]
+    queries = [chain.start_raw(log, raw, options), *chain.start_parsed(raw, parsed, outcomes, options)]
     try:
         for offset in (0, 2):
             deliver(record(offset), {**record(offset + 1), "record_value": None})
@@ -218,8 +276,7 @@ def test_the_chain_keeps_running_and_counts_dropped_rows(lake, log, deliver):
         for query in queries:
             query.stop()
     assert caught_up(parsed).count() == 2
-    batches = [progress for progress in queries[1].recentProgress if progress.numInputRows]
-    assert [progress.observedMetrics["dropped"]["valid_json"] for progress in batches] == [1, 1]
+    assert values(caught_up(outcomes), "expectation", "failed_rows") == [("valid_json", 1)] * 2
     assert (raw.tags()["layer"], parsed.tags()["layer"]) == ("bronze", "silver")
 
 

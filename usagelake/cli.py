@@ -80,7 +80,7 @@ def _ingest(given: Namespace) -> None:
     table = _lake(given).table_named(given.table)
     rows = read_files(table.spark, given.location, given.format)
     if given.newer:
-        load_newer(table, rows, given.newer)
+        load_newer(table, rows, given.newer, given.key)
     else:
         table.overwrite(rows)
 
@@ -195,12 +195,15 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("table", help=table_help)
     ingest.add_argument("--format", choices=FORMATS, default="parquet")
     ingest.add_argument("--newer", metavar="COLUMN", help="append the rows beyond this column's greatest stored value")
+    ingest.add_argument("--key", nargs="+", default=(), metavar="COLUMN", help="also append new rows at that value")
 
     extract = command("extract", _extract)
     extract.add_argument("query", help="SQL for the database, with :name for each parameter")
     extract.add_argument("table", help=table_help)
     extract.add_argument("--set", **repeated, help="a text parameter of the query")
-    extract.add_argument("--split-by", help="whole-number or date column by which tasks share the read")
+    sharing = extract.add_mutually_exclusive_group(required=True)
+    sharing.add_argument("--split-by", help="whole-number or date column by which tasks share the read")
+    sharing.add_argument("--small", action="store_true", help="the result is small enough for one task to read")
 
     export = command("export", _export)
     export.add_argument("table", help=table_help)

@@ -2,42 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from threading import Event, Thread
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from usagelake import storage
 
+log = logging.getLogger(__name__)
+
+LEASE = timedelta(minutes=20)
+
+_RENEWALS_PER_LEASE = 4
+
 
 class AlreadyRunning(Exception):
     """Another run holds the lock."""
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, folder: str, lease: timedelta) -> Iterator[None]:
-    """Hold the lock kept in ``folder``, or raise ``AlreadyRunning``.
+def exclusive_run(spark: SparkSession, folder: str, lease: timedelta = LEASE) -> Iterator[Callable[[], None]]:
+    """Hold the lock kept in ``folder`` for as long as the block runs, or raise ``AlreadyRunning``.
+
+    A run first files a claim and then looks for others, so two runs can never both miss each other. The claim is
+    renewed in the background and withdrawn at the end, in failure too. That of a killed run lapses after ``lease``.
 
-    A run first files a claim and then looks for others, so two runs can never both miss each other. It withdraws
-    its claim when it ends, in failure too. The claim of a run that was killed stops counting after its ``lease``,
-    which should therefore be longer than any run.
+    The block gets a function that renews at once. It raises if the claim has lapsed, as during an outage of the
+    storage, because another run may have got in then.
     """
-    claim = storage.OwnPath(spark, folder)
-    claim.write_text((datetime.now(UTC) + lease).isoformat())
+    claim, ended = storage.OwnPath(spark, folder), Event()
+
+    def extend() -> None:
+        storage.OwnPath(spark, claim.location).write_text((datetime.now(UTC) + lease).isoformat())
+
+    def renew() -> None:
+        if not _is_in_force(spark, claim.location):
+            raise TimeoutError(f"The claim {claim.location} has lapsed, so another run may hold the lock.")
+        extend()
+
+    def keep_renewing() -> None:
+        while not ended.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
+            try:
+                renew()
+            except (OSError, Py4JJavaError):
+                log.exception("Could not renew %s", claim.location)
+
+    renewals = Thread(target=keep_renewing, daemon=True)
+    extend()
+    renewals.start()
     try:
         for name in storage.list_names(spark, folder):
             if name != claim.name and _is_in_force(spark, f"{folder}/{name}"):
-                raise AlreadyRunning(f"Another run holds {folder}/{name}; remove that file if the run is dead.")
-        yield
+                raise AlreadyRunning(f"Another run holds {folder}/{name}.")
+        yield renew
     finally:
+        ended.set()
+        renewals.join()
         claim.remove()
 
 
 def _is_in_force(spark: SparkSession, claim: str) -> bool:
+    """A claim is a folder with one file per renewal, so it is never absent between two of them."""
     try:
-        return datetime.fromisoformat(storage.read_text(spark, claim)) > datetime.now(UTC)
+        expiries = (storage.read_text(spark, f"{claim}/{name}") for name in storage.list_names(spark, claim)[-1:])
+        return any(datetime.fromisoformat(expiry) > datetime.now(UTC) for expiry in expiries)
     except Py4JJavaError:
         if storage.exists(spark, claim):
             raise

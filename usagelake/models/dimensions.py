@@ -38,7 +38,7 @@ def user_dimension(staged_users: DataFrame, events: DataFrame, as_of: date) -> D
     usage = events.groupBy("user_id").agg(
         F.min("event_timestamp").alias("first_activity"),
         F.max("event_timestamp").alias("last_activity"),
-        F.count("event_id").alias("lifetime_events"),
+        F.count_distinct("event_id").alias("lifetime_events"),
         F.sum("tokens_used").alias("lifetime_tokens"),
         F.sum("cost_usd").alias("lifetime_cost"),
         F.count_distinct("model").alias("models_used"),

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.usage import EVENT_TYPES
 from usagelake.operators.dedup import greatest_per_key
+from usagelake.operators.joins import with_key_in
 from usagelake.operators.json_text import with_json
 from usagelake.operators.row_rules import meets_all, unmet_rules
+from usagelake.storage import materialize_measured
 
 EVENT_VALUES = (
     "user_id",
@@ -24,6 +26,9 @@ EVENT_VALUES = (
     "event_timestamp",
 )
 STAGED_COLUMNS = ("event_id", *EVENT_VALUES, "event_date", "_ingest_timestamp")
+TOKEN_SPLIT = ("input_tokens", "output_tokens")
+# Of two deliveries of an event, the one that is greater in these is the later.
+_DELIVERY_ORDER = ("_ingest_timestamp", *EVENT_VALUES)
 
 # What makes an event valid.
 VALIDITY_RULES = {
@@ -39,34 +44,56 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_timestamp"))
 
 
-def latest_deliveries(raw: DataFrame, with_payload: bool = False) -> DataFrame:
+def latest_deliveries(raw: DataFrame, *kept: str) -> DataFrame:
     """The last delivery of each event, valid or not. Ties within a load go to the greatest values.
 
-    The payload is the last tie-breaker, so it decides nothing unless it is kept, and is otherwise not read.
+    The payload is not read, nor any other further column unless it is to be ``kept``. Those break the last ties.
     """
-    payload = ["payload"] if with_payload else []
-    latest = greatest_per_key(raw, ["event_id"], ["_ingest_timestamp", *EVENT_VALUES, *payload])
-    return with_event_date(latest).select(*STAGED_COLUMNS, *payload)
+    latest = greatest_per_key(raw, ["event_id"], [*_DELIVERY_ORDER, *kept])
+    return with_event_date(latest).select(*STAGED_COLUMNS, *kept)
 
 
-def staged(raw: DataFrame, with_payload: bool = False) -> DataFrame:
+def staged(raw: DataFrame, *kept: str) -> DataFrame:
     """The events whose last delivery is valid. An invalid one withdraws the event and its older deliveries."""
-    return latest_deliveries(raw, with_payload).where(meets_all(VALIDITY_RULES))
+    return latest_deliveries(raw, *kept).where(meets_all(VALIDITY_RULES))
 
 
 def staged_where(raw: DataFrame, wanted: Column) -> DataFrame:
-    """The staged events that meet a condition, without staging the whole history.
+    """The staged events that meet a condition, without staging any others.
 
-    Filtering first would revive superseded deliveries. But a delivery can only be outranked by one at least as
-    recent, so all loads before the first that holds a wanted row can be left unread.
+    Filtering first would revive superseded deliveries, so all deliveries of the events with a wanted one are staged.
+    A delivery can only be outranked by one at least as recent, which leaves all earlier loads unread.
     """
-    first_load = in_utc(raw.where(wanted).agg(F.min("_ingest_timestamp")).first()[0])
-    return staged(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load))).where(wanted)
+    ids = materialize_measured(raw.where(wanted).groupBy("event_id").agg(F.min("_ingest_timestamp").alias("first")))
+    first_load = in_utc(ids.agg(F.min("first")).first()[0])
+    rivals = with_key_in(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load)), ids, ["event_id"])
+    return staged(rivals).where(wanted)
+
+
+def staged_with_arrival(raw: DataFrame) -> DataFrame:
+    """The staged events with ``first_delivered``, the time at which their final values first came."""
+    times = F.min("_ingest_timestamp").alias("first_delivered"), F.max("_ingest_timestamp").alias("_ingest_timestamp")
+    return staged(raw.groupBy("event_id", *EVENT_VALUES).agg(*times), "first_delivered")
 
 
 def metered(raw: DataFrame) -> DataFrame:
-    """The staged events with the input and output tokens that their payloads state."""
-    return with_token_split(staged(raw, with_payload=True))
+    """The staged events with the input and output tokens that their payloads state, computed once and written down.
+
+    Payloads can be long, so they are reduced to those two numbers before the shuffle. They are only compared for the
+    rare events whose last deliveries tie in all else and state different numbers.
+    """
+    split = F.struct(*TOKEN_SPLIT)
+    versions = (
+        with_token_split(raw)
+        .groupBy("event_id", *_DELIVERY_ORDER)
+        .agg(F.max(split).alias("split"), (F.min(split) != F.max(split)).alias("disputed"))
+    )
+    latest = materialize_measured(staged(versions, "split", "disputed"))
+    settled, disputed = latest.where("NOT disputed").select(*STAGED_COLUMNS, "split.*"), latest.where("disputed")
+    if disputed.isEmpty():
+        return settled
+    rivals = with_key_in(raw, materialize_measured(disputed.select("event_id")), ["event_id"])
+    return settled.union(materialize_measured(with_token_split(staged(rivals, "payload"))))
 
 
 def rejected(latest: DataFrame) -> DataFrame:
@@ -76,12 +103,6 @@ def rejected(latest: DataFrame) -> DataFrame:
 
 
 def with_token_split(events: DataFrame) -> DataFrame:
-    """Replace the payload by its whole numbers ``input_tokens`` and ``output_tokens``.
-
-    Events that have these columns already keep them, and events with neither them nor a payload get nulls.
-    """
-    if "payload" in events.columns:
-        parsed = with_json(events, "payload", "payload", "input_tokens BIGINT, output_tokens BIGINT")
-        return parsed.select("*", "payload.*").drop("payload")
-    lacking = (name for name in ("input_tokens", "output_tokens") if name not in events.columns)
-    return events.withColumns({name: F.lit(None).cast("bigint") for name in lacking})
+    """Replace the payload by its whole numbers ``input_tokens`` and ``output_tokens``."""
+    parsed = with_json(events, "payload", "payload", "input_tokens BIGINT, output_tokens BIGINT")
+    return parsed.select("*", "payload.*").drop("payload")

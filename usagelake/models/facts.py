@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from usagelake.functions.dates import date_key, hour_key, minutes_between, utc_date
 from usagelake.functions.usage import PERCENTILE_ACCURACY, count_of, exact_ratio, latency_percentiles
 from usagelake.models.dimensions import model_lookup, user_lookup
-from usagelake.models.events import with_token_split
+from usagelake.models.events import TOKEN_SPLIT
+from usagelake.operators.aggregation import aggregate_apart
 from usagelake.operators.joins import skew_join
 from usagelake.operators.numbering import number_rows
 from usagelake.operators.sessions import SESSION_GAP, activity_spans, join_spans
@@ -37,17 +38,16 @@ def event_fact(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFr
 
 
 def daily_usage(events: DataFrame, users: DataFrame, models: DataFrame) -> DataFrame:
-    """Usage per day, model, user and tenant. The split of tokens needs events with their payload.
+    """Usage per day, model, user and tenant. The split of tokens is null unless the events are metered ones.
 
     Distinct counts make an aggregation with percentiles several times dearer. Only unknown users share a
-    row, so only they are counted that way.
+    row, so only they are counted that way. The events are read three times and are best stored first.
     """
-    dated = events.dropna(subset=["event_timestamp"])
+    lacking = {name: F.lit(None).cast("bigint") for name in TOKEN_SPLIT if name not in events.columns}
+    dated = events.dropna(subset=["event_timestamp"]).withColumns(lacking)
     first_days = dated.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
     per_user = with_keys(first_days, {"user_key": user_lookup(users)})
-    # Payloads can be long, so they are reduced to their two numbers before any lookup shuffles them.
-    metered = with_keys(with_token_split(dated), {"model_key": model_lookup(models)})
-    keyed = skew_join(metered, per_user, ["user_id"], "inner")
+    keyed = skew_join(with_keys(dated, {"model_key": model_lookup(models)}), per_user, ["user_id"], "inner")
     is_new, is_known = F.col("event_date") == F.col("first_day"), F.col("user_key") != UNKNOWN_KEY
 
     def aggregated(rows: DataFrame, unique_users: Column, new_users: Column) -> DataFrame:
@@ -74,16 +74,19 @@ def daily_usage(events: DataFrame, users: DataFrame, models: DataFrame) -> DataF
 
 def hourly_usage(events: DataFrame, models: DataFrame) -> DataFrame:
     keyed = with_keys(events.dropna(subset=["event_timestamp"]), {"model_key": model_lookup(models)})
-    hour = [hour_key("event_timestamp").alias("hour_key"), date_key("event_date").alias("date_key")]
-    return keyed.groupBy(*hour, "model_key").agg(
+    hour = {"hour_key": hour_key("event_timestamp"), "date_key": date_key("event_date")}
+    measures = (
         count_of("request").alias("total_requests"),
         F.sum("tokens_used").alias("total_tokens"),
         F.sum("cost_usd").alias("total_cost_usd"),
         _mean_latency(),
         F.percentile_approx("latency_ms", 0.95, PERCENTILE_ACCURACY).alias("p95_latency_ms"),
+    )
+    reach = (
         F.count_distinct("user_id").alias("unique_users"),
         exact_ratio(count_of("error"), F.count("*")).alias("error_rate"),
     )
+    return aggregate_apart(keyed.withColumns(hour), [*hour, "model_key"], measures, reach)
 
 
 def client_sessions(events: DataFrame, users: DataFrame) -> DataFrame:

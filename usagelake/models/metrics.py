@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelake.functions.dates import utc_hour
 from usagelake.functions.usage import count_of, latency_percentiles
-from usagelake.operators.joins import union_all
+from usagelake.operators.aggregation import aggregate_apart
 
 TENANT_DAY = ("event_date", "tenant_id", "model", "provider")
 
@@ -27,13 +27,8 @@ def daily_by_tenant(events: DataFrame) -> DataFrame:
 
 
 def daily_requests(events: DataFrame) -> DataFrame:
-    """Request events only. The two counts by type are constant here and kept for the reports that read them.
-
-    The distinct counts are aggregated apart. In one aggregation, Spark would keep a percentile summary for
-    every user and session of a group. The two results are stacked, since a null-safe join would shuffle both again.
-    """
-    groups = events.where(F.col("event_type") == "request").groupBy(*TENANT_DAY)
-    measures = groups.agg(
+    """Request events only. The two counts by type are constant here and kept for the reports that read them."""
+    measures = (
         F.count("*").alias("total_requests"),
         F.count("*").alias("total_requests_count"),
         F.lit(0).cast("bigint").alias("total_responses_count"),
@@ -43,12 +38,8 @@ def daily_requests(events: DataFrame) -> DataFrame:
         F.max("latency_ms").alias("max_latency_ms"),
         F.sum("cost_usd").alias("total_cost_usd"),
     )
-    reach = groups.agg(
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("unique_sessions"),
-    )
-    stacked = union_all([measures, reach])
-    return stacked.groupBy(*TENANT_DAY).agg(*(F.max(name).alias(name) for name in stacked.drop(*TENANT_DAY).columns))
+    reach = F.count_distinct("user_id").alias("unique_users"), F.count_distinct("session_id").alias("unique_sessions")
+    return aggregate_apart(events.where(F.col("event_type") == "request"), TENANT_DAY, measures, reach)
 
 
 def daily_by_model(events: DataFrame) -> DataFrame:
@@ -83,13 +74,28 @@ def hourly_performance(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_errors(events: DataFrame) -> DataFrame:
-    """Calls and error rate per hour. It has no distinct count, so it can run on a stream."""
-    return events.groupBy(utc_hour("event_timestamp").alias("hour"), "model", "provider").agg(
-        F.count("*").alias("total_calls"),
-        count_of("error").alias("error_calls"),
-        (count_of("error") / F.count("*")).alias("error_rate"),
-        F.sum("tokens_used").alias("total_tokens"),
-        F.avg("latency_ms").alias("avg_latency"),
-        F.max("latency_ms").alias("max_latency"),
+def as_hourly_totals(events: DataFrame) -> DataFrame:
+    """What each event adds to the totals of its hour, model and provider."""
+    return events.select(
+        utc_hour("event_timestamp").alias("hour"),
+        "model",
+        "provider",
+        F.lit(1).alias("total_calls"),
+        (F.col("event_type") == "error").cast("int").alias("error_calls"),
+        F.col("tokens_used").alias("total_tokens"),
+        F.col("latency_ms").alias("max_latency"),
+        F.col("latency_ms").alias("total_latency"),
+        F.isnotnull("latency_ms").cast("int").alias("timed_calls"),
+    )
+
+
+def hourly_errors(totals: DataFrame, *further: Column) -> DataFrame:
+    """Calls and error rate per hour, from any mix of rows of ``as_hourly_totals`` and of earlier results."""
+    added = ("total_calls", "error_calls", "total_tokens", "total_latency", "timed_calls")
+    return totals.groupBy("hour", "model", "provider").agg(
+        *(F.sum(name).alias(name) for name in added),
+        (F.sum("error_calls") / F.sum("total_calls")).alias("error_rate"),
+        F.try_divide(F.sum("total_latency"), F.sum("timed_calls")).alias("avg_latency"),
+        F.max("max_latency").alias("max_latency"),
+        *further,
     )

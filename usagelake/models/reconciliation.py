@@ -41,8 +41,8 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 
 def lateness(staged: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
-    """Per lookback in days: the dated events whose last delivery came more days than that after they happened."""
-    days_late = F.datediff(utc_date("_ingest_timestamp"), "event_date").alias("days_late")
+    """Per lookback in days: the dated events that were ``first_delivered`` more days than that after they happened."""
+    days_late = F.datediff(utc_date("first_delivered"), "event_date").alias("days_late")
     by_delay = (
         staged.dropna(subset=["event_date"])
         .groupBy(days_late)

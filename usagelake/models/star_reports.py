@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from usagelake.functions.dates import utc_date
 from usagelake.functions.usage import MONEY_TOTAL, sum_or_zero
 from usagelake.models.dimensions import model_lookup, user_lookup
-from usagelake.models.events import with_token_split
 from usagelake.operators.history import as_of_join
 from usagelake.operators.joins import skew_join, union_all
 from usagelake.operators.surrogate_keys import UNKNOWN_KEY, missing_members
@@ -58,7 +57,7 @@ def price_variance(events: DataFrame, models: DataFrame) -> DataFrame:
     has_split = F.isnotnull("input_tokens") & F.isnotnull("output_tokens")
     summed = ("cost_usd", "input_tokens", "output_tokens")
     monthly = (
-        with_token_split(events.dropna(subset=["event_date"]))
+        events.dropna(subset=["event_date"])
         .groupBy(F.trunc("event_date", "month").alias("month_start"), "model", "provider")
         .agg(
             F.count("*").alias("total_events"),

@@ -31,8 +31,15 @@ def in_ranges(rows: DataFrame, columns: Sequence[str], tasks: int | None = None)
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
+def clustered(
+    rows: DataFrame, columns: Sequence[str], tasks: int | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Give each task a narrow range of all the columns: in plain order for one, and in Z-order for several."""
+    return in_z_order(rows, columns, tasks, within) if len(columns) > 1 else in_ranges(rows, [*within, *columns], tasks)
+
+
 def in_z_order(
-    rows: DataFrame, columns: Sequence[str], tasks: int, within: Sequence[str] = (), bits: int = 10
+    rows: DataFrame, columns: Sequence[str], tasks: int | None, within: Sequence[str] = (), bits: int = 10
 ) -> DataFrame:
     """Sort the rows along a Z-order curve, so that each task holds a narrow range of every column.
 

@@ -1,7 +1,7 @@
 """Keeping silver and gold tables current without rebuilding them.
 
 The first functions each do one run on a table. The jobs after them catch up on a history of deliveries by
-making one such run per period.
+making one such run per period. Whichever of them a lakehouse uses, it keeps the table that the marts read.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def stg_events_incremental(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Stage events run by run, appending only those newer than everything stored."""
-    table = _events_table(lake or Lakehouse.scratch(spark), "appended")
+    table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_EVENTS)
     raw = read_input(spark, data_dir, "raw_events")
     for run in runs(cutoffs):
         append_newer_events(table, run.so_far(raw), run)
@@ -119,7 +119,7 @@ def events_lookback_load(
     lookback: timedelta = LOOKBACK,
 ) -> DataFrame:
     """Stage events run by run with a lookback, so that moderately late events and corrections arrive."""
-    table = _events_table(lake or Lakehouse.scratch(spark), "lookback")
+    table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_EVENTS)
     raw = read_input(spark, data_dir, "raw_events")
     for run in runs(cutoffs):
         merge_recent_events(table, run.so_far(raw), run, lookback)
@@ -130,7 +130,7 @@ def upsert_events(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Merge each run's deliveries by event id, with corrections, moves between days and withdrawals."""
-    table = _events_table(lake or Lakehouse.scratch(spark), "merged")
+    table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_EVENTS)
     raw = read_input(spark, data_dir, "raw_events")
     for run in runs(cutoffs):
         merge_event_deliveries(table, run.new(raw), run)
@@ -186,14 +186,14 @@ def refresh_daily_metrics(
 ) -> DataFrame:
     """Bring the daily metrics up to date with the deliveries from ``since`` on, rewriting only affected days.
 
-    If the metrics do not exist yet, they are first built from the earlier deliveries. ``previous_events`` is each
-    group's number of events before the refresh.
+    If the staged events or the metrics do not exist yet, both are first built from the earlier deliveries.
+    ``previous_events`` is each group's number of events before the refresh.
     """
     lake = lake or Lakehouse.scratch(spark)
-    staged, daily_metrics = _events_table(lake, "refreshed"), lake.table(gold.DAILY_METRICS_BY_DAY)
+    staged, daily_metrics = lake.table(silver.STAGED_EVENTS), lake.table(gold.DAILY_METRICS)
     raw = read_input(spark, data_dir, "raw_events")
     earlier, later = runs([since])
-    if not daily_metrics.exists():
+    if not (staged.exists() and daily_metrics.exists()):
         staged.overwrite(events.staged(earlier.new(raw)))
         daily_metrics.overwrite(metrics.daily_by_tenant(staged.read()))
 
@@ -203,8 +203,3 @@ def refresh_daily_metrics(
     columns = metrics.daily_by_tenant(staged.read()).columns
     compared = null_safe_join(daily_metrics.read(), before, metrics.TENANT_DAY, "left")
     return compared.select(*columns, F.zeroifnull("previous_events").alias("previous_events"))
-
-
-def _events_table(lake: Lakehouse, strategy: str) -> Table:
-    """Every strategy has a table of its own, since they give different rows."""
-    return lake.table(replace(silver.STAGED_EVENTS, name=f"stg_events_{strategy}"))

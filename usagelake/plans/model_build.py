@@ -37,6 +37,7 @@ class Model:
         schema: where the table goes, instead of the environment's default.
         store: how the rows get into the table. They replace its contents unless this is, say, ``load_newer`` or
             ``merge``. With ``None`` the model is a temporary view, ``<prefix><schema>_<name>``.
+        alias: the model's name, if it is not that of its table.
     """
 
     table: TableSpec
@@ -44,10 +45,11 @@ class Model:
     inputs: Sequence[str]
     schema: str | None = None
     store: Callable[[Table, DataFrame], int] | None = Table.overwrite
+    alias: str | None = None
 
     @property
     def name(self) -> str:
-        return self.table.name
+        return self.alias or self.table.name
 
 
 @dataclass(frozen=True)
@@ -157,7 +159,7 @@ def build_models_and_test(
     store_users = partial(merge, key=["user_id"]) if incremental else Table.overwrite
     user_dimension = partial(dimensions.user_dimension, as_of=as_of)
     models = [
-        Model(silver.STAGED_EVENTS, events.staged, ["raw_events"], store=store_events),
+        Model(silver.STAGED_EVENTS, events.staged, ["raw_events"], store=store_events, alias="stg_events"),
         Model(silver.STAGED_USERS, users.staged, ["raw_users"], store=store_users),
         Model(gold.DAILY_REQUESTS, metrics.daily_requests, ["stg_events"], schema="gold"),
         Model(gold.DIM_USERS, user_dimension, ["stg_users", "stg_events"], schema="gold"),

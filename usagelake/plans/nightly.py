@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelake.concurrency import side_by_side
+from usagelake.concurrency import in_parallel, side_by_side
 from usagelake.defaults import LOAD_CUTOFFS
-from usagelake.functions.dates import utc_date
-from usagelake.locking import exclusive_run
+from usagelake.functions.dates import in_utc
+from usagelake.functions.usage import sum_or_zero
+from usagelake.locking import LEASE, exclusive_run
 from usagelake.models import events, metrics, rules
 from usagelake.operators.expectations import QualityError
-from usagelake.operators.joins import union_all
+from usagelake.operators.joins import union_all, without_key_in
 from usagelake.operators.reports import report_rows
 from usagelake.plans.incremental import prepare_event_merge
 from usagelake.plans.ingestion import load_api_pages
@@ -23,7 +24,9 @@ from usagelake.plans.staging import refine
 from usagelake.sources.deliveries import delivered_before, runs
 from usagelake.sources.files import read_files
 from usagelake.sources.inputs import input_location, read_input
+from usagelake.storage import materialize
 from usagelake.tables import bronze, gold, silver
+from usagelake.tables.day_totals import day_totals, day_versions
 from usagelake.tables.lakehouse import Lakehouse
 from usagelake.tables.loads import load_newer
 from usagelake.tables.table import Table
@@ -32,8 +35,8 @@ log = logging.getLogger(__name__)
 
 SOURCES = ("all", "api", "files")
 
-# A tag on the bronze events: the last delivery that has reached gold. Without it, silver and gold are rebuilt.
-_REPORTED_UNTIL = "reported_until"
+# A tag on the bronze events: the last delivery that has reached silver. Without it, the events are staged afresh.
+_STAGED_UNTIL = "staged_until"
 
 _REPORT = """table_name STRING, stage INT, row_count BIGINT, total_tokens BIGINT, total_cost DECIMAL(28,6),
     check_passed BOOLEAN"""
@@ -49,7 +52,7 @@ class NightlyJob:
     Args:
         source: which deliveries to ingest: api, files or all. The others stay as last ingested.
         incremental: append to bronze what is newer than its contents, merge that into the silver events, and
-            aggregate only the days that changed. The event tables come out as from a full run.
+            aggregate and total only the days that changed. The tables come out as from a full run.
         until: ingest only what was delivered before this day.
         fail_on_mismatch: fail the run, and not just warn, if gold does not add up to silver.
     """
@@ -69,15 +72,16 @@ class NightlyJob:
         self.source, self.incremental, self.until = source, incremental, until
         self.fail_on_mismatch = fail_on_mismatch
         self.bronze_users, self.bronze_events = lake.table(bronze.USERS), lake.table(bronze.EVENTS)
-        self.silver_users, self.silver_events = lake.table(silver.USERS), lake.table(silver.EVENTS)
+        self.silver_users, self.silver_events = lake.table(silver.USERS), lake.table(silver.STAGED_EVENTS)
         self.daily, self.hourly = lake.table(gold.DAILY_METRICS), lake.table(gold.MODEL_PERFORMANCE)
-        self.changed_days = lake.table(silver.CHANGED_DAYS)
+        self.aggregated_days = lake.table(gold.AGGREGATED_DAYS)
 
-    def run(self, lease: timedelta = timedelta(hours=12)) -> DataFrame:
+    def run(self, lease: timedelta = LEASE) -> DataFrame:
         """Run the stages in order, unless another run is under way, and return the report of the last."""
         stages = (self.ingest_api, self.ingest_files, self.build_silver, self.build_gold, self.check_gold)
-        with exclusive_run(self.spark, self.lake.path("locks", "nightly"), lease):
+        with exclusive_run(self.spark, self.lake.path("locks", "nightly"), lease) as renew:
             for number, stage in enumerate(stages, 1):
+                renew()
                 log.info("Starting stage %d, %s", number, stage.__name__)
                 try:
                     report = stage()
@@ -89,17 +93,17 @@ class NightlyJob:
         if self.source == "files" and self.bronze_users.exists():
             return
         pages = delivered_before(read_input(self.spark, self.data_dir, "user_api_pages"), self.until, "fetched_at")
-        load_api_pages(self.bronze_users, pages, incremental_column="updated_at" if self.incremental else None)
+        load_api_pages(self.bronze_users, pages, only_new=self.incremental)
 
     def ingest_files(self) -> None:
         exists = self.bronze_events.exists()
         if exists and not self.incremental:
-            self.bronze_events.remove_tag(_REPORTED_UNTIL)
+            self.bronze_events.remove_tag(_STAGED_UNTIL)
         if exists and self.source == "api":
             return
         delivered = delivered_before(read_files(self.spark, input_location(self.data_dir, "raw_events")), self.until)
         if self.incremental:
-            load_newer(self.bronze_events, delivered, "_ingest_timestamp")
+            load_newer(self.bronze_events, delivered, "_ingest_timestamp", greatest=self._last_delivery)
         else:
             self.bronze_events.overwrite(delivered)
 
@@ -112,38 +116,36 @@ class NightlyJob:
         )
 
     def build_gold(self) -> None:
-        last_delivery, *_ = side_by_side(
-            self.spark,
-            lambda: self.bronze_events.greatest("_ingest_timestamp"),
-            lambda: self._aggregate(self.daily, metrics.daily_by_tenant, F.col("event_date")),
-            lambda: self._aggregate(self.hourly, metrics.hourly_performance, utc_date("hour")),
-        )
-        if last_delivery:
-            self.bronze_events.set_tags(**{_REPORTED_UNTIL: last_delivery.isoformat()})
-        if self.changed_days.exists():
-            self.changed_days.truncate()
+        """Aggregate the days whose silver files are not those last aggregated, whichever job has changed them."""
+        staged, versions = self.silver_events, materialize(day_versions(self.silver_events))
+        summaries = {self.daily: metrics.daily_by_tenant, self.hourly: metrics.hourly_performance}
+        days = None
+        if self.incremental and all(table.exists() for table in (*summaries, self.aggregated_days)):
+            sides = versions, self.aggregated_days.read()
+            differences = (without_key_in(ours, theirs, versions.columns) for ours, theirs in (sides, sides[::-1]))
+            days = staged.partitions.values_in(union_all(differences))
+
+        def aggregate(table: Table) -> int:
+            if days is None:
+                return table.overwrite(summaries[table](staged.read()))
+            return table.replace_partitions(summaries[table](staged.read().where(staged.partitions.among(days))), days)
+
+        in_parallel(self.spark, aggregate, summaries)
+        self.aggregated_days.overwrite(versions)
 
     def check_gold(self) -> DataFrame:
         """Count and total every stored table. Gold passes if its tokens and cost equal those of silver."""
-        no_measures = "bigint(NULL)", "decimal(NULL)"
-        stages = {
-            self.bronze_users: (1, *no_measures),
-            self.bronze_events: (2, "tokens_used", "cost_usd"),
-            self.silver_users: (3, *no_measures),
-            self.silver_events: (3, "tokens_used", "cost_usd"),
-            self.daily: (4, "total_tokens", "total_cost"),
-            self.hourly: (4, "total_tokens", "total_cost"),
-        }
-        summaries = union_all(
-            table.read().agg(
-                F.lit(table.label).alias("label"),
-                F.lit(stage).alias("stage"),
-                F.count("*").alias("rows"),
-                F.expr(f"sum({tokens}) AS tokens"),
-                F.expr(f"sum({cost}) AS cost"),
-            )
-            for table, (stage, tokens, cost) in stages.items()
-        ).collect()
+        stages = {self.bronze_users: 1, self.bronze_events: 2, self.silver_users: 3, self.silver_events: 3}
+        stages |= {self.daily: 4, self.hourly: 4}
+
+        def summary(table: Table) -> DataFrame:
+            name = F.lit(table.label).alias("label"), F.lit(stages[table]).alias("stage")
+            if not table.spec.partition_by:
+                return table.read().agg(*name, F.count("*").alias("row_count"))
+            sums = (F.sum(total).alias(total) for total in ("tokens", "cost"))
+            return self._day_totals(table).agg(*name, sum_or_zero("row_count").alias("row_count"), *sums)
+
+        summaries = union_all(in_parallel(self.spark, summary, stages)).collect()
         totals = {row.label: (row.tokens, row.cost) for row in summaries}
         expected = totals[self.silver_events.label]
         passed = {table.label: totals[table.label] == expected for table in (self.daily, self.hourly)}
@@ -154,33 +156,28 @@ class NightlyJob:
             log.warning(message)
         return report_rows(self.spark, ((*row, passed.get(row.label)) for row in summaries), _REPORT)
 
-    def _reported_until(self) -> datetime | None:
-        noted = self.bronze_events.tags().get(_REPORTED_UNTIL)
-        complete = noted and all(table.exists() for table in (self.silver_events, self.daily, self.hourly))
-        return datetime.fromisoformat(noted) if complete else None
+    def _day_totals(self, table: Table) -> DataFrame:
+        if table.spec.layer == "gold":
+            measures = "sum(total_tokens) AS tokens", "sum(total_cost) AS cost"
+        else:
+            measures = "sum(tokens_used) AS tokens", "sum(cost_usd) AS cost", "max(_ingest_timestamp) AS last_delivery"
+        return day_totals(table, "count(*) AS row_count", *measures)
+
+    def _last_delivery(self) -> datetime | None:
+        if not self.bronze_events.exists():
+            return None
+        return in_utc(self._day_totals(self.bronze_events).agg(F.max("last_delivery")).first()[0])
 
     def _stage_events(self) -> None:
-        delivered, reported_until = self.bronze_events.read(), self._reported_until()
-        if reported_until is None or not self.silver_events.partitions.count():
-            self.bronze_events.remove_tag(_REPORTED_UNTIL)
+        delivered, staged_until = self.bronze_events.read(), self.bronze_events.tags().get(_STAGED_UNTIL)
+        if staged_until and self.silver_events.exists() and self.silver_events.partitions.count():
+            unstaged = delivered.where(F.col("_ingest_timestamp") > datetime.fromisoformat(staged_until))
+            prepare_event_merge(self.silver_events, events.latest_deliveries(unstaged)).apply()
+        else:
+            self.bronze_events.remove_tag(_STAGED_UNTIL)
             self.silver_events.overwrite(events.staged(delivered))
-            return
-        unreported = delivered.where(F.col("_ingest_timestamp") > reported_until)
-        pending = prepare_event_merge(self.silver_events, events.latest_deliveries(unreported))
-        # The days are noted first. After the merge, a rerun could no longer tell which days events have left.
-        self.changed_days.append(report_rows(self.spark, ([day] for day in pending.partitions), "day DATE"))
-        pending.apply()
-
-    def _aggregate(self, table: Table, summarise: Callable[[DataFrame], DataFrame], day: Column) -> None:
-        """Bring a gold table up to date. ``day`` is the day of events that a row of it sums up."""
-        staged = self.silver_events.read()
-        if self._reported_until() is None:
-            table.overwrite(summarise(staged))
-        elif days := {row.day for row in self.changed_days.read().collect()}:
-            partitions, stored = self.silver_events.partitions, table.read()
-            kept = stored.withColumn("event_date", day).where(partitions.outside(days)).select(*stored.columns)
-            fresh = table.with_generated(summarise(staged.where(partitions.among(days))))
-            table.overwrite(kept.unionByName(fresh))
+        if last_delivery := self._last_delivery():
+            self.bronze_events.set_tags(**{_STAGED_UNTIL: last_delivery.isoformat()})
 
 
 def run_daily_medallion(
@@ -190,9 +187,10 @@ def run_daily_medallion(
     source: str = "all",
     incremental: bool = False,
     fail: bool = False,
+    lease: timedelta = LEASE,
 ) -> DataFrame:
     """Run the nightly job from ingestion to the check of gold, and report what each stage stored."""
-    return NightlyJob(lake or Lakehouse.scratch(spark), data_dir, source, incremental, fail_on_mismatch=fail).run()
+    return NightlyJob(lake or Lakehouse.scratch(spark), data_dir, source, incremental, fail_on_mismatch=fail).run(lease)
 
 
 def catch_up_medallion(

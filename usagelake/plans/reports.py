@@ -90,17 +90,17 @@ def billing_usage_reconciliation(spark: SparkSession, data_dir: str, lake: Lakeh
 
 
 def incremental_drift_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """The events in which the table of ``stg_events_incremental`` differs from a full rebuild."""
-    rebuilt = events.staged(read_input(spark, data_dir, "raw_events"))
-    return reconciliation.drift(stg_events_incremental(spark, data_dir, lake), rebuilt)
+    """The events in which the staging table (if absent, that of ``stg_events_incremental``) and a rebuild differ."""
+    lake = lake or Lakehouse.scratch(spark)
+    stored = stored_or(lake, silver.STAGED_EVENTS, lambda: stg_events_incremental(spark, data_dir))
+    return reconciliation.drift(stored, events.staged(read_input(spark, data_dir, "raw_events")))
 
 
 def late_arrival_profile(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, lookbacks: Sequence[int] = (1, 3, 7, 14, 30)
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (1, 3, 7, 14, 30)
 ) -> DataFrame:
     """How many events and how much cost arrive later than each lookback, to choose one for incremental loads."""
-    lake = lake or Lakehouse.scratch(spark)
-    return reconciliation.lateness(staged_events(lake, data_dir), lookbacks)
+    return reconciliation.lateness(events.staged_with_arrival(read_input(spark, data_dir, "raw_events")), lookbacks)
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

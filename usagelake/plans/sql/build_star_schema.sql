@@ -2,6 +2,7 @@
 -- uses: build_fact, fact_daily_usage, fact_sessions, agg_hourly_metrics
 WITH built AS (
     SELECT 'metered_events' AS node, 'silver' AS layer, count(*) AS row_count FROM stg_events
+    UNION ALL SELECT 'events', 'silver', count(*) FROM stg_events
     UNION ALL SELECT 'stg_users', 'silver', count(*) FROM stg_users
     UNION ALL SELECT 'dim_models', 'silver', count(*) FROM dim_models
     UNION ALL SELECT 'dim_date', 'silver', count(*) FROM dim_date

@@ -1,17 +1,3 @@
--- The event tables equal those of a full run. The user tables lack later records that do not pass the mark.
--- uses: api_user_records, run_daily_medallion
-WITH first_run AS (
-    SELECT * FROM api_user_records WHERE fetched_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'
-),
-loaded AS (
-    SELECT email FROM first_run
-    UNION ALL
-    SELECT email
-    FROM api_user_records, (SELECT max(updated_at) AS mark FROM first_run)
-    WHERE fetched_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND (mark IS NULL OR updated_at > mark)
-)
-SELECT * FROM run_daily_medallion WHERE table_name NOT LIKE '%.users'
-UNION ALL
-SELECT 'bronze.users', 1, count(*), NULL, NULL, NULL FROM loaded
-UNION ALL
-SELECT 'silver.users', 3, count(DISTINCT [lower(trim(email, ' '))]), NULL, NULL, NULL FROM loaded
+-- Catching up ends with the tables of a full run.
+-- uses: run_daily_medallion
+SELECT * FROM run_daily_medallion

@@ -116,6 +116,7 @@ def build_star_schema(
     in_gold = partial(Model, schema="gold")
     models = [
         Model(silver.METERED_EVENTS, events.metered, ["raw_events"]),
+        Model(silver.STAGED_EVENTS, lambda metered: metered.select(*events.STAGED_COLUMNS), ["metered_events"]),
         Model(silver.STAGED_USERS, users.staged, ["raw_users"]),
         Model(silver.DIM_MODELS, dimensions.model_dimension, ["model_catalog"]),
         Model(silver.DIM_DATE, partial(dimensions.date_dimension, time="event_timestamp"), ["raw_events"]),

@@ -39,13 +39,16 @@ def staged_events(lake: Lakehouse, data_dir: str, reused: bool = False) -> DataF
         staged = events.staged(read_input(lake.spark, data_dir, "raw_events"))
         return materialize(staged) if reused else staged
 
-    return stored_or(lake, silver.STAGED_EVENTS, stage)
+    return stored_or(lake, silver.STAGED_EVENTS, stage).select(*events.STAGED_COLUMNS)
 
 
 def metered_events(lake: Lakehouse, data_dir: str) -> DataFrame:
-    """The staged events with their input and output tokens, or with the payload that states them."""
-    raw = read_input(lake.spark, data_dir, "raw_events")
-    return stored_or(lake, silver.METERED_EVENTS, lambda: events.staged(raw, with_payload=True))
+    """The staged events with their input and output tokens. Stored ones serve unless staging has moved past them."""
+    metered, staged = lake.table(silver.METERED_EVENTS), lake.table(silver.STAGED_EVENTS)
+    reached = metered.greatest("_ingest_timestamp")
+    if reached and reached >= (staged.greatest("_ingest_timestamp") or reached):
+        return metered.read_unstamped()
+    return events.metered(read_input(lake.spark, data_dir, "raw_events"))
 
 
 def staged_users(lake: Lakehouse, data_dir: str) -> DataFrame:

@@ -13,8 +13,12 @@ from pyspark.sql import SparkSession
 SEARCHABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Spark would hand a small load to one task, which then opens the files of all partitions in turn.
 SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
-
+# An index of all event ids does not fit in the executors' heaps, and only its changes should be saved with a batch.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _users: Counter[tuple[SparkSession, str]] = Counter()
 _lock = Lock()
@@ -27,9 +31,6 @@ def session_builder(master: str | None = None) -> SparkSession.Builder:
         "spark.sql.session.timeZone": "UTC",
         # The session stream leaves a checkpoint with every batch. This lets Spark clear away its own.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # A day of event ids does not fit in the executors' heaps.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Runs and batches repeat their plans. These let them share compiled code; no job adds classes of its own.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -19,10 +19,10 @@ def page_records(pages: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataF
     """One row per record of every page whose ``body`` is a JSON array of objects.
 
     Other bodies, such as errors and cut responses, give no row. The fields stay text, as bronze keeps what was
-    sent; ``page_id`` and the URL, as ``_source_file``, say where a record came from.
+    sent; ``page_id``, the URL as ``_source_file``, and ``fetched_at`` say where a record came from.
     """
     record = StructType([StructField(name, StringType()) for name in fields])
     parsed = with_json(pages, "records", "body", ArrayType(record))
     return parsed.where("forall(records, record -> record IS NOT NULL)").select(
-        F.inline("records"), "page_id", F.col("api_url").alias("_source_file")
+        F.inline("records"), "page_id", F.col("api_url").alias("_source_file"), "fetched_at"
     )

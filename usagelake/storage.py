@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,16 @@ def materialize_measured(rows: DataFrame, folder: str | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def written_down(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize_measured`` for the length of a block, after which the files are removed."""
+    scratch = OwnPath(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield materialize_measured(rows, scratch.location)
+    finally:
+        scratch.remove()
+
+
 def unique_name() -> str:
     """A file name that no other run uses. Later names sort after earlier ones."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

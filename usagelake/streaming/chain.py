@@ -63,11 +63,16 @@ def start_raw(log: MessageLog, raw: Table, options: StreamOptions = KEEP_RUNNING
     return append_stream(raw, values, options)
 
 
-def start_parsed(raw: Table, parsed: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
-    """Store the parsed stage. The stream's progress reports count the rows that each drop rule removed."""
-    failures = (F.count_if(~F.expr(rule)).alias(name) for name, rule in DROP_RULES.items())
-    values = raw.spark.readStream.table(raw.name).observe("dropped", *failures)
-    return append_stream(parsed, parsed_values(values), options)
+def start_parsed(
+    raw: Table, parsed: Table, outcomes: Table, options: StreamOptions = KEEP_RUNNING
+) -> list[StreamingQuery]:
+    """Store the parsed stage, and record for every batch how many rows each drop rule removed."""
+
+    def count(batch: DataFrame, number: int) -> None:
+        outcomes.append(count_outcomes(batch, DROP_RULES).withColumn("batch", F.lit(number)))
+
+    values = raw.spark.readStream.table(raw.name)
+    return [append_stream(parsed, parsed_values(values), options), apply_batches(outcomes, values, count, options)]
 
 
 def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
@@ -98,7 +103,7 @@ def start_clean(raw: Table, clean: Table, outcomes: Table, options: StreamOption
 
 
 def expectation_totals(outcomes: DataFrame) -> DataFrame:
-    """One row per rule with the totals of what ``start_clean`` recorded."""
+    """One row per rule with the totals of what ``start_clean`` or ``start_parsed`` recorded."""
     totals = _summed(first_per_key(outcomes, ["expectation", "batch"], ["recorded_at"]))
     actions = [*((name, "drop") for name in DROP_RULES), *((name, "warn") for name in WARN_RULES)]
     rules = report_rows(outcomes.sparkSession, actions, "expectation STRING, action STRING")
@@ -128,8 +133,8 @@ def stream_parsed_events(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     """Stream the raw archive into typed columns, dropping records without a value."""
     lake = lake or Lakehouse.scratch(spark)
     stream_raw_events(spark, data_dir, lake)
-    parsed = lake.table(silver.PARSED_VALUES)
-    return caught_up(parsed, start_parsed(lake.table(bronze.STREAM_VALUES), parsed, CATCH_UP)).drop(*_LOG_ORDER)
+    raw, parsed, outcomes = map(lake.table, (bronze.STREAM_VALUES, silver.PARSED_VALUES, silver.PARSING_LOG))
+    return caught_up(parsed, *start_parsed(raw, parsed, outcomes, CATCH_UP)).drop(*_LOG_ORDER)
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -9,48 +9,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usagelake.concurrency import side_by_side
-from usagelake.functions.dates import utc_date
+from usagelake.functions.dates import period_number
 from usagelake.functions.usage import is_usage_event
 from usagelake.models import facts, metrics
 from usagelake.models.events import EVENT_VALUES
-from usagelake.models.log_records import EVENT_TOPICS, POSITION, RECORD_ORDER, parse_events
+from usagelake.models.log_records import EVENT_TOPICS, RECORD_ORDER, parse_events
+from usagelake.operators.dedup import first_per_key
 from usagelake.plans.upstream import keyed_models, keyed_users
+from usagelake.session import STATE_ON_DISK, unless_set
 from usagelake.sources.message_log import ArchivedLog, MessageLog
-from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, append_stream, apply_batches, caught_up
+from usagelake.storage import written_down
+from usagelake.streaming.sinks import (
+    CATCH_UP,
+    KEEP_RUNNING,
+    StreamOptions,
+    append_stream,
+    apply_batches,
+    caught_up,
+    open_target,
+    require_own_rows,
+)
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.merging import merge
+from usagelake.tables.merging import insert, merge
+from usagelake.tables.periods import during
 from usagelake.tables.table import Table
 
+# How closely the index of event ids records when each was sent.
+_INDEX_PERIOD = timedelta(minutes=10)
+
 
 def parsed_events(log: MessageLog) -> DataFrame:
     return parse_events(log.subscribe(EVENT_TOPICS))
 
 
 def start_distinct(
-    log: MessageLog,
-    table: Table,
-    options: StreamOptions = KEEP_RUNNING,
-    memory: timedelta = timedelta(hours=24),
-    lanes: int = 64,
+    log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING, memory: timedelta = timedelta(hours=24)
 ) -> StreamingQuery:
-    """Append events, dropping a record whose id was seen less than ``memory`` before in record time.
-
-    Older ids are forgotten, so the state stays bounded and a much later re-send is stored again. The log must be
-    in order of record time to within ``memory``: Spark drops records that are later than that, and ``finish`` warns
-    of them. ``start_latest`` has no such limit.
+    """Append a batch's first record of each event, unless the id is stored within ``memory`` of it in record time.
 
-    Copies are first thinned out within ``lanes``, so that a storm of retries of one id is shared by many tasks.
-    With a single lane that step, and half of the state, falls away.
+    The table itself is the memory, and only that much of it is searched, so older ids are forgotten and a much later
+    re-send is stored again. There is no watermark: lateness can cost an extra copy, but never an event.
     """
-    identified = parsed_events(log).dropna(subset=["event_id"])
-    # A record without a time carries one at the start of 1970, which Spark would take as late from the outset.
-    timed = identified.withColumn("_seen_at", F.greatest("record_timestamp", F.timestamp_seconds(F.lit(1))))
-    remembered = timed.withWatermark("_seen_at", f"{memory.total_seconds():.6f} seconds")
-    if lanes > 1:
-        in_lanes = remembered.withColumn("_lane", F.pmod(F.xxhash64(*POSITION), lanes))
-        remembered = in_lanes.dropDuplicatesWithinWatermark(["event_id", "_lane"]).drop("_lane")
-    return append_stream(table, remembered.dropDuplicatesWithinWatermark(["event_id"]).drop("_seen_at"), options)
+    sent, reach = F.unix_micros("record_timestamp"), memory // timedelta(microseconds=1)
+    since, until = F.timestamp_micros(sent - reach), F.timestamp_micros(sent + reach)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with written_down(first_per_key(batch, ["event_id"], RECORD_ORDER)) as firsts:
+            seen = during(table, firsts, since, until).selectExpr("event_id AS seen_id", "record_timestamp AS seen_at")
+            is_copy = (F.col("event_id") == F.col("seen_id")) & F.col("seen_at").between(since, until)
+            insert(table, firsts.join(seen, is_copy, "left_anti"))
+
+    return apply_batches(table, parsed_events(log).dropna(subset=["event_id"]), apply, options)
 
 
 def copies_per_event(stored: DataFrame) -> DataFrame:
@@ -61,30 +71,47 @@ def copies_per_event(stored: DataFrame) -> DataFrame:
 def start_latest(log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
     """Merge every batch by event id, so that the table holds the latest record of each event.
 
-    An event can be corrected at any age, so every batch scans the stored ids. Give a large table a long interval.
+    An event can be corrected at any age. To find its stored row without reading all ids, the stream keeps an index in
+    Spark's state store, on the executors' disks: for each id, the few periods in which it was sent. A batch reads only
+    those periods of the table, and rewrites only the slabs that lose a row.
     """
     key, latest_first = ["event_id"], [F.desc(name) for name in RECORD_ORDER]
     identified = parsed_events(log).dropna(subset=key)
+    period = period_number("record_timestamp", _INDEX_PERIOD)
+    index = identified.groupBy(*key).agg(F.collect_set(period).alias("sent_in"))
+    since, until = (F.timestamp_seconds((F.col("period") + step) * _INDEX_PERIOD.seconds - step) for step in (0, 1))
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge(table, batch, key, order=latest_first)
+        with written_down(batch) as rows:
+            candidates = during(table, rows.select(F.explode("sent_in").alias("period")), since, until)
+            merge(table, rows.where("sent_in IS NULL").drop("sent_in"), key, order=latest_first, candidates=candidates)
 
-    return apply_batches(table, identified, apply, options)
+    require_own_rows(table, options)
+    open_target(table, identified, options)
+    with unless_set(table.spark, STATE_ON_DISK):
+        return apply_batches(table, identified.unionByName(index, allowMissingColumns=True), apply, options, "update")
 
 
 def start_hourly(log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
     """Keep usage and error rate per hour of event time, model and provider.
 
-    There is no watermark, so a record counts however late it is. The state is one small row per hour and model,
-    whatever the traffic. Each batch merges the new totals of the hours it changed.
+    Each batch adds its totals to the days that it falls on, which hold one row per hour and model whatever the traffic.
+    That needs neither state nor a watermark, so a record counts however late it is. A day changes in one step and
+    shows the batch that changed it, so a batch that runs again skips the days that it has already reached.
     """
-    usage = parsed_events(log).where(is_usage_event()).dropna(subset=["event_timestamp"])
-    totals = metrics.hourly_errors(usage).withColumn("month", F.trunc(utc_date("hour"), "month"))
 
-    def apply(changed: DataFrame, _: int) -> None:
-        merge(table, changed, ["hour", "model", "provider"])
+    def apply(batch: DataFrame, number: int) -> None:
+        totals = metrics.hourly_errors(metrics.as_hourly_totals(batch), F.lit(number).alias("last_batch"))
+        with written_down(table.with_generated(totals)) as added:
+            days = table.partitions.values_in(added)
+            stored = table.read().where(table.partitions.among(days))
+            reached = table.partitions.values_in(stored.where(F.col("last_batch") == number))
+            summed = metrics.hourly_errors(stored.unionByName(added), F.max("last_batch").alias("last_batch"))
+            table.replace_partitions(summed, days - reached)
 
-    return apply_batches(table, totals, apply, options, mode="update")
+    require_own_rows(table, options)
+    usage = parsed_events(log).where(is_usage_event()).dropna(subset=["event_timestamp"])
+    return apply_batches(table, usage, apply, options)
 
 
 def start_keyed(
@@ -92,7 +119,7 @@ def start_keyed(
 ) -> StreamingQuery:
     """Append usage events with their surrogate keys, from the dimensions as they are when the stream starts."""
     keyed = facts.with_star_keys(parsed_events(log).where(is_usage_event()), users.read(), models.read())
-    rows = keyed.select(*POSITION, "event_id", "date_key", "user_key", "model_key", "event_type", *facts.MEASURES)
+    rows = keyed.select(*RECORD_ORDER, "event_id", "date_key", "user_key", "model_key", "event_type", *facts.MEASURES)
     return append_stream(table, rows, options)
 
 
@@ -106,7 +133,8 @@ def stream_upsert_events(spark: SparkSession, data_dir: str, lake: Lakehouse | N
 def stream_hourly_metrics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Stream the log into hourly usage and error rate per model, late records included."""
     table = (lake or Lakehouse.scratch(spark)).table(gold.STREAM_HOURLY_METRICS)
-    return caught_up(table, start_hourly(ArchivedLog.among_inputs(spark, data_dir), table, CATCH_UP)).drop("month")
+    query = start_hourly(ArchivedLog.among_inputs(spark, data_dir), table, CATCH_UP)
+    return caught_up(table, query).drop("total_latency", "timed_calls", "last_batch")
 
 
 def stream_keyed_events(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -119,4 +147,5 @@ def stream_keyed_events(spark: SparkSession, data_dir: str, lake: Lakehouse | No
         lambda: models.overwrite(keyed_models(lake, data_dir)),
     )
     table = lake.table(gold.STREAM_FACT_EVENTS)
-    return caught_up(table, start_keyed(ArchivedLog.among_inputs(spark, data_dir), users, models, table, CATCH_UP))
+    query = start_keyed(ArchivedLog.among_inputs(spark, data_dir), users, models, table, CATCH_UP)
+    return caught_up(table, query).drop("record_timestamp")

@@ -5,20 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from usagelake.models.log_records import EVENT_FIELDS, EVENT_TOPICS, faulty_records, parse_events, usable_events
 from usagelake.sources import json_lines
 from usagelake.sources.files import with_file_path
 from usagelake.sources.message_log import ArchivedLog, MessageLog
 from usagelake.storage import materialize
-from usagelake.streaming.sinks import CATCH_UP, KEEP_RUNNING, StreamOptions, append_stream, caught_up
+from usagelake.streaming.sinks import (
+    CATCH_UP,
+    KEEP_RUNNING,
+    StreamOptions,
+    append_stream,
+    apply_batches,
+    caught_up,
+    open_target,
+    require_own_rows,
+)
 from usagelake.tables import bronze
+from usagelake.tables.evolution import append_evolving
 from usagelake.tables.lakehouse import Lakehouse
+from usagelake.tables.loads import remove_beyond
 from usagelake.tables.table import Table
 
 # The fields that each version of the event stream parses.
 EVENT_VERSIONS = {1: EVENT_FIELDS, 2: f"{EVENT_FIELDS}, region STRING, amount DOUBLE, currency STRING"}
 
+# The column with the batch of each landed line, and the tag with the batch that began last.
+_BATCH = "load_batch"
+
 
 def start_events(
     log: MessageLog, table: Table, options: StreamOptions = KEEP_RUNNING, version: int = 1
@@ -45,17 +60,29 @@ def start_sorting(
 def start_landing(folder: str, table: Table, options: StreamOptions = KEEP_RUNNING) -> StreamingQuery:
     """Append the lines of every JSON file that lands in or below a folder, each file once.
 
-    The first start infers a schema from the files that are there and stores it; restarts reuse it. Every row keeps
-    its ``raw_line``, so fields that appear or change type later are not lost.
+    The stored schema is reused, and extended whenever new files bring new fields or wider types. Every row also keeps
+    its ``raw_line``, and the number of its batch, by which a batch that was cut off is taken out before it runs again.
     """
     spark, schema_folder = table.spark, table.lake.schema_folder(table.spec)
-    schema = json_lines.stored_schema(spark, schema_folder)
-    if schema is None or not schema.fields:
-        schema = json_lines.infer_schema(spark.read.text(folder, recursiveFileLookup=True), "value")
-        json_lines.save_schema(spark, schema_folder, schema)
+
+    def parsed(batch: DataFrame, number: int, schema: StructType) -> DataFrame:
+        marked = batch.withColumns({"raw_line": F.col("value"), _BATCH: F.lit(number).cast("long")})
+        return json_lines.parse_lines(marked, "value", schema, table.read().columns if table.exists() else ())
+
+    def apply(batch: DataFrame, number: int) -> None:
+        known = json_lines.stored_schema(spark, schema_folder)
+        schema = json_lines.infer_schema(batch, "value", known)
+        if schema != known:
+            json_lines.save_schema(spark, schema_folder, schema)
+        if table.tags().get(_BATCH) == str(number):
+            remove_beyond(table, _BATCH, str(number - 1))
+        table.set_tags(**{_BATCH: str(number)})
+        append_evolving(table, parsed(batch, number, schema))
+
     lines = with_file_path(spark.readStream.text(folder, recursiveFileLookup=True))
-    parsed = json_lines.parse_lines(lines.withColumn("raw_line", F.col("value")), "value", schema)
-    return append_stream(table, parsed, options)
+    require_own_rows(table, options)
+    open_target(table, parsed(lines, 0, StructType()), options)
+    return apply_batches(table, lines, apply, options)
 
 
 def landed_calls(stored: DataFrame) -> DataFrame:

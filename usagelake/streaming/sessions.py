@@ -81,4 +81,4 @@ def stream_sessions(
     """Stream the log into each user's activity sessions, including those still open."""
     table = (lake or Lakehouse.scratch(spark)).table(gold.STREAM_SESSIONS)
     query = start_sessions(ArchivedLog.among_inputs(spark, data_dir), table, CATCH_UP, gap)
-    return caught_up(table, query).drop("end_date")
+    return caught_up(table, query)

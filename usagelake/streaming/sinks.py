@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from usagelake import storage
-from usagelake.session import SEARCHABLE_TIMES, unless_set
+from usagelake.session import SEARCHABLE_TIMES, SMALL_TASKS, unless_set
 from usagelake.tables.maintenance import tidy
 from usagelake.tables.retention import RETENTION
 from usagelake.tables.table import STREAM_WRITER, Table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -26,7 +23,7 @@ class StreamOptions:
     Attributes:
         interval: how often to look for new records. With ``None`` the stream stops once it has caught up.
         progress_folder: where checkpoints go, in a folder per table. By default they are in the lakehouse.
-        tidy_every: after how many batches a stream that merges compacts its table and expires old files.
+        tidy_every: after how many batches a stream that merges compacts what it wrote and expires old files.
         retention: how long such a stream keeps the files that it has replaced.
     """
 
@@ -55,6 +52,15 @@ def open_target(table: Table, rows: DataFrame, options: StreamOptions) -> None:
     table.create(table.spec.declared or table.with_generated(rows).schema)
 
 
+def require_own_rows(table: Table, options: StreamOptions) -> None:
+    """For a stream that knows its table's rows by its own state or batch numbers, refuse rows from before those."""
+    if table.exists() and not storage.exists(table.spark, options.checkpoint(table)) and not table.read().isEmpty():
+        raise RuntimeError(
+            f"{table.label} has rows, but {options.checkpoint(table)} has no progress to go with them. "
+            "Restore the progress folder or start with an empty table."
+        )
+
+
 def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> StreamingQuery:
     """Append a stream to a table exactly once, adding any columns that the table lacks.
 
@@ -65,9 +71,10 @@ def append_stream(table: Table, rows: DataFrame, options: StreamOptions) -> Stre
     open_target(table, rows, options)
     table.add_columns(rows.schema)
     table.set_tags(written_by=STREAM_WRITER)
-    writer = _writer(table, rows, options)
-    with unless_set(table.spark, SEARCHABLE_TIMES):
-        return writer.toTable(table.name, "parquet", "append", partitionBy=table.spec.partition_by)
+    column = table.spec.partition_by
+    writer = _writer(table, rows.hint("rebalance", column) if column else rows, options)
+    with unless_set(table.spark, SEARCHABLE_TIMES | SMALL_TASKS):
+        return writer.toTable(table.name, "parquet", "append", partitionBy=column)
 
 
 def apply_batches(
@@ -91,7 +98,7 @@ def apply_batches(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for the streams to end and log what they saw. If one fails, the others are stopped too."""
+    """Wait for the streams to end. If one fails, the others are stopped too."""
     try:
         running = queries
         while running:
@@ -99,18 +106,13 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-    for progress in (each for query in queries for each in query.recentProgress):
-        observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-        log.info("%s read %d rows in batch %d %s", progress.name, progress.numInputRows, progress.batchId, observed)
-        if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            log.warning("%s dropped %d rows that came after its watermark", progress.name, late)
 
 
 def caught_up(table: Table, *queries: StreamingQuery) -> DataFrame:
-    """The table's rows, without its stamp, once the streams have ended."""
+    """The table's rows, without its stamp and partition, once the streams have ended."""
     finish(*queries)
     table.refresh()
-    return table.read_unstamped()
+    return table.read_unstamped().drop(*filter(None, [table.spec.partition_by]))
 
 
 def _writer(table: Table, rows: DataFrame, options: StreamOptions) -> DataStreamWriter:

@@ -65,13 +65,35 @@ EVENTS = replace(RAW_EVENTS, name="events", comment="Usage events loaded from fi
 EVENTS_BY_LOAD = TableSpec("bronze", "events_by_load", "Usage events, each file once", partition_by="load_run")
 LOADED_FILES = TableSpec("bronze", "loaded_files", "The event files loaded so far", stamp="_ingest_timestamp")
 API_CALL_LOGS = TableSpec("bronze", "api_call_logs", "Gateway log lines under an inferred schema")
+LANDED_FIELDS = TableSpec("bronze", "landed_fields", "Every field of the gateway logs, with its type and use")
 API_CALLS = TableSpec("bronze", "api_calls", "Gateway calls with every field seen", stamp="_ingest_timestamp")
 BILLING_EXPORTS = TableSpec("bronze", "billing_exports", "Invoices from CSV exports, as text", domain="finance")
 BILLING_EXTRACT = TableSpec("bronze", "billing_extract", "Invoices from the billing database", domain="finance")
 
 # Written by streams.
-STREAM_EVENTS = TableSpec("bronze", "stream_events", "Parsed records of the message log", stamp="_ingest_timestamp")
-STREAM_VALUES = TableSpec("bronze", "stream_values", "The user-events topic as raw text", stamp="_ingest_time")
-USABLE_EVENTS = TableSpec("bronze", "usable_events", "Parsed records without faults", stamp="_ingest_timestamp")
-FAULTY_RECORDS = TableSpec("bronze", "faulty_records", "Unusable records and why", stamp="_ingest_timestamp")
-LANDED_API_CALLS = TableSpec("bronze", "landed_api_calls", "Gateway log lines as they land", stamp="_ingest_time")
+STREAM_EVENTS = TableSpec(
+    "bronze",
+    "stream_events",
+    "Parsed records of the message log",
+    partition_by="record_date",
+    dated_by="record_timestamp",
+    stamp="_ingest_timestamp",
+)
+USABLE_EVENTS = replace(STREAM_EVENTS, name="usable_events", comment="Parsed records without faults")
+FAULTY_RECORDS = replace(STREAM_EVENTS, name="faulty_records", comment="Unusable records and why")
+STREAM_VALUES = TableSpec(
+    "bronze",
+    "stream_values",
+    "The user-events topic as raw text",
+    partition_by="record_date",
+    dated_by="event_timestamp",
+    stamp="_ingest_time",
+)
+LANDED_API_CALLS = TableSpec(
+    "bronze",
+    "landed_api_calls",
+    "Gateway log lines as they land",
+    partition_by="_ingest_date",
+    dated_by="_ingest_time",
+    stamp="_ingest_time",
+)

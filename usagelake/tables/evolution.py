@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegralType,
     LongType,
+    NullType,
     NumericType,
     StringType,
     StructField,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from usagelake.functions.quoting import column_named
+from usagelake.functions.types import storable
 from usagelake.tables.table import Table
 
 
@@ -27,13 +29,15 @@ def append_evolving(table: Table, rows: DataFrame) -> int:
 
     New columns only change the catalog, and columns that the rows lack are null in them. Parquet files cannot
     be read as another type, so a column that has to widen costs one rewrite of the stored rows.
+
+    A column of the null type takes the stored type. A new one is stored as text until its first values show its type.
     """
     rows = table.with_generated(rows)
     if not table.exists():
-        return table.append(rows)
-    stored = table.read()
-    columns = wider_type(stored.schema.toNullable(), rows.schema.toNullable())
-    if any(columns[field.name].dataType != field.dataType for field in stored.schema.toNullable()):
+        return table.append(widen(rows, storable(rows.schema)))
+    stored = _without_unfounded_types(table.read(), rows.schema)
+    columns = storable(wider_type(stored.schema.toNullable(), rows.schema.toNullable()))
+    if any(columns[field.name].dataType != field.dataType for field in table.read().schema.toNullable()):
         table.overwrite(widen(stored, columns))
     else:
         table.add_columns(columns)
@@ -45,6 +49,8 @@ def wider_type(left: DataType, right: DataType) -> DataType:
     match left, right:
         case _ if left == right:
             return left
+        case (NullType(), other) | (other, NullType()):
+            return other
         case StructType(), StructType():
             fields = {field.name.lower(): field for field in left}
             for field in right:
@@ -73,6 +79,14 @@ def widen(rows: DataFrame, columns: StructType) -> DataFrame:
     return rows.select(*_widen_fields(present, columns))
 
 
+def _without_unfounded_types(stored: DataFrame, arriving: StructType) -> DataFrame:
+    """Give the null type back to the text columns that hold no value and are about to get some of another type."""
+    typed = {field.name.lower() for field in arriving if not isinstance(field.dataType, StringType | NullType)}
+    challenged = (name for name, kind in stored.dtypes if kind == "string" and name.lower() in typed)
+    empty = (name for name in challenged if stored.where(column_named(name).isNotNull()).isEmpty())
+    return stored.withColumns({name: F.lit(None) for name in empty})
+
+
 def _widen_fields(present: dict[str, tuple[Column, DataType]], wanted: StructType) -> list[Column]:
     values = []
     for field in wanted:
@@ -85,6 +99,8 @@ def _widen_fields(present: dict[str, tuple[Column, DataType]], wanted: StructTyp
 def _widen_value(value: Column, current: DataType, wanted: DataType) -> Column:
     if current == wanted:
         return value
+    if isinstance(current, NullType):
+        return F.lit(None).cast(wanted)
     if isinstance(wanted, StructType):
         present = {field.name.lower(): (value[field.name], field.dataType) for field in current}
         return F.when(value.isNotNull(), F.struct(*_widen_fields(present, wanted)))

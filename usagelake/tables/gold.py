@@ -8,28 +8,25 @@ DAILY_METRICS = TableSpec(
     "gold",
     "daily_metrics",
     "Usage per day, tenant, model and provider",
-    cluster_by=("event_date", "tenant_id"),
-    stamp="_computed_at",
-    statistics="table",
-)
-
-DAILY_METRICS_BY_DAY = TableSpec(
-    "gold",
-    "daily_metrics_by_day",
-    "The daily metrics, partitioned so that single days can be refreshed",
     partition_by="event_date",
+    cluster_by=("tenant_id",),
     stamp="_computed_at",
+    statistics="table",
 )
 
 MODEL_PERFORMANCE = TableSpec(
     "gold",
     "model_performance",
     "Latency, tokens and cost per model, provider and hour",
+    partition_by="event_date",
+    dated_by="hour",
     cluster_by=("model", "hour"),
     stamp="_computed_at",
     statistics="table",
 )
 
+AGGREGATED_DAYS = TableSpec("gold", "aggregated_days", "The version of each silver day that the nightly job summed up")
+
 DAILY_REQUESTS = TableSpec(
     "gold",
     "daily_metrics_requests",
@@ -189,7 +186,28 @@ CHURN_MODELS = TableSpec(
 STREAM_DAILY_METRICS = TableSpec("gold", "stream_daily_metrics", "Streamed usage per day and model", stamp=STAMP)
 STREAM_USER_360 = TableSpec("gold", "stream_user_360", "Streamed usage per user", stamp=STAMP, domain="users")
 STREAM_HOURLY_METRICS = TableSpec(
-    "gold", "stream_hourly_metrics", "Streamed usage per hour, model and provider", partition_by="month", stamp=STAMP
+    "gold",
+    "stream_hourly_metrics",
+    "Streamed usage per hour, model and provider",
+    columns="""
+        hour TIMESTAMP,
+        model STRING,
+        provider STRING,
+        total_calls BIGINT,
+        error_calls BIGINT,
+        error_rate DOUBLE,
+        total_tokens BIGINT,
+        avg_latency DOUBLE,
+        max_latency INT,
+        total_latency BIGINT,
+        timed_calls BIGINT COMMENT 'Calls with a latency',
+        last_batch BIGINT COMMENT 'The last batch of the stream that added to the row',
+        _gold_timestamp TIMESTAMP COMMENT 'When the day last changed',
+        event_date DATE COMMENT 'UTC date of the hour'
+    """,
+    partition_by="event_date",
+    dated_by="hour",
+    stamp=STAMP,
 )
 STREAM_SESSIONS = TableSpec(
     "gold",
@@ -210,5 +228,10 @@ STREAM_SESSIONS = TableSpec(
     stamp=STAMP,
 )
 STREAM_FACT_EVENTS = TableSpec(
-    "gold", "stream_fact_events", "Streamed events with surrogate keys", stamp="_fact_timestamp"
+    "gold",
+    "stream_fact_events",
+    "Streamed events with surrogate keys",
+    partition_by="record_date",
+    dated_by="record_timestamp",
+    stamp="_fact_timestamp",
 )

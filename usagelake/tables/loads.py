@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,15 +17,17 @@ from usagelake.tables.table import APPENDING_AFTER, Table
 
 
 @contextmanager
-def high_water_mark(table: Table, column: str) -> Iterator[Any]:
+def high_water_mark(table: Table, column: str, greatest: Callable[[], Any] | None = None) -> Iterator[Any]:
     """The table's greatest value of ``column``, or ``None``, for a block that appends rows beyond it.
 
     An append becomes visible file by file. One that is stopped midway could raise the mark past rows that it has
     not stored, so the mark is noted until the block ends, and the next load first removes all that lies beyond it.
+
+    ``greatest`` finds the mark, if there is a cheaper way than a scan of the column.
     """
     if table.exists() and (noted := table.tags().get(APPENDING_AFTER)) is not None:
-        _remove_beyond(table, column, bytes.fromhex(noted).decode())
-    mark = table.greatest(column)
+        remove_beyond(table, column, bytes.fromhex(noted).decode())
+    mark = greatest() if greatest else table.greatest(column)
     if mark is not None:
         # Spark blanks out a property that has a word like "token" or "url" in it, so the mark is noted in hex.
         table.set_tags(**{APPENDING_AFTER: str(mark).encode().hex()})
@@ -34,14 +36,22 @@ def high_water_mark(table: Table, column: str) -> Iterator[Any]:
         table.remove_tag(APPENDING_AFTER)
 
 
-def load_newer(table: Table, rows: DataFrame, column: str) -> int:
-    """Append the rows that lie beyond the table's high-water mark, its greatest value of ``column``.
+def load_newer(
+    table: Table, rows: DataFrame, column: str, key: Sequence[str] = (), greatest: Callable[[], Any] | None = None
+) -> int:
+    """Append the rows that lie beyond the table's ``high_water_mark``, its greatest value of ``column``.
 
-    Without a mark, all rows replace the table's contents. Rows that arrive late, at or below the mark, are
-    never loaded; merge them where that matters.
+    With a ``key``, rows that tie the mark are loaded as well, unless one with their key is stored at the mark.
+    Without a mark, all rows replace the table's contents. Rows that arrive below the mark are never loaded; merge
+    them where that matters.
     """
-    with high_water_mark(table, column) as mark:
-        return table.overwrite(rows) if mark is None else table.append(rows.where(F.col(column) > mark))
+    with high_water_mark(table, column, greatest) as mark:
+        if mark is None:
+            return table.overwrite(rows)
+        newer, at_mark = rows.where(F.col(column) > mark), F.col(column) == mark
+        if key:
+            newer = newer.union(without_key_in(rows.where(at_mark), table.read().where(at_mark), key))
+        return table.append(newer)
 
 
 def delivered_files(rows: DataFrame) -> DataFrame:
@@ -50,20 +60,20 @@ def delivered_files(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows.groupBy("_source_file").agg(*measures))
 
 
-def load_new_files(table: Table, ledger: Table, rows: DataFrame, offered: DataFrame | None = None) -> int:
+def load_new_files(table: Table, ledger: Table, rows: DataFrame, offered: DataFrame | None = None, run: int = 1) -> int:
     """Store the rows of the files that the ledger does not list, then list them.
 
     ``offered`` limits the load to some of the ``delivered_files``. Deliveries from before the first new file are
     not read.
 
-    The table is partitioned by ``load_run``, and runs are counted by the ledger. A run that stops before the
-    ledger changes is repeated under the same number, and so replaces whatever it had stored.
+    The table is partitioned by ``load_run``, which is ``run`` unless the ledger has already got that far. A run that
+    stops before the ledger changes is repeated under the same number, and so replaces whatever it had stored.
     """
     files = delivered_files(rows) if offered is None else offered
     runs_before = ledger.greatest("load_run") or 0
     if runs_before:
         files = files.join(ledger.read(), "_source_file", "left_anti")
-    run = runs_before + 1
+    run = max(run, runs_before + 1)
     rows = table.with_generated(rows.withColumn("load_run", F.lit(run)))
     first_arrival = in_utc(files.agg(F.min("arrived_at")).first()[0])
     if first_arrival is None:
@@ -89,7 +99,7 @@ def extend_keys(table: Table, members: DataFrame, natural_key: Sequence[str], ke
     return table.append(number_rows(members, natural_key, key, start=(last_key or 0) + 1))
 
 
-def _remove_beyond(table: Table, column: str, mark: str) -> None:
+def remove_beyond(table: Table, column: str, mark: str) -> None:
     """Undo a stopped append, including files in partitions that it did not get to register."""
     if table.spec.partition_by:
         table.spark.catalog.recoverPartitions(table.name)

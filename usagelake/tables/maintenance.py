@@ -3,53 +3,58 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Collection, Sequence
+from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from usagelake.operators.joins import null_safe_join
-from usagelake.operators.layout import in_ranges, in_z_order
+from usagelake.operators.layout import clustered, in_z_order
 from usagelake.operators.reports import report_rows
 from usagelake.storage import materialize
+from usagelake.tables.listing import data_files
+from usagelake.tables.partitions import PartitionValue
 from usagelake.tables.retention import RETENTION, expire_files
 from usagelake.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 
-def file_summary(table: Table) -> DataFrame:
+def file_summary(table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
     """The number of data ``files`` and their ``bytes``, per partition if the table has any."""
-    partition = _partition_columns(table)
-    files = table.read().where("_metadata.row_index = 0").select(*partition, "_metadata.file_size")
-    return files.groupBy(*partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    groups = data_files(table, partitions).groupBy(*_partition_columns(table))
+    return groups.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for, and no others.
+def compact(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, among: Collection[PartitionValue] | None = None
+) -> DataFrame:
+    """Rewrite those partitions, ``among`` some or all, that have more files than their size calls for.
 
     Returns the ``file_summary`` from before, with the number of files ``needed``.
     """
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    summary = materialize(file_summary(table).withColumn("needed", needed))
-    scattered = summary.where("files > needed").collect()
+    summary = materialize(file_summary(table, among).withColumn("needed", needed))
     column, order = table.spec.partition_by, table.spec.cluster_by
+    named = summary.withColumn(column, table.partitions.as_text()) if column else summary
+    scattered = named.where("files > needed").collect()
     if scattered and column:
         partitions = [row[column] for row in scattered]
         stored = table.read().where(table.partitions.among(partitions))
         table.replace_partitions(_in_needed_files(stored, column, scattered), partitions, distribute=False)
     elif scattered:
         stored, files = table.read(), scattered[0].needed
-        table.overwrite(in_ranges(stored, order, files) if order else stored.repartition(files), distribute=False)
+        table.overwrite(clustered(stored, order, files) if order else stored.repartition(files), distribute=False)
     return summary
 
 
-def tidy(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
-    """Compact a table and expire its old files. Returns the inventory of ``expire_files``."""
-    compact(table)
-    return expire_files(table, retention, now)
+def tidy(table: Table, retention: timedelta = RETENTION) -> DataFrame:
+    """Compact what this run has written since it last tidied, and return the inventory of ``expire_files``."""
+    compact(table, among=frozenset(table.written_partitions))
+    table.written_partitions.clear()
+    return expire_files(table, retention)
 
 
 def cluster(

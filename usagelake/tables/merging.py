@@ -8,22 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelake.functions.dates import in_utc
 from usagelake.operators.dedup import first_per_key
 from usagelake.operators.joins import with_key_in, without_key_in
 from usagelake.storage import OwnPath, materialize_measured, shared_folder
-from usagelake.tables.partitions import PartitionValue
+from usagelake.tables.periods import during, in_slabs
 from usagelake.tables.table import Table
 
-# Changes on more days than this are a backfill, for which skipping files within the days gains little.
-_MOST_TIME_SPANS = 32
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -42,8 +36,8 @@ class Merge:
     rows: DataFrame
     arriving: DataFrame
     leaving: DataFrame
-    partitions: frozenset[PartitionValue] | None = None
-    extended: frozenset[PartitionValue] = frozenset()
+    partitions: frozenset[str | None] | None = None
+    extended: frozenset[str | None] = frozenset()
     scratch: OwnPath | None = None
 
     def apply(self) -> int:
@@ -73,6 +67,7 @@ def merge(
     *,
     keep: Column | str = "true",
     order: Sequence[Column | str] = (),
+    candidates: DataFrame | None = None,
 ) -> int:
     """Merge the changes into the table on ``key``, and return the number of rows written. Null keys match.
 
@@ -86,10 +81,19 @@ def merge(
         keep: a change that does not meet this condition deletes its key.
         order: of a key's changes and its stored row, the first in this order stays, whenever each arrived.
             Without an order, a change always replaces the stored row.
+        candidates: a part of the table that is known to have all stored rows of the changed keys. Only it is searched.
     """
-    if _is_unfilled(table):
+    if _is_unfilled(table) and not table.spec.slab_rows:
         return _first_fill(table, _one_per_key(table, changes, key, order).where(keep)).apply()
-    return prepare_merge(table, changes, key, keep=keep, order=order).apply()
+    return prepare_merge(table, changes, key, keep=keep, order=order, candidates=candidates).apply()
+
+
+def insert(table: Table, rows: DataFrame) -> int:
+    """Add rows that were chosen by looking at the table itself. After a stop, it shows all that was stored."""
+    scratch = OwnPath(table.spark, shared_folder(table.spark))
+    rows = in_slabs(table, materialize_measured(table.with_generated(rows), scratch.location))
+    touched = table.partitions.values_in(rows)
+    return Merge(table, rows, rows, rows.limit(0), touched, touched & table.partitions.stored(), scratch).apply()
 
 
 def prepare_merge(
@@ -99,6 +103,7 @@ def prepare_merge(
     *,
     keep: Column | str = "true",
     order: Sequence[Column | str] = (),
+    candidates: DataFrame | None = None,
 ) -> Merge:
     """Work out what ``merge`` would do, for a caller that has to act on it first.
 
@@ -106,12 +111,14 @@ def prepare_merge(
     they are small, the stored rows are joined with them where they lie, and are not shuffled by key.
     """
     scratch = OwnPath(table.spark, shared_folder(table.spark))
-    changes = materialize_measured(_one_per_key(table, changes, key, order), scratch.location)
+    changes = in_slabs(table, materialize_measured(_one_per_key(table, changes, key, order), scratch.location))
     if _is_unfilled(table):
         return replace(_first_fill(table, changes.where(keep)), scratch=scratch)
 
-    stored, column = table.read(), table.spec.partition_by
-    matched = with_key_in(stored.where(_within_reach(table, changes, key)), changes, key)
+    stored, column, time = table.read(), table.spec.partition_by, table.spec.dated_by
+    if candidates is None:
+        candidates = during(table, changes, time, time) if time in key else stored
+    matched = with_key_in(candidates, changes, key)
     judged = _judged(matched, changes, key, order) if order else matched.withColumn("_stands", F.lit(False))
     place = (name for name in stored.columns if name in (*key, column))
     contested = materialize_measured(judged.select(*place, "_stands"), scratch.location)
@@ -122,11 +129,12 @@ def prepare_merge(
     if not column:
         return Merge(table, rows, arriving, with_key_in(stored, superseded, key), scratch=scratch)
 
-    effects = superseded.select(column, F.lit(True)).union(arriving.select(column, F.lit(False))).distinct().collect()
+    value = table.partitions.as_text()
+    effects = superseded.select(value, F.lit(True)).union(arriving.select(value, F.lit(False))).distinct().collect()
     touched = frozenset(partition for partition, _ in effects)
     shrinking = {partition for partition, loses_rows in effects if loses_rows}
     leaving = with_key_in(stored.where(table.partitions.among(shrinking)), superseded, key)
-    return Merge(table, rows, arriving, leaving, touched, table.partitions.existing(touched - shrinking), scratch)
+    return Merge(table, rows, arriving, leaving, touched, (touched - shrinking) & table.partitions.stored(), scratch)
 
 
 def _one_per_key(table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -144,19 +152,6 @@ def _first_fill(table: Table, rows: DataFrame) -> Merge:
     return Merge(table, rows, arriving=rows, leaving=rows.limit(0))
 
 
-def _within_reach(table: Table, changes: DataFrame, key: Sequence[str]) -> Column:
-    """A filter that lets the scan skip the days and files in which no changed key can lie."""
-    if table.spec.dated_by not in key:
-        return F.lit(True)
-    time = F.col(table.spec.dated_by)
-    spans = changes.groupBy(table.spec.partition_by).agg(F.min(time), F.max(time)).collect()
-    in_days = table.partitions.among([day for day, _, _ in spans])
-    if len(spans) > _MOST_TIME_SPANS:
-        return in_days
-    in_spans = (time.between(in_utc(first), in_utc(last)) for _, first, last in spans if first)
-    return in_days & reduce(or_, in_spans, time.isNull())
-
-
 def _judged(matched: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each matched row, and whether it ``_stands`` against its change.
 

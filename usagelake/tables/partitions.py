@@ -1,4 +1,8 @@
-"""The catalog's list of a table's partitions."""
+"""The catalog's list of a table's partitions.
+
+Partition values come back as Spark's own text for them, or ``None``, because Python cannot hold every date that Spark
+can. They may be given as text, dates or numbers.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from usagelake import storage
 from usagelake.concurrency import in_parallel
-from usagelake.functions.quoting import quote_name, quote_text
+from usagelake.functions.quoting import column_named, quote_name, quote_text
 
 PartitionValue = date | int | str | None
 
@@ -28,21 +32,26 @@ class Partitions:
     table: str
     column: str
 
+    def stored(self) -> frozenset[str | None]:
+        return frozenset(_value_in(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect())
+
     def count(self) -> int:
-        return len(self._stored())
+        return len(self.stored())
 
-    def last_day(self) -> date | None:
+    def last_day(self) -> str | None:
         """The latest partition of a table that is partitioned by date."""
-        return max(map(date.fromisoformat, self._stored() - {_NULL}), default=None)
+        return max(self.stored() - {None}, key=lambda day: [*map(int, day.rsplit("-", 2))], default=None)
 
-    def existing(self, values: Collection[PartitionValue]) -> frozenset[PartitionValue]:
-        """Those of the values for which there is a partition."""
-        stored = self._stored()
-        return frozenset(value for value in values if _as_text(value) in stored)
+    def as_text(self) -> Column:
+        return column_named(self.column).cast("string")
+
+    def values_in(self, rows: DataFrame) -> frozenset[str | None]:
+        """The partitions that the rows fall in."""
+        return frozenset(value for (value,) in rows.select(self.as_text()).distinct().collect())
 
     def among(self, values: Collection[PartitionValue]) -> Column:
         """A filter for these partitions, with which a read skips all others."""
-        known = ", ".join(_literal(value) for value in values if value is not None)
+        known = ", ".join(quote_text(str(value)) for value in values if value is not None)
         column = quote_name(self.column)
         tests = [f"{column} IN ({known})"] if known else []
         if None in values:
@@ -55,7 +64,7 @@ class Partitions:
     def switch_to(self, folder: str, replaced: Collection[PartitionValue] | None = None) -> None:
         """Point the partitions that the folder holds at it, and drop the others, or the others of ``replaced``."""
         written = {_value_in(name): f"{folder}/{name}" for name in storage.list_names(self.spark, folder)}
-        stored = self._stored()
+        stored = self.stored()
         if added := written.keys() - stored:
             self._alter("ADD", *(f"{self._clause(value)} LOCATION {quote_text(written[value])}" for value in added))
         moves = (f"{self._clause(value)} SET LOCATION {quote_text(written[value])}" for value in stored & set(written))
@@ -64,25 +73,23 @@ class Partitions:
         if emptied := outdated - written.keys():
             self._alter("DROP", ", ".join(map(self._clause, emptied)))
 
-    def _stored(self) -> set[str]:
-        return {_value_in(name) for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()}
-
     def _alter(self, *words: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.table} {' '.join(words)}")
 
-    def _clause(self, text: str) -> str:
-        return f"PARTITION ({quote_name(self.column)} = {'null' if text == _NULL else quote_text(text)})"
+    def _clause(self, text: str | None) -> str:
+        return f"PARTITION ({quote_name(self.column)} = {'null' if text is None else quote_text(text)})"
 
 
-def _literal(value: PartitionValue) -> str:
-    if isinstance(value, date):
-        return f"DATE '{value}'"
-    return quote_text(value) if isinstance(value, str) else str(value)
+def value_in_path(path: Column) -> Column:
+    """The partition, as text, of the data file at a path."""
+    escaped = F.regexp_extract(path, "=([^/]*)/[^/]*$", 1)
+    return F.nullif(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))), F.lit(_NULL))
 
 
-def _as_text(value: PartitionValue) -> str:
-    return _NULL if value is None else str(value)
+def _as_text(value: PartitionValue) -> str | None:
+    return None if value is None else str(value)
 
 
-def _value_in(name: str) -> str:
-    return unquote(name.partition("=")[2])
+def _value_in(name: str) -> str | None:
+    text = unquote(name.partition("=")[2])
+    return None if text == _NULL else text

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelake.storage import materialize
+from usagelake.tables.listing import data_files
 from usagelake.tables.spec import TableSpec
 from usagelake.tables.table import Table
 
@@ -52,16 +53,16 @@ def expire_files(table: Table, retention: timedelta = RETENTION, now: datetime |
 
 def _with_time_replaced(table: Table, inventory: Table, now: datetime) -> DataFrame:
     table.refresh()
-    file = F.substring_index("_metadata.file_path", f"/{table.spec.name}/", -1).alias("file")
+    file = F.substring_index("path", f"/{table.spec.name}/", -1).alias("file")
     listing = table.spark.read.load(table.folder, "binaryFile", recursiveFileLookup=True)
-    in_use = table.read().select(file, F.lit(True).alias("in_use")).distinct()
+    in_use = data_files(table).select(file, F.lit(True).alias("in_use"))
     files = listing.select(file, F.col("length").alias("file_bytes")).join(in_use, "file", "left")
 
     first_missed = F.lit(now)
     if inventory.exists():
         files = files.join(inventory.read().select("file", "replaced_at"), "file", "left")
         first_missed = F.coalesce("replaced_at", first_missed)
-    # A scan does not name files without rows, so the table's current folder is in use as a whole.
+    # New partitions are appended to the table's current folder, so that is in use as a whole.
     is_current = F.col("file").startswith(table.location().rpartition("/")[2])
     replaced_at = F.when(F.isnull("in_use") & ~is_current, first_missed)
     return files.select("file", "file_bytes", replaced_at.alias("replaced_at"))

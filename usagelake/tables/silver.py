@@ -6,18 +6,22 @@ from usagelake.functions.usage import EVENT_TYPES
 from usagelake.tables.spec import TableSpec
 
 STAMP = "_silver_timestamp"
+# About a file's worth of parsed events.
+SLAB_ROWS = 2_000_000
 
+# Every way of staging events keeps this one table, and all marts read it.
 STAGED_EVENTS = TableSpec(
     "silver",
-    "stg_events",
+    "events",
     "The latest delivery of each event, if valid",
     partition_by="event_date",
     dated_by="event_timestamp",
     stamp=STAMP,
+    defaults={"load_run": "int(NULL)"},
+)
+METERED_EVENTS = replace(
+    STAGED_EVENTS, name="metered_events", comment="Staged events with input and output tokens", defaults={}
 )
-METERED_EVENTS = replace(STAGED_EVENTS, name="metered_events", comment="Staged events with input and output tokens")
-EVENTS = replace(STAGED_EVENTS, name="events", comment="Events staged by the nightly job")
-CHANGED_DAYS = TableSpec("silver", "changed_days", "Days of silver.events that gold has yet to follow", "day DATE")
 REJECTED_EVENTS = TableSpec("silver", "rejected_events", "Events that staging dropped, and why", stamp=STAMP)
 STAGED_USERS = TableSpec(
     "silver", "stg_users", "The newest version of each user, normalised", stamp=STAMP, domain="users", pii=True
@@ -126,13 +130,21 @@ DIM_DATE = TableSpec(
 )
 
 # Written by streams.
-PARSED_VALUES = TableSpec("silver", "parsed_values", "The user-events topic in typed columns", stamp="processed_at")
+PARSED_VALUES = TableSpec(
+    "silver",
+    "parsed_values",
+    "The user-events topic in typed columns",
+    partition_by="record_date",
+    dated_by="event_timestamp",
+    stamp="processed_at",
+)
 STREAM_CLEAN_EVENTS = TableSpec(
     "silver",
     "stream_clean_events",
     "Streamed events with a user and a type, one per user and instant",
-    partition_by="event_date",
+    partition_by="slab",
     dated_by="event_timestamp",
+    slab_rows=SLAB_ROWS,
     stamp="processed_at",
 )
 EXPECTATION_LOG = TableSpec(
@@ -149,7 +161,14 @@ EXPECTATION_LOG = TableSpec(
     """,
     stamp="recorded_at",
 )
-DISTINCT_EVENTS = TableSpec("silver", "distinct_events", "Streamed events without re-sends", stamp=STAMP)
-LATEST_EVENTS = TableSpec(
-    "silver", "latest_events", "The latest record of each streamed event", partition_by="event_date", stamp=STAMP
+PARSING_LOG = replace(EXPECTATION_LOG, name="parsing_log", comment="Outcomes of the drop rules in the parsed stage")
+DISTINCT_EVENTS = TableSpec(
+    "silver",
+    "distinct_events",
+    "Streamed events without re-sends",
+    partition_by="slab",
+    dated_by="record_timestamp",
+    slab_rows=SLAB_ROWS,
+    stamp=STAMP,
 )
+LATEST_EVENTS = replace(DISTINCT_EVENTS, name="latest_events", comment="The latest record of each streamed event")

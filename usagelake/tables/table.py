@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from usagelake import storage
-from usagelake.functions.dates import in_utc, utc_date
+from usagelake.functions.dates import DAY, in_utc, period_number, utc_date
 from usagelake.functions.quoting import column_named, quote_name, quote_text
-from usagelake.operators.layout import in_ranges
+from usagelake.operators.layout import clustered
 from usagelake.session import SEARCHABLE_TIMES, SMALL_TASKS, unless_set
 from usagelake.tables import constraints, statistics
 from usagelake.tables.partitions import Partitions, PartitionValue
-from usagelake.tables.spec import TableSpec
+from usagelake.tables.spec import SLABS_PER_DAY, TableSpec
 
 if TYPE_CHECKING:
     from usagelake.tables.lakehouse import Lakehouse
@@ -52,6 +52,7 @@ class Table:
         self.name = f"{quote_name(lake.prefix + self._schema)}.{quote_name(spec.name)}"
         self.folder = lake.path(self._schema, spec.name)
         self.own_folders: list[storage.OwnPath] = []
+        self.written_partitions: set[str | None] = set()
 
     @property
     def partitions(self) -> Partitions:
@@ -98,7 +99,7 @@ class Table:
         if not self.exists():
             return None
         rows = self.read()
-        if column == self.spec.dated_by:
+        if column == self.spec.dated_by and not self.spec.slab_rows:
             rows = rows.where(self.partitions.among([self.partitions.last_day()]))
         return in_utc(rows.agg(F.max(column)).first()[0])
 
@@ -127,12 +128,17 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toNullable().toDDL()})")
 
     def with_generated(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that the table fills itself, its partition date and stamp, if the rows lack them."""
+        """Add those of the defaults, the stamp and the dated partition that the rows lack."""
         spec = self.spec
-        if spec.dated_by and spec.partition_by not in rows.columns:
-            rows = rows.withColumn(spec.partition_by, utc_date(spec.dated_by))
-        if spec.stamp and spec.stamp not in rows.columns:
-            rows = rows.withColumn(spec.stamp, F.current_timestamp())
+        generated = {name: F.expr(default) for name, default in spec.defaults.items()}
+        if spec.stamp:
+            generated[spec.stamp] = F.current_timestamp()
+        if spec.slab_rows:
+            generated[spec.partition_by] = period_number(spec.dated_by, DAY) * SLABS_PER_DAY
+        elif spec.dated_by:
+            generated[spec.partition_by] = utc_date(spec.dated_by)
+        for name in [name for name in generated if name not in rows.columns]:
+            rows = rows.withColumn(name, generated[name])
         return rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -190,8 +196,7 @@ class Table:
         stored, column = self.read(), self.spec.partition_by
         kept = stored.where(~condition.eqNullSafe(True))
         if column:
-            affected = stored.where(condition).select(column).distinct().collect()
-            self.replace_partitions(kept, [value for (value,) in affected])
+            self.replace_partitions(kept, self.partitions.values_in(stored.where(condition)))
         else:
             self.overwrite(kept)
 
@@ -214,7 +219,7 @@ class Table:
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         if self.spec.cluster_by:
             # Finding the ranges reads the rows once more, so they are not computed twice for it.
-            return in_ranges(storage.materialize(rows), [*partition, *self.spec.cluster_by])
+            return clustered(storage.materialize(rows), self.spec.cluster_by, within=partition)
         return rows.hint("rebalance", *partition) if partition else rows
 
     def _write(
@@ -227,14 +232,17 @@ class Table:
         """Arrange the rows in files, save them, and count them on the way. ``staying`` rows remain stored."""
         self._require_writable()
         spec, counter = self.spec, Observation()
+        partition = F.array(self.partitions.as_text()) if spec.partition_by else F.lit(None).cast("array<string>")
+        tallies = F.count("*").alias("n"), F.flatten(F.collect_set(partition)).alias("partitions")
         with constraints.reported():
             constraints.require_unique(rows if staying is None else staying.union(rows), spec.unique, self.label)
-            rows = (self._distributed(rows) if distribute else rows).observe(counter, F.expr("count(*) AS n"))
+            rows = (self._distributed(rows) if distribute else rows).observe(counter, *tallies)
             if spec.cluster_by:
                 rows = rows.sortWithinPartitions(*filter(None, [spec.partition_by, *spec.cluster_by]))
             with unless_set(rows.sparkSession, SEARCHABLE_TIMES | (SMALL_TASKS if spec.partition_by else {})):
                 save(rows.write)
-        written = counter.get["n"]
+        written, partitions = counter.get.values()
+        self.written_partitions.update(partitions)
         log.info("Wrote %d rows to %s", written, self.label)
         return written
 
