@@ -34,7 +34,7 @@ OPERATORS = {
         docs, train_lattice_model(docs, vocabulary, text_col=TEXT), text_col=TEXT
     ),
 }
-WORKING_NAMES = "id text text_hash line position word n seed start host template html url root group key row col".split()
+WORKING_NAMES = "id text text_hash line position word n seed start host template html url root group key row".split()
 
 
 @pytest.fixture(scope="module")

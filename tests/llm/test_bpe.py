@@ -32,7 +32,7 @@ def assert_same_ids(ours, library, texts):
 
 
 def test_contractions_white_space_and_special_tokens_split_as_in_the_library(ours, library):
-    parts = [*"' s t re ve m ll d S l a 7 ½ . é 語 😀 <|endoftext|> <| |>".split(), " ", "  ", "\n", "\t", "\xa0", "\x1c"]
+    parts = [*"' s t re ve m ll d S l a 7 ½ . é 語 😀 <|endoftext|> <| |>".split(), "  ", *" \n\t\xa0\x1c"]
     assert_same_ids(ours, library, mixtures(parts, 20_000, 9))
 
 
@@ -63,7 +63,8 @@ def test_arbitrary_merge_rules_including_ones_that_never_apply(tmp_path, seed):
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path, library):
-    (path := tmp_path / "tokenizer.json").write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "NFC"}}))
+    path = tmp_path / "tokenizer.json"
+    path.write_text(json.dumps(json.loads(library.to_str()) | {"normalizer": {"type": "NFC"}}))
     with pytest.raises(ValueError, match="plain byte-level"):
         ByteBpe(str(path))
 

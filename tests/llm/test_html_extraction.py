@@ -27,7 +27,8 @@ LAYOUTS = {
 def made_up_page(layout, n):
     """The HTML and the expected text of a page."""
     blocks = [prose((n, "title"), 5), *(prose((n, k), 30) for k in range(1 + n % 4))]
-    comments = (f"<div class=g><div class=h>{prose((n, k), 1)}</div><p>{prose((k, n, 0), 45)}</div>" for k in range(n % 5))
+    comment = "<div class=g><div class=h>{}</div><p>{}</div>"
+    comments = (comment.format(prose((n, k), 1), prose((k, n, 0), 45)) for k in range(n % 5))
     parts = {
         "title": blocks[0],
         "body": "".join(f"<p>{block}</p>" for block in blocks[1:]),
@@ -64,7 +65,8 @@ def test_a_stored_template_removes_what_a_page_alone_cannot_show(spark):
 
 def test_copies_of_one_page_keep_their_article(spark):
     markup, expected = made_up_page("labelled", 3)
-    assert {row.text for row in extract_main_text(pages(spark, [("http://a.example/", markup)] * 9)).collect()} == {expected}
+    copies = pages(spark, [("http://a.example/", markup)] * 9)
+    assert {row.text for row in extract_main_text(copies).collect()} == {expected}
 
 
 @pytest.mark.parametrize(

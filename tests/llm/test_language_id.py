@@ -34,13 +34,14 @@ def ngrams_of(text):
 def test_posteriors_equal_those_of_naive_bayes_without_hashing(spark):
     model = trained(spark, LESSONS, features=NGrams(hash_bits=20))
     assert model.languages == ("de", "en", "ru")
-    counts = {lang: sum((ngrams_of(text) for each, text in LESSONS if each == lang), Counter()) for lang in model.languages}
+    lessons = {lang: [text for each, text in LESSONS if each == lang] for lang in model.languages}
+    counts = {lang: sum(map(ngrams_of, texts), Counter()) for lang, texts in lessons.items()}
     for text in ("Die", "in", "t-e", "дети the"):
         seen = [gram for gram in ngrams_of(text).elements() if any(gram in own for own in counts.values())]
-        odds = {
-            lang: ((1 + (lang == "en")) * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**20) for gram in seen)) ** 0.25
-            for lang, own in counts.items()
-        }
+        odds = {}
+        for lang, own in counts.items():
+            likelihood = math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**20) for gram in seen)
+            odds[lang] = (len(lessons[lang]) * likelihood) ** 0.25
         result, best = model.predict(pa.array(["before", text, "after"])), max(odds, key=odds.get)
         assert result["lang_pred"][1].as_py() == best
         assert result["score"][1] == pytest.approx(odds[best] / sum(odds.values()), rel=1e-4)
@@ -76,7 +77,8 @@ def test_a_column_of_countless_labels_is_refused(spark):
 
 
 def test_held_out_accuracy(spark, medium_inputs):
-    rows = predicted_languages(spark, medium_inputs).join(read_corpus(spark, medium_inputs, "documents"), "doc_id").collect()
+    docs = read_corpus(spark, medium_inputs, "documents")
+    rows = predicted_languages(spark, medium_inputs).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)

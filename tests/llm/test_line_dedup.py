@@ -21,7 +21,8 @@ def test_the_sample_equals_its_sql(spark, medium_inputs):
 
 
 def test_odd_lines_equal_their_sql(spark, tmp_path):
-    lines = [BANNER, BANNER.upper(), "É" + BANNER, "é" + BANNER.upper(), "😀" * 39, "😀" * 40, "\n", "\n", "\r\n", " \x0b", "\xa0"]
+    lines = [BANNER, BANNER.upper(), "É" + BANNER, "é" + BANNER.upper(), "😀" * 39, "😀" * 40]
+    lines += ["\n", "\n", "\r\n", " \x0b", "\xa0"]
     documents(spark, [*ODD_TEXTS, *mixtures(lines, 150, 5)]).write.parquet(str(tmp_path / "documents.parquet"))
     assert_equals_its_sql(spark, tmp_path, "documents.parquet/*.parquet")
 

@@ -30,7 +30,7 @@ def write_corpus(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    rows = [(doc_id, text, "en" if doc_id else None, None, text and len(text) or None) for doc_id, text in TEXTS.items()]
+    rows = [(n, text, "en" if n else None, None, len(text) if text else None) for n, text in TEXTS.items()]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[1]])
 
 

@@ -8,19 +8,22 @@ from usagelake.llm.repetition import QualityRules, measure_repetition
 from usagelake.sources.inputs import input_location
 
 
+def chars_in(lines):
+    return sum(len(line.strip(" \t\r\x0b\x0c")) for line in lines)
+
+
 def measured_plainly(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     duplicates = [line for at, line in enumerate(lines) if line in lines[:at]]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     counts = Counter(windows)
-    duplicate_chars, line_chars = (sum(len(line.strip(" \t\r\x0b\x0c")) for line in each) for each in (duplicates, lines))
     measures = {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(map((text or "").count, "#*$%&|<>")),
         "n_dup_lines": len(duplicates),
         "n_repeat_words": len({at + step for at, run in enumerate(windows) if counts[run] > 1 for step in range(8)}),
-        "line_coverage": duplicate_chars / max(line_chars, 1),
+        "line_coverage": chars_in(duplicates) / max(chars_in(lines), 1),
     }
     for n in QualityRules().max_ngram_coverage:
         first = {}
@@ -55,6 +58,7 @@ def test_each_rule_has_its_limit(spark):
 
 
 def test_the_verdict_agrees_with_the_labels(spark, large_inputs):
-    judged = repetition_quality(spark, large_inputs).join(spark.read.parquet(input_location(large_inputs, "labels")), "doc_id")
+    labels = spark.read.parquet(input_location(large_inputs, "labels"))
+    judged = repetition_quality(spark, large_inputs).join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.95 and kept[0] < 0.25

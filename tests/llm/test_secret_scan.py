@@ -59,8 +59,8 @@ def test_incremental_entropy_equals_counting_each_window_afresh(spark, character
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda each: each.kind)
 def test_random_keys_of_each_class_are_found_under_that_class(spark, characters):
     texts = [f"😀 key {random_run(characters, 40, seed)}." for seed in range(100)]
-    found = [(characters.kind, 6, 46) in map(tuple, row.secrets) for row in find_secrets(documents(spark, texts)).collect()]
-    assert sum(found) >= 98
+    rows = find_secrets(documents(spark, texts)).collect()
+    assert sum((characters.kind, 6, 46) in map(tuple, row.secrets) for row in rows) >= 98
 
 
 def test_padding_does_not_hide_a_key(spark):

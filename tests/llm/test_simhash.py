@@ -42,7 +42,8 @@ def test_links_connect_what_all_close_pairs_would(spark, many_tasks, max_distanc
     chance = random.Random(max_distance)
     values = [0, 2**63, 2**64 - 1, *(chance.getrandbits(64) for _ in range(100))]
     for _ in range(700):
-        values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), max_distance + chance.randint(0, 1))))
+        flipped = chance.sample(range(64), max_distance + chance.randint(0, 1))
+        values.append(chance.choice(values) ^ sum(1 << bit for bit in flipped))
     values += [values[5] ^ chance.getrandbits(64) & 0x1111_1111_1111_1111 for _ in range(200)]
     fingerprints = np.unique(np.array(values, np.uint64))
 
@@ -70,9 +71,10 @@ def test_groups_of_the_sample_equal_those_of_all_pairs(spark, medium_inputs, sam
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     long, other, lone = prose(1, 3000), prose(2, 50), prose(3, 50)
-    rows = [(None, long), (4, f"{long} more"), (2, long.upper()), (2, long.upper()), (2, other), (None, lone), (9, None), (8, " ")]
-    ids, texts = zip(*rows)
+    copies = [(None, long), (4, f"{long} more"), (2, long.upper()), (2, long.upper())]
+    ids, texts = zip(*copies, (2, other), (None, lone), (9, None), (8, " "))
     docs = documents(spark, texts, ids)
     kept = list(map(tuple, drop_near_duplicates(docs).collect()))
     assert sorted(kept, key=str) == sorted([(2, long.upper()), (2, other), (None, lone), (8, " ")], key=str)
-    assert sorted((row.component_id for row in near_duplicate_groups(docs).collect()), key=str) == [2] * 5 + [8, 8, None]
+    components = (row.component_id for row in near_duplicate_groups(docs).collect())
+    assert sorted(components, key=str) == [2] * 5 + [8, 8, None]

@@ -2,7 +2,7 @@
 
 A spaced seed is a hash of the tokens under the ones of a fixed mask; the tokens under its zeros may differ. Seeds of
 documents are joined with seeds of the benchmark, and every hit is then verified token by token on its surroundings.
-A bitmap of bounded size stops almost all seeds of the corpus before the join, so the corpus is scanned but not shuffled.
+A bitmap of bounded size stops almost all seeds of the corpus before the join, so the search shuffles no text.
 """
 
 from __future__ import annotations

@@ -106,9 +106,9 @@ def _links_of_task(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 class _Forest:
-    """Binary trees over runs of ``members``. Node i covers ``low[i]:high[i]``; its children are ``child[i]`` and the next.
+    """Binary trees over runs of ``members``. Node i covers ``low[i]:high[i]``, and has ``child[i]`` and the next.
 
-    A run that has its ``border`` inside is two groups, which are searched against each other but not within themselves.
+    A run with its ``border`` inside is two groups, which are searched against each other but not within themselves.
     """
 
     def __init__(self, members: np.ndarray, offsets: np.ndarray, borders: np.ndarray):

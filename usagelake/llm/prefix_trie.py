@@ -56,7 +56,8 @@ def _beyond_shared_prefix(data: np.ndarray, offsets: np.ndarray, depths: np.ndar
     lengths = np.diff(offsets)
     previous_lengths = np.repeat(np.append(np.int32(0), lengths)[:-1], lengths)
     above = np.arange(len(data), dtype=np.int32) - previous_lengths
-    differences = np.append(np.int32(0), np.cumsum((depths >= previous_lengths) | (data != data[above]), dtype=np.int32))
+    differs = (depths >= previous_lengths) | (data != data[above])
+    differences = np.append(np.int32(0), np.cumsum(differs, dtype=np.int32))
     return differences[1:] > np.repeat(differences[offsets[:-1]], lengths)
 
 

@@ -30,7 +30,7 @@ _UNITS = 1 << 32
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is suspect if some ``window`` characters of it have ``min_bits`` of entropy per character."""
+    """A run of ``alphabet`` is suspect if some ``window`` characters of it have an entropy of ``min_bits``."""
 
     kind: str
     alphabet: str
@@ -89,31 +89,29 @@ def find_secrets(
     assigned = _spans(F.filter(_matches(F.col(text), _ASSIGN), long_enough), 0)
     others = F.flatten(F.transform(_matches(F.col(text), _runs_of(alphabet, shortest)), within))
     kinds = F.lit([*BASE_KINDS, *(each.kind for each in classes)])
-    secrets = F.transform(
-        F.sort_array(F.concat(assigned, others)),
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    ordered = F.sort_array(F.concat(assigned, others))
+    secrets = F.transform(ordered, lambda span: _struct(kind=kinds[span["rank"]], start=span["start"], end=span["end"]))
     return docs.withColumn(text, text_of(text_col)).withColumn("secrets", secrets).drop(text)
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The greatest Shannon entropy, in bits, of any window of a string over the class's alphabet; null if too short.
 
-    With counts c, the entropy is ``log2(window) - sum(c * log2(c)) / window``. A slide of the window changes two counts,
-    so the sum is updated by two looked-up terms.
+    With counts c, the entropy is ``log2(window) - sum(c * log2(c)) / window``. A slide of the window changes two
+    counts, so the sum is updated by two looked-up terms.
     """
     terms = [round(count * math.log2(count or 1) * _UNITS) for count in range(characters.window + 2)]
     growth = F.array(*(F.lit(after - before).cast("long") for before, after in pairwise(terms)))
 
     def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.cast("long").alias("total"), least.cast("long").alias("least"))
+        return _struct(counts=counts, total=total.cast("long"), least=least.cast("long"))
 
     def scan(symbols: Column) -> Column:
         def slide(old: Column, at: Column) -> Column:
             entering, leaving, counts = symbols[at], F.get(symbols, at - characters.window), old["counts"]
             change = growth[counts[entering]] - F.coalesce(growth[counts[leaving] - 1], F.lit(0))
             total = old["total"] + F.when(entering == leaving, 0).otherwise(change)
-            counts = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - i.eqNullSafe(leaving).cast("int"))
+            counts = F.transform(counts, lambda n, symbol: n + _is(symbol, entering) - _is(symbol, leaving))
             return state(counts, total, F.when(at + 1 >= characters.window, F.least(old["least"], total)))
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0), F.lit(None))
@@ -138,23 +136,19 @@ def _runs_of(alphabet: str, shortest: int) -> str:
 
 
 def _spans(matches: Column, rank: int) -> Column:
-    def span(match: Column) -> Column:
-        end = match["start"] + F.length(match["text"])
-        return F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-
-    return F.transform(matches, span)
+    return F.transform(matches, lambda match: _struct(start=match["start"], rank=F.lit(rank), end=match["end"]))
 
 
 def _matches(text: Column, pattern: str, origin: Column | int = 0) -> Column:
-    """The ``text`` and ``start`` of every match. Spark gives no positions, so they are added up from the gaps."""
+    """The ``text``, ``start`` and ``end`` of every match. Spark gives no positions, so the gaps are added up."""
+
+    def placed(match: Column, end: Column) -> Column:
+        return _struct(text=match, start=origin + end - F.length(match), end=origin + end)
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = _let(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
-        pairs = F.zip_with(
-            found, ends, lambda match, end: F.struct(match.alias("text"), (origin + end - F.length(match)).alias("start"))
-        )
-        return F.when(F.size(found) > 0, pairs).otherwise(F.array())
+        return F.when(F.size(found) > 0, F.zip_with(found, ends, placed)).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
@@ -169,6 +163,14 @@ def _running_sums(values: Column) -> Column:
     return F.aggregate(F.transform(doublings, lambda n: F.pow(F.lit(2), n).cast("int")), values, add_earlier)
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _is(symbol: Column, other: Column) -> Column:
+    return symbol.eqNullSafe(other).cast("int")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` and the lambdas inside it refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]

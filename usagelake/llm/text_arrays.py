@@ -27,7 +27,7 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
 
 
 def sums(owners: np.ndarray, values: np.ndarray | None, n_rows: int) -> np.ndarray:
-    """The sum of the whole numbers of each row, or without ``values`` the number of its elements."""
+    """The sum of the whole numbers of each row or, without ``values``, the number of its elements."""
     return np.bincount(owners, values, n_rows).astype(np.int64)
 
 
