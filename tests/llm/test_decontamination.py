@@ -67,6 +67,10 @@ def test_neighbouring_documents_do_not_add_up_to_an_overlap(spark):
     assert find_overlaps(docs, benchmark(spark, [ITEM])).isEmpty()
 
 
+def test_a_repetitive_item_in_a_repetitive_document_is_not_compared_at_all_pairs_of_places(spark):
+    assert flags(spark, ["0 1 " * 3_000, "0 2 " * 3_000], ["0 1 " * 20_000]) == [True, False]
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     docs = documents(spark, [ITEM, "clean", ITEM, "tidy", None], [1, 1, None, None, None])
     kept = drop_contaminated(docs, benchmark(spark, [ITEM, None, ""], [None, 1, 2]))

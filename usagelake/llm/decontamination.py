@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from usagelake.llm import text_arrays as arrays
 from usagelake.llm.rows import ROW_KEY, join_findings, keyed_texts
 from usagelake.llm.tasks import Columns, blocks, map_batches
+from usagelake.operators.dedup import first_per_key
 from usagelake.storage import materialize_measured
 
 # Scripts that put no blanks between words. Each of their characters is a token.
@@ -75,7 +76,9 @@ def find_overlaps(
     document from the first verified seed to the last, end exclusive), ``n_tokens`` in that span, and ``item_share``,
     which relates them to the item's length. Repeated rows of either table add no rows.
     """
-    items = materialize_measured(_seeds(keyed_texts(benchmark, "item_id", "text").distinct(), rule))
+    # Seeds with the same surroundings verify alike. Keeping one stops a repetitive item from multiplying its hits.
+    item_seeds = _seeds(keyed_texts(benchmark, "item_id", "text"), rule)
+    items = materialize_measured(first_per_key(item_seeds, [*ROW_KEY, "seed", "context"], ["first"]))
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap_of(items))
     hits = _seeds(keyed_texts(docs, id_col, text_col), rule, bitmap).alias("doc").join(items.alias("item"), "seed")
     needed = F.least(F.lit(rule.window - rule.max_substitutions), "item.length")
