@@ -2,6 +2,7 @@ import html
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import in_order, mixtures, prose
 from usagelake.llm.html_extraction import deduce_templates, extract_main_text
@@ -19,6 +20,10 @@ LAYOUTS = {
         <div class=f>{comments}</div>""",
     "nameless": "<div>{menu}</div><div><h1>{title}</h1>{body}</div><div>{advert}</div><div><p>{legal}</p></div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>Contact</table></form>",
+    "all_in_one": """<title>{title} | Site</title><div class=k><h2>{title}</h2><div class=l>{advert}</div>{body}
+        <ul><li>{menu}</ul><div class=m>{comments}</div></div>""",
+    "blog": """<div class=post><div class=post-header><h1>{title}</h1><p>{advert}</div>
+        <div class=post-body>{body}</div></div><div class=w>{comments}</div>""",
     "headline_apart": """<div class="page has-sidebar"><div class=t><h1>{title}</h1></div><div class=u>{body}</div>
         <div class=v>{advert}</div></div>""",
 }
@@ -82,6 +87,8 @@ def test_copies_of_one_page_keep_their_article(spark):
         ("<article><p>twice<p>twice</article><footer>no", "twice\ntwice"),
         ("<nav>only a menu</nav><article></article>", ""),
         ("<p>cut <a href=", "cut"),
+        ('<pre>x <span class="comment"># why</span></pre>', "x # why"),
+        ("<div><h1>a</h1><p>long lead<div><div><h2>b</h2><p>c</div><div><h2>d</h2><p>e", "a\nlong lead\nb\nc\nd\ne"),
     ],
 )
 def test_markup(markup, expected):
@@ -105,3 +112,13 @@ def test_the_sample_gives_exactly_its_articles(spark, medium_inputs):
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup[row.page_id])[1])
         expected = "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
         assert (row.text, row.n_chars) == (expected, len(expected))
+
+
+def test_the_templates_alone_find_those_articles_when_no_tag_or_name_gives_them_away(spark, large_inputs):
+    disguised = F.col("html")
+    telling = "(nav|article|footer)>"
+    for old, new in ((f"<{telling}", "<div id=x$1>"), (f"</{telling}", "</div>"), ('"ad"', "w"), ("(</?)h1>", "$1p>")):
+        disguised = F.regexp_replace(disguised, old, new)
+    found = extract_main_text(read_corpus(spark, large_inputs, "pages").withColumn("html", disguised))
+    expected = page_articles(spark, large_inputs).select("page_id", "text")
+    assert expected.exceptAll(found.select("page_id", "text")).isEmpty()

@@ -16,19 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from usagelake.llm.html_pages import Page
-from usagelake.llm.html_templates import Template, Token, deduce_template, main_text, tokens_of
+from usagelake.llm.html_templates import Kind, Slot, Template, Token, deduce_template, main_text, tokens_of
 from usagelake.llm.rows import scratch_name, text_of
 from usagelake.llm.tasks import Columns, annotate, blocks, map_batches
 from usagelake.operators.joins import skew_join
 from usagelake.storage import materialize_measured
 
-_SEEN_TOKENS = pa.schema(
-    {
-        "host": pa.string(),
-        "page": pa.int64(),
-        **{name: pa.bool_() if name.startswith("is_") else pa.int64() for name in Token._fields},
-    }
-)
+_SEEN_TOKENS = pa.schema({"host": pa.string(), **dict.fromkeys(["page", *Token._fields], pa.int64())})
 
 
 def deduce_templates(
@@ -42,20 +36,23 @@ def deduce_templates(
     hosted = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
     schema = from_arrow_schema(_SEEN_TOKENS).toDDL()
     seen = map_batches(hosted.withColumn("page", F.xxhash64("html")), schema, _tokens_of_task)
-    totals = seen.groupBy("host", "token", "parent", "depth", "is_text", "is_container").agg(
+    totals = seen.groupBy("host", "token", "parent", "depth", "kind").agg(
         F.xxhash64(F.sum(F.xxhash64("page", "occurrences").cast("decimal(20)"))).alias("vector"),
         F.sum("pages").alias("pages"),
         F.sum("occurrences").alias("occurrences"),
         F.max("prose").alias("prose"),
+        F.sum("shown_prose").alias("shown_prose"),
     )
     tokens = materialize_measured(totals)
 
     # Every different text counts once, so adverts and teasers that go round the host weigh little.
-    prose = tokens.where("is_text").groupBy("host", F.col("parent").alias("token")).agg(F.sum("prose").alias("prose"))
-    recurring = tokens.where("pages > 1").drop("prose")
+    lengths = ["prose", "shown_prose"]
+    texts_by_element = tokens.where(F.col("kind") == Kind.TEXT.value).groupBy("host", F.col("parent").alias("token"))
+    prose = texts_by_element.agg(*(F.sum(name).alias(name) for name in lengths))
+    recurring = tokens.where("pages > 1").drop(*lengths)
     sizes = recurring.where("depth = 0").select("host", F.col("pages").alias("host_pages"))
     frequent = skew_join(recurring, sizes, ["host"], "inner").where(F.col("pages") >= min_share * F.col("host_pages"))
-    weighed = frequent.join(prose, ["host", "token"], "left").fillna(0, "prose")
+    weighed = frequent.join(prose, ["host", "token"], "left").fillna(0, lengths)
     by_host = weighed.groupBy("host").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
     return annotate(by_host, F.col("tokens"), "template string", partial(_deduce, min_pages), 1 << 14).drop("tokens")
 
@@ -98,7 +95,8 @@ def _deduce(min_pages: int, hosts: pa.ListArray) -> Columns:
 @lru_cache(maxsize=1024)
 def _read_template(source: str | None) -> Template:
     described = json.loads(source) if source else {"slots": {}, "fixed_texts": []}
-    return Template({int(role): prose for role, prose in described["slots"].items()}, frozenset(described["fixed_texts"]))
+    slots = {int(role): slot and Slot(*slot) for role, slot in described["slots"].items()}
+    return Template(slots, frozenset(described["fixed_texts"]))
 
 
 def _extract(htmls: pa.StringArray, templates: pa.StringArray) -> Columns:

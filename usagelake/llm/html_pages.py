@@ -7,12 +7,14 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-# Elements that can hold a part of a page's layout, and those that only break the flow of text.
+# Elements that can hold a part of a page's layout, that head an article or its sections, and that end a block of text.
 CONTAINERS = frozenset("article aside center dialog div footer form header main nav section td".split())
+HEADINGS = frozenset(("h1", "h2", "h3"))
 _BLOCKS = CONTAINERS | frozenset(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup li menu ol p pre
     summary table th tr ul""".split()
@@ -30,6 +32,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies foot footer header masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -39,6 +42,7 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -102,11 +106,14 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
-        self.headline = self._assign_roles()
+        self._add_up_text()
+        headline = self._likeliest_headline(_TITLE.search(html))
+        self._assign_roles(headline)
+        self.headline = headline if headline and (headline.in_article or not headline.is_furniture) else None
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_muted:
-            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._pieces.append(_decoded(text))
             self._link_chars += len(self._pieces[-1]) * self._open[-1].in_link
 
     def _end_block(self) -> None:
@@ -120,17 +127,19 @@ class Page:
             self._end_block()
         if tag in _UNTRACKED or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        name, says_furniture, is_hidden = _read_attributes(attributes) if attributes else ("", False, False)
+        name, words, is_hidden = _read_attributes(attributes) if attributes else ("", (), False)
         while tag in _BLOCKS and ((inner := self._open[-1].element.tag) == "p" or inner in _CLOSES.get(tag, ())):
             self._close(inner)
 
         _, element, is_muted, in_link = self._open[-1]
-        is_furniture = says_furniture or tag in _FURNITURE_TAGS or tag == "form"
+        is_furniture = tag in _FURNITURE_TAGS or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
         if tag in _BLOCKS:
-            element = Element(tag, name, element, is_furniture, element.in_article or tag in ("article", "main"))
+            in_article = element.in_article or tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
+            element = Element(tag, name, element, is_furniture, in_article)
             self.elements.append(element)
-        is_muted = is_muted or is_hidden or is_furniture and tag not in _BLOCKS
-        self._open.append(_OpenTag(tag, element, is_muted, in_link or tag == "a"))
+        elif is_furniture and element.tag != "pre":
+            is_muted = True
+        self._open.append(_OpenTag(tag, element, is_muted or is_hidden, in_link or tag == "a"))
         self._open_counts[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -142,17 +151,22 @@ class Page:
             if innermost == tag:
                 return
 
-    def _assign_roles(self) -> Element | None:
-        root, *others = self.elements
+    def _add_up_text(self) -> None:
         for block in self.blocks:
             block.element.chars += len(block.text)
             block.element.link_chars += block.link_chars
-        for element in reversed(others):
+        for element in self.elements[:0:-1]:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
 
-        headings = [element for element in others if element.tag == "h1" and element.chars]
-        headline = min(headings, key=lambda each: (not each.in_article, each.parent.is_furniture), default=None)
+    def _likeliest_headline(self, title_match: re.Match | None) -> Element | None:
+        """A top heading, or a lesser one that the title repeats; if possible in an article and not in furniture."""
+        title = " ".join(_decoded(title_match[1]).split()) if title_match else ""
+        headings = (each for each, text, _ in self.blocks if each.tag == "h1" or each.tag in HEADINGS and text in title)
+        return min(headings, key=lambda each: (not each.in_article, each.parent.is_furniture, each.tag), default=None)
+
+    def _assign_roles(self, headline: Element | None) -> None:
+        root, *others = self.elements
         around_headline = set(headline.ancestry()) if headline else ()
         for element in others:
             name, parent = element.name, element.parent
@@ -163,11 +177,14 @@ class Page:
                     element.is_furniture = False
             element.is_furniture |= parent.is_furniture
             element.role, element.depth = _hash(f"{element.tag}.{name}", parent.role), parent.depth + 1
-        return headline if headline and (headline.in_article or not headline.is_furniture) else None
 
 
-def _read_attributes(source: str) -> tuple[str, bool, bool]:
-    """An element's name without numbers, whether it calls itself furniture, and whether it is hidden."""
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _read_attributes(source: str) -> tuple[str, list[str], bool]:
+    """An element's first name without numbers, the words in all its names, and whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
     names = f"{values.get('class', '')} {values.get('role', '')}".split()
     # A long id is made from a heading's text rather than chosen for the layout.
@@ -175,7 +192,7 @@ def _read_attributes(source: str) -> tuple[str, bool, bool]:
         names.append(values["id"])
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return "-".join(words[0]) if words else "", any(map(_FURNITURE_WORDS.intersection, words)), is_hidden
+    return "-".join(words[0]) if words else "", list(chain(*words)), is_hidden
 
 
 def _hash(text: str, seed: int) -> int:

@@ -6,41 +6,60 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from enum import IntEnum
+from itertools import pairwise
 from typing import NamedTuple
 
-from usagelake.llm.html_pages import CONTAINERS, Block, Element, Page
+from usagelake.llm.html_pages import CONTAINERS, HEADINGS, Block, Element, Page
 
 # A class repeats if it occurs this often per page that has it. A few odd pages do not make it so.
 _REPEATS_FROM = 1.2
 # How much less the text of records counts, and how much more that of a slot with the headline or in an article.
 _RECORD_WEIGHT, _HEADLINE_WEIGHT, _ARTICLE_WEIGHT = 0.2, 4, 4
+# A container or list with a greater share of link text is a menu.
 _MOST_LINK_SHARE = 0.7
 
 
+class Kind(IntEnum):
+    TEXT = 0
+    CONTAINER = 1
+    HEADING = 2
+    FLOW = 3
+
+
 class Token(NamedTuple):
     """An element's role or a block of text, as seen in a set of pages. ``vector`` digests its count in each of them.
 
     ``prose`` is the length, without links, of a text, or of all the different texts directly in an element.
+    ``shown_prose`` counts each of them as often as it occurs.
     """
 
     token: int
     parent: int | None
     depth: int
-    is_text: bool
-    is_container: bool
+    kind: int
     vector: int
     pages: int
     occurrences: int
     prose: int
+    shown_prose: int
+
+
+class Slot(NamedTuple):
+    """What usually fills a container: its new ``prose`` per page, and the shares that are new and that are records."""
+
+    prose: float
+    novelty: float
+    record_share: float
 
 
 class Template(NamedTuple):
-    """``slots`` maps each known role to its prose per page, or to ``None`` if it is part of the slot around it."""
+    """``slots`` has every known role, with ``None`` for those that are part of the slot around them."""
 
-    slots: dict[int, float | None]
+    slots: dict[int, Slot | None]
     fixed_texts: frozenset[int]
 
 
@@ -58,14 +77,17 @@ class _EquivalenceClass:
 def tokens_of(page: Page) -> list[Token]:
     """The tokens of a page that is seen alone, so that a vector is just a count."""
     block_tokens = [block.token for block in page.blocks]
-    counts, prose, tokens = Counter(block_tokens + [each.role for each in page.elements]), Counter(), []
+    counts = Counter(block_tokens + [element.role for element in page.elements])
+    prose, shown, tokens = Counter(), Counter(), []
     for token, (element, text, link_chars) in dict(zip(block_tokens, page.blocks)).items():
         length, n = 0 if element.is_furniture else len(text) - link_chars, counts[token]
-        tokens.append(Token(token, element.role, element.depth + 1, True, False, n, 1, n, length))
+        tokens.append(Token(token, element.role, element.depth + 1, Kind.TEXT, n, 1, n, length, n * length))
         prose[element.role] += length
+        shown[element.role] += n * length
     for role, element in {each.role: each for each in page.elements}.items():
+        kind = Kind.CONTAINER if element.tag in CONTAINERS else Kind.HEADING if element.tag in HEADINGS else Kind.FLOW
         parent, n = element.parent and element.parent.role, counts[role]
-        tokens.append(Token(role, parent, element.depth, False, element.tag in CONTAINERS, n, 1, n, prose[role]))
+        tokens.append(Token(role, parent, element.depth, kind, n, 1, n, prose[role], shown[role]))
     return tokens
 
 
@@ -78,7 +100,7 @@ def deduce_template(tokens: Iterable[Token], min_pages: int) -> Template:
     classes, class_of, elements, fixed_texts = {}, {}, [], set()
     for token in sorted(tokens, key=lambda each: (each.depth, each.token)):
         outer = class_of.get(token.parent)
-        if token.is_text:
+        if token.kind == Kind.TEXT:
             if token.pages >= min_pages and token.vector in (outer.vector, (outer.outer or outer).vector):
                 fixed_texts.add(token.token)
             continue
@@ -87,24 +109,17 @@ def deduce_template(tokens: Iterable[Token], min_pages: int) -> Template:
         else:
             repeats = bool(outer) and (outer.repeats or token.occurrences >= _REPEATS_FROM * token.pages)
             own = classes.setdefault((token.parent, token.vector), _EquivalenceClass(token.vector, outer, repeats))
-        own.n_fields += token.prose > 0
+        own.n_fields += token.prose > 0 and token.kind != Kind.HEADING
         class_of[token.token] = own
         elements.append(token)
-
-    # Comments and teasers are records: a container that repeats along with several fields, such as author and body.
-    slots, slot_of = {}, {}
-    for token in elements:
-        own = class_of[token.token]
-        own.is_record |= own.repeats and (own.outer.is_record or token.is_container and own.n_fields > 1)
-        is_slot = token.is_container and not own.repeats
-        slot = slot_of[token.token] = token if is_slot else slot_of[token.parent]
-        slots[token.token] = 0.0 if is_slot else None
-        slots[slot.token] += token.prose / slot.pages * (_RECORD_WEIGHT if own.is_record else 1)
-    return Template(slots, frozenset(fixed_texts))
+    return Template(_slots(elements, class_of), frozenset(fixed_texts))
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The blocks in the page's main slot that the template did not write, after the headline."""
+    """The headline, and the blocks in the page's main slot that the template did not write.
+
+    Menus in that slot are left out, and so are inner slots that hold records or text that goes round the site.
+    """
     slots = template.slots
     if any(element.role not in slots for element in page.elements):
         slots = deduce_template(tokens_of(page), min_pages=2).slots | slots
@@ -112,10 +127,18 @@ def main_text(page: Page, template: Template) -> str:
     if not blocks:
         return ""
 
-    inside = {_main_slot(page, blocks, slots)}
+    main = _main_slot(page, blocks, slots)
+    around_main = set(main.ancestry())
+
+    def is_aside(element: Element) -> bool:
+        slot, can_be_menu = slots[element.role], element.tag in CONTAINERS or element.tag in ("ul", "ol")
+        if can_be_menu and element.link_chars > _MOST_LINK_SHARE * element.chars:
+            return True
+        return bool(slot) and (slot.record_share > 0.5 or 2 * slot.novelty < slots[main.role].novelty)
+
+    inside = {next((element for element in main.ancestry() if element.tag == "article"), main)}
     for element in page.elements:
-        is_menu = element.tag in CONTAINERS and element.link_chars > _MOST_LINK_SHARE * element.chars
-        if element.parent in inside and not is_menu:
+        if element.parent in inside and (element in around_main or not is_aside(element)):
             inside.add(element)
     body = [block for block in blocks if block.element in inside and block.element is not page.headline]
     # If nothing varies, the pages are copies of one article, and that is no template.
@@ -123,16 +146,37 @@ def main_text(page: Page, template: Template) -> str:
     return "\n".join(block.text for block in blocks if block in kept or block.element is page.headline)
 
 
-def _main_slot(page: Page, blocks: list[Block], slots: dict[int, float | None]) -> Element:
-    """The filled slot that usually holds the most prose, or the article element around it. The first wins a tie."""
+def _slots(elements: list[Token], class_of: dict[int, _EquivalenceClass]) -> dict[int, Slot | None]:
+    """A slot is a container that does not repeat. It is filled by all that is nested in it, down to the next slots.
+
+    Comments and teasers are records: a container that repeats along with several fields, such as author and body.
+    """
+    slot_of, fillings = {}, defaultdict(list)
+    for token in elements:
+        own, is_container = class_of[token.token], token.kind == Kind.CONTAINER
+        own.is_record |= own.repeats and (own.outer.is_record or is_container and own.n_fields > 1)
+        slot_of[token.token] = token if is_container and not own.repeats else slot_of[token.parent]
+        fillings[slot_of[token.token]].append(token)
+
+    slots = dict.fromkeys(slot_of)
+    for slot, filling in fillings.items():
+        prose, shown = sum(each.prose for each in filling), sum(each.shown_prose for each in filling)
+        in_records = sum(each.prose for each in filling if class_of[each.token].is_record)
+        slots[slot.token] = Slot(prose / slot.pages, prose / shown, in_records / prose) if prose else Slot(0, 1, 0)
+    return slots
+
+
+def _main_slot(page: Page, blocks: list[Block], slots: dict[int, Slot | None]) -> Element:
+    """The filled slot that usually holds the most prose. The first wins a tie."""
     slot_of = {}
     for element in page.elements:
-        slot_of[element] = slot_of[element.parent] if slots[element.role] is None else element
-    following = (after.element for before, after in zip(blocks, blocks[1:]) if before.element is page.headline)
-    headed = slot_of.get(next(following, page.headline))
+        slot_of[element] = element if slots[element.role] else slot_of[element.parent]
+    following = (after.element for before, after in pairwise(blocks) if before.element is page.headline)
+    headed = {slot_of.get(page.headline), slot_of.get(next(following, None))}
 
-    def weight(slot: Element) -> float:
-        return slots[slot.role] * (_HEADLINE_WEIGHT if slot is headed else 1) * (_ARTICLE_WEIGHT if slot.in_article else 1)
+    def weight(element: Element) -> float:
+        slot = slots[element.role]
+        boost = (_HEADLINE_WEIGHT if element in headed else 1) * (_ARTICLE_WEIGHT if element.in_article else 1)
+        return slot.prose * (1 - (1 - _RECORD_WEIGHT) * slot.record_share) * boost
 
-    best = max(dict.fromkeys(slot_of[block.element] for block in blocks), key=weight)
-    return next((element for element in best.ancestry() if element.tag == "article"), best)
+    return max(dict.fromkeys(slot_of[block.element] for block in blocks), key=weight)
