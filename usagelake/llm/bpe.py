@@ -26,7 +26,7 @@ from usagelake.llm.rows import text_of
 from usagelake.llm.tasks import Columns, annotate
 
 _NEVER = np.iinfo(np.int64).max
-# Deep in a very long pre-token there are too few pairs at a time to be worth a round of array operations.
+# Deep in a very long pre-token there are too few pairs at a time to be worth array operations.
 _FEW_PAIRS = 32
 
 

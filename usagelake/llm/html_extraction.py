@@ -45,7 +45,7 @@ def deduce_templates(
     )
     tokens = materialize_measured(totals)
 
-    # Every different text counts once, so adverts and teasers that go round the host weigh little.
+    # Every different text counts once, so adverts and teasers that recur on the host weigh little.
     lengths = ["prose", "shown_prose"]
     texts_by_element = tokens.where(F.col("kind") == Kind.TEXT.value).groupBy("host", F.col("parent").alias("token"))
     prose = texts_by_element.agg(*(F.sum(name).alias(name) for name in lengths))

@@ -118,7 +118,7 @@ def deduce_template(tokens: Iterable[Token], min_pages: int) -> Template:
 def main_text(page: Page, template: Template) -> str:
     """The headline, and the blocks in the page's main slot that the template did not write.
 
-    Menus in that slot are left out, and so are inner slots that hold records or text that goes round the site.
+    Menus in that slot are left out, and so are inner slots that hold records or text that recurs across pages.
     """
     slots = template.slots
     if any(element.role not in slots for element in page.elements):

@@ -22,6 +22,7 @@ from usagelake.storage import materialize_measured
 UNDETERMINED = "und"
 
 _BLOCK_SIZE = 1 << 18
+_LANGUAGES_IN_MEMORY = 128
 
 
 @dataclass(frozen=True)
@@ -150,6 +151,13 @@ def _count_by_language(features: NGrams, batches: Iterator[pa.RecordBatch]) -> I
                 rows, buckets, counts = features.counts(texts[block])
                 np.add.at(totals[language], buckets, counts)
                 totals[language][-1] += len(arrays.run_offsets(rows)) - 1
-    for language, counts in totals.items():
+            if len(totals) > _LANGUAGES_IN_MEMORY:
+                yield from _handed_over(totals)
+    yield from _handed_over(totals)
+
+
+def _handed_over(totals: dict[str, np.ndarray]) -> Iterator[Columns]:
+    while totals:
+        language, counts = totals.popitem()
         buckets = np.flatnonzero(counts)
         yield {"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]}
