@@ -7,8 +7,8 @@ of Hamming-Distance-Based Similarity-Search Queries Over MapReduce" (2015).
 
 The index has three tiers. *Roots* are patterns of whole blocks of bits, chosen so that any two linked fingerprints
 share one. The members of a root are sorted by Gray rank and cut into *groups* of bounded size, so a crowded root is
-spread over many tasks, and Spark pairs up those of its groups whose patterns are close enough. Below that, tasks build
-and search a binary *tree* per group.
+spread over many tasks. Each group is searched as a binary *tree*: first against itself, and then against the other
+groups of its root whose patterns are close enough, for only those links that it does not imply already.
 """
 
 from __future__ import annotations
@@ -39,12 +39,13 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, group_size: int =
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be between 0 and 16 bits.")
     masks = _root_masks(fingerprints.count(), max_distance, group_size)
-    schema = "table int, root long, head long, shared long, is_cut boolean, members array<long>"
-    groups = materialize_measured(map_batches(_gray_order(fingerprints, masks), schema, partial(_groups, group_size)))
+    schema = "table int, root long, head long, shared long, is_cut boolean, members array<long>, leaders array<long>"
+    ordered = _gray_order(fingerprints, masks)
+    groups = materialize_measured(map_batches(ordered, schema, partial(_groups, group_size, max_distance)))
 
-    alone = groups.where(F.size("members") > 1).selectExpr("members", "size(members) AS n_left")
-    searches = alone.unionByName(_close_groups(groups.where("is_cut"), max_distance))
-    return map_batches(searches, "a long, b long", partial(_links_of_task, max_distance))
+    within = groups.selectExpr("inline(zip_with(members, leaders, (a, at) -> struct(a, members[at]))) AS (a, b)")
+    pairs = _close_groups(groups.where("is_cut"), max_distance)
+    return within.where("a != b").union(map_batches(pairs, "a long, b long", partial(_links_across, max_distance)))
 
 
 def _root_masks(n_fingerprints: int, max_distance: int, group_size: int) -> list[int]:
@@ -67,12 +68,16 @@ def _gray_order(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     return rooted.repartitionByRange("table", "root", "rank").sortWithinPartitions("table", "root", "rank").drop("rank")
 
 
-def _groups(group_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A group is named by its first member, the ``head``. It ``is_cut`` if its root may go on in another group."""
+def _groups(group_size: int, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A group is named by its first member, the ``head``. It ``is_cut`` if its root may go on in another group.
+
+    A member's leader is the place in the group of the first member that it is connected with there.
+    """
     for rows in (batch.slice(start, group_size) for batch in batches for start in range(0, len(batch), group_size)):
         tables, roots, members = (rows[name].to_numpy() for name in ("table", "root", "fingerprint"))
         offsets = arrays.run_offsets(tables, roots)
-        starts = offsets[:-1]
+        starts, forest = offsets[:-1], _Forest(members, offsets, (offsets[:-1] + offsets[1:]) // 2)
+        leaders = forest.connect(forest.inner_nodes, np.arange(len(members)), max_distance)
         yield {
             "table": tables[starts],
             "root": roots[starts],
@@ -80,6 +85,7 @@ def _groups(group_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
             "shared": np.bitwise_and.reduceat(members, starts) | ~np.bitwise_or.reduceat(members, starts),
             "is_cut": (starts == 0) | (starts == starts[-1]),
             "members": arrays.lists(offsets, members),
+            "leaders": arrays.lists(offsets, leaders - np.repeat(starts, np.diff(offsets))),
         }
 
 
@@ -90,53 +96,56 @@ def _close_groups(groups: DataFrame, max_distance: int) -> DataFrame:
     pairs = patterns.alias("a").join(patterns.alias("b"), ["table", "root"]).where(close)
     pairs = pairs.selectExpr("`table`", "a.head AS left_head", "b.head AS right_head")
     for side in ("left", "right"):
-        members = groups.selectExpr("`table`", f"head AS {side}_head", f"members AS {side}_members")
-        pairs = pairs.join(members, ["table", f"{side}_head"])
-    return pairs.selectExpr("concat(left_members, right_members) AS members", "size(left_members) AS n_left")
+        contents = (F.col(name).alias(f"{side}_{name}") for name in ("head", "members", "leaders"))
+        pairs = pairs.join(groups.select("table", *contents), ["table", f"{side}_head"])
+    return pairs.selectExpr(
+        "concat(left_members, right_members) AS members",
+        "concat(left_leaders, transform(right_leaders, at -> at + size(left_members))) AS leaders",
+        "size(left_members) AS n_left",
+    )
 
 
-def _links_of_task(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _links_across(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Make each two groups the halves of one tree, and link the leaders that turn out to be connected."""
     for rows in (batch[block] for batch in batches for block in blocks(batch["members"], _MEMBERS_AT_A_TIME)):
         members = rows["members"].flatten().to_numpy()
         offsets = arrays.offsets_of(rows["members"].value_lengths().to_numpy())
-        forest = _Forest(members.view(np.uint64), offsets, offsets[:-1] + rows["n_left"].to_numpy())
-        leaders = forest.connect(max_distance)
-        led = leaders != np.arange(len(members))
-        yield {"a": members[led], "b": members[leaders[led]]}
+        before = rows["leaders"].flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(offsets))
+        forest = _Forest(members, offsets, offsets[:-1] + rows["n_left"].to_numpy())
+        after = forest.connect(np.arange(len(rows)), before, max_distance)
+        joined = (before == np.arange(len(members))) & (after != before)
+        yield {"a": members[joined], "b": members[after[joined]]}
 
 
 class _Forest:
-    """Binary trees over runs of ``members``. Node i covers ``low[i]:high[i]``, and has ``child[i]`` and the next.
+    """Binary trees over runs of ``members``, each first split at its place in ``middles`` and then in halves.
 
-    A run with its ``border`` inside is two groups, which are searched against each other but not within themselves.
+    The tops of the trees are the first nodes. Node i covers ``low[i]:high[i]``, and has ``child[i]`` and the next. All
+    its members agree with ``pattern[i]`` in the bits of ``shared[i]``.
     """
 
-    def __init__(self, members: np.ndarray, offsets: np.ndarray, borders: np.ndarray):
-        low, high = offsets[:-1], offsets[1:]
-        within = borders == high
-        middle, searched, levels = np.where(within, (low + high) // 2, borders), np.ones(len(low), bool), []
+    def __init__(self, members: np.ndarray, offsets: np.ndarray, middles: np.ndarray):
+        low, high, levels = offsets[:-1], offsets[1:], []
         while len(low):
-            levels.append((low, high, searched))
+            levels.append((low, high))
             inner = high - low > 1
-            low, high = np.c_[low, middle][inner].ravel(), np.c_[middle, high][inner].ravel()
-            middle = (low + high) // 2
-            searched = within = np.repeat(within[inner], 2)
-        self.low, self.high, searched = map(np.concatenate, zip(*levels))
+            low, high = np.c_[low, middles][inner].ravel(), np.c_[middles, high][inner].ravel()
+            middles = (low + high) // 2
+        self.low, self.high = map(np.concatenate, zip(*levels))
         inner = self.high - self.low > 1
-        self.child = len(borders) + 2 * (np.cumsum(inner) - inner)
-        self._siblings = self.child[inner & searched]
-        self._n_members = len(members)
+        self.child = len(offsets) - 1 + 2 * (np.cumsum(inner) - inner)
+        self.inner_nodes = np.flatnonzero(inner)
 
-        self.pattern, self.shared = members[self.low], ~np.zeros(len(self.low), np.uint64)
-        for start, stop in list(pairwise(arrays.offsets_of([len(level[0]) for level in levels])))[::-1]:
+        self.pattern, self.shared = members.view(np.uint64)[self.low], ~np.zeros(len(self.low), np.uint64)
+        for start, stop in list(pairwise(arrays.offsets_of([len(level) for level, _ in levels])))[::-1]:
             nodes = start + np.flatnonzero(inner[start:stop])
             a, b = self.child[nodes], self.child[nodes] + 1
             self.shared[nodes] = self.shared[a] & self.shared[b] & ~(self.pattern[a] ^ self.pattern[b])
 
-    def connect(self, max_distance: int) -> np.ndarray:
-        """For every member, the index of the first member that a chain of links leads to."""
-        leaders = stretches = np.arange(self._n_members)
-        size, pending = self.high - self.low, [np.stack([self._siblings, self._siblings + 1])]
+    def connect(self, parents: np.ndarray, leaders: np.ndarray, max_distance: int) -> np.ndarray:
+        """The members' ``leaders`` once all links between the two children of each of the ``parents`` are added."""
+        size, stretches = self.high - self.low, _stretches(leaders)
+        pending = [np.stack([self.child[parents], self.child[parents] + 1])]
         while pending:
             pairs = pending.pop()
             if pairs.shape[1] > _PAIRS_AT_A_TIME:
@@ -152,13 +161,17 @@ class _Forest:
             linked = size[a] + size[b] == 2
             if linked.any():
                 leaders = _unite(leaders, self.low[a[linked]], self.low[b[linked]])
-                stretches = np.cumsum(np.diff(leaders, prepend=0) != 0)
+                stretches = _stretches(leaders)
             if not linked.all():
                 larger, smaller = np.where(size[a] >= size[b], [a, b], [b, a])[:, ~linked]
                 pending.append(np.block([[self.child[larger], self.child[larger] + 1], [smaller, smaller]]))
         return leaders
 
 
+def _stretches(leaders: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.diff(leaders, prepend=0) != 0)
+
+
 def _unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     leaders = leaders.copy()
     while (apart := leaders[a] != leaders[b]).any():
