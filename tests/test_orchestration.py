@@ -175,13 +175,15 @@ def test_all_ways_of_staging_keep_the_table_that_the_marts_read(spark, lake, tmp
     assert [day.day for day in values(lake.table(gold.DAILY_METRICS).read(), "event_date")] == [3, 4]
 
 
-def test_gold_that_does_not_add_up_is_noticed(lake, tmp_path):
+def test_gold_that_does_not_add_up_is_noticed_and_lost_days_are_rebuilt(lake, tmp_path):
     job = NightlyJob(lake, write_inputs(tmp_path, raw_events=[event("1")]))
     job.run()
     job.daily.truncate()
     assert values(job.check_gold().where("stage = 4"), "check_passed") == [False, True]
     with pytest.raises(QualityError):
         NightlyJob(lake, job.data_dir, fail_on_mismatch=True).check_gold()
+    NightlyJob(lake, job.data_dir, incremental=True).build_gold()
+    assert values(job.check_gold().where("stage = 4"), "check_passed") == [True, True]
 
 
 def test_one_nightly_run_at_a_time(spark, lake, empty_inputs):

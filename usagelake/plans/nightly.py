@@ -123,7 +123,8 @@ class NightlyJob:
         if self.incremental and all(table.exists() for table in (*summaries, self.aggregated_days)):
             sides = versions, self.aggregated_days.read()
             differences = (without_key_in(ours, theirs, versions.columns) for ours, theirs in (sides, sides[::-1]))
-            days = staged.partitions.values_in(union_all(differences))
+            unmatched = (table.partitions.stored() ^ staged.partitions.stored() for table in summaries)
+            days = staged.partitions.values_in(union_all(differences)).union(*unmatched)
 
         def aggregate(table: Table) -> int:
             if days is None:
@@ -164,20 +165,25 @@ class NightlyJob:
         return day_totals(table, "count(*) AS row_count", *measures)
 
     def _last_delivery(self) -> datetime | None:
-        if not self.bronze_events.exists():
-            return None
-        return in_utc(self._day_totals(self.bronze_events).agg(F.max("last_delivery")).first()[0])
+        return _last_delivery_in(self._day_totals(self.bronze_events)) if self.bronze_events.exists() else None
 
     def _stage_events(self) -> None:
-        delivered, staged_until = self.bronze_events.read(), self.bronze_events.tags().get(_STAGED_UNTIL)
-        if staged_until and self.silver_events.exists() and self.silver_events.partitions.count():
-            unstaged = delivered.where(F.col("_ingest_timestamp") > datetime.fromisoformat(staged_until))
-            prepare_event_merge(self.silver_events, events.latest_deliveries(unstaged)).apply()
+        delivered, staged = self.bronze_events, self.silver_events
+        days, noted = self._day_totals(delivered), delivered.tags().get(_STAGED_UNTIL)
+        if noted and staged.exists() and staged.partitions.count():
+            until = datetime.fromisoformat(noted)
+            grown = delivered.partitions.values_in(days.where(F.col("last_delivery") > until))
+            unstaged = delivered.read().where(delivered.partitions.among(grown) & (F.col("_ingest_timestamp") > until))
+            prepare_event_merge(staged, events.latest_deliveries(unstaged)).apply()
         else:
-            self.bronze_events.remove_tag(_STAGED_UNTIL)
-            self.silver_events.overwrite(events.staged(delivered))
-        if last_delivery := self._last_delivery():
-            self.bronze_events.set_tags(**{_STAGED_UNTIL: last_delivery.isoformat()})
+            delivered.remove_tag(_STAGED_UNTIL)
+            staged.overwrite(events.staged(delivered.read()))
+        if last_delivery := _last_delivery_in(days):
+            delivered.set_tags(**{_STAGED_UNTIL: last_delivery.isoformat()})
+
+
+def _last_delivery_in(days: DataFrame) -> datetime | None:
+    return in_utc(days.agg(F.max("last_delivery")).first()[0])
 
 
 def run_daily_medallion(
