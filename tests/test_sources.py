@@ -71,6 +71,12 @@ def test_an_object_with_data_for_keys_is_kept_as_json(spark):
     assert json_lines.parse_lines(lines, "text", json_lines.schema_of(profile)).first().scores == '{"user 0":1}'
 
 
+def test_a_very_deep_value_is_kept_as_json(spark, tmp_path):
+    deep = '{"a":[' * 200 + "1" + "]}" * 200
+    (tmp_path / "a.json").write_text(f'{{"deep": {deep}}}')
+    assert values(read_files(spark, str(tmp_path), "json"), "deep") == [deep]
+
+
 def test_a_load_without_values_for_a_field_says_nothing_about_its_type(spark, lake):
     table, types = lake.table(TableSpec("bronze", "calls")), {"wait": "bigint", "client": "struct<build:array<bigint>>"}
     typed, untyped = '{"wait": 1, "client": {"build": [7]}}', '{"wait": null, "client": null}'
