@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.texts import ODD_TEXTS, documents, in_order, lower_ascii, prose, words_of
+from tests.samples import executed_plan
 from usagelake.llm.gray_index import spanning_links
 from usagelake.llm.queries import simhash_groups
 from usagelake.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_fingerprints
@@ -56,8 +57,13 @@ def test_links_connect_what_all_close_pairs_would(spark, many_tasks, max_distanc
 
 
 def test_a_dense_crowd_yields_few_links(spark):
-    n_links = spanning_links(spark.range(1 << 12).toDF("fingerprint"), max_distance=4).count()
-    assert (1 << 12) - 1 <= n_links < 20 << 12
+    n_links = spanning_links(spark.range(1 << 14).toDF("fingerprint"), max_distance=4, group_size=512).count()
+    assert (1 << 14) - 1 <= n_links < 6 << 14
+
+
+def test_dropping_shuffles_the_texts_only_once(spark, many_tasks):
+    plan = executed_plan(drop_near_duplicates(documents(spark, [prose(n, 20) for n in range(9)])))
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_groups_of_the_sample_equal_those_of_all_pairs(spark, medium_inputs, sample_texts):

@@ -62,13 +62,14 @@ def drop_near_duplicates(
     precedence = F.struct(F.isnull("id"), F.struct(*ROW_KEY).alias("key"))
     signed = _signed(docs, shingle_words, id_col, text_col)
     classes = _with_groups(signed.groupBy("fingerprint").agg(F.min(precedence).alias("least")), max_distance)
-    keepers = classes.groupBy("group").agg(F.min("least").alias("least")).select("least.key")
+    keepers = materialize_measured(classes.groupBy("group").agg(F.min("least").alias("least")).select("least.key"))
 
-    # The limit of one row per key also applies before the shuffle, and the join reuses that shuffle.
-    rows = docs.select(F.struct(*row_key(id_col, text_col)).alias("key"), F.struct("*").alias("row"))
+    # The limit of one row per key also applies before the shuffle. With keys of the very same type, the join reuses it.
+    key = F.struct(*row_key(id_col, text_col)).cast(keepers.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     order = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     single = rows.withColumn("copy", F.row_number().over(order)).where("copy = 1")
-    return single.join(materialize_measured(keepers), "key", "left_semi").select("row.*")
+    return single.join(keepers, "key", "left_semi").select("row.*")
 
 
 def _signed(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
