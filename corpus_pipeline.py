@@ -16,13 +16,14 @@ from usagelake.llm.decontamination import drop_contaminated
 from usagelake.llm.language_id import keep_identified, train_language_model
 from usagelake.llm.line_dedup import drop_shared_lines
 from usagelake.llm.queries import with_token_digests
+from usagelake.llm.rows import scratch_name
 from usagelake.llm.simhash import drop_near_duplicates
 from usagelake.llm.tables import read_corpus
 from usagelake.storage import materialize_measured
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop texts that are null, have no letter or fit none clearly."""
+    """Learn the languages of labelled documents, and drop texts that are null, have no letter or fit none clearly."""
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -31,11 +32,13 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays, even if its text becomes empty. One that loses no line, as with a null text, is not changed.
     """
-    cut = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    shortened = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    others = {name: scratch_name() for name in docs.columns if name not in ("doc_id", "text", "n_chars")}
+    cut = drop_shared_lines(docs.withColumnsRenamed(others))
+    updates = {
+        name: F.when(F.col("n_dropped") > 0, value).otherwise(F.col(name))
+        for name, value in (("text", F.col("kept_text")), ("n_chars", F.length("kept_text")))
+    }
+    return cut.select(*(updates.get(name, F.col(others.get(name, name))).alias(name) for name in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
