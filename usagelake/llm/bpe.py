@@ -138,7 +138,11 @@ class _Merges:
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text. That of a null or empty text is empty."""
+    """Add ``token_ids``, the encoding of each whole text. That of a null or empty text is empty.
+
+    Of equal merges the leftmost goes first. Repeated rows get equal ids, an empty table stays empty, and an input
+    column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def compute(texts: pa.StringArray) -> Columns:
@@ -161,6 +165,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text
     """Do ``encode`` and ``decode`` in one pass, for an export that proves itself lossless.
 
     Also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers, the form that training loaders read.
+    Odd rows and clashing columns are treated as in ``encode``, so a null text decodes to an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -107,6 +107,8 @@ def flag_contaminated(
     """Add ``contaminated``, ``n_items`` (the benchmark items overlapped) and ``overlap_tokens`` (the longest span).
 
     Overlaps are those of ``find_overlaps``. Every row is judged by its own text, also if its id is null or repeated.
+    A null or empty text is clean, and a long one is searched whole. Repeated rows stay repeated, an empty table stays
+    empty, and input columns with the names of the results are replaced.
     """
     findings = (
         find_overlaps(docs, benchmark, rule, id_col, text_col)

@@ -65,7 +65,9 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one blank, and blocks are joined by line feeds.
     ``templates`` may come from an earlier ``deduce_templates``; by default they are deduced from these pages. A page
     with no host or no template, and any part of a page that the template lacks, is judged from that page alone.
-    Null, empty and broken HTML gives whatever text there is, or an empty one.
+    Null, empty and broken HTML gives whatever text there is, or an empty one, and a long page is read whole.
+    Of slots that tie, the first is taken. Copies of a page all keep their article, an empty table stays empty, and an
+    input column named ``text`` is replaced.
     """
     if templates is None:
         templates = materialize_measured(deduce_templates(pages, url_col=url_col, html_col=html_col))

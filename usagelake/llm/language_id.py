@@ -116,7 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior from 0 to 1.
 
     Ties go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as do all texts
-    if the model knows no language.
+    if the model knows no language. Repeated rows get equal results, an empty table stays empty, and input columns
+    with the names of the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"

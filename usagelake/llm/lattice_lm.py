@@ -105,6 +105,7 @@ def score_documents(docs: DataFrame, model: LatticeModel, id_col: str = "doc_id"
     - ``n_tokens``, and ``n_known`` for those seen in training.
 
     A null or empty text is just the end token. Each row is scored by its own text, also if its id is null or repeated.
+    Long texts are scored whole, repeated rows get equal scores, and an empty table stays empty.
     """
     weights = np.column_stack([model.piece_scores, model.vocabulary.scores])
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.automaton, weights, model.common_words))

@@ -24,6 +24,8 @@ def drop_shared_lines(
 
     Adds ``kept_text``, ``n_lines`` (before dropping; an empty or null text has one) and ``n_dropped``. Rows with the
     same id count as one document. So do all rows without an id, and that document is never the largest.
+    Every row stays, whatever its length and even if it loses all its lines, so an empty table stays empty. Input
+    columns with the names of the results are replaced.
     """
     lines = materialize_measured(_line_hashes(keyed_texts(docs, id_col, text_col), min_chars))
     holders = lines.select(*_LINE_HASH, "id").distinct()

@@ -49,7 +49,8 @@ def measure_repetition(docs: DataFrame, rules: QualityRules = QualityRules(), te
     - ``ngram_coverage_<n>``: the share of ``word_chars`` in n-grams that occurred earlier in the text;
     - ``base_failed``, ``failed_rules`` (the names of all broken rules) and ``kept``.
 
-    A null or empty text has zero for every measure and fails for its lack of words.
+    A null or empty text has zero for every measure and fails for its lack of words; a long one is measured whole.
+    Repeated rows get equal results, an empty table stays empty, and input columns with these names are replaced.
     """
     shares = ["line_coverage", *(f"ngram_coverage_{n}" for n in rules.max_ngram_coverage)]
     schema = ", ".join([*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in shares)])

@@ -69,7 +69,9 @@ def find_secrets(
     them, every unbroken run of the classes' characters is a candidate. Unless the allow list suppresses it, each of
     its stretches in a class is scanned for entropy, under the first class that holds the whole stretch.
 
-    Spans are ordered by start, then base kinds before classes, as listed. A null or empty text has none.
+    Spans are ordered by start, then base kinds before classes, as listed. A null or empty text has none, and a long
+    one is scanned whole. Repeated rows get equal spans, an empty table stays empty, and an input column named
+    ``secrets`` is replaced.
     """
     text = scratch_name()
     alphabet = string.ascii_letters + string.digits + "".join(each.alphabet for each in classes)

@@ -44,6 +44,7 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id reachable over links of at most ``max_distance`` bits. Texts without words form
     a group like any other. Only fingerprints link rows, not equal ids; a group whose ids are all null has a null id.
+    Long texts count whole, repeated rows stay repeated, and an empty table stays empty.
     """
     signed = _signed(docs, shingle_words, id_col, text_col)
     classes = _with_groups(signed.groupBy("fingerprint").agg(F.min("id").alias("least")), max_distance)

@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text_col: str =
     """Add ``n_tokens``, the length of each text's likeliest segmentation, and ``n_pretokens``.
 
     A pre-token is a word with the blanks before it. Of segmentations that tie, the shortest counts. A character that
-    the vocabulary lacks takes one token per byte. Null and empty texts have no tokens.
+    the vocabulary lacks takes one token per byte. Null and empty texts have no tokens, and long ones count whole.
+    Repeated rows get equal counts, an empty table stays empty, and input columns with these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = "n_tokens long, n_pretokens long"
