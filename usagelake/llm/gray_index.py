@@ -5,10 +5,10 @@ into that node as a masked pattern. On the way down two trees, the differences b
 once they exceed the distance, everything under that pair of nodes is pruned. After Tang et al., "Efficient Processing
 of Hamming-Distance-Based Similarity-Search Queries Over MapReduce" (2015).
 
-The index has three tiers. *Roots* are patterns of whole blocks of bits, chosen so that any two linked fingerprints
-share one. The members of a root are sorted by Gray rank and cut into *groups* of bounded size, so a crowded root is
-spread over many tasks. Each group is searched as a binary *tree*: first against itself, and then against the other
-groups of its root whose patterns are close enough, for only those links that it does not imply already.
+The upper tiers of the index are tables. *Roots* are patterns of whole blocks of bits, chosen so that any two linked
+fingerprints share one. The members of a root are sorted by Gray rank, so a crowded root is spread over many tasks. Each
+task's *section* of it is cut into *groups* of bounded size. A group is searched as a binary *tree*: first against
+itself, and then against the groups that neither the sections' nor their own patterns rule out.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, group_size: int =
         raise ValueError("max_distance must be between 0 and 16 bits.")
     masks = _root_masks(fingerprints.count(), max_distance, group_size)
     schema = "table int, root long, head long, shared long, is_cut boolean, members array<long>, leaders array<long>"
-    ordered = _gray_order(fingerprints, masks)
-    groups = materialize_measured(map_batches(ordered, schema, partial(_groups, group_size, max_distance)))
+    groups = map_batches(_gray_order(fingerprints, masks), schema, partial(_groups, group_size, max_distance))
+    groups = materialize_measured(groups.withColumn("section", F.spark_partition_id()))
 
     within = groups.selectExpr("inline(zip_with(members, leaders, (a, at) -> struct(a, members[at]))) AS (a, b)")
     pairs = _close_groups(groups.where("is_cut"), max_distance)
@@ -90,10 +90,16 @@ def _groups(group_size: int, max_distance: int, batches: Iterator[pa.RecordBatch
 
 
 def _close_groups(groups: DataFrame, max_distance: int) -> DataFrame:
-    """The members of each two groups of a root that their patterns do not rule out. Only patterns meet by root."""
-    patterns = groups.select("table", "root", "head", "shared")
-    close = f"a.head < b.head AND bit_count((a.head ^ b.head) & a.shared & b.shared) <= {max_distance}"
-    pairs = patterns.alias("a").join(patterns.alias("b"), ["table", "root"]).where(close)
+    """The members of each two groups of a root that may hold a link. Only one pattern per section meets by root."""
+    root, close = ["table", "root"], f"bit_count((a.head ^ b.head) & a.shared & b.shared) <= {max_distance}"
+    patterns = groups.select(*root, "section", "head", "shared")
+    shared = F.expr("bit_and(shared) & (bit_and(head) | ~bit_or(head))")
+    sections = patterns.groupBy(*root, "section").agg(F.min("head").alias("head"), shared.alias("shared"))
+
+    visits = sections.alias("a").join(sections.alias("b"), root).where(close)
+    visits = visits.select(*root, "a.section", F.col("b.section").alias("visited"))
+    visitors = patterns.join(visits, [*root, "section"]).withColumn("section", F.col("visited"))
+    pairs = visitors.alias("a").join(patterns.alias("b"), [*root, "section"]).where(f"a.head < b.head AND {close}")
     pairs = pairs.selectExpr("`table`", "a.head AS left_head", "b.head AS right_head")
     for side in ("left", "right"):
         contents = (F.col(name).alias(f"{side}_{name}") for name in ("head", "members", "leaders"))
