@@ -25,6 +25,9 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 BLOCK_SIZE = 1 << 20
 
+# Spark's default batches are many blocks large, and take memory outside the heap on both sides of the transfer.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def blocks(values: pa.Array, block_size: int = BLOCK_SIZE) -> Iterator[slice]:
     """Runs of strings or lists with about ``block_size`` bytes or elements in all. No row is cut."""
@@ -54,7 +57,7 @@ def annotate(
                 columns = compute(*(argument[block] for argument in arguments))
                 yield pa.record_batch(columns).select(result_type.names).to_struct_array()
 
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     result = F.arrow_udf(by_block, result_type)(source, *along)
     kept = rows.drop(*result_type.names).columns
     # A filter on the result cannot sink through a generator, so it does not make Spark run the function twice.
@@ -71,7 +74,7 @@ def map_batches(
         narrowed = (pa.record_batch([*map(_with_short_offsets, each.columns)], each.schema.names) for each in batches)
         return (pa.record_batch(columns).select(names) for columns in compute(narrowed))
 
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(by_task, schema)
 
 
@@ -79,6 +82,13 @@ def _with_short_offsets(values: pa.Array) -> pa.Array:
     return values.cast(pa.string()) if pa.types.is_large_string(values.type) else values
 
 
+def _prepare(spark: SparkSession) -> None:
+    """The results are lazy, so the batch size stays set. A session that has its own keeps it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 @lru_cache(maxsize=1)
 def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without having it installed."""
