@@ -87,3 +87,9 @@ def test_the_passages_in_the_sample_are_found_and_little_else(spark, medium_inpu
     verbatim = {doc_id for doc_id, text in flat.items() if any(item in text for item in items)}
     found = {row.doc_id for row in benchmark_contamination(spark, medium_inputs).where("contaminated").collect()}
     assert verbatim and verbatim <= found and len(found) <= 1.2 * len(verbatim)
+
+
+def test_masks_that_could_miss_an_overlap_are_refused():
+    assert OverlapRule(window=13, max_substitutions=1, masks=("111111",)).reach == 7
+    with pytest.raises(ValueError, match="miss some overlaps"):
+        OverlapRule(window=13, max_substitutions=1, masks=("1111111",))
