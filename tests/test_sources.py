@@ -64,6 +64,13 @@ def test_a_very_wide_line_is_profiled_and_loaded_whole(spark, lake, tmp_path):
     assert values(left_over) == [0, 0, len(wide) + 1 - json_lines.MAX_COLUMNS]
 
 
+def test_a_field_is_found_whether_or_not_its_load_gave_it_a_column(spark, lake):
+    table, wide = lake.table(TableSpec("bronze", "calls")), {f"a{n}": n for n in range(json_lines.MAX_COLUMNS)}
+    for fields in ({"wait": 1}, wide | {"wait": 2}):
+        ingestion.append_json_lines(table, frame(spark, "line_text STRING", (json.dumps(fields),)))
+    assert values(json_lines.select_fields(table.read(), "wait BIGINT")) == [1, 2]
+
+
 def test_an_object_with_data_for_keys_is_kept_as_json(spark):
     lines = spark.range(5_000).select(F.format_string('{"scores": {"user %d": 1}}', "id").alias("text"))
     profile = json_lines.profile_fields(lines, "text")
