@@ -51,6 +51,15 @@ def staged(raw: DataFrame, with_rank: bool = False) -> DataFrame:
     return normalised(newest).select(*STAGED_COLUMNS, *(["_version"] if with_rank else []))
 
 
+def ranked_as_staged(staged_users: DataFrame) -> DataFrame:
+    """Give ``_version`` to users that were staged without it.
+
+    Their raw values are gone, so the normalised ones stand in. That only matters against versions of the same load,
+    which were compared when the user was staged.
+    """
+    return staged_users.withColumn("_version", F.struct(*version_order()).withField("age", F.col("age").cast("string")))
+
+
 def with_user_key(users: DataFrame) -> DataFrame:
     """Number users, who have one row each, by their id as ``user_key``."""
     return number_rows(users, ["user_id"], "user_key")

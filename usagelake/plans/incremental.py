@@ -7,7 +7,6 @@ making one such run per period. Whichever of them a lakehouse uses, it keeps the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,12 +63,16 @@ def merge_event_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
 def merge_user_deliveries(table: Table, delivered: DataFrame, run: Run) -> int:
     """Insert unseen users, and replace a stored one only with a version that outranks it.
 
-    Each side has one row per user, so stacking them and keeping the better row merges them in one shuffle.
+    Each side has one row per user, so stacking them and keeping the better row merges them in one shuffle. Users
+    that a full staging has stored count as those of run 0.
     """
     key = ["user_id"]
     versions = run.mark(run.mark(users.staged(delivered, with_rank=True), "inserted_run"), "updated_run")
     if table.exists():
-        rivals = table.read().unionByName(table.with_generated(versions))
+        stored = table.read()
+        if "_version" not in stored.columns:
+            stored = users.ranked_as_staged(stored).withColumns({"inserted_run": F.lit(0), "updated_run": F.lit(0)})
+        rivals = stored.unionByName(table.with_generated(versions))
         rivals = rivals.withColumn("inserted_run", F.min("inserted_run").over(Window.partitionBy(*key)))
         versions = first_per_key(rivals, key, [F.desc("_version"), "updated_run"])
     return table.overwrite(versions)
@@ -141,7 +144,7 @@ def stg_users_upsert(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, cutoffs: Sequence[date] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Merge each run's user versions by user id. An old version delivered late changes nothing."""
-    table = (lake or Lakehouse.scratch(spark)).table(replace(silver.STAGED_USERS, name="stg_users_merged"))
+    table = (lake or Lakehouse.scratch(spark)).table(silver.STAGED_USERS)
     raw = read_input(spark, data_dir, "raw_users")
     for run in runs(cutoffs):
         merge_user_deliveries(table, run.new(raw), run)

@@ -53,7 +53,8 @@ def metered_events(lake: Lakehouse, data_dir: str) -> DataFrame:
 
 def staged_users(lake: Lakehouse, data_dir: str) -> DataFrame:
     """The newest version of each user."""
-    return stored_or(lake, silver.STAGED_USERS, lambda: users.staged(read_input(lake.spark, data_dir, "raw_users")))
+    staged = stored_or(lake, silver.STAGED_USERS, lambda: users.staged(read_input(lake.spark, data_dir, "raw_users")))
+    return staged.select(*users.STAGED_COLUMNS)
 
 
 def user_ids(lake: Lakehouse, data_dir: str) -> DataFrame:
