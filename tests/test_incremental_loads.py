@@ -4,11 +4,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.samples import event, frame, user, values, write_inputs
+from tests.samples import at, event, frame, user, values, write_inputs
 from tests.stopping import SWITCHING_STEPS, Stopped, files_by_partition, rewritten, stopping_at
 from usagelake import TableSpec
 from usagelake.models import events, metrics
-from usagelake.plans import incremental, ingestion, reports
+from usagelake.plans import incremental, ingestion, marts, reports, staging
 from usagelake.sources.deliveries import runs
 from usagelake.tables import bronze, gold, silver
 from usagelake.tables.loads import extend_keys, high_water_mark, load_new_files, load_newer
@@ -152,6 +152,16 @@ def test_user_versions_are_ranked_by_raw_values_across_runs(spark, lake):
     assert stored == [(None, "Amy", 1, 1), ("ann", None, 1, 1), ("cy", "Amy", 1, 2)]
 
 
+def test_users_are_merged_into_the_fully_staged_table_that_the_marts_read(spark, lake, tmp_path, empty_inputs):
+    first = [user("ann", "01-09", age="30"), user("bob", "01-09")]
+    staging.stg_users(spark, write_inputs(tmp_path, raw_users=first), lake)
+    later = [user("ann", "01-02", "02-05", country="old"), user("bob", "02-01", "02-05", country="new"), user("cy")]
+    merged = incremental.stg_users_upsert(spark, write_inputs(tmp_path, raw_users=later), lake)
+    assert values(merged, "user_id", "inserted_run", "updated_run") == [("ann", 0, 0), ("bob", 0, 2), ("cy", 1, 1)]
+    dimension = marts.dim_users(spark, empty_inputs, lake)
+    assert values(dimension, "user_id", "country") == [("ann", None), ("bob", "New"), ("cy", None)]
+
+
 def test_stored_keys_never_change(spark, lake):
     table = lake.table(silver.USER_KEYS)
     batches = (["m", "c"], ["z", "a", "m"], ["a"])
@@ -187,3 +197,16 @@ def test_an_unchanged_resend_is_not_late_but_a_correction_is(spark, tmp_path):
     again = [event("resent", delivered="01-30"), event("corrected", delivered="01-30", tokens_used=5)]
     data = write_inputs(tmp_path, raw_events=[event("resent"), event("corrected"), *again])
     assert values(reports.late_arrival_profile(spark, data, lookbacks=[7]), "total_events", "later_events") == [(2, 1)]
+
+
+def test_invoices_that_tie_the_mark_are_loaded_by_exactly_one_run(spark, lake, tmp_path):
+    def invoice(billing_id, month, delivered):
+        period = month and date(2024, month, 1)
+        return {"billing_id": billing_id, "billing_period_start": period, "_ingest_timestamp": at(delivered)}
+
+    first = [invoice("a", 2, "02-01"), invoice(None, 2, "02-01")]
+    second = [*[invoice("a", 2, "02-10")] * 2, invoice("old", 1, "02-10"), invoice("x", None, "02-10")]
+    data = write_inputs(tmp_path, raw_billing=[*first, *second, invoice("late", 2, "03-05"), invoice("b", 3, "03-05")])
+    for _ in range(2):
+        stored = values(ingestion.ingest_inclusive_mark(spark, data, lake), "billing_id", "load_run")
+        assert stored == [(None, 1), ("a", 1), ("a", 2), ("a", 2), ("b", 3), ("late", 3)]

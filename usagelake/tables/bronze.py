@@ -50,6 +50,13 @@ RESELLER_BILLING = replace(
     columns=RAW_BILLING.columns + ", bad_fields INT COMMENT 'Values that could not be read and became null'",
 )
 
+INVOICES = replace(
+    RAW_BILLING,
+    name="invoices",
+    comment="Invoices of each newest billing period, appended load by load",
+    columns=RAW_BILLING.columns + ", load_run INT COMMENT 'The load that stored the row'",
+)
+
 AUDIT_LOGS = replace(
     RAW_AUDIT_LOGS,
     name="audit_logs",
