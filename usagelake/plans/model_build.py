@@ -11,22 +11,33 @@ from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelake.concurrency import in_parallel
-from usagelake.defaults import AS_OF
+from usagelake.defaults import AS_OF, LOAD_CUTOFFS
+from usagelake.functions.usage import sum_or_zero
 from usagelake.models import dimensions, events, metrics, rules, users
 from usagelake.operators.expectations import QualityError
 from usagelake.operators.reports import report_rows
+from usagelake.plans.incremental import append_newer_events, merge_user_deliveries
+from usagelake.sources.deliveries import Run, runs
 from usagelake.sources.inputs import read_input
 from usagelake.tables import gold, silver
 from usagelake.tables.lakehouse import Lakehouse
-from usagelake.tables.loads import load_newer
-from usagelake.tables.merging import merge
 from usagelake.tables.spec import TableSpec
 from usagelake.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+# What one row of a model adds to its events, tokens and cost.
+_USAGE_OF = {
+    "stg_events": ("1", "tokens_used", "cost_usd"),
+    "daily_metrics_requests": ("total_requests", "total_tokens", "total_cost_usd"),
+    "dim_users": ("lifetime_events", "lifetime_tokens", "lifetime_cost"),
+}
+_RUN_REPORT = """load_run INT, node STRING, row_count BIGINT, status STRING, total_events BIGINT, total_tokens BIGINT,
+    total_cost DECIMAL(28,6)"""
+
 
 @dataclass(frozen=True)
 class Model:
@@ -134,14 +145,41 @@ def build(
     return outcomes + in_parallel(lake.spark, run_test, tests, threads)
 
 
-def build_report(spark: SparkSession, outcomes: Sequence[Outcome], fail: bool = False) -> DataFrame:
-    """One row per outcome. With ``fail``, an error or a failed test is raised, so that a scheduler notices it."""
-    problems = [f"{each.node} ({each.status})" for each in outcomes if each.status in ("error", "fail")]
-    if fail and problems:
+def require_success(outcomes: Sequence[Outcome]) -> None:
+    """Raise any error or failed test, so that a scheduler notices it."""
+    if problems := [f"{each.node} ({each.status})" for each in outcomes if each.status in ("error", "fail")]:
         raise QualityError(f"The build did not succeed: {', '.join(problems)}")
+
+
+def build_report(spark: SparkSession, outcomes: Sequence[Outcome], fail: bool = False) -> DataFrame:
+    """One row per outcome. With ``fail``, an error or a failed test is raised instead."""
+    if fail:
+        require_success(outcomes)
     return report_rows(spark, outcomes, "node STRING, kind STRING, layer STRING, row_count BIGINT, status STRING")
 
 
+USER_TESTS = (
+    DataTest("test_unique_email", rules.shared_emails, ["stg_users"]),
+    DataTest("test_not_null_user_id", rules.users_without_id, ["stg_users"]),
+)
+
+
+def usage_models(as_of: date, run: Run | None = None) -> list[Model]:
+    """The two staging tables and the two marts on them. A ``run`` extends the staging tables by its deliveries."""
+    stg_events = Model(silver.STAGED_EVENTS, events.staged, ["raw_events"], alias="stg_events")
+    stg_users = Model(silver.STAGED_USERS, users.staged, ["raw_users"])
+    if run:
+        stg_events = replace(stg_events, compute=run.so_far, store=partial(append_newer_events, run=run))
+        stg_users = replace(stg_users, compute=run.new, store=partial(merge_user_deliveries, run=run))
+    user_dimension = partial(dimensions.user_dimension, as_of=as_of)
+    return [
+        stg_events,
+        stg_users,
+        Model(gold.DAILY_REQUESTS, metrics.daily_requests, ["stg_events"], schema="gold"),
+        Model(gold.DIM_USERS, user_dimension, ["stg_users", "stg_events"], schema="gold"),
+    ]
+
+
 def build_models_and_test(
     spark: SparkSession,
     data_dir: str,
@@ -154,18 +192,46 @@ def build_models_and_test(
 
     With ``incremental``, events newer than all stored ones are appended and users are merged by id.
     """
-    sources = {name: read_input(spark, data_dir, name) for name in ("raw_events", "raw_users")}
-    store_events = partial(load_newer, column="event_timestamp") if incremental else Table.overwrite
-    store_users = partial(merge, key=["user_id"]) if incremental else Table.overwrite
-    user_dimension = partial(dimensions.user_dimension, as_of=as_of)
-    models = [
-        Model(silver.STAGED_EVENTS, events.staged, ["raw_events"], store=store_events, alias="stg_events"),
-        Model(silver.STAGED_USERS, users.staged, ["raw_users"], store=store_users),
-        Model(gold.DAILY_REQUESTS, metrics.daily_requests, ["stg_events"], schema="gold"),
-        Model(gold.DIM_USERS, user_dimension, ["stg_users", "stg_events"], schema="gold"),
-    ]
-    tests = [
-        DataTest("test_unique_email", rules.shared_emails, ["stg_users"]),
-        DataTest("test_not_null_user_id", rules.users_without_id, ["stg_users"]),
-    ]
-    return build_report(spark, build(lake or Lakehouse.scratch(spark), sources, models, tests), fail)
+    models = usage_models(as_of, Run(1, None, None) if incremental else None)
+    outcomes = build(lake or Lakehouse.scratch(spark), _usage_sources(spark, data_dir), models, USER_TESTS)
+    return build_report(spark, outcomes, fail)
+
+
+def build_models_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    cutoffs: Sequence[date] = LOAD_CUTOFFS,
+    as_of: date = AS_OF,
+    fail: bool = False,
+) -> DataFrame:
+    """Run by run, extend the staging tables, rebuild the marts from them and test, and report what is then stored.
+
+    A failed test does not stop the next run, and the deliveries of a run with an error are offered to the next one
+    again. With ``fail``, the problems of the last run are raised.
+    """
+    lake, sources = lake or Lakehouse.scratch(spark), _usage_sources(spark, data_dir)
+    report, built_until = [], None
+    for run in runs(cutoffs):
+        models = usage_models(as_of, replace(run, start=built_until))
+        outcomes = build(lake, sources, models, USER_TESTS)
+        if all(outcome.status != "error" for outcome in outcomes):
+            built_until = run.end
+        tables = {model.name: lake.table(model.table) for model in models}
+        report += [(run.number, *line) for line in in_parallel(spark, partial(_as_stored, tables), outcomes)]
+    if fail:
+        require_success(outcomes)
+    return report_rows(spark, report, _RUN_REPORT)
+
+
+def _usage_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_input(spark, data_dir, name) for name in ("raw_events", "raw_users")}
+
+
+def _as_stored(tables: Mapping[str, Table], outcome: Outcome) -> tuple:
+    """A node's name, rows, status and totals. For a model that was built, they are those of its whole table."""
+    row_count, totals = outcome.row_count, []
+    if outcome.status == "success":
+        sums = (sum_or_zero(F.expr(measure)) for measure in _USAGE_OF.get(outcome.node, ()))
+        row_count, *totals = tables[outcome.node].read().agg(F.count("*"), *sums).first()
+    return outcome.node, row_count, outcome.status, *(totals or (None, None, None))
