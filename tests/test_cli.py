@@ -1,9 +1,10 @@
 import json
 from datetime import UTC, date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import event, record, user, values, write_inputs
+from tests.samples import arrow_table, event, record, user, values, write_inputs
 from usagelake import Lakehouse, cli
 from usagelake.jobs import read_settings
 from usagelake.operators.expectations import Policy, QualityError
@@ -91,6 +92,22 @@ def test_every_stream_can_be_started_by_name(lake, command, tmp_path):
     assert values(lake.table_named("gold.stream_user_360").read(), "is_active_30d") == [True]
 
 
+def test_the_streaming_medallion_resumes_without_losing_or_repeating_a_row(lake, command, tmp_path):
+    archive, landing = tmp_path / "archive", tmp_path / "landing"
+    archive.mkdir()
+    landing.mkdir()
+    for number, sent in enumerate(("01-10 12:00", "02-10 12:00", None)):
+        if sent:
+            records = [record(2 * number, sent), record(2 * number + 1, sent, tokens_used=99)]
+            pq.write_table(arrow_table("stream_records", records), archive / f"{number}.parquet")
+            (landing / f"{number}.json").write_text(json.dumps({"number": number}))
+        command("medallion", "--archive", archive, "--landing", landing, "--as-of", "2024-02-11")
+    assert lake.table_named("bronze.stream_values").read().count() == 4
+    assert values(lake.table_named("bronze.landed_api_calls").read(), "number") == [0, 1]
+    assert values(lake.table_named("gold.stream_daily_metrics").read(), "total_tokens") == [10, 10]
+    assert values(lake.table_named("gold.stream_user_360").read(), "lifetime_tokens", "is_active_30d") == [(20, True)]
+
+
 def test_a_landing_folder_is_watched(lake, command, tmp_path, capsys):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -20,10 +20,11 @@ from usagelake.plans.staging import refine
 from usagelake.session import session_builder
 from usagelake.sources.database import Database
 from usagelake.sources.files import FORMATS, read_files
-from usagelake.sources.message_log import ArchivedLog, KafkaLog
+from usagelake.sources.message_log import ArchivedLog, KafkaLog, MessageLog
 from usagelake.streaming import chain
 from usagelake.streaming.ingestion import start_landing
 from usagelake.streaming.launch import STREAMS, launch
+from usagelake.streaming.medallion import update_medallion
 from usagelake.streaming.sinks import KEEP_RUNNING, StreamOptions, finish
 from usagelake.tables import statistics
 from usagelake.tables.lakehouse import Lakehouse
@@ -109,11 +110,15 @@ def _refine(given: Namespace) -> None:
 
 def _stream(given: Namespace) -> None:
     """Keep tables current from the message log."""
-    lake, options = _lake(given), _stream_options(given)
-    log = KafkaLog(lake.spark, given.kafka, given.options) if given.kafka else ArchivedLog(lake.spark, given.archive)
+    lake, log, options = _lake(given), _message_log(given), _stream_options(given)
     finish(*(query for name in given.streams for query in launch(name, log, lake, options)))
 
 
+def _medallion(given: Namespace) -> None:
+    """Catch up with the message log and the landing folder, from bronze to gold, and report each table."""
+    update_medallion(_lake(given), _message_log(given), given.landing, given.as_of, given.progress).show(truncate=False)
+
+
 def _summarise(given: Namespace) -> None:
     """Rebuild the two gold tables on the silver table of the clean stream."""
     lake = _lake(given)
@@ -154,6 +159,11 @@ def _lake(given: Namespace) -> Lakehouse:
     return Lakehouse.at(_session(given), given.lake, given.prefix)
 
 
+def _message_log(given: Namespace) -> MessageLog:
+    spark = _session(given)
+    return KafkaLog(spark, given.kafka, given.options) if given.kafka else ArchivedLog(spark, given.archive)
+
+
 def _stream_options(given: Namespace) -> StreamOptions:
     return StreamOptions(None if given.once else given.interval, given.progress)
 
@@ -220,13 +230,16 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("streams", nargs="+", choices=STREAMS)
-    origin = stream.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
-    origin.add_argument("--archive", help="Parquet file or folder of records")
-    stream.add_argument("--options", **secrets)
+    medallion = command("medallion", _medallion)
+    medallion.add_argument("--landing", required=True, help="folder in which the gateway's JSON files land")
+    for each in (stream, medallion):
+        origin = each.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+        origin.add_argument("--archive", help="Parquet file or folder of records")
+        each.add_argument("--options", **secrets)
 
-    summarise = command("summarise", _summarise)
-    summarise.add_argument("--as-of", type=date.fromisoformat, default=today(), help="the day to measure recency from")
+    for each in (command("summarise", _summarise), medallion):
+        each.add_argument("--as-of", type=date.fromisoformat, default=today(), help="the day to measure recency from")
 
     watch = command("watch", _watch)
     watch.add_argument("folder")
@@ -234,6 +247,7 @@ def _parser() -> ArgumentParser:
     for each in (stream, watch):
         each.add_argument("--interval", default=KEEP_RUNNING.interval, help="how often to look for more")
         each.add_argument("--once", action="store_true", help="stop after catching up")
+    for each in (stream, watch, medallion):
         each.add_argument("--progress", help="folder for checkpoints, if not in the lakehouse")
 
     tidying = command("tidy", _tidy)
