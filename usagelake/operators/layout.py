@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from usagelake.functions.quoting import column_named
+from usagelake.operators.reports import report_rows
 
-# The borders of a column's ranges are read from this many sampled values per range.
+# The borders of a column's ranges are read from this many sampled values per range, and at least so many in all.
 _SAMPLES_PER_RANGE = 16
+_MIN_SAMPLES = 16_384
 _POSITION_BITS = 62
 
 
@@ -48,16 +52,8 @@ def in_z_order(
     of the ``within`` columns gets a curve of its own.
     """
     bits = min(bits, _POSITION_BITS // len(columns))
-    borders = _quantile_borders(rows, columns, 2**bits)
     ranks = {name: f"_rank_{index}" for index, name in enumerate(columns)}
-    placed = rows.withColumns({rank: F.lit(0) for rank in ranks.values()})
-    for bit in reversed(range(bits)):
-        halved = {}
-        for name, rank in ranks.items():
-            middle = F.col(rank) + 2**bit
-            halved[rank] = F.when(F.col(name) >= F.get(borders[name], middle), middle).otherwise(F.col(rank))
-        placed = placed.withColumns(halved)
-
+    placed = _with_ranks(rows, ranks, bits)
     digits = (
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + index})"
         for index, rank in enumerate(reversed(ranks.values()))
@@ -67,9 +63,55 @@ def in_z_order(
     return in_ranges(placed, [*within, "_z"], tasks).sortWithinPartitions(*within, "_z").drop("_z")
 
 
+def in_tiles(rows: DataFrame, columns: Sequence[str], task_rows: int, min_slices: int) -> DataFrame:
+    """Cut every column into equally full slices, and give each task the rows of a single tile of that grid.
+
+    A stretch of the Z-order curve can jump across a column's whole range, which matters while there are few files.
+    A tile cannot: a filter on one value reads about one slice, however skewed or correlated the columns are. Slices
+    double in number as the rows grow, a hot value is spread over several, and a tile of more than ``task_rows`` rows is
+    shared by tasks. The rows are read several times.
+    """
+    filled = max(rows.count() / task_rows, 1)
+    bits = max(math.ceil(math.log2(min_slices)), int(math.log2(filled) / len(columns)))
+    ranks = {f"_key_{index}": f"_rank_{index}" for index in range(len(columns))}
+    keys = {
+        key: F.struct(_sort_value(rows, name).alias("value"), F.xxhash64(row_hash(rows), F.lit(key)).alias("tie"))
+        for key, name in zip(ranks, columns)
+    }
+    tile = sum(F.shiftleft(rank, bits * index) for index, rank in enumerate(ranks.values()))
+    placed = _with_ranks(rows.withColumns(keys), ranks, bits).withColumn("_tile", tile)
+
+    needed = {tile: math.ceil(size / task_rows) for tile, size in placed.groupBy("_tile").count().collect()}
+    *firsts, tasks = accumulate(needed.values(), initial=0)
+    shares = report_rows(rows.sparkSession, zip(needed, firsts, needed.values()), "_tile INT, _first INT, _needed INT")
+    task = F.col("_first") + F.pmod(row_hash(rows), "_needed").cast("int")
+    # There is at most one row of shares per task.
+    dealt = placed.join(F.broadcast(shares), "_tile", "left").repartitionById(max(tasks, 1), task)
+    return dealt.select(*map(column_named, rows.columns))
+
+
+def _sort_value(rows: DataFrame, name: str) -> Column:
+    """The column, with times as numbers, since a border passes through JSON and must come back exact."""
+    as_number = {"date": F.unix_date, "timestamp": F.unix_micros}.get(dict(rows.dtypes)[name])
+    return as_number(column_named(name)) if as_number else column_named(name)
+
+
+def _with_ranks(rows: DataFrame, ranks: Mapping[str, str], bits: int) -> DataFrame:
+    """For each column in ``ranks``, add under the name given there in which of ``2**bits`` ranges its value lies."""
+    borders = _quantile_borders(rows, list(ranks), 2**bits)
+    placed = rows.withColumns({rank: F.lit(0) for rank in ranks.values()})
+    for bit in reversed(range(bits)):
+        halved = {}
+        for name, rank in ranks.items():
+            middle = F.col(rank) + 2**bit
+            halved[rank] = F.when(F.col(name) >= F.get(borders[name], middle), middle).otherwise(F.col(rank))
+        placed = placed.withColumns(halved)
+    return placed
+
+
 def _quantile_borders(rows: DataFrame, columns: Sequence[str], ranges: int) -> dict[str, Column]:
     """Per column, a constant array with the least value of each of that many equally full ranges."""
-    share = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
+    share = min(1.0, max(ranges * _SAMPLES_PER_RANGE, _MIN_SAMPLES) / max(rows.count(), 1))
     sample = rows.select(*columns).sample(share, seed=0)
     ordered = sample.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
 

@@ -8,18 +8,30 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagelake.concurrency import in_parallel
 from usagelake.defaults import LOAD_CUTOFFS
-from usagelake.models import metrics, users
-from usagelake.operators.joins import null_safe_join
-from usagelake.plans.upstream import keyed_events, staged_events
+from usagelake.models import facts, metrics, users
+from usagelake.operators.joins import null_safe_join, union_all
+from usagelake.plans.upstream import keyed_events, metered_events, staged_events, stored_or, users_and_models
 from usagelake.sources.deliveries import runs
 from usagelake.sources.inputs import read_input
+from usagelake.storage import materialize
 from usagelake.tables import bronze, gold, silver, statistics
 from usagelake.tables.lakehouse import Lakehouse
 from usagelake.tables.maintenance import TARGET_FILE_BYTES, cluster, compact, tidy
 from usagelake.tables.retention import RETENTION
+from usagelake.tables.skipping import FILE_ROWS, MIN_SLICES, measure_skipping, overwrite_in_tiles
 from usagelake.tables.table import Table
 
+# The gold tables under the names of the jobs that define them, and the two columns that reports filter each by.
+FILTERED_BY = {
+    "daily_metrics_tenant": (gold.DAILY_METRICS, ("event_date", "tenant_id")),
+    "model_performance": (gold.MODEL_PERFORMANCE, ("model", "hour")),
+    "daily_metrics_requests": (gold.DAILY_REQUESTS, ("event_date", "model")),
+    "fact_daily_usage": (gold.FACT_DAILY_USAGE, ("date_key", "model_key")),
+    "fact_sessions": (gold.FACT_SESSIONS, ("date_key", "user_key")),
+}
+
 
 def partition_pruned_read(
     spark: SparkSession,
@@ -47,6 +59,36 @@ def cluster_events(
     return table.read_unstamped()
 
 
+def cluster_gold_tables(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    file_rows: int = FILE_ROWS,
+    min_slices: int = MIN_SLICES,
+) -> DataFrame:
+    """Rebuild five gold tables so that a filter on either of two columns skips most files, and measure that it does."""
+    lake = lake or Lakehouse.scratch(spark)
+    metered = metered_events(lake, data_dir)
+    staged = stored_or(lake, silver.STAGED_EVENTS, lambda: metered)
+    user_keys, model_keys = users_and_models(lake, data_dir)
+    contents = {
+        "daily_metrics_tenant": lambda: metrics.daily_by_tenant(staged),
+        "model_performance": lambda: metrics.hourly_performance(staged),
+        "daily_metrics_requests": lambda: metrics.daily_requests(staged),
+        "fact_daily_usage": lambda: facts.daily_usage(metered, user_keys, model_keys),
+        "fact_sessions": lambda: facts.client_sessions(staged, user_keys),
+    }
+
+    def rebuild(name: str) -> DataFrame:
+        spec, columns = FILTERED_BY[name]
+        table = lake.table(spec)
+        overwrite_in_tiles(table, contents[name](), columns, file_rows, min_slices)
+        measured = union_all(measure_skipping(table, column) for column in columns)
+        return materialize(measured.select(F.lit(name).alias("table_name"), "*"))
+
+    return union_all(in_parallel(spark, rebuild, FILTERED_BY))
+
+
 def column_statistics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store statistics for all columns of the event fact, and return them as the catalog has them."""
     table = _event_fact(lake or Lakehouse.scratch(spark), data_dir)
