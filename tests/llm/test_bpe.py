@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from tests.llm.texts import ODD_TEXTS, documents, in_order, mixtures
+from tests.llm.texts import ODD_TEXTS, documents, in_order, mixtures, unbroken
 from usagelake.llm.bpe import ByteBpe, decode, encode
 from usagelake.llm.queries import BYTE_BPE_FILE, bpe_round_trip
 from usagelake.llm.vocabularies import tokenizer_file
@@ -45,6 +45,7 @@ def test_every_code_point_is_classed_as_in_the_library(ours, library):
 def test_long_pretokens(ours, library):
     jumble = "".join(random.Random(1).choices("etaoinshr", k=3000))
     assert_same_ids(ours, library, ["a" * 70_001, "-" * 777, " " * 500, "0" * 333, "語" * 400, jumble])
+    assert_same_ids(ours, library, unbroken(200_000))
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -1,12 +1,15 @@
+import random
+import struct
+
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.texts import ODD_TEXTS, documents, in_order, mixtures
-from usagelake.llm.prefix_trie import ROOT, PrefixTrie
+from tests.llm.texts import ODD_TEXTS, documents, in_order, mixtures, unbroken
+from usagelake.llm.prefix_trie import ROOT, PrefixTrie, Seams
 from usagelake.llm.queries import SCORED_PIECES_FILE, unigram_token_counts
 from usagelake.llm.token_counts import count_tokens
-from usagelake.llm.vocabularies import tokenizer_file
+from usagelake.llm.vocabularies import UnigramVocabulary, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +37,34 @@ def test_a_trie_has_one_node_per_distinct_prefix():
     assert list(map(spelled, trie.terminals)) == strings
 
 
+def test_strings_are_cut_only_between_bytes_that_no_piece_joins():
+    parts, offsets = Seams(pa.array([b"abc", b"d", b"aa"])).cut(pa.array([b"aabcdab", b"", b"c", b"cba"]))
+    assert parts.to_pylist() == [b"aabc", b"d", b"ab", b"c", b"c", b"b", b"a"]
+    assert offsets.tolist() == [0, 3, 3, 4, 7]
+
+
+def test_unbroken_texts_make_a_shallow_trie(vocabulary):
+    parts, _ = vocabulary.seams.cut(pa.array(unbroken(100_000)))
+    assert PrefixTrie(parts).depth.max() < 500
+
+
+def test_a_unigram_file_gives_exactly_the_counts_of_sentencepiece(spark, tmp_path):
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        """A piece in the protocol buffer of a model, which is a unigram model unless it says otherwise."""
+        fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # The pieces and their scores are made up for the test.
+    chance, path = random.Random(0), tmp_path / "unigram.model"
+    pieces = sorted({"▁", *"abc", *(blank + each for each in mixtures("abc", 40, 4) for blank in ("", "▁"))})
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, -chance.uniform(1, 9), 1) for piece in pieces))
+    texts = mixtures("aabbcc ", 300, 30)
+    rows = in_order(count_tokens(documents(spark, texts), UnigramVocabulary(str(path))))
+    assert [row.n_tokens for row in rows] == list(map(len, SentencePieceProcessor(model_file=str(path)).encode(texts)))
+
+
 def test_counts_equal_those_of_a_plain_viterbi_search(spark, vocabulary, library, sample_texts):
-    texts = [*ODD_TEXTS, "ab" * 2000, " " * 99 + "indented", *list(sample_texts.values())[:20]]
+    texts = [*ODD_TEXTS, "ab" * 2000, " " * 99 + "indented", *unbroken(3000), *list(sample_texts.values())[:20]]
     scores = {piece: round(score * 2**24) for piece, score in zip(vocabulary.pieces, vocabulary.scores)}
     expected = [viterbi_count(library.normalize(text or "").replace("▁", " ").encode(), scores) for text in texts]
     assert [row.n_tokens for row in in_order(count_tokens(documents(spark, texts), vocabulary))] == expected

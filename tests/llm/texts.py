@@ -53,3 +53,9 @@ def prose(seed: object, n_words: int) -> str:
 def mixtures(parts: Sequence[str], n_texts: int, most_parts: int) -> list[str]:
     chance = random.Random(n_texts)
     return ["".join(chance.choices(parts, k=chance.randint(1, most_parts))) for _ in range(n_texts)]
+
+
+def unbroken(length: int) -> list[str]:
+    """Texts without a blank: like Base64, random letters, and Chinese characters."""
+    alphabets = string.ascii_letters + string.digits + "+/", string.ascii_lowercase, [*map(chr, range(0x4E00, 0x5E00))]
+    return ["".join(random.Random(length).choices(alphabet, k=length)) for alphabet in alphabets]

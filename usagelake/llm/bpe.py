@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from usagelake.functions.quoting import column_named
 from usagelake.llm import text_arrays as arrays
 from usagelake.llm.byte_pretokens import PreTokenizer
-from usagelake.llm.prefix_trie import ROOT, TRIE_BLOCK_SIZE, PrefixTrie, SuffixAutomaton
+from usagelake.llm.prefix_trie import ROOT, TRIE_BLOCK_SIZE, PrefixTrie, Seams, SuffixAutomaton
 from usagelake.llm.rows import text_of
 from usagelake.llm.tasks import Columns, annotate
 
@@ -52,20 +52,23 @@ class ByteBpe:
         self._merges = _Merges(*np.array(triples, np.int64).reshape(-1, 3).T, n_tokens=len(self._spellings))
         usable = [*(vocabulary[chr(point)] for point in to_bytes), *self._merges.reachable().tolist()]
         self._automaton = SuffixAutomaton({spelled[id_]: id_ for id_ in usable})
+        self._seams = Seams(self._spellings)
         self._pretokenizer = PreTokenizer(specials)
         self._special_ids = np.array(list(specials.values()), np.int64)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         pretokens, by_text = self._pretokenizer.split(texts)
         kinds, occurrences = arrays.distinct(pretokens)
-        trie = PrefixTrie(kinds)
+        parts, by_kind = self._seams.cut(kinds)
+        trie = PrefixTrie(parts)
         last, back, counts = self._last_tokens(trie)
 
-        special = pc.index_in(kinds, self._spellings.take(self._special_ids)).fill_null(-1).to_numpy()
+        special = pc.index_in(parts, self._spellings.take(self._special_ids)).fill_null(-1).to_numpy()
         whole = trie.terminals[special >= 0]
         last[whole], back[whole], counts[whole] = self._special_ids[special[special >= 0]], ROOT, 1
 
-        encoded = _follow_back(trie.terminals, last, back, counts).take(occurrences)
+        by_part = _follow_back(trie.terminals, last, back, counts)
+        encoded = arrays.lists(by_part.offsets.to_numpy()[by_kind], by_part.values).take(occurrences)
         return arrays.lists(encoded.offsets.to_numpy()[by_text], encoded.values)
 
     def decode(self, encoded: pa.ListArray) -> pa.StringArray:

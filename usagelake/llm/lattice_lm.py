@@ -108,7 +108,7 @@ def score_documents(docs: DataFrame, model: LatticeModel, id_col: str = "doc_id"
     Long texts are scored whole, repeated rows get equal scores, and an empty table stays empty.
     """
     weights = np.column_stack([model.piece_scores, model.vocabulary.scores])
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.automaton, weights, model.common_words))
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, weights, model.common_words))
     schema = "n_words long, n_common long, common_gain double, learned double, given double, rare array<string>"
     texts = keyed_texts(docs, id_col, text_col)
     scored = annotate(texts, F.col("text"), schema, lambda block: _score(*shared.value, block), TRIE_BLOCK_SIZE)
@@ -151,12 +151,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": pa.array([_END]), "n": pa.array([len(texts)])}
 
 
-def _score(automaton: SuffixAutomaton, weights: np.ndarray, common_words: pa.Table, texts: pa.StringArray) -> Columns:
+def _score(vocabulary: UnigramVocabulary, weights: np.ndarray, common: pa.Table, texts: pa.StringArray) -> Columns:
     words, owners = arrays.split_words(pc.ascii_lower(texts))
     kinds, occurrences = arrays.distinct(words)
-    trie = _word_trie(kinds)
-    learned, given = _forward(automaton, trie, weights)[trie.terminals].T
-    counts = common_words["n"].take(pc.index_in(kinds, common_words["word"])).fill_null(0).to_numpy()
+    trie, by_word = _word_trie(vocabulary, kinds)
+    learned, given = np.add.reduceat(_forward(vocabulary.automaton, trie, weights)[trie.terminals], by_word[:-1]).T
+    counts = common["n"].take(pc.index_in(kinds, common["word"])).fill_null(0).to_numpy()
     is_rare = (counts == 0)[occurrences]
 
     def per_text(values: np.ndarray) -> np.ndarray:
@@ -173,8 +173,10 @@ def _score(automaton: SuffixAutomaton, weights: np.ndarray, common_words: pa.Tab
     }
 
 
-def _word_trie(words: pa.StringArray) -> PrefixTrie:
-    return PrefixTrie(pc.binary_join_element_wise(" ", words, ""))
+def _word_trie(vocabulary: UnigramVocabulary, words: pa.StringArray) -> tuple[PrefixTrie, np.ndarray]:
+    """The trie of the words' parts between seams, whose marginals multiply, and their offsets by word."""
+    parts, by_word = vocabulary.seams.cut(pc.binary_join_element_wise(" ", words, ""))
+    return PrefixTrie(parts), by_word
 
 
 def _forward(automaton: SuffixAutomaton, trie: PrefixTrie, scores: np.ndarray) -> np.ndarray:
@@ -186,7 +188,7 @@ def _forward(automaton: SuffixAutomaton, trie: PrefixTrie, scores: np.ndarray) -
 
 
 def _expected_uses(word_counts: DataFrame, vocabulary: UnigramVocabulary) -> np.ndarray:
-    shared = word_counts.sparkSession.sparkContext.broadcast((vocabulary.automaton, vocabulary.scores))
+    shared = word_counts.sparkSession.sparkContext.broadcast(vocabulary)
     by_task = map_batches(word_counts, "piece long, uses double", partial(_uses_in_task, shared))
     totals = by_task.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(totals["piece"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary.scores))
@@ -194,13 +196,14 @@ def _expected_uses(word_counts: DataFrame, vocabulary: UnigramVocabulary) -> np.
 
 def _uses_in_task(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Let the count of each word flow back from its terminal, over every edge by that edge's share of the paths."""
-    automaton, scores = shared.value
+    vocabulary = shared.value
+    automaton, scores = vocabulary.automaton, vocabulary.scores
     uses = np.zeros(len(scores))
     for batch in batches:
         for rows in (batch[block] for block in blocks(batch["word"])):
-            trie = _word_trie(rows["word"])
-            forward, flow = _forward(automaton, trie, scores), np.zeros(len(trie))
-            flow[trie.terminals] = rows["n"].to_numpy()
+            trie, by_word = _word_trie(vocabulary, rows["word"])
+            forward = _forward(automaton, trie, scores)
+            flow = np.bincount(trie.terminals, np.repeat(rows["n"].to_numpy(), np.diff(by_word)), len(trie))
             for edges in automaton.lattice(trie, deepest_first=True):
                 passing = flow[edges.end] * np.exp(forward[edges.start] + scores[edges.piece] - forward[edges.end])
                 np.add.at(flow, edges.start, passing)

@@ -61,6 +61,29 @@ def _beyond_shared_prefix(data: np.ndarray, offsets: np.ndarray, depths: np.ndar
     return differences[1:] > np.repeat(differences[offsets[:-1]], lengths)
 
 
+class Seams:
+    """The pairs of neighbouring bytes that no piece of a vocabulary holds.
+
+    Every segmentation has a boundary between such bytes, so the parts on either side can be worked out apart with the
+    same result. A trie is processed depth by depth, and this keeps it shallow for encoded data and unspaced scripts.
+    """
+
+    def __init__(self, pieces: pa.BinaryArray):
+        data, offsets = arrays.flat_bytes(pieces)
+        inner = np.flatnonzero(np.diff(arrays.owners_of(offsets)) == 0)
+        self._is_seam = np.ones((256, 256), bool)
+        self._is_seam[data[inner], data[inner + 1]] = False
+
+    def cut(self, strings: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The parts of all strings, and their offsets by string."""
+        data, offsets = arrays.flat_bytes(strings)
+        is_cut = np.empty(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_seam[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return arrays.byte_strings(data, cuts), np.searchsorted(cuts, offsets)
+
+
 class Edges(NamedTuple):
     """All ways to reach some ``nodes`` of one depth: ``piece`` leads from node ``start`` to node ``end``.
 

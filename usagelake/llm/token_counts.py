@@ -2,7 +2,8 @@
 
 The distinct pre-tokens of a block of texts go into a trie. The forward score of the best segmentation, and the number
 of tokens in it, is worked out once for each node, however many pre-tokens share that prefix and however often they
-occur. A text's count is the sum of the counts stored at its pre-tokens' terminal nodes.
+occur. A text's count is the sum of the counts stored at its pre-tokens' terminal nodes. A pre-token goes in part by
+part if it has ``Seams``, which no token can cross.
 """
 
 from __future__ import annotations
@@ -42,8 +43,9 @@ def _count(vocabulary: UnigramVocabulary, texts: pa.StringArray) -> Columns:
     cuts = np.flatnonzero(is_cut)
     pretokens, occurrences = arrays.distinct(arrays.byte_strings(data, cuts))
 
-    trie = PrefixTrie(pretokens)
-    counts = _best_counts(vocabulary, trie)[trie.terminals]
+    parts, by_pretoken = vocabulary.seams.cut(pretokens)
+    trie = PrefixTrie(parts)
+    counts = np.add.reduceat(_best_counts(vocabulary, trie)[trie.terminals], by_pretoken[:-1])
     per_text = np.searchsorted(cuts, offsets)
     return {"n_tokens": np.diff(arrays.offsets_of(counts[occurrences])[per_text]), "n_pretokens": np.diff(per_text)}
 

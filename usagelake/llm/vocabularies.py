@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from usagelake.llm.prefix_trie import SuffixAutomaton
+from usagelake.llm.prefix_trie import Seams, SuffixAutomaton
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -48,6 +48,7 @@ class UnigramVocabulary:
         self.pieces = pieces + fallbacks
         self.scores = np.append(scores, np.full(len(fallbacks), scores.min() - _FALLBACK_PENALTY))
         self.automaton = SuffixAutomaton({piece: index for index, piece in enumerate(self.pieces)})
+        self.seams = Seams(pa.array(self.pieces, pa.binary()))
 
     def normalise(self, texts: pa.StringArray) -> pa.StringArray:
         """The texts as the model wants them, usually with a blank in front."""
