@@ -49,6 +49,10 @@ def pages(spark, rows):
     return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
 
 
+def on_one_host(spark, markups):
+    return [row.text for row in in_order(extract_main_text(pages(spark, [("a.example", each) for each in markups])))]
+
+
 def alone(markup):
     return main_text(Page(markup), Template({}, frozenset()))
 
@@ -68,6 +72,20 @@ def test_a_stored_template_removes_what_a_page_alone_cannot_show(spark):
     assert [row.text == expected for row in in_order(extract_main_text(later, templates))] == [True, False, False]
 
 
+def test_a_small_section_of_a_large_host_has_its_template(spark):
+    cases = [made_up_page(layout, n) for layout, size in (("opaque", 8), ("labelled", 400)) for n in range(size)]
+    markups, expected = zip(*cases)
+    assert on_one_host(spark, markups) == list(expected)
+
+
+def test_a_host_with_many_layouts_has_templates_for_all_in_rows_that_stay_small(spark, many_tasks):
+    cases = [made_up_page("opaque", n) for n in range(31 * 8)]
+    markups = [f"<div class=x{prose(n % 31, 1)}>{markup}</div>" for n, (markup, _) in enumerate(cases)]
+    assert on_one_host(spark, markups) == [expected for _, expected in cases]
+    templates = deduce_templates(pages(spark, [("a.example", markup) for markup in markups]))
+    assert max(len(str(row)) for row in templates.collect()) < 500
+
+
 def test_copies_of_one_page_keep_their_article(spark):
     markup, expected = made_up_page("labelled", 3)
     copies = pages(spark, [("http://a.example/", markup)] * 9)

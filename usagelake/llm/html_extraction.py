@@ -1,60 +1,55 @@
 """The main text of web pages, by the template that the pages of each host have in common.
 
 A token's occurrence vector has one count per page of its host. It is carried as a sum of hashes of (page, count), which
-tasks can add up before the shuffle, so the pages of a host never meet in one task. Only its frequent tokens do.
+tasks can add up before the shuffle, so the pages of a host never meet in one task. Nor do its tokens: they are counted
+over the whole host, but gathered only by layout, which is the set of roles in a page and so no larger than that page.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from usagelake.llm.html_pages import Page
-from usagelake.llm.html_templates import Kind, Slot, Template, Token, deduce_template, main_text, tokens_of
+from usagelake.llm.html_templates import (
+    Kind,
+    Place,
+    Slot,
+    Template,
+    Token,
+    layout_of,
+    main_text,
+    nest_classes,
+    tokens_of,
+)
 from usagelake.llm.rows import scratch_name, text_of
-from usagelake.llm.tasks import Columns, annotate, blocks, map_batches
+from usagelake.llm.tasks import Columns, annotate
 from usagelake.operators.joins import skew_join
 from usagelake.storage import materialize_measured
 
-_SEEN_TOKENS = pa.schema({"host": pa.string(), **dict.fromkeys(["page", *Token._fields], pa.int64())})
+_MIN_PAGES = 5
+
+_TOKENS = pa.list_(pa.struct(dict.fromkeys(Token._fields, pa.int64())))
+_PLACES = pa.list_(pa.struct(dict.fromkeys(Place._fields, pa.int64()) | {"is_record": pa.bool_()}))
+_IS_TEXT = f"kind = {Kind.TEXT.value}"
 
 
 def deduce_templates(
-    pages: DataFrame, min_share: float = 0.05, min_pages: int = 5, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, min_pages: int = _MIN_PAGES, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
-    """The ``template`` (JSON) of every ``host`` with two pages or more, from all of its pages.
+    """The template of every ``host``, from all of its pages: one row for each ``role`` that two pages or more have.
 
-    A token is frequent if ``min_share`` of the host's pages have it, so a host has at most ``1 / min_share`` times as
-    many as its average page has tokens. Text counts as part of the template once ``min_pages`` pages bear that out.
+    ``slot`` says what usually fills the element, and is null if it is part of the slot around it. ``fixed_texts`` are
+    the texts that the template writes in it. Text counts as such once ``min_pages`` pages bear that out, however many
+    other pages the host has.
     """
-    hosted = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
-    schema = from_arrow_schema(_SEEN_TOKENS).toDDL()
-    seen = map_batches(hosted.withColumn("page", F.xxhash64("html")), schema, _tokens_of_task)
-    totals = seen.groupBy("host", "token", "parent", "depth", "kind").agg(
-        F.xxhash64(F.sum(F.xxhash64("page", "occurrences").cast("decimal(20)"))).alias("vector"),
-        F.sum("pages").alias("pages"),
-        F.sum("occurrences").alias("occurrences"),
-        F.max("prose").alias("prose"),
-        F.sum("shown_prose").alias("shown_prose"),
-    )
-    tokens = materialize_measured(totals)
-
-    # Every different text counts once, so adverts and teasers that recur on the host weigh little.
-    lengths = ["prose", "shown_prose"]
-    texts_by_element = tokens.where(F.col("kind") == Kind.TEXT.value).groupBy("host", F.col("parent").alias("token"))
-    prose = texts_by_element.agg(*(F.sum(name).alias(name) for name in lengths))
-    recurring = tokens.where("pages > 1").drop(*lengths)
-    sizes = recurring.where("depth = 0").select("host", F.col("pages").alias("host_pages"))
-    frequent = skew_join(recurring, sizes, ["host"], "inner").where(F.col("pages") >= min_share * F.col("host_pages"))
-    weighed = frequent.join(prose, ["host", "token"], "left").fillna(0, lengths)
-    by_host = weighed.groupBy("host").agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
-    return annotate(by_host, F.col("tokens"), "template string", partial(_deduce, min_pages), 1 << 14).drop("tokens")
+    seen = _tokenized(pages, url_col, html_col)
+    return _templates(seen, _layouts(seen), min_pages)
 
 
 def extract_main_text(
@@ -69,36 +64,117 @@ def extract_main_text(
     Of slots that tie, the first is taken. Copies of a page all keep their article, an empty table stays empty, and an
     input column named ``text`` is replaced.
     """
+    seen = _tokenized(pages, url_col, html_col)
+    layouts = _layouts(seen)
     if templates is None:
-        templates = materialize_measured(deduce_templates(pages, url_col=url_col, html_col=html_col))
-    host, template = scratch_name(), scratch_name()
-    by_host = templates.select(F.col("host").alias(host), F.col("template").alias(template))
-    joined = pages.withColumn(host, _host(url_col)).join(by_host, host, "left")
-    return annotate(joined, text_of(html_col), "text string", _extract, along=[F.col(template)]).drop(host, template)
+        templates = _templates(seen, layouts, _MIN_PAGES)
+    host, layout, template = scratch_name(), scratch_name(), scratch_name()
+    parts = skew_join(layouts, templates, ["host", "role"], "inner").groupBy("host", "layout")
+    by_layout = parts.agg(F.to_json(F.collect_list(F.struct("role", "slot", "fixed_texts"))))
+
+    # The layout is read off the page again, because a table of every page's layout would outgrow a broadcast.
+    keyed = annotate(pages.withColumn(host, _host(url_col)), text_of(html_col), f"{layout} long", partial(_key, layout))
+    joined = keyed.join(materialize_measured(by_layout.toDF(host, layout, template)), [host, layout], "left")
+    extracted = annotate(joined, text_of(html_col), "text string", _extract, along=[F.col(template)])
+    return extracted.drop(host, layout, template)
 
 
 def _host(url_col: str) -> Column:
     return F.lower(F.regexp_extract(text_of(url_col), r"^\s*(?:(?:[\w+.-]+:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _tokens_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for rows in (batch[block] for batch in batches for block in blocks(batch["html"])):
-        pages = zip(*(rows[name].to_pylist() for name in ("host", "page", "html")))
-        seen = [(host, page, *token) for host, page, html in pages for token in tokens_of(Page(html))]
-        yield {field.name: pa.array(values, field.type) for field, values in zip(_SEEN_TOKENS, zip(*seen))}
+def _tokenized(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """The ``layout`` and ``tokens`` of every ``page`` that has a ``host``."""
+    hosted = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
+    schema = f"layout long, tokens {from_arrow_type(_TOKENS).simpleString()}"
+    seen = annotate(hosted.withColumn("page", F.xxhash64("html")), F.col("html"), schema, _tokenize).drop("html")
+    return materialize_measured(seen)
+
+
+def _layouts(seen: DataFrame) -> DataFrame:
+    """One row for each ``role`` in each ``layout`` of a ``host``."""
+    elements = seen.select("host", "layout", F.inline("tokens")).where(f"NOT {_IS_TEXT}")
+    return materialize_measured(elements.select("host", "layout", F.col("token").alias("role")).distinct())
+
+
+def _templates(seen: DataFrame, layouts: DataFrame, min_pages: int) -> DataFrame:
+    sightings = seen.select("host", "page", F.inline("tokens"))
+    totals = sightings.groupBy("host", "token", "parent", "depth", "kind").agg(
+        F.xxhash64(F.sum(F.xxhash64("page", "occurrences").cast("decimal(20)"))).alias("vector"),
+        F.sum("pages").alias("pages"),
+        F.sum("occurrences").alias("occurrences"),
+        F.max("prose").alias("prose"),
+        F.sum("shown_prose").alias("shown_prose"),
+    )
+    tokens = materialize_measured(totals)
+    elements = materialize_measured(_elements(tokens).where("pages > 1"))
+    places = materialize_measured(_places(elements, layouts))
+    with_slots = places.select("host", "role").join(_slots(elements, places), ["host", "role"], "left")
+    return with_slots.join(_fixed_texts(tokens, places, min_pages), ["host", "role"], "left")
+
+
+def _elements(tokens: DataFrame) -> DataFrame:
+    """The tokens of the roles. Every different text in them counts once, so recurring adverts weigh little."""
+    lengths = ["prose", "shown_prose"]
+    texts_by_element = tokens.where(_IS_TEXT).groupBy("host", F.col("parent").alias("role"))
+    prose = texts_by_element.agg(*(F.sum(name).alias(name) for name in lengths))
+    elements = tokens.where(f"NOT {_IS_TEXT}").drop(*lengths).withColumn("role", F.col("token"))
+    return elements.join(prose, ["host", "role"], "left").fillna(0, lengths)
+
+
+def _places(elements: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``Place`` of each of these elements."""
+    by_layout = skew_join(layouts, elements, ["host", "role"], "inner").groupBy("host", "layout")
+    gathered = by_layout.agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"))
+    nested = annotate(gathered, F.col("tokens"), f"places {from_arrow_type(_PLACES).simpleString()}", _nest, 1 << 14)
+    return nested.select("host", F.inline("places")).distinct()
+
+
+def _slots(elements: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``Slot`` of every ``role`` that is one, added up over all the layouts of its ``host``."""
+    fillings = elements.join(places, ["host", "role"]).groupBy("host", "slot")
+    sums = fillings.agg(
+        F.max("pages").alias("pages"),
+        F.sum("prose").alias("prose"),
+        F.sum("shown_prose").alias("shown"),
+        F.sum(F.when(F.col("is_record"), F.col("prose")).otherwise(0)).alias("in_records"),
+    )
+
+    def ratio(part: str, whole: str, if_empty: float) -> Column:
+        return F.coalesce(F.try_divide(F.col(part).cast("double"), whole), F.lit(if_empty))
+
+    values = Slot(ratio("prose", "pages", 0), ratio("prose", "shown", 1), ratio("in_records", "prose", 0))
+    slot = F.struct(*(value.alias(name) for name, value in values._asdict().items()))
+    return sums.select("host", F.col("slot").alias("role"), slot.alias("slot"))
+
+
+def _fixed_texts(tokens: DataFrame, places: DataFrame, min_pages: int) -> DataFrame:
+    """A text is the template's only in the class of its element or in the one just outside."""
+    texts = tokens.where(_IS_TEXT).where(F.col("pages") >= min_pages)
+    placed = skew_join(texts.selectExpr("host", "parent AS role", "token", "vector AS own"), places, ["host", "role"])
+    fixed = placed.where("own IN (vector, outer_vector)")
+    return fixed.groupBy("host", "role").agg(F.sort_array(F.collect_list("token")).alias("fixed_texts"))
+
+
+def _tokenize(htmls: pa.StringArray) -> Columns:
+    layouts, tokens = zip(*((layout_of(page), tokens_of(page)) for page in map(Page, htmls.to_pylist())))
+    return {"layout": pa.array(layouts, pa.int64()), "tokens": pa.array(tokens, _TOKENS)}
+
+
+def _key(name: str, htmls: pa.StringArray) -> Columns:
+    return {name: pa.array([layout_of(Page(html)) for html in htmls.to_pylist()], pa.int64())}
 
 
-def _deduce(min_pages: int, hosts: pa.ListArray) -> Columns:
-    templates = (deduce_template((Token(**token) for token in tokens), min_pages) for tokens in hosts.to_pylist())
-    described = ({"slots": each.slots, "fixed_texts": sorted(each.fixed_texts)} for each in templates)
-    return {"template": pa.array(map(json.dumps, described), pa.string())}
+def _nest(layouts: pa.ListArray) -> Columns:
+    places = [nest_classes(Token(**token) for token in tokens) for tokens in layouts.to_pylist()]
+    return {"places": pa.array(places, _PLACES)}
 
 
 @lru_cache(maxsize=1024)
 def _read_template(source: str | None) -> Template:
-    described = json.loads(source) if source else {"slots": {}, "fixed_texts": []}
-    slots = {int(role): slot and Slot(*slot) for role, slot in described["slots"].items()}
-    return Template(slots, frozenset(described["fixed_texts"]))
+    parts = json.loads(source or "[]")
+    slots = {part["role"]: Slot(**part["slot"]) if part.get("slot") else None for part in parts}
+    return Template(slots, frozenset(text for part in parts for text in part.get("fixed_texts") or ()))
 
 
 def _extract(htmls: pa.StringArray, templates: pa.StringArray) -> Columns:

@@ -6,7 +6,7 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
@@ -48,6 +48,16 @@ class Token(NamedTuple):
     shown_prose: int
 
 
+class Place(NamedTuple):
+    """The ``slot`` that an element's role fills, and the vectors of its class and of the one just outside."""
+
+    role: int
+    slot: int
+    is_record: bool
+    vector: int
+    outer_vector: int
+
+
 class Slot(NamedTuple):
     """What usually fills a container: its new ``prose`` per page, and the shares that are new and that are records."""
 
@@ -91,19 +101,24 @@ def tokens_of(page: Page) -> list[Token]:
     return tokens
 
 
-def deduce_template(tokens: Iterable[Token], min_pages: int) -> Template:
-    """Nest the valid equivalence classes of some tokens. With every token, those of the elements around it are needed.
+def layout_of(page: Page) -> int:
+    """A digest of the set of roles in a page."""
+    return sum({element.role for element in page.elements}) % (1 << 63)
+
 
-    Tokens that share a vector but lie in different slots do so by chance, and their class is split. A text is valid
-    only in the class of its element or in the one just outside, and only on the evidence of ``min_pages`` pages.
+def nest_classes(elements: Iterable[Token]) -> list[Place]:
+    """Nest the equivalence classes of the elements of one layout.
+
+    Tokens that share a vector but lie in different slots do so by chance, and their class is split. A page has all of
+    a class or none of it, and all the classes around it, so a role gets the same place in every layout of its host.
+
+    A slot is a container that does not repeat. It is filled by all that is nested in it, down to the next slots.
+    Comments and teasers are records: a container that repeats along with several fields, such as author and body.
     """
-    classes, class_of, elements, fixed_texts = {}, {}, [], set()
-    for token in sorted(tokens, key=lambda each: (each.depth, each.token)):
+    elements = sorted(elements, key=lambda each: (each.depth, each.token))
+    classes, class_of, slot_of = {}, {}, {}
+    for token in elements:
         outer = class_of.get(token.parent)
-        if token.kind == Kind.TEXT:
-            if token.pages >= min_pages and token.vector in (outer.vector, (outer.outer or outer).vector):
-                fixed_texts.add(token.token)
-            continue
         if outer and outer.vector == token.vector:
             own = outer
         else:
@@ -111,8 +126,14 @@ def deduce_template(tokens: Iterable[Token], min_pages: int) -> Template:
             own = classes.setdefault((token.parent, token.vector), _EquivalenceClass(token.vector, outer, repeats))
         own.n_fields += token.prose > 0 and token.kind != Kind.HEADING
         class_of[token.token] = own
-        elements.append(token)
-    return Template(_slots(elements, class_of), frozenset(fixed_texts))
+    for token in elements:
+        own, is_container = class_of[token.token], token.kind == Kind.CONTAINER
+        own.is_record |= own.repeats and (own.outer.is_record or is_container and own.n_fields > 1)
+        slot_of[token.token] = token.token if is_container and not own.repeats else slot_of[token.parent]
+    return [
+        Place(role, slot_of[role], own.is_record, own.vector, (own.outer or own).vector)
+        for role, own in class_of.items()
+    ]
 
 
 def main_text(page: Page, template: Template) -> str:
@@ -122,7 +143,7 @@ def main_text(page: Page, template: Template) -> str:
     """
     slots = template.slots
     if any(element.role not in slots for element in page.elements):
-        slots = deduce_template(tokens_of(page), min_pages=2).slots | slots
+        slots = _slots_alone(page) | slots
     blocks = [block for block in page.blocks if not block.element.is_furniture or block.element is page.headline]
     if not blocks:
         return ""
@@ -146,24 +167,17 @@ def main_text(page: Page, template: Template) -> str:
     return "\n".join(block.text for block in blocks if block in kept or block.element is page.headline)
 
 
-def _slots(elements: list[Token], class_of: dict[int, _EquivalenceClass]) -> dict[int, Slot | None]:
-    """A slot is a container that does not repeat. It is filled by all that is nested in it, down to the next slots.
-
-    Comments and teasers are records: a container that repeats along with several fields, such as author and body.
-    """
-    slot_of, fillings = {}, defaultdict(list)
-    for token in elements:
-        own, is_container = class_of[token.token], token.kind == Kind.CONTAINER
-        own.is_record |= own.repeats and (own.outer.is_record or is_container and own.n_fields > 1)
-        slot_of[token.token] = token if is_container and not own.repeats else slot_of[token.parent]
-        fillings[slot_of[token.token]].append(token)
-
-    slots = dict.fromkeys(slot_of)
-    for slot, filling in fillings.items():
-        prose, shown = sum(each.prose for each in filling), sum(each.shown_prose for each in filling)
-        in_records = sum(each.prose for each in filling if class_of[each.token].is_record)
-        slots[slot.token] = Slot(prose / slot.pages, prose / shown, in_records / prose) if prose else Slot(0, 1, 0)
-    return slots
+def _slots_alone(page: Page) -> dict[int, Slot | None]:
+    """The slots as far as one page can show them."""
+    elements = {token.token: token for token in tokens_of(page) if token.kind != Kind.TEXT}
+    prose, shown, in_records = Counter(), Counter(), Counter()
+    for place in nest_classes(elements.values()):
+        token = elements[place.role]
+        prose[place.slot] += token.prose
+        shown[place.slot] += token.shown_prose
+        in_records[place.slot] += token.prose * place.is_record
+    slots = {role: Slot(n, n / shown[role], in_records[role] / n) if n else Slot(0, 1, 0) for role, n in prose.items()}
+    return dict.fromkeys(elements) | slots
 
 
 def _main_slot(page: Page, blocks: list[Block], slots: dict[int, Slot | None]) -> Element:
