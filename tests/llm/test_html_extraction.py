@@ -92,6 +92,42 @@ def test_copies_of_one_page_keep_their_article(spark):
     assert {row.text for row in extract_main_text(copies).collect()} == {expected}
 
 
+def test_copies_keep_the_paragraphs_they_share(spark):
+    shared = [prose(("shared", k), 30) for k in range(4)]
+    body, legal = "".join(f"<p>{block}</p>" for block in shared), f"<div><p>{prose('legal', 600)}</div>"
+    cases = []
+    for size in (5, 200):
+        for n in range(size):
+            own, line = prose(n, 30), prose((n, "line"), 5)
+            variants = {
+                "near": (f"<article><h1>T</h1>{body}<p>{own}</article>", ["T", *shared, own]),
+                "retitled": (f"<article><h1>{line}</h1>{body}<p>{own}</article>", [line, *shared, own]),
+                "short": (f"<article><h1>T</h1><p>{shared[0]}<p>{line}</article>", ["T", shared[0], line]),
+                "lead": (f"<article><h1>T</h1><div id=a>{own}</div><div id=b>{body}</article>", ["T", own, *shared]),
+                "dated": (f"<div><h1>T</h1><div id=a>{line}</div>{body}</div>", ["T", line, *shared]),
+                "legal": (f"<div><h1>T</h1>{body}<p>{own}</div>{legal}", ["T", *shared, own]),
+                "exact": (f"<article><h1>T</h1>{body}<p>{shared[0]}</article>", ["T", *shared, shared[0]]),
+            }
+            cases += [(f"{name}{size}.example", *variant) for name, variant in variants.items()]
+    rows = in_order(extract_main_text(pages(spark, [case[:2] for case in cases])))
+    assert {host for (host, _, blocks), row in zip(cases, rows) if row.text != "\n".join(blocks)} == set()
+
+
+def test_a_hot_group_of_copies_keeps_its_own_elements_and_loses_the_notices_of_its_host(spark):
+    extras = "<h2>Subheading</h2><ul><li>one<li>two</ul><blockquote>Quote</blockquote><div class=z>Box</div>"
+    notices = f"<p>{prose('disclaimer', 200)}<p>Follow"
+    markup, text = made_up_page("opaque", 103)
+    cases = []
+    for host, endings in (("exact.example", ["The end"] * 200), ("near.example", [prose(n, 9) for n in range(200)])):
+        cases += [(host, *made_up_page("opaque", n)) for n in range(8)]
+        for ending in endings:
+            copy = markup.replace("<p>Follow", f"{extras}<p>{ending}<p>Follow")
+            cases.append((host, copy, f"{text}\nSubheading\none\ntwo\nQuote\nBox\n{ending}"))
+    with_notices = pages(spark, [(host, page.replace("<p>Follow", notices)) for host, page, _ in cases])
+    rows = in_order(extract_main_text(with_notices))
+    assert {host for (host, _, expected), row in zip(cases, rows) if row.text != expected} == set()
+
+
 @pytest.mark.parametrize(
     "markup, expected",
     [

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from usagelake.llm.html_copies import Cue, Passage, count_copies, cues_of
 from usagelake.llm.html_pages import Page
 from usagelake.llm.html_templates import (
     Kind,
@@ -34,7 +35,8 @@ from usagelake.storage import materialize_measured
 
 _MIN_PAGES = 5
 
-_TOKENS = pa.list_(pa.struct(dict.fromkeys(Token._fields, pa.int64())))
+_CUE = pa.struct(dict.fromkeys(Cue._fields, pa.bool_()) | {"article": pa.int64()})
+_TOKENS = pa.list_(pa.struct(dict.fromkeys(Token._fields, pa.int64()) | {"cue": _CUE}))
 _PLACES = pa.list_(pa.struct(dict.fromkeys(Place._fields, pa.int64()) | {"is_record": pa.bool_()}))
 _IS_TEXT = f"kind = {Kind.TEXT.value}"
 
@@ -46,7 +48,7 @@ def deduce_templates(
 
     ``slot`` says what usually fills the element, and is null if it is part of the slot around it. ``fixed_texts`` are
     the texts that the template writes in it. Text counts as such once ``min_pages`` pages bear that out, however many
-    other pages the host has.
+    other pages the host has. Exact and near copies of an article count as one page together.
     """
     seen = _tokenized(pages, url_col, html_col)
     return _templates(seen, _layouts(seen), min_pages)
@@ -84,11 +86,11 @@ def _host(url_col: str) -> Column:
 
 
 def _tokenized(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """The ``layout`` and ``tokens`` of every ``page`` that has a ``host``."""
+    """The ``layout`` and ``tokens`` of every different ``page`` that has a ``host``."""
     hosted = pages.select(_host(url_col).alias("host"), text_of(html_col).alias("html")).where("host != ''")
     schema = f"layout long, tokens {from_arrow_type(_TOKENS).simpleString()}"
     seen = annotate(hosted.withColumn("page", F.xxhash64("html")), F.col("html"), schema, _tokenize).drop("html")
-    return materialize_measured(seen)
+    return materialize_measured(seen.dropDuplicates(["host", "page"]))
 
 
 def _layouts(seen: DataFrame) -> DataFrame:
@@ -106,13 +108,55 @@ def _templates(seen: DataFrame, layouts: DataFrame, min_pages: int) -> DataFrame
         F.max("prose").alias("prose"),
         F.sum("shown_prose").alias("shown_prose"),
     )
-    tokens = materialize_measured(totals)
-    elements = materialize_measured(_elements(tokens).where("pages > 1"))
-    places = materialize_measured(_places(elements, layouts))
-    with_slots = places.select("host", "role").join(_slots(elements, places), ["host", "role"], "left")
+    tokens = materialize_measured(totals.withColumn("recurs", F.col("pages") > 1))
+    places, slots = _structure(tokens, layouts)
+
+    # It takes the slots to recognise near copies, so they are worked out again once those are known.
+    copies = materialize_measured(_copies(sightings, tokens, places, slots))
+    if not copies.isEmpty():
+        tokens = _discounted(tokens, sightings.join(copies, ["host", "page"]), min_pages)
+        places, slots = _structure(tokens, layouts)
+    with_slots = places.select("host", "role").join(slots, ["host", "role"], "left")
     return with_slots.join(_fixed_texts(tokens, places, min_pages), ["host", "role"], "left")
 
 
+def _structure(tokens: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places and the slots of the roles that recur."""
+    elements = materialize_measured(_elements(tokens).where("recurs"))
+    places = materialize_measured(_places(elements, layouts))
+    return places, _slots(elements, places)
+
+
+def _copies(sightings: DataFrame, tokens: DataFrame, places: DataFrame, slots: DataFrame) -> DataFrame:
+    """Every ``page`` that is one of several ``copies`` of an article."""
+    texts = sightings.where("cue IS NOT NULL").selectExpr("host", "page", "token", "parent AS role", "prose", "cue")
+    recurring = materialize_measured(tokens.where(f"{_IS_TEXT} AND recurs").select("host", "token", "pages"))
+    usual = slots.selectExpr("host", "role AS slot", "slot AS usually")
+    roles = materialize_measured(skew_join(places.select("host", "role", "slot"), usual, ["host", "slot"]))
+    passages = skew_join(skew_join(texts, recurring, ["host", "token"]), roles, ["host", "role"]).fillna(1, ["pages"])
+    listed = F.sort_array(F.collect_list(F.struct(*Passage._fields))).alias("passages")
+    by_page = passages.groupBy("host", "page").agg(listed).where("array_max(passages.pages) > 1")
+    counted = annotate(by_page, F.col("passages"), "copies long", _count_copies, 1 << 14)
+    return counted.where("copies > 1").drop("passages")
+
+
+def _discounted(tokens: DataFrame, in_copies: DataFrame, min_pages: int) -> DataFrame:
+    """The tokens when each of n copies counts as 1 / n of a page.
+
+    What varies among copies still points to the main slot, but with the weight of ``min_pages`` of them at most.
+    """
+    counts = ["pages", "occurrences", "shown_prose"]
+    # Decimals add up to the same in any order.
+    excess = (1 - 1 / F.col("copies")).cast("decimal(16, 15)")
+    surplus = in_copies.groupBy("host", "token").agg(
+        F.struct(*(F.sum(excess * F.col(name)).cast("double").alias(name) for name in counts)).alias("surplus")
+    )
+    joined = tokens.join(materialize_measured(surplus), ["host", "token"], "left")
+    left = joined.withColumns({name: F.col(name) - F.coalesce(F.col("surplus")[name], F.lit(0)) for name in counts})
+    lengths = {"prose": F.col("prose") * F.least(F.lit(1), min_pages * F.col("pages")), "shown_prose": left.shown_prose}
+    return left.withColumns({name: value.cast("decimal(24, 9)") for name, value in lengths.items()}).drop("surplus")
+
+
 def _elements(tokens: DataFrame) -> DataFrame:
     """The tokens of the roles. Every different text in them counts once, so recurring adverts weigh little."""
     lengths = ["prose", "shown_prose"]
@@ -143,21 +187,26 @@ def _slots(elements: DataFrame, places: DataFrame) -> DataFrame:
     def ratio(part: str, whole: str, if_empty: float) -> Column:
         return F.coalesce(F.try_divide(F.col(part).cast("double"), whole), F.lit(if_empty))
 
-    values = Slot(ratio("prose", "pages", 0), ratio("prose", "shown", 1), ratio("in_records", "prose", 0))
+    novelty = F.least(ratio("prose", "shown", 1), F.lit(1))
+    values = Slot(ratio("prose", "pages", 0), novelty, ratio("in_records", "prose", 0))
     slot = F.struct(*(value.alias(name) for name, value in values._asdict().items()))
     return sums.select("host", F.col("slot").alias("role"), slot.alias("slot"))
 
 
 def _fixed_texts(tokens: DataFrame, places: DataFrame, min_pages: int) -> DataFrame:
     """A text is the template's only in the class of its element or in the one just outside."""
-    texts = tokens.where(_IS_TEXT).where(F.col("pages") >= min_pages)
+    texts = tokens.where(_IS_TEXT).where(F.round("pages") >= min_pages)
     placed = skew_join(texts.selectExpr("host", "parent AS role", "token", "vector AS own"), places, ["host", "role"])
     fixed = placed.where("own IN (vector, outer_vector)")
     return fixed.groupBy("host", "role").agg(F.sort_array(F.collect_list("token")).alias("fixed_texts"))
 
 
 def _tokenize(htmls: pa.StringArray) -> Columns:
-    layouts, tokens = zip(*((layout_of(page), tokens_of(page)) for page in map(Page, htmls.to_pylist())))
+    layouts, tokens = [], []
+    for page in map(Page, htmls.to_pylist()):
+        cues = cues_of(page)
+        layouts.append(layout_of(page))
+        tokens.append([(*token, cues.get(token.token)) for token in tokens_of(page)])
     return {"layout": pa.array(layouts, pa.int64()), "tokens": pa.array(tokens, _TOKENS)}
 
 
@@ -170,6 +219,14 @@ def _nest(layouts: pa.ListArray) -> Columns:
     return {"places": pa.array(places, _PLACES)}
 
 
+def _count_copies(pages: pa.ListArray) -> Columns:
+    def passage(cue: dict, usually: dict | None, **others: int | None) -> Passage:
+        return Passage(cue=Cue(**cue), usually=usually and Slot(**usually), **others)
+
+    counts = [count_copies([passage(**each) for each in passages]) for passages in pages.to_pylist()]
+    return {"copies": pa.array(counts, pa.int64())}
+
+
 @lru_cache(maxsize=1024)
 def _read_template(source: str | None) -> Template:
     parts = json.loads(source or "[]")

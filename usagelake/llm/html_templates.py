@@ -167,6 +167,12 @@ def main_text(page: Page, template: Template) -> str:
     return "\n".join(block.text for block in blocks if block in kept or block.element is page.headline)
 
 
+def slot_weight(slot: Slot, is_headed: bool, in_article: bool) -> float:
+    """How strongly a slot suggests itself as the main one."""
+    boost = (_HEADLINE_WEIGHT if is_headed else 1) * (_ARTICLE_WEIGHT if in_article else 1)
+    return slot.prose * (1 - (1 - _RECORD_WEIGHT) * slot.record_share) * boost
+
+
 def _slots_alone(page: Page) -> dict[int, Slot | None]:
     """The slots as far as one page can show them."""
     elements = {token.token: token for token in tokens_of(page) if token.kind != Kind.TEXT}
@@ -189,8 +195,6 @@ def _main_slot(page: Page, blocks: list[Block], slots: dict[int, Slot | None]) -
     headed = {slot_of.get(page.headline), slot_of.get(next(following, None))}
 
     def weight(element: Element) -> float:
-        slot = slots[element.role]
-        boost = (_HEADLINE_WEIGHT if element in headed else 1) * (_ARTICLE_WEIGHT if element.in_article else 1)
-        return slot.prose * (1 - (1 - _RECORD_WEIGHT) * slot.record_share) * boost
+        return slot_weight(slots[element.role], element in headed, element.in_article)
 
     return max(dict.fromkeys(slot_of[block.element] for block in blocks), key=weight)
