@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -63,6 +64,20 @@ def test_random_keys_of_each_class_are_found_under_that_class(spark, characters)
     assert sum((characters.kind, 6, 46) in map(tuple, row.secrets) for row in rows) >= 98
 
 
+@pytest.mark.parametrize("length, recall", [(20, 0.93), (23, 0.96), (24, 0.96), (32, 0.99), (40, 0.99)])
+def test_keys_of_lower_case_letters_and_digits_are_found_once_from_the_window_length_on(spark, length, recall):
+    chance = random.Random(length)
+    keys = ["".join(chance.choices(string.ascii_lowercase + string.digits, k=length)) for _ in range(1000)]
+    rows = find_secrets(documents(spark, [f"key {key}." for key in keys])).collect()
+    found = sum([span[1:] for span in row.secrets].count((4, 4 + length)) == 1 for row in rows)
+    assert found >= recall * len(keys)
+
+
+def test_long_lower_case_words_are_no_keys(spark):
+    words = ["quickbrownfoxjumpsoverlazydog", "quickbrownfoxjumpsover2024", "/srv/quickbrownfoxjumpsover/v2"]
+    assert [row.secrets for row in find_secrets(documents(spark, words)).collect()] == [[]] * 3
+
+
 def test_padding_does_not_hide_a_key(spark):
     text = "z" * 500 + random_run(CHARACTER_CLASSES[2], 30) + "z" * 500
     assert list(map(tuple, find_secrets(documents(spark, [text])).first().secrets)) == [("entropy_mixed", 0, 1030)]

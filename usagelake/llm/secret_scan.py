@@ -38,11 +38,12 @@ class CharacterClass:
     min_bits: float
 
 
-# From narrow to wide. Each limit lies about two standard deviations under the mean entropy of a random window.
+# Each limit lies about two standard deviations under the mean entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.45),
     CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.45),
 )
 
 # Varied strings that are no secrets. A pattern counts if it is found anywhere in the candidate.
@@ -67,7 +68,7 @@ def find_secrets(
 
     The known shapes of ``BASE_KINDS`` are always reported, leftmost first and without overlap within a kind. Beyond
     them, every unbroken run of the classes' characters is a candidate. Unless the allow list suppresses it, each of
-    its stretches in a class is scanned for entropy, under the first class that holds the whole stretch.
+    its stretches in a class is scanned for entropy, under the narrowest class that holds the whole stretch.
 
     Spans are ordered by start, then base kinds before classes, as listed. A null or empty text has none, and a long
     one is scanned whole. Repeated rows get equal spans, an empty table stays empty, and an input column named
@@ -76,6 +77,7 @@ def find_secrets(
     text = scratch_name()
     alphabet = string.ascii_letters + string.digits + "".join(each.alphabet for each in classes)
     shortest = min([_SHORTEST_SHAPE, *(each.window for each in classes)])
+    by_width = sorted(classes, key=lambda each: len(each.alphabet))
 
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["text"], _ASSIGN, 2)) >= _SHORTEST_ASSIGNED
@@ -83,7 +85,7 @@ def find_secrets(
     def within(candidate: Column) -> Column:
         shapes = [_matches(candidate["text"], shape, candidate["start"]) for shape in (_ACCESS, _HEX)]
         allowed = candidate["text"].rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-        suspects = [_high_entropy(candidate, each, classes[:index]) for index, each in enumerate(classes)]
+        suspects = [_high_entropy(candidate, each, by_width[: by_width.index(each)]) for each in classes]
         found = [*shapes, *(F.when(allowed, F.array()).otherwise(each) for each in suspects)]
         return F.concat(*(_spans(matches, rank) for rank, matches in enumerate(found, start=1)))
 
