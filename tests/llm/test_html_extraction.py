@@ -1,10 +1,12 @@
 import html
 import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import in_order, mixtures, prose
+from tests.samples import executed_plan
 from usagelake.llm.html_extraction import deduce_templates, extract_main_text
 from usagelake.llm.html_pages import Page
 from usagelake.llm.html_templates import Template, main_text
@@ -128,6 +130,33 @@ def test_a_hot_group_of_copies_keeps_its_own_elements_and_loses_the_notices_of_i
     assert {host for (host, _, expected), row in zip(cases, rows) if row.text != expected} == set()
 
 
+def test_applying_templates_parses_each_page_once(spark):
+    rows = [("a.example", made_up_page("opaque", n)[0]) for n in range(8)]
+    plan = executed_plan(extract_main_text(pages(spark, rows)))
+    assert sum("EvalPython" in step and "html#" in step for step in plan.splitlines()) == 1
+
+
+def test_parsed_pages_come_through_a_shuffled_join_whole(spark, many_tasks):
+    # Broken and very deep markup, made up for the test.
+    tags = "<p> </p> <li> <td> <div> </div> <h1> </h1> <a> </a> <article> <nav> <form> text é😀 &amp; &#xD800; \x00"
+    markups = ["", "<div>" * 5_000 + "deep", *mixtures(tags.split(), 300, 25)]
+    markups += [made_up_page(layout, 7)[0] for layout in LAYOUTS]
+    rows = in_order(extract_main_text(pages(spark, [(None, markup) for markup in markups])))
+    assert [row.text for row in rows] == [alone(markup) for markup in markups]
+    assert list(rows[0].asDict()) == ["page_id", "url", "html", "text"]
+
+
+def test_every_kind_of_white_space_becomes_one_blank():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert alone(f"<p>{space}a{space}b{space}<p>c{space * 2}d") == "a b\nc d"
+
+
+@pytest.mark.parametrize("padding", [0, 10_000])
+@pytest.mark.parametrize("mark", ["CLASS=ad", "Role=navigation", "id=menu", "style=display:none", "hidden"])
+def test_attributes_are_heeded_in_start_tags_of_any_length(mark, padding):
+    assert alone(f'<p>yes<span title="{"x" * padding}" {mark}>no</span>') == "yes"
+
+
 @pytest.mark.parametrize(
     "markup, expected",
     [

@@ -8,7 +8,9 @@ over the whole host, but gathered only by layout, which is the set of roles in a
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -70,15 +72,17 @@ def extract_main_text(
     layouts = _layouts(seen)
     if templates is None:
         templates = _templates(seen, layouts, _MIN_PAGES)
-    host, layout, template = scratch_name(), scratch_name(), scratch_name()
+    host, layout, packed, template = (scratch_name() for _ in range(4))
     parts = skew_join(layouts, templates, ["host", "role"], "inner").groupBy("host", "layout")
     by_layout = parts.agg(F.to_json(F.collect_list(F.struct("role", "slot", "fixed_texts"))))
 
     # The layout is read off the page again, because a table of every page's layout would outgrow a broadcast.
-    keyed = annotate(pages.withColumn(host, _host(url_col)), text_of(html_col), f"{layout} long", partial(_key, layout))
+    # The parsed page goes through the join with it, so that no further parsing is needed.
+    hosted, schema = pages.withColumn(host, _host(url_col)), f"{layout} long, {packed} binary"
+    keyed = annotate(hosted, text_of(html_col), schema, partial(_parse, layout, packed))
     joined = keyed.join(materialize_measured(by_layout.toDF(host, layout, template)), [host, layout], "left")
-    extracted = annotate(joined, text_of(html_col), "text string", _extract, along=[F.col(template)])
-    return extracted.drop(host, layout, template)
+    extracted = annotate(joined, F.col(packed), "text string", _extract, along=[F.col(template)])
+    return extracted.drop(host, layout, packed, template)
 
 
 def _host(url_col: str) -> Column:
@@ -210,20 +214,42 @@ def _tokenize(htmls: pa.StringArray) -> Columns:
     return {"layout": pa.array(layouts, pa.int64()), "tokens": pa.array(tokens, _TOKENS)}
 
 
-def _key(name: str, htmls: pa.StringArray) -> Columns:
-    return {name: pa.array([layout_of(Page(html)) for html in htmls.to_pylist()], pa.int64())}
+def _parse(layout_name: str, packed_name: str, htmls: pa.StringArray) -> Columns:
+    layouts, packed = [], []
+    for page in map(Page, htmls.to_pylist()):
+        layouts.append(layout_of(page))
+        packed.append(page.packed())
+    return {layout_name: pa.array(layouts, pa.int64()), packed_name: pa.array(packed, pa.binary())}
+
+
+def _tuples(structs: pa.StructArray, kind: type, **inner: type) -> list:
+    """Structs as named tuples of this ``kind``, with ``inner`` kinds for nested ones, and ``None`` for null.
+
+    They are converted by column, which is several times faster than by row.
+    """
+
+    def column(name: str) -> list:
+        values = structs.field(name)
+        if name in inner:
+            return _tuples(values, inner[name])
+        return values.to_pylist() if values.null_count else values.to_numpy(zero_copy_only=False).tolist()
+
+    rows = zip(structs.is_valid().to_numpy(zero_copy_only=False).tolist(), zip(*map(column, kind._fields)))
+    return [kind(*values) if is_valid else None for is_valid, values in rows]
+
+
+def _tuple_lists(lists: pa.ListArray, kind: type, **inner: type) -> Iterator[list]:
+    tuples = iter(_tuples(lists.flatten(), kind, **inner))
+    return (list(islice(tuples, length)) for length in lists.value_lengths().to_pylist())
 
 
 def _nest(layouts: pa.ListArray) -> Columns:
-    places = [nest_classes(Token(**token) for token in tokens) for tokens in layouts.to_pylist()]
+    places = [nest_classes(tokens) for tokens in _tuple_lists(layouts, Token)]
     return {"places": pa.array(places, _PLACES)}
 
 
 def _count_copies(pages: pa.ListArray) -> Columns:
-    def passage(cue: dict, usually: dict | None, **others: int | None) -> Passage:
-        return Passage(cue=Cue(**cue), usually=usually and Slot(**usually), **others)
-
-    counts = [count_copies([passage(**each) for each in passages]) for passages in pages.to_pylist()]
+    counts = [count_copies(passages) for passages in _tuple_lists(pages, Passage, cue=Cue, usually=Slot)]
     return {"copies": pa.array(counts, pa.int64())}
 
 
@@ -234,6 +260,6 @@ def _read_template(source: str | None) -> Template:
     return Template(slots, frozenset(text for part in parts for text in part.get("fixed_texts") or ()))
 
 
-def _extract(htmls: pa.StringArray, templates: pa.StringArray) -> Columns:
-    pages = zip(htmls.to_pylist(), templates.to_pylist())
-    return {"text": pa.array([main_text(Page(html), _read_template(source)) for html, source in pages], pa.string())}
+def _extract(packed: pa.BinaryArray, templates: pa.StringArray) -> Columns:
+    pages = zip(map(Page.unpacked, packed.to_pylist()), templates.to_pylist())
+    return {"text": pa.array([main_text(page, _read_template(source)) for page, source in pages], pa.string())}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import marshal
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import lru_cache
 from html import unescape
 from itertools import chain
-from typing import NamedTuple
+from operator import attrgetter
 
 from xxhash import xxh64_intdigest
 
@@ -44,10 +46,14 @@ _MARKUP = re.compile(
 )
 _TITLE = re.compile(r"<title>([^<]*+)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|role|id|style|hidden", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
+# The pages of a site repeat their start tags, so those with up to this many characters of attributes are remembered.
+_LONGEST_REMEMBERED = 500
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -70,17 +76,21 @@ class Element:
             element = element.parent
 
 
-class Block(NamedTuple):
+_fields_after_parent = attrgetter(*(field.name for field in fields(Element)[3:]))
+
+
+@dataclass(slots=True, eq=False)
+class Block:
+    """A block of text. Its ``token`` is a hash of that and of its element's role."""
+
     element: Element
     text: str
     link_chars: int
-
-    @property
-    def token(self) -> int:
-        return _hash(f">{self.text}", self.element.role)
+    token: int = 0
 
 
-class _OpenTag(NamedTuple):
+@dataclass(slots=True)
+class _OpenTag:
     tag: str
     element: Element
     is_muted: bool
@@ -93,7 +103,7 @@ class Page:
     def __init__(self, html: str):
         root = Element("div", "", None)
         self.elements, self.blocks = [root], []
-        self._open, self._open_counts = [_OpenTag("", root, False, False)], Counter()
+        self._open, self._open_counts = [_OpenTag("", root, False, False)], defaultdict(int)
         self._pieces, self._link_chars = [], 0
 
         parts = _MARKUP.split(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
@@ -109,43 +119,67 @@ class Page:
         self._add_up_text()
         headline = self._likeliest_headline(_TITLE.search(html))
         self._assign_roles(headline)
+        for block in self.blocks:
+            block.token = _hash(f">{block.text}", block.element.role)
         self.headline = headline if headline and (headline.in_article or not headline.is_furniture) else None
 
+    def packed(self) -> bytes:
+        """The page without its markup, for a later step of the same job. It is flat, however deep the page nests."""
+        numbers = {element: number for number, element in enumerate([None, *self.elements])}
+        elements = [(each.tag, each.name, numbers[each.parent], _fields_after_parent(each)) for each in self.elements]
+        blocks = [(numbers[each.element], each.text, each.link_chars, each.token) for each in self.blocks]
+        return marshal.dumps((elements, blocks, numbers[self.headline]))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Page:
+        """The page that was ``packed``, without parsing it again."""
+        elements, blocks, headline = marshal.loads(packed)
+        page, numbered = cls.__new__(cls), [None]
+        for tag, name, parent, others in elements:
+            numbered.append(Element(tag, name, numbered[parent], *others))
+        page.elements, page.headline = numbered[1:], numbered[headline]
+        page.blocks = [Block(numbered[element], text, link_chars, token) for element, text, link_chars, token in blocks]
+        return page
+
     def _add_text(self, text: str) -> None:
-        if not self._open[-1].is_muted:
-            self._pieces.append(_decoded(text))
-            self._link_chars += len(self._pieces[-1]) * self._open[-1].in_link
+        around = self._open[-1]
+        if not around.is_muted:
+            self._pieces.append(text := _decoded(text))
+            if around.in_link:
+                self._link_chars += len(text)
 
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1].element, text, min(self._link_chars, len(text))))
-            self._pieces, self._link_chars = [], 0
+        if text := _single_spaced("".join(self._pieces)):
+            self.blocks.append(Block(self._open[-1].element, text, min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
+        is_block = tag in _BLOCKS
+        if self._pieces and (is_block or tag in ("br", "hr")):
             self._end_block()
-        if tag in _UNTRACKED or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
+        if not is_block and (tag in _UNTRACKED or tag != "a" and attributes.endswith("/")):
             return
-        name, words, is_hidden = _read_attributes(attributes) if attributes else ("", (), False)
-        while tag in _BLOCKS and ((inner := self._open[-1].element.tag) == "p" or inner in _CLOSES.get(tag, ())):
+        if attributes and not _TELLING_ATTRIBUTE.search(attributes):
+            attributes = ""
+        read = _read_tag if len(attributes) > _LONGEST_REMEMBERED else _recall_tag
+        name, is_furniture, is_article, is_hidden = read(tag, attributes)
+        while is_block and ((inner := self._open[-1].element.tag) == "p" or inner in _CLOSES.get(tag, ())):
             self._close(inner)
 
-        _, element, is_muted, in_link = self._open[-1]
-        is_furniture = tag in _FURNITURE_TAGS or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-        if tag in _BLOCKS:
-            in_article = element.in_article or tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
-            element = Element(tag, name, element, is_furniture, in_article)
+        around = self._open[-1]
+        element, is_muted = around.element, around.is_muted or is_hidden
+        if is_block:
+            element = Element(tag, name, element, is_furniture, element.in_article or is_article)
             self.elements.append(element)
         elif is_furniture and element.tag != "pre":
             is_muted = True
-        self._open.append(_OpenTag(tag, element, is_muted or is_hidden, in_link or tag == "a"))
+        self._open.append(_OpenTag(tag, element, is_muted, around.in_link or tag == "a"))
         self._open_counts[tag] += 1
 
     def _close(self, tag: str) -> None:
         while self._open_counts[tag]:
             innermost = self._open[-1].tag
-            if innermost in _BLOCKS:
+            if self._pieces and innermost in _BLOCKS:
                 self._end_block()
             self._open_counts[self._open.pop().tag] -= 1
             if innermost == tag:
@@ -161,8 +195,9 @@ class Page:
 
     def _likeliest_headline(self, title_match: re.Match | None) -> Element | None:
         """A top heading, or a lesser one that the title repeats; if possible in an article and not in furniture."""
-        title = " ".join(_decoded(title_match[1]).split()) if title_match else ""
-        headings = (each for each, text, _ in self.blocks if each.tag == "h1" or each.tag in HEADINGS and text in title)
+        title = _single_spaced(_decoded(title_match[1])) if title_match else ""
+        in_headings = [block for block in self.blocks if block.element.tag in HEADINGS]
+        headings = (block.element for block in in_headings if block.element.tag == "h1" or block.text in title)
         return min(headings, key=lambda each: (not each.in_article, each.parent.is_furniture, each.tag), default=None)
 
     def _assign_roles(self, headline: Element | None) -> None:
@@ -183,6 +218,22 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _single_spaced(text: str) -> str:
+    text = text.strip()
+    # The blank is the only printable white space, so most texts need not be split into words.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _read_tag(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """An element's name, and whether its start tag marks it as furniture, as an article and as hidden."""
+    name, words, is_hidden = _read_attributes(attributes)
+    is_furniture = tag in _FURNITURE_TAGS or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+    return name, is_furniture, tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words), is_hidden
+
+
+_recall_tag = lru_cache(maxsize=8192)(_read_tag)
+
+
 def _read_attributes(source: str) -> tuple[str, list[str], bool]:
     """An element's first name without numbers, the words in all its names, and whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}

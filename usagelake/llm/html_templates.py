@@ -6,7 +6,7 @@ After Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
@@ -88,9 +88,10 @@ def tokens_of(page: Page) -> list[Token]:
     """The tokens of a page that is seen alone, so that a vector is just a count."""
     block_tokens = [block.token for block in page.blocks]
     counts = Counter(block_tokens + [element.role for element in page.elements])
-    prose, shown, tokens = Counter(), Counter(), []
-    for token, (element, text, link_chars) in dict(zip(block_tokens, page.blocks)).items():
-        length, n = 0 if element.is_furniture else len(text) - link_chars, counts[token]
+    prose, shown, tokens = defaultdict(int), defaultdict(int), []
+    for token, block in dict(zip(block_tokens, page.blocks)).items():
+        element, n = block.element, counts[token]
+        length = 0 if element.is_furniture else len(block.text) - block.link_chars
         tokens.append(Token(token, element.role, element.depth + 1, Kind.TEXT, n, 1, n, length, n * length))
         prose[element.role] += length
         shown[element.role] += n * length
