@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import at, event, frame, user, values
 from usagelake.models import billing, dimensions, events, facts, metrics, reconciliation, star_reports, users
@@ -34,6 +35,26 @@ def test_the_last_delivery_decides_even_if_it_is_invalid(staged):
     assert values(rows, "event_id", "tokens_used") == [("corrected", 5), ("tied", 7)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1b", -1])
+def test_staging_a_period_revives_no_superseded_delivery(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    raw = frame(
+        spark,
+        "raw_events",
+        *(event(event_id) for event_id in (None, "repeated", "repeated", "moved out", "withdrawn")),
+        event(None, delivered="01-12", tokens_used=5),
+        event("moved out", "01-01", "01-12"),
+        event("withdrawn", delivered="01-12", user_id=None),
+        event("moved in", "01-01", "01-02"),
+        event("moved in", delivered="01-12", tokens_used=7),
+        event("late", "01-01", "01-12"),
+        event("undated", None),
+    )
+    recent = events.staged_where(raw, F.col("event_timestamp") > at("01-05"))
+    assert values(recent, "event_id", "tokens_used") == [(None, 5), ("moved in", 7), ("repeated", 10)]
+    assert events.staged_where(raw, F.col("event_timestamp") > at("02-01")).isEmpty()
+
+
 def test_the_greater_payload_breaks_a_tie_whatever_its_numbers(staged):
     tied = (event(event_id, payload=f'{{"input_tokens": {tokens}}}') for event_id in (None, "1") for tokens in (10, 9))
     assert values(staged(*tied, event("plain")), "event_id", "input_tokens") == [(None, 9), ("1", 9), ("plain", None)]

@@ -87,6 +87,14 @@ def test_a_backfill_shuffles_only_the_events_of_its_range(spark, small_inputs):
     assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
 
 
+def test_a_load_with_too_many_ids_to_broadcast_shuffles_its_deliveries_once(spark, small_inputs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    wanted = F.col("event_timestamp") > "2024-02-01"
+    plan = executed_plan(events.staged_where(read_input(spark, small_inputs, "raw_events"), wanted))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+
+
 def test_a_hot_day_is_written_by_several_tasks(lake, hot_events, low_skew_limits):
     stored = lake.publish(silver.STAGED_EVENTS, hot_events)
     assert sum("event_date=1970-01-01" in file for file in stored.inputFiles()) >= 4

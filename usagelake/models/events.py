@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelake.functions.dates import in_utc, utc_date
-from usagelake.functions.usage import EVENT_TYPES
+from usagelake.functions.usage import EVENT_TYPES, sum_or_zero
 from usagelake.operators.dedup import greatest_per_key
-from usagelake.operators.joins import with_key_in
+from usagelake.operators.joins import broadcast_limit, with_key_in
 from usagelake.operators.json_text import with_json
 from usagelake.operators.row_rules import meets_all, unmet_rules
 from usagelake.storage import materialize_measured
@@ -59,14 +59,18 @@ def staged(raw: DataFrame, *kept: str) -> DataFrame:
 
 
 def staged_where(raw: DataFrame, wanted: Column) -> DataFrame:
-    """The staged events that meet a condition, without staging any others.
+    """The staged events that meet a condition, without staging the whole history.
 
     Filtering first would revive superseded deliveries, so all deliveries of the events with a wanted one are staged.
-    A delivery can only be outranked by one at least as recent, which leaves all earlier loads unread.
+    A delivery can only be outranked by one at least as recent, which leaves all earlier loads unread. The other
+    events of the later loads are left out beforehand only if the wanted ids are few enough to broadcast, since a join
+    with more ids would itself shuffle every row that it is meant to spare.
     """
-    ids = materialize_measured(raw.where(wanted).groupBy("event_id").agg(F.min("_ingest_timestamp").alias("first")))
-    first_load = in_utc(ids.agg(F.min("first")).first()[0])
-    rivals = with_key_in(raw.where(F.col("_ingest_timestamp") >= F.lit(first_load)), ids, ["event_id"])
+    candidates = raw.where(wanted)
+    first_load, id_bytes = candidates.agg(F.min("_ingest_timestamp"), sum_or_zero(F.octet_length("event_id"))).first()
+    rivals = raw.where(F.col("_ingest_timestamp") >= F.lit(in_utc(first_load)))
+    if id_bytes <= broadcast_limit(raw.sparkSession):
+        rivals = with_key_in(rivals, materialize_measured(candidates.select("event_id").distinct()), ["event_id"])
     return staged(rivals).where(wanted)
 
 
