@@ -128,6 +128,19 @@ def test_drift_names_each_kind_of_problem(staged):
     assert values(report, "event_id", "problem") == list(zip(problems, problems))
 
 
+@pytest.mark.parametrize("event_id", [None, "", "1"])
+def test_drift_reports_an_id_once_with_the_cost_of_all_its_copies(spark, event_id):
+    def table(copies, **changes):
+        return events.with_event_date(frame(spark, "raw_events", *[event(event_id, None, **changes)] * copies))
+
+    half = Decimal("0.5")
+    assert values(reconciliation.drift(table(3), table(1))) == [(event_id, "duplicated", 3, 3 * half, half)]
+    assert values(reconciliation.drift(table(2), table(0))) == [(event_id, "withdrawn", 2, 1, 0)]
+    assert values(reconciliation.drift(table(0), table(1))) == [(event_id, "missing", 0, 0, half)]
+    assert values(reconciliation.drift(table(1, cost_usd=None), table(1))) == [(event_id, "stale", 1, 0, half)]
+    assert values(reconciliation.drift(table(1), table(1))) == []
+
+
 def test_a_fiscal_year_is_named_after_the_year_in_which_it_ends(spark):
     days = dimensions.date_dimension(frame(spark, "time TIMESTAMP", (at("06-01"),)), "time", fiscal_start_month=10)
     assert days.count() == 366

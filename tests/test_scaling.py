@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.samples import event, executed_plan, write_inputs
 from usagelake import storage
 from usagelake.defaults import AS_OF
-from usagelake.models import dimensions, events, facts, rules, users
+from usagelake.models import dimensions, events, facts, reconciliation, rules, users
 from usagelake.operators.expectations import validate
 from usagelake.operators.joins import skew_join
 from usagelake.plans import maintenance, reports, star, upstream
@@ -95,6 +95,13 @@ def test_a_load_with_too_many_ids_to_broadcast_shuffles_its_deliveries_once(spar
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_drift_shuffles_the_stored_events_as_they_are_read(lake, small_inputs, many_tasks):
+    rebuilt = upstream.staged_events(lake, small_inputs)
+    plan = executed_plan(reconciliation.drift(storage.materialize_measured(rebuilt), rebuilt))
+    assert plan.count("Exchange") == 3
+    assert re.search(r"Exchange.*\n.*ColumnarToRow\n.*FileScan.*event_date", plan)
+
+
 def test_a_hot_day_is_written_by_several_tasks(lake, hot_events, low_skew_limits):
     stored = lake.publish(silver.STAGED_EVENTS, hot_events)
     assert sum("event_date=1970-01-01" in file for file in stored.inputFiles()) >= 4

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelake.functions.dates import utc_date
@@ -15,11 +15,10 @@ from usagelake.models.events import EVENT_VALUES
 def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The events that an incrementally loaded table lost, kept too long, doubled or left out of date."""
     values = F.struct(*EVENT_VALUES, "event_date")
-    ours = stored.groupBy("event_id").agg(
-        F.count("*").alias("copies"),
-        F.sum("cost_usd").alias("stored_cost"),
-        F.max(values).alias("stored_values"),
-    )
+    # A load stores an id at most once, so totals taken before the shuffle would widen every row and save hardly any.
+    same_id = Window.partitionBy("event_id")
+    totals = {"copies": F.count("*").over(same_id), "stored_cost": F.sum("cost_usd").over(same_id)}
+    ours = stored.withColumns(totals).select("event_id", *totals, values.alias("stored_values"))
     theirs = rebuilt.select("event_id", "cost_usd", values.alias("rebuilt_values"))
     problem = (
         F.when(F.isnull("copies"), "missing")
@@ -28,7 +27,7 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(F.col("stored_values") != F.col("rebuilt_values"), "stale")
     )
     # Both sides are already partitioned by id, which a null-safe join could not use. A plain one leaves the two
-    # halves of the null id unmatched, so they are put together among the few rows that look wrong.
+    # halves of the null id unmatched. They and the copies of an id are put together among the few rows that look wrong.
     suspects = ours.join(theirs, "event_id", "full").where(problem.isNotNull())
     whole = suspects.groupBy("event_id").agg(*(F.max(name).alias(name) for name in suspects.columns[1:]))
     return whole.where(problem.isNotNull()).select(
