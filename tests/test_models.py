@@ -87,6 +87,22 @@ def test_users_without_events_are_inactive_and_free(spark, staged):
     ]
 
 
+def test_unique_events_are_counted_like_distinct_ones_and_nulls_not_at_all(spark, staged):
+    everyone = users.staged(frame(spark, "raw_users", *map(user, (None, "ann", "bob", "cat"))))
+    unknown = event(None, None, user_id="bob", model=None)
+    usage = staged(event("1"), event("1"), event("2"), event("", "01-09", model=""), unknown)
+
+    def dimension(rows, unique_events):
+        return dimensions.user_dimension(everyone, rows, date(2024, 1, 19), unique_events)
+
+    counts = "user_id", "lifetime_events", "models_used", "active_days"
+    counted, distinct = dimension(usage, True), dimension(usage, False)
+    assert values(counted, *counts) == [(None, 0, 0, 0), ("ann", 3, 2, 2), ("bob", 0, 0, 0), ("cat", 0, 0, 0)]
+    assert counted.schema == distinct.schema and values(counted) == values(distinct)
+    assert values(dimension(usage.union(usage), False), *counts) == values(counted, *counts)
+    assert values(dimension(staged(), True), *counts[1:]) == [(0, 0, 0)] * 4
+
+
 def test_unknown_users_share_a_row_of_the_daily_fact_but_are_counted_apart(spark, staged, models):
     usage = staged(
         event("1", "01-09", user_id="stranger"),

@@ -12,7 +12,7 @@ from usagelake.defaults import AS_OF
 from usagelake.models import dimensions, events, facts, reconciliation, rules, users
 from usagelake.operators.expectations import validate
 from usagelake.operators.joins import skew_join
-from usagelake.plans import maintenance, reports, star, upstream
+from usagelake.plans import maintenance, model_build, reports, star, upstream
 from usagelake.sources.inputs import read_input
 from usagelake.tables import silver
 
@@ -102,6 +102,14 @@ def test_drift_shuffles_the_stored_events_as_they_are_read(lake, small_inputs, m
     assert re.search(r"Exchange.*\n.*ColumnarToRow\n.*FileScan.*event_date", plan)
 
 
+def test_a_full_build_sums_up_its_users_in_one_shuffle_without_event_ids(lake, small_inputs, many_tasks):
+    dim_users = next(model for model in model_build.usage_models(AS_OF) if model.name == "dim_users")
+    stored = storage.materialize_measured(upstream.staged_events(lake, small_inputs))
+    plan = executed_plan(dim_users.compute(upstream.staged_users(lake, small_inputs), stored))
+    assert plan.count("Exchange") == 2 and not re.search("Expand|Exchange.*event_id", plan)
+    assert re.search(r"Exchange.*\n.*partial_count", plan)
+
+
 def test_a_hot_day_is_written_by_several_tasks(lake, hot_events, low_skew_limits):
     stored = lake.publish(silver.STAGED_EVENTS, hot_events)
     assert sum("event_date=1970-01-01" in file for file in stored.inputFiles()) >= 4

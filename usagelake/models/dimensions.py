@@ -29,20 +29,29 @@ def model_lookup(dim_models: DataFrame) -> Lookup:
     return Lookup(dim_models, {"model": "model_id", "provider": "provider"})
 
 
-def user_dimension(staged_users: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
+def user_dimension(staged_users: DataFrame, events: DataFrame, as_of: date, unique_events: bool = False) -> DataFrame:
     """Every staged user with a key, lifetime usage, activity segment and spending tier.
 
     Events are aggregated before the join, which so has one row per user on either side. For the sake of
     existing reports, ``days_since_signup`` is the span from first to last activity.
+
+    ``unique_events`` says that no event id occurs twice, as after a full staging. No ids are shuffled then: each task
+    sends one row per user, with the few models and days that it saw them use.
     """
+    if unique_events:
+        event_count = F.count("event_id")
+        model_count, day_count = F.size(F.collect_set("model")), F.size(F.collect_set("event_date"))
+    else:
+        # Beside a distinct count, Spark would keep those sets for every event.
+        event_count, model_count, day_count = map(F.count_distinct, ("event_id", "model", "event_date"))
     usage = events.groupBy("user_id").agg(
         F.min("event_timestamp").alias("first_activity"),
         F.max("event_timestamp").alias("last_activity"),
-        F.count_distinct("event_id").alias("lifetime_events"),
+        event_count.alias("lifetime_events"),
         F.sum("tokens_used").alias("lifetime_tokens"),
         F.sum("cost_usd").alias("lifetime_cost"),
-        F.count_distinct("model").alias("models_used"),
-        F.count_distinct("event_date").alias("active_days"),
+        model_count.cast("bigint").alias("models_used"),
+        day_count.cast("bigint").alias("active_days"),
     )
     joined = with_user_key(staged_users).join(usage, "user_id", "left")
     last_day = utc_date("last_activity")

@@ -171,7 +171,8 @@ def usage_models(as_of: date, run: Run | None = None) -> list[Model]:
     if run:
         stg_events = replace(stg_events, compute=run.so_far, store=partial(append_newer_events, run=run))
         stg_users = replace(stg_users, compute=run.new, store=partial(merge_user_deliveries, run=run))
-    user_dimension = partial(dimensions.user_dimension, as_of=as_of)
+    # Only appending can store an event twice.
+    user_dimension = partial(dimensions.user_dimension, as_of=as_of, unique_events=run is None)
     return [
         stg_events,
         stg_users,
