@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import at, event, frame, user, values
 from usagelake.models import billing, dimensions, events, facts, metrics, reconciliation, star_reports, users
+from usagelake.operators.dedup import LARGE_TIE
 
 
 @pytest.fixture
@@ -60,6 +61,28 @@ def test_the_greater_payload_breaks_a_tie_whatever_its_numbers(staged):
     assert values(staged(*tied, event("plain")), "event_id", "input_tokens") == [(None, 9), ("1", 9), ("plain", None)]
 
 
+@pytest.mark.parametrize("copies", [2, LARGE_TIE - 1, LARGE_TIE, 3 * LARGE_TIE])
+def test_the_greater_payload_is_found_behind_any_number_of_copies(spark, copies):
+    def deliveries(event_id, copied, last):
+        return [event(event_id, payload=copied)] * copies + [event(event_id, payload=last)]
+
+    ten, nine = '{"input_tokens": 10}', '{"input_tokens": 9}'
+    # The cut payload is made up for the test.
+    rows = (
+        *deliveries(None, ten, nine),
+        *deliveries("absent", None, ten),
+        *deliveries("alike", ten, ten),
+        *deliveries("cut", ten, nine[:-1]),
+        *deliveries("superseded", ten, nine),
+        event("superseded", delivered="01-12", payload='{"input_tokens": 1}'),
+        *deliveries("withdrawn", ten, nine),
+        event("withdrawn", delivered="01-12", user_id=None),
+    )
+    metered = events.metered(frame(spark, "raw_events", *rows).coalesce(1))
+    expected = [(None, 9), ("absent", 10), ("alike", 10), ("cut", None), ("superseded", 1)]
+    assert values(metered, "event_id", "input_tokens") == expected
+
+
 def test_a_users_newest_version_stays_even_if_an_older_one_comes_later(spark):
     newest = user("ann", "01-09", first_name=" aNN  marie", email=" Ann@Mail.example", phone="(555) 01", age=" 42 ")
     rows = users.staged(frame(spark, "raw_users", newest, user("ann", "01-05", "01-20"), user("ann")))

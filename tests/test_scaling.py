@@ -75,6 +75,14 @@ def test_the_daily_fact_stages_once_and_sorts_no_payload(lake, tmp_path):
     assert "Window" not in executed_plan(fact) and fact.first().total_tokens_input == 4
 
 
+def test_metering_reduces_a_hot_id_before_its_only_shuffle(spark, small_inputs):
+    with patch.object(events, "materialize_measured", wraps=storage.materialize_measured) as written:
+        events.metered(read_input(spark, small_inputs, "raw_events"))
+    plan = executed_plan(written.call_args_list[0].args[0])
+    assert plan.count("Exchange") == 1
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
+
+
 def test_the_hourly_fact_keeps_no_percentile_per_user(lake, small_inputs, hot_events):
     plan = executed_plan(facts.hourly_usage(hot_events, upstream.keyed_models(lake, small_inputs)))
     assert "percentile_approx" in plan and not re.search(r"keys=\[[^\]]*user_id.*percentile_approx", plan)

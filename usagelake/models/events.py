list_price_variance: meter events in one shuffle instead of two

Symptom: The report wrote and read 230 MB of shuffle for 0.04 GB of events.
Evidence: To find tied deliveries with different token counts, metered grouped on every column (116 MB, with under 2% of rows merged), and staging then shuffled the same rows by event id (114 MB).
Fix: Look for those ties in a window by event id, whose shuffle staging reuses. A group limit still shrinks a hot id before the shuffle; a tie that differs or fills the limit is settled from all its payloads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 450 -> 401 s, shuffle 2.36 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1505 -> 1521 s, shuffle 14.22 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 412 -> 412 s, shuffle 2.31 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from usagelake.functions.dates import in_utc, utc_date
 from usagelake.functions.usage import EVENT_TYPES, sum_or_zero
-from usagelake.operators.dedup import greatest_per_key
+from usagelake.operators.dedup import greatest_or_disputed, greatest_per_key
 from usagelake.operators.joins import broadcast_limit, with_key_in
 from usagelake.operators.json_text import with_json
 from usagelake.operators.row_rules import meets_all, unmet_rules
@@ -84,16 +84,12 @@ def metered(raw: DataFrame) -> DataFrame:
     """The staged events with the input and output tokens that their payloads state, computed once and written down.
 
     Payloads can be long, so they are reduced to those two numbers before the shuffle. They are only compared for the
-    rare events whose last deliveries tie in all else and state different numbers.
+    rare events whose last deliveries tie in all else and may state different numbers. Such ties are looked for by
+    event id, so that staging needs no shuffle of its own.
     """
-    split = F.struct(*TOKEN_SPLIT)
-    versions = (
-        with_token_split(raw)
-        .groupBy("event_id", *_DELIVERY_ORDER)
-        .agg(F.max(split).alias("split"), (F.min(split) != F.max(split)).alias("disputed"))
-    )
-    latest = materialize_measured(staged(versions, "split", "disputed"))
-    settled, disputed = latest.where("NOT disputed").select(*STAGED_COLUMNS, "split.*"), latest.where("disputed")
+    chosen = greatest_or_disputed(with_token_split(raw), ["event_id"], _DELIVERY_ORDER, TOKEN_SPLIT)
+    latest = materialize_measured(staged(chosen, *TOKEN_SPLIT, "disputed"))
+    settled, disputed = latest.where("NOT disputed").drop("disputed"), latest.where("disputed")
     if disputed.isEmpty():
         return settled
     rivals = with_key_in(raw, materialize_measured(disputed.select("event_id")), ["event_id"])

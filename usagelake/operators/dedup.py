@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A tie of this many rows is reported as disputed, so no task has to send more rows of a key.
+LARGE_TIE = 100
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of every key in the given order. Nulls in the key equal each other.
@@ -23,6 +26,20 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[Column |
     return first_per_key(rows, key, [F.desc_nulls_last(value) for value in by])
 
 
+def greatest_or_disputed(rows: DataFrame, key: Sequence[str], by: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Like ``greatest_per_key``, and in one shuffle too, with ``disputed`` true where the caller must settle a tie.
+
+    That is where the greatest rows of a key differ in the ``compared`` columns, or are so many that the group limit,
+    which keeps a hot key small before the shuffle, may have hidden one that does.
+    """
+    ranking = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, by))
+    leading = rows.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") <= LARGE_TIE)
+    # For the first row of a key, this range holds exactly the rows that tie with it.
+    tied, values = ranking.rangeBetween(Window.unboundedPreceding, Window.currentRow), F.struct(*compared)
+    disputed = (F.min(values).over(tied) != F.max(values).over(tied)) | (F.count("*").over(tied) == LARGE_TIE)
+    return leading.withColumn("disputed", disputed).where("_rank = 1").drop("_rank")
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that several rows have in a column, with their number as ``duplicates``."""
     counted = rows.dropna(subset=[column]).groupBy(column).agg(F.count("*").alias("duplicates"))
